@@ -1,0 +1,25 @@
+"""Independent fits side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Setting = TypeVar("Setting")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_FITS = 12
+
+
+def map_concurrently(
+    spark: SparkSession, fit: Callable[[Setting], Result], settings: Iterable[Setting]
+) -> list[Result]:
+    """Call ``fit`` for every setting at once, under the caller's job group.
+
+    A fit is a long chain of short Spark jobs, and one chain alone leaves executors idle between them.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit), setting) for setting in settings]
+        return [future.result() for future in futures]
