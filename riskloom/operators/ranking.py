@@ -61,6 +61,11 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return score_curve(scored, by).groupBy(*by).agg(*curve_metrics())
 
 
+def mean_squared_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``brier_score`` alone, which needs one scan and no curve."""
+    return scored.groupBy(*by).agg(F.avg(F.pow(F.col("score") - F.col("label"), 2)).alias("brier_score"))
+
+
 def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall with every distinct score as the ``threshold``."""
     tp, fp = F.col("pos_so_far"), F.col("neg_so_far")

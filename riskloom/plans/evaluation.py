@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.decisions import exceeds, reaches
 from riskloom.operators.fairness import (
     GAPS,
     GROUP_RATE_TYPES,
@@ -16,17 +17,19 @@ from riskloom.operators.ordering import with_position
 from riskloom.operators.ranking import (
     estimate_ranking_metrics,
     evaluate,
+    mean_squared_error,
     precision_recall_curve,
     ranking_metrics,
     unusable_scores,
     usable_scores,
 )
 from riskloom.operators.thresholds import FALLBACK_THRESHOLD, estimate_threshold, legacy_thresholds, pick_threshold
-from riskloom.schemas.service import SWEEP_THRESHOLDS
+from riskloom.schemas.service import DEFAULT_THRESHOLD, SWEEP_THRESHOLDS
 from riskloom.sources.inputs import read_input
 
 BY_MODEL = ("model_name",)
 BY_MODEL_AND_AGE = ("model_name", "age_group")
+BY_HOLDOUT_AND_MODEL = ("holdout", "model_name")
 
 
 def bureau_scores(spark: SparkSession, data_dir: str, holdout: str | None = None) -> DataFrame:
@@ -48,10 +51,40 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC-AUC on each holdout, and its rank among that holdout's models."""
-    metrics = ranking_metrics(bureau_scores(spark, data_dir), ["holdout", "model_name"]).drop("pr_auc", "brier")
+    metrics = ranking_metrics(bureau_scores(spark, data_dir), BY_HOLDOUT_AND_MODEL).drop("pr_auc", "brier")
     return with_position(metrics, F.desc_nulls_last("roc_auc"), "model_name", within=["holdout"])
 
 
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's exact average precision on each holdout, beside the default rate that guessing would score."""
+    default_rate = F.col("n_pos") / (F.col("n_pos") + F.col("n_neg"))
+    return ranking_metrics(bureau_scores(spark, data_dir), BY_HOLDOUT_AND_MODEL).select(
+        *BY_HOLDOUT_AND_MODEL, F.col("pr_auc").alias("average_precision"), default_rate.alias("default_rate")
+    )
+
+
+def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each model's probabilities come to the outcomes of each holdout."""
+    return mean_squared_error(bureau_scores(spark, data_dir), BY_HOLDOUT_AND_MODEL)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's confusion counts on each holdout at threshold 0.5."""
+    return count_decisions(bureau_scores(spark, data_dir), BY_HOLDOUT_AND_MODEL)
+
+
+def threshold_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score's decision at 0.5 in evaluation and in service. The two differ for a score of exactly 0.5."""
+    score = F.col("score")
+    return bureau_scores(spark, data_dir).select(
+        "case_id",
+        "model_name",
+        score,
+        reaches(score, DEFAULT_THRESHOLD).alias("flagged_in_evaluation"),
+        exceeds(score, DEFAULT_THRESHOLD).alias("flagged_in_service"),
+    )
+
+
 def evaluate_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model in full at threshold 0.5: ranking metrics, confusion counts and the rates that follow."""
     return evaluate(bureau_scores(spark, data_dir), by=BY_MODEL)
