@@ -1,10 +1,10 @@
 """Validation and derived features of a shop customer.
 
-A customer is a mapping from service field to expression. The same rules therefore serve table rows,
-members of a batch and parsed JSON bodies. A field left out of the mapping counts as absent.
+The rules read a row's own lower-case columns, in which NaN and infinities have already become null.
+``fields`` names the service fields that may be used; any other counts as absent.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,42 +12,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite
-from riskloom.schemas.service import DECLARED_FIELDS, FIELD_RANGES, FIELDS
-
-Customer = Mapping[str, Column]
+from riskloom.schemas.service import DECLARED_FIELDS, DEFAULT_THRESHOLD, FIELD_RANGES
 
 UNDEFINED_RATIO = "SatisfactionComplainRatio has no value when Complain is -1"
 
 
-def read_customer(fields: Sequence[str] = FIELDS, record: Column | None = None) -> Customer:
-    """The finite values of these fields, from a struct or else from the row's own columns."""
-    column = F.col if record is None else record.getField
-    return {field: finite(column(field.lower())) for field in fields}
+def field_column(field: str) -> Column:
+    """The typed column of a service field."""
+    return F.col(field.lower())
+
+
+def finite_fields(fields: Sequence[str]) -> dict[str, Column]:
+    """The fields' columns by name, with null for NaN and infinities."""
+    return {field.lower(): finite(field_column(field)) for field in fields}
 
 
-def declared_only(customer: Customer) -> Customer:
-    """What is left of a customer in a request, which passes on nothing but the declared fields."""
-    return {field: customer[field] for field in DECLARED_FIELDS}
+def requested_threshold() -> Column:
+    """The threshold that a request asks for, or the default if it names none."""
+    return F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
 
 
-def is_acceptable(field: str, value: Column) -> Column:
+def is_acceptable(field: str) -> Column:
     """Whether a declared field has a value and, if it has a range, keeps to it. Never null."""
-    if field in FIELD_RANGES:
-        return value.isNotNull() & value.between(*FIELD_RANGES[field])
-    return value.isNotNull()
+    value = field_column(field)
+    return value.isNotNull() & value.between(*FIELD_RANGES[field]) if field in FIELD_RANGES else value.isNotNull()
 
 
-def is_valid(customer: Customer) -> Column:
+def is_valid() -> Column:
     """Whether every declared field is acceptable. Never null."""
-    return reduce(and_, (is_acceptable(field, customer[field]) for field in DECLARED_FIELDS))
+    return reduce(and_, map(is_acceptable, DECLARED_FIELDS))
 
 
-def with_derived_features(customer: Customer) -> Customer:
-    """Complete the four optional fields. A supplied one stays, and absent inputs count as 0."""
-    zero = F.lit(0.0)
+def feature_values(fields: Sequence[str]) -> dict[str, Column]:
+    """The given fields and the four optional ones. A supplied value stays, and absent inputs count as 0."""
+    given, zero = {field: field_column(field) for field in fields}, F.lit(0.0)
 
     def supplied_or(field: str, fallback: Column = zero) -> Column:
-        return F.coalesce(customer[field], fallback) if field in customer else fallback
+        return F.coalesce(given[field], fallback) if field in given else fallback
 
     def per_unit(amount: Column, units: Column) -> Column:
         return F.when(units > 0, amount / units).otherwise(zero)
@@ -59,11 +60,10 @@ def with_derived_features(customer: Customer) -> Customer:
         "EngagementScore": supplied_or("HourSpendOnApp") * orders,
         "SatisfactionComplainRatio": F.try_divide(supplied_or("SatisfactionScore"), supplied_or("Complain") + 1),
     }
-    return {**customer, **{field: supplied_or(field, formula) for field, formula in formulas.items()}}
+    return {**given, **{field: supplied_or(field, formula) for field, formula in formulas.items()}}
 
 
-def fails_derivation(customer: Customer) -> Column:
+def fails_derivation(fields: Sequence[str]) -> Column:
     """Whether the satisfaction ratio must be derived but has a zero divisor. Never null."""
-    zero_divisor = customer["Complain"].eqNullSafe(-1.0)
-    supplied = customer.get("SatisfactionComplainRatio")
-    return zero_divisor if supplied is None else zero_divisor & supplied.isNull()
+    zero_divisor, ratio = field_column("Complain").eqNullSafe(-1.0), "SatisfactionComplainRatio"
+    return zero_divisor & field_column(ratio).isNull() if ratio in fields else zero_divisor

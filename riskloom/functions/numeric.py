@@ -10,9 +10,14 @@ INTEGER_PATTERN = r"[+-]?\d++"
 DECIMAL_PATTERN = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 
 
+def is_finite(value: Column) -> Column:
+    """Whether the value is neither NaN nor infinite; null for null. As a filter it reaches the Parquet scan."""
+    return value.between(-sys.float_info.max, sys.float_info.max)
+
+
 def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
-    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
+    return F.when(is_finite(value), value)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -7,7 +7,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.customers import Customer, with_derived_features
+from riskloom.functions.customers import feature_values
 from riskloom.functions.numeric import sigmoid
 from riskloom.models.errors import ModelNotFoundError
 from riskloom.schemas.service import VERSION_IN_SERVICE
@@ -25,15 +25,15 @@ class ChurnModel:
     features: Sequence[str]
     weights: Sequence[float]
 
-    def log_odds(self, customer: Customer) -> Column:
-        """The weighted sum of the customer's given and derived features. An absent feature counts as 0."""
-        values = with_derived_features(customer)
+    def log_odds(self, fields: Sequence[str]) -> Column:
+        """The weighted sum of these fields of a row and what is derived from them. The rest counts as 0."""
+        values = feature_values(fields)
         known = [(values[name], weight) for name, weight in zip(self.features, self.weights) if name in values]
         return sum((F.coalesce(value, F.lit(0.0)) * weight for value, weight in known), F.lit(self.intercept))
 
-    def probability(self, customer: Customer) -> Column:
-        """The probability that the customer churns."""
-        return sigmoid(self.log_odds(customer))
+    def probability(self, fields: Sequence[str]) -> Column:
+        """The probability that the customer churns, going by these fields."""
+        return sigmoid(self.log_odds(fields))
 
     def stamp(self, predictions: DataFrame) -> DataFrame:
         """Add ``model_version`` and ``scored_at``, the time of scoring."""

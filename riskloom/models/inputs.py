@@ -24,7 +24,7 @@ class ModelInput:
 
     def column(self) -> Column:
         """The value that the model sees. It is never null."""
-        filled = F.coalesce(finite(F.col(self.name).cast("double")), F.lit(self.fill))
+        filled = F.coalesce(finite(F.col(self.name).try_cast("double")), F.lit(self.fill))
         return (filled - self.mean) / self.scale
 
 

@@ -9,16 +9,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
 from riskloom.functions.numeric import sigmoid
 from riskloom.models.churn import INTERCEPT
-from riskloom.models.concurrency import map_concurrently
 from riskloom.models.inputs import ModelInput, balanced_weight, fit_fills_and_scales, input_vector, require_both_labels
-from riskloom.operators.layout import local_table
+from riskloom.operators.layout import compact, evaluate_once, local_table
 from riskloom.schemas.credit import FEATURES, LABEL
 
 MAX_ITERATIONS = 1000
-# Far tighter than Spark's default: an outlier hundreds of deviations out magnifies any error in a coefficient.
-TOLERANCE = 1e-10
+# Tighter than Spark's default: an outlier hundreds of deviations out magnifies any error in a coefficient.
+TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class LogisticModel:
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of label 1."""
         terms = (feature.column() * coefficient for feature, coefficient in zip(self.inputs, self.coefficients))
-        return rows.withColumn(output, sigmoid(sum(terms, F.lit(self.intercept))))
+        return evaluate_once(rows, **{output: sigmoid(sum(terms, F.lit(self.intercept)))})
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """Each ``term`` with its ``coefficient`` and ``odds_ratio``."""
@@ -46,18 +46,19 @@ def fit_logistic(
     train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, c: float = 1.0
 ) -> LogisticModel:
     """Minimise the class-weighted log loss plus the squared coefficients over ``2c``, on standardised inputs."""
-    return fit_logistic_for_penalties(train, [c], features, label)[0]
+    return fit_logistic_for_penalties(train, [c], features, label)[c]
 
 
 def fit_logistic_for_penalties(
     train: DataFrame, c_values: Sequence[float], features: Sequence[str] = FEATURES, label: str = LABEL
-) -> list[LogisticModel]:
+) -> dict[float, LogisticModel]:
     """One ``fit_logistic`` model for each value of C. They share their fills, scales and weights."""
     if min(c_values) <= 0:
         raise ValueError(f"C must be positive, got {min(c_values)}")
     counts = require_both_labels(train, label)
     inputs = fit_fills_and_scales(train, features)
-    examples = train.select(
+    n_rows = sum(counts.values())
+    examples = compact(train, n_rows).select(
         input_vector(inputs).alias("features"),
         F.col(label).alias("label"),
         balanced_weight(counts, label).alias("weight"),
@@ -65,7 +66,7 @@ def fit_logistic_for_penalties(
 
     def fit(c: float) -> LogisticModel:
         # Spark averages the loss over the weights, whose sum is the number of rows.
-        penalty = 1 / (c * sum(counts.values()))
+        penalty = 1 / (c * n_rows)
         fitted = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         ).fit(examples)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently
 from riskloom.models.store import Model
 from riskloom.operators.ordering import with_position
 from riskloom.operators.ranking import ranking_metrics, usable_scores
@@ -45,7 +45,8 @@ def predict_out_of_fold(folded: DataFrame, folds: int, fit: Callable[[DataFrame]
         held_out = F.col("fold_no") == fold_no
         return fit(folded.where(~held_out)).predict(folded.where(held_out))
 
-    return reduce(DataFrame.unionByName, map_concurrently(folded.sparkSession, predict_fold, range(1, folds + 1)))
+    predictions = map_concurrently(folded.sparkSession, predict_fold, range(1, folds + 1))
+    return reduce(DataFrame.unionByName, predictions.values())
 
 
 def mark_best(report: DataFrame, metric: str, setting: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels
-from riskloom.operators.layout import spread
+from riskloom.operators.layout import compact, spread
 from riskloom.operators.splitting import SEED
 from riskloom.schemas.credit import FEATURES, LABEL
 from riskloom.sources.scratch import cached
@@ -23,8 +23,6 @@ from riskloom.sources.scratch import cached
 RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 ENSEMBLE_TYPES = {RANDOM_FOREST: RandomForestClassificationModel, GRADIENT_BOOSTING: GBTClassificationModel}
 
-_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
-
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -50,9 +48,10 @@ def fit_random_forest(
 ) -> TreeModel:
     """A forest of bootstrapped trees, each split chosen among the square root of the features."""
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed, **_COLUMNS
+        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    return _fit(RANDOM_FOREST, forest, train, features, label)
+    require_both_labels(train, label)
+    return _fit(RANDOM_FOREST, forest, fit_fills(train, features), spread(train.select(label, *features)), label)
 
 
 def fit_gradient_boosting(
@@ -68,13 +67,13 @@ def fit_gradient_boosting(
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, seed=seed
     )
-    return _fit(GRADIENT_BOOSTING, boosting.setParams(**_COLUMNS), train, features, label)
+    n_rows = sum(require_both_labels(train, label).values())
+    return _fit(GRADIENT_BOOSTING, boosting, fit_fills(train, features), compact(train, n_rows), label)
 
 
-def _fit(kind: str, estimator: Estimator, train: DataFrame, features: Sequence[str], label: str) -> TreeModel:
-    require_both_labels(train, label)
-    inputs = fit_fills(train, features)
-    estimator = estimator.setProbabilityCol("_probabilities").setRawPredictionCol("_margins")
-    examples = spread(train.select(label, *features))
-    with cached(examples.select(input_vector(inputs).alias("_features"), F.col(label).alias("_label"))) as vectors:
-        return TreeModel(kind, inputs, estimator.fit(vectors))
+def _fit(kind: str, estimator: Estimator, inputs: Sequence[ModelInput], train: DataFrame, label: str) -> TreeModel:
+    with cached(train.select(input_vector(inputs).alias("features"), F.col(label).alias("label"))) as examples:
+        ensemble = estimator.fit(examples)
+    # The rows to be scored may have columns of their own under Spark ML's default names.
+    ensemble.setFeaturesCol("_features").setProbabilityCol("_probabilities")
+    return TreeModel(kind, inputs, ensemble.setRawPredictionCol("_margins").setPredictionCol("_prediction"))

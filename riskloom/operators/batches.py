@@ -1,7 +1,8 @@
 """Batch scoring requests, which are accepted or rejected whole.
 
-A batch is one row, so it is judged, scored and summarised inside that row, with no regrouping of members.
-Copies of a batch are merged last, when only the wanted columns are left to shuffle.
+There is one shuffle, of the declared fields alone, to merge the copies of a batch. Its members are then
+turned into rows, checked, scored and gathered again in the task that holds it. Doing the same with lambdas
+on the array takes five times as long, because Spark generates no code for those.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.customers import UNDEFINED_RATIO, Customer, fails_derivation, is_valid, read_customer
+from riskloom.functions.customers import UNDEFINED_RATIO, fails_derivation, finite_fields, is_valid, requested_threshold
 from riskloom.functions.decisions import exceeds
-from riskloom.functions.numeric import is_probability, share_or_zero
+from riskloom.functions.numeric import is_probability
 from riskloom.models.churn import ChurnModel
-from riskloom.operators.layout import evaluate_once
-from riskloom.operators.requests import requested_threshold
+from riskloom.operators.predictions import prediction_summary
 from riskloom.schemas.service import BAD_THRESHOLD, DECLARED_FIELDS, ID_MISMATCH, INVALID_BODY, OK
 
 VERDICT = {"batch_id": "bigint", "verdict": "string", "n_customers": "int", "n_invalid": "int", "first_invalid": "int"}
@@ -27,118 +27,103 @@ RESPONSE = {
     **SUMMARY,
 }
 
+_BATCH = ("batch_id", "sent_at", "threshold", "n_ids", "is_malformed")
 
-def once_per_batch(batches: DataFrame) -> DataFrame:
-    """Merge the copies of batches that were logged more than once."""
-    return batches.dropDuplicates(["batch_id"])
 
+def pair_members(log: DataFrame) -> DataFrame:
+    """Reduce logged batches to what the other operators here take. Also works on a stream.
 
-def flatten_members(batches: DataFrame) -> DataFrame:
-    """One row per member of each distinct batch, with its position, id and declared fields. Nothing is checked."""
-    narrow = once_per_batch(batches.select("batch_id", "customer_ids", _declared_members().alias("members")))
-    fields = read_customer(DECLARED_FIELDS, F.col("member"))
-    paired = F.transform("members", lambda member, place: member.withField("customer_id", _customer_id(place)))
-    return narrow.select("batch_id", F.posexplode(paired).alias("position", "member")).select(
-        "batch_id", "position", "member.customer_id", *(value.alias(field.lower()) for field, value in fields.items())
-    )
-
-
-def judge_batches(batches: DataFrame) -> DataFrame:
-    """Add the ``VERDICT`` columns to each logged batch and fill in the default threshold.
-
-    ``customers`` gives way to ``members``: their declared fields, ``position`` and ``customer_id``.
-    Also works on a stream.
+    ``members`` holds each member's declared fields and the id at its position. The other fields are not read.
     """
-    members = F.transform(
-        _declared_members(),
-        lambda fields, place: F.struct(
-            place.alias("position"), _customer_id(place).alias("customer_id"), fields.alias("fields")
-        ),
-    )
-    invalid = F.filter("members", lambda member: ~is_valid(_customer(member)))["position"]
-    counted = evaluate_once(evaluate_once(batches, members=members), invalid=invalid).withColumns(
-        {
-            "threshold": requested_threshold(),
-            "n_customers": F.zeroifnull(F.array_size("members")),
-            "n_invalid": F.zeroifnull(F.array_size("invalid")),
-            "first_invalid": F.get("invalid", 0),
-        }
+    columns = {field.lower(): F.col("customers")[field.lower()] for field in DECLARED_FIELDS}
+    n_customers = F.array_size(columns["tenure"])
+    ids = F.slice(F.coalesce("customer_ids", F.array()), 1, n_customers).alias("customer_id")
+    return log.select(
+        "batch_id",
+        "sent_at",
+        requested_threshold().alias("threshold"),
+        F.array_size("customer_ids").alias("n_ids"),
+        (n_customers.isNull() | F.exists("customer_ids", F.isnull)).alias("is_malformed"),
+        F.arrays_zip(ids, *(values.alias(name) for name, values in columns.items())).alias("members"),
     )
-    n_ids = F.array_size("customer_ids")
-    verdict = (
-        F.when(F.isnull("members") | (F.col("n_invalid") > 0) | F.exists("customer_ids", F.isnull), INVALID_BODY)
-        .when(~is_probability(F.col("threshold")), BAD_THRESHOLD)
-        .when((n_ids > 0) & (n_ids != F.col("n_customers")), ID_MISMATCH)
-        .otherwise(OK)
-    )
-    return counted.withColumn("verdict", verdict).drop("customers", "customer_ids", "invalid")
 
 
-def rejected_batches(judged: DataFrame) -> DataFrame:
-    """The distinct judged batches that get no answer."""
-    return once_per_batch(judged.where(F.col("verdict") != OK).drop("members"))
+def flatten_members(batches: DataFrame) -> DataFrame:
+    """One row per member of each distinct batch, with its position, id and declared fields. Nothing is checked."""
+    members = _member_rows(batches).where(F.col("position").isNotNull())
+    return members.select("batch_id", "position", "customer_id", *map(str.lower, DECLARED_FIELDS))
 
 
-def failed_members(judged: DataFrame) -> DataFrame:
-    """One row for each member of a distinct accepted batch that cannot be scored, with the ``error``."""
-    failures = F.filter("members", lambda member: fails_derivation(_customer(member)))
-    affected = evaluate_once(_accepted(judged), failures=failures).where(F.array_size("failures") > 0)
-    return (
-        once_per_batch(affected.drop("members"))
-        .withColumns({"n_scored": F.col("n_customers") - F.array_size("failures"), "error": F.lit(UNDEFINED_RATIO)})
-        .select("*", F.inline("failures"))
-        .drop("failures", "fields")
-    )
+def judge_batches(batches: DataFrame) -> DataFrame:
+    """One row per distinct batch, with its ``VERDICT`` and the ``failures`` that scoring it would meet."""
+    return _gather(_member_rows(batches))
 
 
-def answer_batches(judged: DataFrame, model: ChurnModel, echo: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct accepted batch, with its ``answers`` in order and their ``SUMMARY``.
+def answer_batches(batches: DataFrame, model: ChurnModel, echo: Sequence[str] = ()) -> DataFrame:
+    """``judge_batches``, and the ordered ``answers`` and ``SUMMARY`` that a batch gets if it is accepted.
 
     An answer has the member's position, id, probability and prediction, and the declared fields in ``echo``.
     Members that cannot be scored are left out.
     """
+    probability = F.col("churn_probability")
+    is_scorable = is_valid() & ~fails_derivation(DECLARED_FIELDS)
+    scored = (
+        _member_rows(batches)
+        .withColumn("churn_probability", F.when(is_scorable, model.probability(DECLARED_FIELDS)))
+        .withColumn("prediction", exceeds(probability, F.col("threshold")))
+    )
+    answer = F.struct("position", "customer_id", *map(str.lower, echo), probability, "prediction")
+    answers = F.sort_array(F.collect_list(F.when(probability.isNotNull(), answer)))
+    return _gather(scored, answers.alias("answers"), *prediction_summary("total_customers"))
 
-    def answer(member: Column) -> Column:
-        return F.struct(
-            member["position"].alias("position"),
-            member["customer_id"].alias("customer_id"),
-            *(member["fields"][field.lower()].alias(field.lower()) for field in echo),
-            model.probability(_customer(member)).alias("churn_probability"),
-        )
-
-    def decide(scored: Column) -> Column:
-        return scored.withField("prediction", exceeds(scored["churn_probability"], F.col("threshold")))
 
-    scorable = F.filter("members", lambda member: ~fails_derivation(_customer(member)))
-    answered = evaluate_once(_accepted(judged), answers=F.transform(F.transform(scorable, answer), decide))
-    total = F.array_size("answers")
-    flagged = F.array_size(F.array_remove("answers.prediction", False))
-    probability_sum = F.aggregate("answers.churn_probability", F.lit(0.0), lambda so_far, value: so_far + value)
-    summary = {
-        "total_customers": total.cast("bigint"),
-        "churn_rate": share_or_zero(flagged, total),
-        "avg_probability": share_or_zero(probability_sum, total),
-    }
-    return once_per_batch(answered.drop("members").withColumns(summary))
+def accepted_batches(judged: DataFrame) -> DataFrame:
+    """The judged batches that get an answer."""
+    return judged.where(F.col("verdict") == OK)
 
 
-def with_predictions(answered: DataFrame) -> DataFrame:
-    """Complete the ``RESPONSE`` columns of answered batches with the list that the caller gets back."""
-    return answered.withColumn("predictions", F.transform("answers", lambda answer: answer.dropFields("position")))
+def rejected_batches(judged: DataFrame) -> DataFrame:
+    """The judged batches that get none."""
+    return judged.where(F.col("verdict") != OK)
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == OK)
+def failed_members(judged: DataFrame) -> DataFrame:
+    """One row for each member of an accepted batch that cannot be scored, with the ``FAILED_MEMBER`` columns."""
+    details = {"n_scored": F.col("n_customers") - F.array_size("failures"), "error": F.lit(UNDEFINED_RATIO)}
+    return accepted_batches(judged).withColumns(details).select("*", F.inline("failures"))
 
 
-def _declared_members() -> Column:
-    """The members with their declared fields alone, written so that the other fields are not even read."""
-    return F.arrays_zip(*(F.col("customers")[field.lower()].alias(field.lower()) for field in DECLARED_FIELDS))
+def responses(answered: DataFrame) -> DataFrame:
+    """The accepted batches, with the ``RESPONSE`` columns that their callers get back."""
+    predictions = F.transform("answers", lambda answer: answer.dropFields("position"))
+    return accepted_batches(answered).withColumn("predictions", predictions)
 
 
-def _customer_id(position: Column) -> Column:
-    return F.get("customer_ids", position)
+def _member_rows(batches: DataFrame) -> DataFrame:
+    """One row per member of each distinct batch. A batch without members has one row, with a null position."""
+    return (
+        batches.dropDuplicates(["batch_id"])
+        .select(*_BATCH, F.posexplode_outer("members").alias("position", "member"))
+        .select(*_BATCH, "position", "member.*")
+        .withColumns(finite_fields(DECLARED_FIELDS))
+    )
 
 
-def _customer(member: Column) -> Customer:
-    return read_customer(DECLARED_FIELDS, member["fields"])
+def _gather(members: DataFrame, *further: Column) -> DataFrame:
+    """Back to one row per batch. No list here can be longer than the one that the batch arrived with."""
+    invalid_position = F.when(~is_valid(), F.col("position"))
+    failure = F.when(fails_derivation(DECLARED_FIELDS), F.struct("position", "customer_id"))
+    gathered = members.groupBy(*_BATCH).agg(
+        F.count("position").cast("int").alias("n_customers"),
+        F.count(invalid_position).cast("int").alias("n_invalid"),
+        F.min(invalid_position).alias("first_invalid"),
+        F.collect_list(failure).alias("failures"),
+        *further,
+    )
+    verdict = (
+        F.when(F.col("is_malformed") | (F.col("n_invalid") > 0), INVALID_BODY)
+        .when(~is_probability(F.col("threshold")), BAD_THRESHOLD)
+        .when((F.col("n_ids") > 0) & (F.col("n_ids") != F.col("n_customers")), ID_MISMATCH)
+        .otherwise(OK)
+    )
+    return gathered.withColumn("verdict", verdict).drop("n_ids", "is_malformed")

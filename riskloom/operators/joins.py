@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.layout import slice_count
+from riskloom.operators.layout import probe, slice_count
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 256 * 2**20
 _MAX_SALTS = 1024
+_PROBES_PER_SALT = 100
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -27,9 +29,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
-    """At most 1,024 keys, among them every key frequent enough to overload a task. One scan, no shuffle by key."""
-    support = 1 / min(slice_count(rows.sparkSession), _MAX_SALTS)
-    return rows.where(F.col(key).isNotNull()).freqItems([key], support).first()[0]
+    """The keys that are frequent enough to be worth salting. There can be 2,048 of them at most."""
+    keys, counts = np.unique(probe(rows, key, _PROBES_PER_SALT * _salt_count(rows)), return_counts=True)
+    return keys[counts >= _PROBES_PER_SALT].tolist()
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: str, busy: Sequence, salt_by: Column) -> DataFrame:
@@ -38,9 +40,13 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: str, busy: Sequence, sal
     Rows with a ``busy`` or null key are scattered by ``salt_by``, and only the lookup rows of busy keys are
     copied to meet them.
     """
-    salts = min(slice_count(rows.sparkSession), _MAX_SALTS)
+    salts = _salt_count(rows)
     is_busy = F.col(on).isin(list(busy))
     salt = F.when(F.col(on).isNull() | is_busy, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     joined = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [on, "_salt"], "left")
     return joined.drop("_salt")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(slice_count(rows.sparkSession), _MAX_SALTS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from riskloom.schemas import Schema, ddl
 
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 2**16
+_MIN_ROWS_PER_FIT_TASK = 100_000
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -17,20 +19,38 @@ def slice_count(spark: SparkSession) -> int:
     return min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
 
 
+def probe(rows: DataFrame, column: str, size: int) -> np.ndarray:
+    """About ``size`` random values of a column, and never over twice as many, to plan a layout with."""
+    values = rows.select(column).dropna()
+    share = min(size / max(values.count(), 1), 1.0)
+    return values.sample(fraction=share, seed=0).limit(2 * size).toArrow().column(0).to_numpy()
+
+
+def with_few_sketches(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that build a sketch, since one task then has to merge all of a group's."""
+    return rows.coalesce(slice_count(rows.sparkSession))
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Share a table of very few file splits among all cores before costly work. Large tables pass as they are."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() < cores else stored
 
 
+def compact(rows: DataFrame, count: int) -> DataFrame:
+    """Merge tiny partitions before an iterative fit, which pays for every task again in every iteration."""
+    return rows.coalesce(max(count // _MIN_ROWS_PER_FIT_TASK, 2))
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that computes each once per row.
+    """Add or replace costly columns in a way that computes each once per row.
 
-    Catalyst copies a projected expression into every filter that uses it, so a parse could run many times
-    over. It never does that with a generator's output, hence the generator of one element.
+    Catalyst copies a projected expression into every filter that uses it. A parse could then run many times
+    over, in a method too long for the JVM to compile. A generator's output is never copied like that, hence
+    the generator of one element.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.withColumn("_values", F.array(values)).select("*", F.inline_outer("_values")).drop("_values")
+    values = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
+    return rows.withColumn("_values", values).drop(*columns).select("*", F.inline_outer("_values")).drop("_values")
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:

@@ -7,92 +7,83 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.customers import (
     UNDEFINED_RATIO,
-    declared_only,
     fails_derivation,
+    feature_values,
+    finite_fields,
     is_acceptable,
     is_valid,
-    read_customer,
-    with_derived_features,
 )
 from riskloom.functions.decisions import exceeds
-from riskloom.functions.numeric import finite, require_probability, share_or_zero, sigmoid
+from riskloom.functions.numeric import is_finite, require_probability, share_or_zero, sigmoid
 from riskloom.models.churn import ChurnModel
 from riskloom.operators.layout import evaluate_once
 from riskloom.schemas.service import (
     DECLARED_FIELDS,
     DEFAULT_THRESHOLD,
+    FIELDS,
     INVALID,
     OK,
     OPTIONAL_FIELDS,
     SCORING_ERROR,
-    SWEEP_THRESHOLDS,
 )
 
 
 def derive_features(profiles: DataFrame) -> DataFrame:
     """Each customer's four optional features, supplied or derived, and whether deriving one ``failed``."""
-    customer = read_customer()
-    completed = with_derived_features(customer)
-    features = [completed[field].alias(field.lower()) for field in OPTIONAL_FIELDS]
-    return profiles.select("customer_id", *features, fails_derivation(customer).alias("failed"))
+    values = feature_values(FIELDS)
+    features = [values[field].alias(field.lower()) for field in OPTIONAL_FIELDS]
+    failed = fails_derivation(FIELDS).alias("failed")
+    return profiles.withColumns(finite_fields(FIELDS)).select("customer_id", *features, failed)
 
 
 def align_to_models(profiles: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
     """Each customer's stored fields in each model's order, with 0.0 for the ``n_filled`` that are absent."""
-    customer = read_customer()
-
-    def layout(model: ChurnModel) -> Column:
-        values = [customer.get(feature, F.lit(None)) for feature in model.features]
-        return F.struct(
-            F.lit(model.version),
-            F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)),
-            sum((value.isNull().cast("int") for value in values), F.lit(0)),
+    place_of = {field: place for place, field in enumerate(FIELDS)}
+    layouts = F.array(
+        *(F.struct(F.lit(model.version), F.lit([place_of.get(name) for name in model.features])) for model in models)
+    ).cast("array<struct<model_version: string, places: array<int>>>")
+    stored = profiles.select("customer_id", F.array(*finite_fields(FIELDS).values()).alias("stored"))
+    found = F.transform("places", lambda place: F.get("stored", place))
+    return (
+        stored.select("*", F.inline(layouts))
+        .withColumn("found", found)
+        .select(
+            "customer_id",
+            "model_version",
+            F.transform("found", lambda value: F.coalesce(value, F.lit(0.0))).alias("feature_values"),
+            F.array_size(F.filter("found", F.isnull)).alias("n_filled"),
         )
-
-    layout_type = "array<struct<model_version: string, feature_values: array<double>, n_filled: int>>"
-    return profiles.select("customer_id", F.inline(F.array(*map(layout, models)).cast(layout_type)))
+    )
 
 
 def score_profiles(profiles: DataFrame, model: ChurnModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add ``status``, with a ``reason`` unless it is ok, and the probability and prediction if it is."""
+    """Add ``status`` and ``threshold``, and the probability and prediction where the status is ok."""
     threshold = require_probability(threshold, "threshold")
-    customer, log_odds = read_customer(), F.col("log_odds")
+    log_odds = F.col("log_odds")
     status = (
-        F.when(~is_valid(customer), INVALID)
-        .when(fails_derivation(customer) | finite(log_odds).isNull(), SCORING_ERROR)
-        .otherwise(OK)
+        F.when(~is_valid(), INVALID).when(fails_derivation(FIELDS) | ~is_finite(log_odds), SCORING_ERROR).otherwise(OK)
     )
-    faulty_fields = F.concat_ws(", ", *(F.when(~is_acceptable(f, customer[f]), f) for f in DECLARED_FIELDS))
+    weighed = evaluate_once(profiles, **finite_fields(FIELDS)).withColumn("log_odds", model.log_odds(FIELDS))
+    scored = evaluate_once(weighed, status=status, churn_probability=F.when(status == OK, sigmoid(log_odds)))
+    decision = {"prediction": exceeds(F.col("churn_probability"), threshold), "threshold": F.lit(threshold)}
+    return scored.withColumns(decision).drop("log_odds")
+
+
+def with_reason(scored: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a scored profile is not ok."""
+    faulty_fields = F.concat_ws(", ", *(F.when(~is_acceptable(field), field) for field in DECLARED_FIELDS))
     reason = (
         F.when(F.col("status") == INVALID, F.concat(F.lit("Missing or out of range: "), faulty_fields))
-        .when(fails_derivation(customer), UNDEFINED_RATIO)
+        .when(fails_derivation(FIELDS), UNDEFINED_RATIO)
         .when(F.col("status") == SCORING_ERROR, "The weighted sum of the features is not finite")
     )
-    return (
-        evaluate_once(profiles, log_odds=model.log_odds(customer))
-        .withColumn("status", status)
-        .withColumns({"reason": reason, "churn_probability": F.when(F.col("status") == OK, sigmoid(log_odds))})
-        .withColumns({"prediction": exceeds(F.col("churn_probability"), threshold), "threshold": F.lit(threshold)})
-        .drop("log_odds")
-    )
-
-
-def only_ok(scored: DataFrame) -> DataFrame:
-    """The scored profiles or requests that got a prediction."""
-    return scored.where(F.col("status") == OK)
-
-
-def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
-    """Repeat each scored row with the ``prediction`` that it would get at each ``threshold``."""
-    swept = scored.withColumn("threshold", F.explode(F.lit([require_probability(t, "threshold") for t in thresholds])))
-    return swept.withColumn("prediction", exceeds(F.col("churn_probability"), F.col("threshold")))
+    return scored.withColumn("reason", reason)
 
 
 def compare_with_declared_only(scored: DataFrame, model: ChurnModel) -> DataFrame:
     """Score ok profiles again as requests would carry them, and tell whether the decision ``flipped``."""
-    as_requested = declared_only(read_customer())
-    probabilities = scored.where(~fails_derivation(as_requested)).withColumns(
-        {"full_probability": F.col("churn_probability"), "declared_probability": model.probability(as_requested)}
+    probabilities = scored.where(~fails_derivation(DECLARED_FIELDS)).withColumns(
+        {"full_probability": F.col("churn_probability"), "declared_probability": model.probability(DECLARED_FIELDS)}
     )
     flipped = F.col("prediction") != exceeds(F.col("declared_probability"), F.col("threshold"))
     return probabilities.select("customer_id", "full_probability", "declared_probability", flipped.alias("flipped"))
@@ -100,8 +91,10 @@ def compare_with_declared_only(scored: DataFrame, model: ChurnModel) -> DataFram
 
 def compare_models(scored: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
     """Score ok profiles under every model, in one scan, and count the decisions that would change."""
-    customer, flagged_now, customers = read_customer(), F.col("prediction"), F.count("*")
-    probabilities = {f"probability_{place}": model.probability(customer) for place, model in enumerate(models)}
+    flagged_now, customers = F.col("prediction"), F.count("*")
+    probabilities = [f"probability_{place}" for place in range(len(models))]
+    for name, model in zip(probabilities, models):
+        scored = evaluate_once(scored, **{name: model.probability(FIELDS)})
 
     def line(model: ChurnModel, probability: str) -> Column:
         flagged = exceeds(F.col(probability), F.col("threshold"))
@@ -114,5 +107,4 @@ def compare_models(scored: DataFrame, models: Sequence[ChurnModel]) -> DataFrame
             F.count_if(~flagged & flagged_now).alias("n_newly_cleared"),
         )
 
-    lines = F.array(*map(line, models, probabilities))
-    return scored.withColumns(probabilities).agg(lines.alias("lines")).select(F.inline("lines"))
+    return scored.agg(F.array(*map(line, models, probabilities)).alias("lines")).select(F.inline("lines"))

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import finite, require_probability
-from riskloom.operators.layout import local_table
+from riskloom.functions.numeric import finite, is_finite, require_probability
+from riskloom.operators.layout import local_table, with_few_sketches
 from riskloom.operators.running_totals import running_totals
 
 CELLS_PER_DOUBLING = 64
@@ -49,8 +49,7 @@ def exact_quantiles(
     number is bounded by the constants above and not by the table.
     """
     places = [Fraction(str(require_probability(fraction, "quantile"))) for fraction in fractions]
-    numbers = F.array(*(F.col(column).cast("double") for column in columns))
-    values = rows.select(F.posexplode(numbers).alias("column", "value")).where(finite(F.col("value")).isNotNull())
+    values = _stack_values(rows, columns).where(is_finite(F.col("value")))
     magnitude = F.floor(F.log2(F.abs("value")) * CELLS_PER_DOUBLING)
     histograms = _count_cells(values, "column", F.signum("value"), magnitude)
 
@@ -114,7 +113,7 @@ def _narrow(values: DataFrame, searches: dict[tuple[int, int], _Search]) -> dict
 def summarize_groups(rows: DataFrame, by: Sequence[str], column: str, fraction: float) -> DataFrame:
     """``n``, ``mean``, an exact ``quantile``, ``min`` and ``max`` for any number of groups of any size."""
     value = F.col(column)
-    ranked = running_totals(rows.where(finite(value).isNotNull()), by, column, {"rows": F.lit(1)})
+    ranked = running_totals(rows.where(is_finite(value)), by, column, {"rows": F.lit(1)})
     place = require_probability(fraction, "quantile") * (F.col("rows_total") - 1)
     groups = ranked.groupBy(*by).agg(
         F.sum("rows").alias("n"),
@@ -131,15 +130,22 @@ def summarize_groups(rows: DataFrame, by: Sequence[str], column: str, fraction:
 
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """One row per ``feature`` and ``quantile``, from one scan. An ``estimate`` is off by 0.01% of the ranks."""
-
-    def sketch(column: str) -> Column:
-        value = finite(F.col(column).cast("double"))
-        estimates = F.percentile_approx(value, list(fractions), SKETCH_ACCURACY)
-        return F.struct(F.lit(column).alias("feature"), F.count(value).alias("n"), estimates.alias("estimates"))
-
+    value = finite(F.col("value"))
+    sketches = (
+        _stack_values(with_few_sketches(rows), columns)
+        .groupBy("column")
+        .agg(F.count(value).alias("n"), F.percentile_approx(value, list(fractions), SKETCH_ACCURACY).alias("estimates"))
+    )
+    names = local_table(rows.sparkSession, list(enumerate(columns)), {"column": "int", "feature": "string"})
     return (
-        rows.agg(F.array(*map(sketch, columns)).alias("sketches"))
-        .select(F.inline("sketches"))
+        names.join(sketches, "column", "left")
         .select("*", F.posexplode(F.lit(list(fractions))).alias("place", "quantile"))
-        .select("feature", "quantile", "n", F.get("estimates", F.col("place")).alias("estimate"))
+        .withColumns({"n": F.zeroifnull("n"), "estimate": F.get("estimates", F.col("place"))})
+        .select("feature", "quantile", "n", "estimate")
     )
+
+
+def _stack_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each ``value``, with the number of its ``column``."""
+    numbers = F.array(*(F.col(column).cast("double") for column in columns))
+    return rows.select(F.posexplode(numbers).alias("column", "value"))

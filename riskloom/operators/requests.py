@@ -4,14 +4,15 @@ A request may be logged more than once, always unchanged. Bodies are parsed wher
 are merged afterwards on the few columns that are wanted, so no body is ever shuffled to find its copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.customers import fails_derivation, is_acceptable, is_valid, read_customer
+from riskloom.functions.customers import fails_derivation, is_acceptable, is_valid, requested_threshold
 from riskloom.functions.decisions import exceeds
-from riskloom.functions.numeric import finite, is_probability, parse_decimal
+from riskloom.functions.numeric import is_probability, parse_decimal
 from riskloom.functions.times import utc_date
 from riskloom.models.churn import ChurnModel
 from riskloom.operators.json_bodies import read_members
@@ -19,7 +20,6 @@ from riskloom.operators.layout import evaluate_once
 from riskloom.schemas.service import (
     BAD_THRESHOLD,
     DECLARED_FIELDS,
-    DEFAULT_THRESHOLD,
     EXTRA_FIELDS,
     FIELDS,
     INVALID_BODY,
@@ -30,52 +30,49 @@ from riskloom.schemas.service import (
 
 STATUSES = (OK, INVALID_BODY, BAD_THRESHOLD, SCORING_ERROR)
 
-
-def requested_threshold() -> Column:
-    """The threshold that a request asks for, or the default if it names none."""
-    return F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+# Converting many more fields in one step generates a method too long for the JVM to compile.
+_FIELDS_PER_STEP = 9
 
 
 def parse_bodies(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Replace ``body_text`` by ``is_object`` and a double for each field; null where it is no finite number."""
     parsed, members = read_members(requests, "body_text", fields)
-    numbers = {field.lower(): parse_decimal(member) for field, member in members.items()}
-    return evaluate_once(parsed, **numbers).select(*requests.drop("body_text").columns, "is_object", *numbers)
+    columns = [*requests.drop("body_text").columns, "is_object", *map(str.lower, fields)]
+    return _with_numbers(parsed, members).select(columns)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Parse the declared fields, fill in the default threshold and add ``status``. Also works on a stream."""
-    customer = read_customer(DECLARED_FIELDS)
     status = (
-        F.when(~is_valid(customer), INVALID_BODY)
+        F.when(~is_valid(), INVALID_BODY)
         .when(~is_probability(requested_threshold()), BAD_THRESHOLD)
-        .when(fails_derivation(customer), SCORING_ERROR)
+        .when(fails_derivation(DECLARED_FIELDS), SCORING_ERROR)
         .otherwise(OK)
     )
-    return parse_bodies(requests, DECLARED_FIELDS).withColumns({"status": status, "threshold": requested_threshold()})
+    return evaluate_once(parse_bodies(requests, DECLARED_FIELDS), status=status, threshold=requested_threshold())
 
 
 def score_requests(requests: DataFrame, model: ChurnModel) -> DataFrame:
     """Check each logged row and answer it. Probability, prediction and threshold are null unless it is ok."""
     is_ok = F.col("status") == OK
     answer = {
-        "churn_probability": F.when(is_ok, model.probability(read_customer(DECLARED_FIELDS))),
+        "churn_probability": F.when(is_ok, model.probability(DECLARED_FIELDS)),
         "threshold": F.when(is_ok, F.col("threshold")),
     }
-    prediction = exceeds(finite(F.col("churn_probability")), F.col("threshold"))
+    prediction = exceeds(F.col("churn_probability"), F.col("threshold"))
     return check_requests(requests).withColumns(answer).withColumn("prediction", prediction)
 
 
 def list_faults(requests: DataFrame) -> DataFrame:
     """One row for each faulty ``field`` of each request, with its ``error``."""
     parsed, members = read_members(requests, "body_text", DECLARED_FIELDS)
-    numbers = evaluate_once(parsed, **{field: parse_decimal(member) for field, member in members.items()})
+    numbers = _with_numbers(parsed, members)
 
     def field_error(field: str) -> Column:
         error = (
             F.when(members[field].isNull(), "missing")
-            .when(F.col(field).isNull(), "not_a_number")
-            .when(~is_acceptable(field, F.col(field)), "out_of_range")
+            .when(F.isnull(field.lower()), "not_a_number")
+            .when(~is_acceptable(field), "out_of_range")
         )
         return F.when(F.col("is_object"), error)
 
@@ -118,3 +115,9 @@ def measure_coverage(requests: DataFrame, model: ChurnModel) -> DataFrame:
         )
 
     return bodies.distinct().agg(F.array(*map(line, roles)).alias("lines")).select(F.inline("lines"))
+
+
+def _with_numbers(parsed: DataFrame, members: Mapping[str, Column]) -> DataFrame:
+    for fields in batched(members, _FIELDS_PER_STEP):
+        parsed = evaluate_once(parsed, **{field.lower(): parse_decimal(members[field]) for field in fields})
+    return parsed

@@ -3,11 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.layout import slice_count
+from riskloom.operators.layout import probe, slice_count
+
+_PROBES_PER_SLICE = 20
 
 
 def running_totals(
@@ -20,7 +23,7 @@ def running_totals(
 
     A window over a whole group would run in one task. Instead ties are merged, the values are cut into
     slices of about equal size, and each slice starts from the sums of the slices before it. The cuts are
-    estimated in a pass of their own, so ``rows`` should be cheap to read again.
+    estimated beforehand, so ``rows`` should be cheap to read again.
     """
     direction = F.desc if descending else F.asc
     distinct = rows.groupBy(*by, value).agg(*(F.sum(count).alias(name) for name, count in counts.items()))
@@ -57,6 +60,6 @@ def running_totals(
 
 def _slice_edges(rows: DataFrame, value: str) -> list[float]:
     """Estimated quantiles of the value. They balance the work and have no effect on the result."""
-    slices = slice_count(rows.sparkSession)
-    cuts = rows.approxQuantile(value, [step / slices for step in range(1, slices)], 0.5 / slices)
+    probed = probe(rows, value, _PROBES_PER_SLICE * slice_count(rows.sparkSession))
+    cuts = np.sort(probed)[::_PROBES_PER_SLICE].tolist()
     return [-math.inf, *sorted({0.0, *cuts}), math.inf]

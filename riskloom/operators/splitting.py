@@ -45,7 +45,8 @@ def stratum_rank(rows: DataFrame, strata: Sequence[str], key: Sequence[str], see
 
 def split_by_rank(ranked: DataFrame) -> DataFrame:
     """Add the 70/15/15 ``split`` to the output of ``stratum_rank``, in integer arithmetic."""
-    in_train, in_valid = (F.col("rn") * end.denominator <= F.col("cnt") * end.numerator for end in (TRAIN_END, VALID_END))
+    rank, size = F.col("rn"), F.col("cnt")
+    in_train, in_valid = (rank * end.denominator <= size * end.numerator for end in (TRAIN_END, VALID_END))
     return ranked.withColumn("split", F.when(in_train, "train").when(in_valid, "valid").otherwise("test"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import finite
+from riskloom.functions.numeric import finite, is_finite
 from riskloom.functions.times import utc_date
 from riskloom.operators.layout import local_table
 from riskloom.operators.quantiles import SKETCH_ACCURACY, exact_medians, summarize_groups
@@ -38,7 +38,7 @@ def correlate(rows: DataFrame, features: Sequence[str], target: str) -> DataFram
     both_vary = (F.min(value) < F.max(value)) & (F.min(other) < F.max(other))
     pearson = F.try_divide(F.covar_pop(value, other), F.stddev_pop(value) * F.stddev_pop(other))
     measured = (
-        pairs.where(finite(value).isNotNull() & finite(other).isNotNull())
+        pairs.where(is_finite(value) & is_finite(other))
         .groupBy("place")
         .agg(F.count("*").alias("n"), F.when(both_vary, finite(pearson)).alias("correlation"))
     )
@@ -64,5 +64,5 @@ def estimate_daily_latency(timings: DataFrame) -> DataFrame:
 
 def _timed_calls(timings: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row for each call that has a duration, however often it was logged."""
-    timed = timings.where(finite(F.col("duration_ms")).isNotNull())
+    timed = timings.where(is_finite(F.col("duration_ms")))
     return timed.select("call_id", *by, "duration_ms").distinct().drop("call_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import reaches
 from riskloom.functions.numeric import require_probability, share_or_zero
 from riskloom.operators.joins import join_lookup
+from riskloom.operators.layout import with_few_sketches
 from riskloom.operators.quantiles import SKETCH_ACCURACY
 from riskloom.operators.ranking import score_curve
 
@@ -43,7 +44,8 @@ def estimate_threshold(scored: DataFrame, by: Sequence[str], target_recall: floa
     is_positive, score = F.col("label") == 1, F.col("score")
     aim = min(require_probability(target_recall, "target_recall") + RECALL_SLACK / 2, 1.0)
     from_top = -F.percentile_approx(F.when(is_positive, -score), aim, SKETCH_ACCURACY)
-    thresholds = scored.groupBy(*by).agg(F.coalesce(from_top, F.lit(FALLBACK_THRESHOLD)).alias("threshold"))
+    threshold = F.coalesce(from_top, F.lit(FALLBACK_THRESHOLD))
+    thresholds = with_few_sketches(scored).groupBy(*by).agg(threshold.alias("threshold"))
     caught = F.count_if(is_positive & reaches(score, F.col("threshold")))
     return (
         join_lookup(scored, thresholds, by)

@@ -21,9 +21,9 @@ from riskloom.operators.ranking import (
     precision_recall_curve,
     ranking_metrics,
     unusable_scores,
-    usable_scores,
 )
 from riskloom.operators.thresholds import FALLBACK_THRESHOLD, estimate_threshold, legacy_thresholds, pick_threshold
+from riskloom.plans.datasets import bureau_scores
 from riskloom.schemas.service import DEFAULT_THRESHOLD, SWEEP_THRESHOLDS
 from riskloom.sources.inputs import read_input
 
@@ -32,12 +32,6 @@ BY_MODEL_AND_AGE = ("model_name", "age_group")
 BY_HOLDOUT_AND_MODEL = ("holdout", "model_name")
 
 
-def bureau_scores(spark: SparkSession, data_dir: str, holdout: str | None = None) -> DataFrame:
-    """The delivered scores that can be evaluated, of one holdout or of all."""
-    scores = usable_scores(read_input(spark, data_dir, "bureau_scores"), label="defaulted")
-    return scores if holdout is None else scores.where(F.col("holdout") == holdout)
-
-
 def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered scores that are no probabilities or have no usable outcome, which every metric leaves out."""
     faulty = unusable_scores(read_input(spark, data_dir, "bureau_scores"), label="defaulted")

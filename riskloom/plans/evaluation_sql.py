@@ -84,9 +84,8 @@ PRECISION_RECALL_CURVE = f"""
 
 RANKED_ROC_AUC = f"""
     WITH {_USABLE}, {_metrics("holdout, model_name")}
-    SELECT * EXCLUDE (pr_auc, brier),
-           CAST(row_number() OVER (PARTITION BY holdout ORDER BY roc_auc DESC NULLS LAST, model_name) AS INT) AS position
-    FROM metrics
+    SELECT * EXCLUDE (pr_auc, brier), CAST(row_number() OVER best_first AS INT) AS position
+    FROM metrics WINDOW best_first AS (PARTITION BY holdout ORDER BY roc_auc DESC NULLS LAST, model_name)
 """
 
 AVERAGE_PRECISION = f"""

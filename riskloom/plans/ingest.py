@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.deliveries import good_records, infer_columns, parse_lines, rejected_lines
+from riskloom.plans.datasets import delivered_lines
 from riskloom.schemas.credit import ORIGIN, RAW_LAYER, RECORD, REJECTED_LINES
 from riskloom.sources.csv_files import read_csv_folder, restore_csv_files
-from riskloom.sources.inputs import read_input
 from riskloom.sources.merge import id_bucket, insert_new, upsert
 from riskloom.sources.scratch import cached, scratch_folder
 from riskloom.sources.table import Table
@@ -50,11 +50,6 @@ class MergedRawLayer:
             insert_new(self.rejects, rejects, ORIGIN)
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived lines of all delivered CSV files."""
-    return read_input(spark, data_dir, "credit_csv_lines")
-
-
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into a typed raw table, setting malformed lines aside, and return its records."""
     raw = RawLayer(spark, scratch_folder(spark))

@@ -23,7 +23,8 @@ LINE_FIELDS = r"""
     line_fields AS (
         SELECT *, CASE WHEN len(regexp_extract_all(line_text, '"')) % 2 = 0 THEN list_transform(
             regexp_extract_all(
-                if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) || ',', '(("[^"]*"|[^,"])*),', 1),
+                if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) || ',',
+                '(("[^"]*"|[^,"])*),', 1),
             lambda field: regexp_replace(regexp_replace(field, '^\s*"(.*)"\s*$', '\1'), '^\s+|\s+$', '', 'g')
         ) END AS fields
         FROM credit_csv_lines
@@ -31,7 +32,9 @@ LINE_FIELDS = r"""
     )"""
 
 PARSED_LINES = f"""{LINE_FIELDS},
-    typed AS (SELECT *, coalesce(len(fields) = 12, false) AS complete, {_TYPED_FIELDS} FROM line_fields WHERE line_no <> 1),
+    typed AS (
+        SELECT *, coalesce(len(fields) = 12, false) AS complete, {_TYPED_FIELDS} FROM line_fields WHERE line_no <> 1
+    ),
     parsed AS (SELECT *, CASE WHEN NOT complete THEN NULL {_FIRST_BAD_FIELD} END AS column_name FROM typed),
     records AS (
         SELECT file_name, line_no, delivered_at, {_RECORD_COLUMNS} FROM parsed WHERE complete AND column_name IS NULL

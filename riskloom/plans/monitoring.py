@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import exceeds
 from riskloom.models.churn import ChurnModel, load_churn_models
-from riskloom.operators.batches import answer_batches
+from riskloom.operators.batches import accepted_batches, answer_batches
 from riskloom.operators.joins import busy_keys, join_salted
-from riskloom.operators.profiles import (
-    compare_models,
-    compare_with_declared_only,
-    only_ok,
-    score_profiles,
-    sweep_thresholds,
-)
+from riskloom.operators.predictions import only_ok, sweep_thresholds
+from riskloom.operators.profiles import compare_models, compare_with_declared_only, score_profiles
 from riskloom.operators.requests import count_statuses, measure_coverage, score_requests
 from riskloom.operators.statistics import correlate, describe_scores, estimate_daily_latency, summarize_latency
-from riskloom.plans.serving import judged_batch_log, model_in_service, request_log
+from riskloom.plans.datasets import batch_log, model_in_service, request_log
 from riskloom.schemas.service import DECLARED_FIELDS, EXTRA_FIELDS
 from riskloom.sources.inputs import read_input
 
@@ -24,14 +19,14 @@ from riskloom.sources.inputs import read_input
 def join_predictions_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch prediction beside the inputs that it was made from. They travel together, so none can slip."""
     shown = ("Tenure", "SatisfactionScore", "Complain")
-    answered = answer_batches(judged_batch_log(spark, data_dir), model_in_service(spark, data_dir), echo=shown)
-    return answered.select("batch_id", F.inline("answers"))
+    answered = answer_batches(batch_log(spark, data_dir), model_in_service(spark, data_dir), echo=shown)
+    return accepted_batches(answered).select("batch_id", F.inline("answers"))
 
 
 def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the probabilities returned for batch requests."""
-    answered = answer_batches(judged_batch_log(spark, data_dir), model_in_service(spark, data_dir))
-    return describe_scores(answered.select(F.inline("answers")), "churn_probability")
+    answered = answer_batches(batch_log(spark, data_dir), model_in_service(spark, data_dir))
+    return describe_scores(accepted_batches(answered).select(F.inline("answers")), "churn_probability")
 
 
 def feature_score_corr(spark: SparkSession, data_dir: str) -> DataFrame:

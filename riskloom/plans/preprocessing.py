@@ -9,16 +9,8 @@ from riskloom.operators.layout import local_table
 from riskloom.operators.quantiles import estimate_quantiles
 from riskloom.operators.sampling import draw_batches
 from riskloom.operators.splitting import hold_out, split_by_rank, stratum_rank
-from riskloom.plans.warehouse import raw_records, training_rows
-from riskloom.schemas.credit import CLIP_QUANTILES, DEPENDENTS, FEATURES, INCOME, LABEL, LOG_FEATURES
-from riskloom.sources.inputs import read_input
-
-APPLICATION_KEY = ("application_id",)
-
-
-def applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later applicants, to whom fitted statistics and models are applied."""
-    return read_input(spark, data_dir, "credit_applications")
+from riskloom.plans.datasets import applications, raw_records, training_rows
+from riskloom.schemas.credit import APPLICATION_KEY, CLIP_QUANTILES, DEPENDENTS, FEATURES, INCOME, LABEL, LOG_FEATURES
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:

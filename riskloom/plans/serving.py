@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.churn import ChurnModel, load_churn_model, load_churn_models
+from riskloom.models.churn import ChurnModel, load_churn_models
 from riskloom.operators import batches
-from riskloom.operators.profiles import align_to_models, derive_features, only_ok, score_profiles
+from riskloom.operators.predictions import not_ok, only_ok
+from riskloom.operators.profiles import align_to_models, derive_features, score_profiles, with_reason
 from riskloom.operators.requests import list_faults, parse_bodies, score_requests
-from riskloom.schemas.service import DEFAULT_THRESHOLD, OK, VERSION_IN_SERVICE
+from riskloom.plans.datasets import batch_log, model_in_service, request_log
+from riskloom.schemas.service import DEFAULT_THRESHOLD
 from riskloom.sources.inputs import read_input
 from riskloom.sources.scratch import cached, scratch_folder
 from riskloom.sources.table import save
@@ -16,18 +18,13 @@ _ANSWER = ("status", "churn_probability", "prediction", "threshold")
 
 
 def score_customer_table(
-    profiles: DataFrame,
-    terms: DataFrame,
-    output: str,
-    version: str = VERSION_IN_SERVICE,
-    threshold: float = DEFAULT_THRESHOLD,
+    profiles: DataFrame, model: ChurnModel, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Replace ``predictions`` and ``quarantine`` under ``output`` with the scored profiles, and return both as one."""
-    model = load_churn_model(terms, version)
-    scored = score_profiles(profiles, model, threshold).select("customer_id", *_ANSWER, "reason")
+    scored = with_reason(score_profiles(profiles, model, threshold)).select("customer_id", *_ANSWER, "reason")
     with cached(model.stamp(scored)) as stamped:
         predictions = save(only_ok(stamped).drop("reason"), f"{output}/predictions")
-        unscored = stamped.where(F.col("status") != OK).drop("churn_probability", "prediction")
+        unscored = not_ok(stamped).drop("churn_probability", "prediction")
         return predictions.unionByName(save(unscored, f"{output}/quarantine"), allowMissingColumns=True)
 
 
@@ -38,32 +35,17 @@ def answer_request_log(requests: DataFrame, model: ChurnModel) -> DataFrame:
 
 def answer_batch_log(log: DataFrame, model: ChurnModel, output: str) -> DataFrame:
     """Replace ``responses``, ``rejected_batches`` and ``failed_members`` under ``output``; return the responses."""
-    with cached(batches.judge_batches(log).select(*batches.VERDICT, "threshold", "members")) as judged:
-        save(batches.rejected_batches(judged).select(*batches.VERDICT), f"{output}/rejected_batches")
-        save(batches.failed_members(judged).select(*batches.FAILED_MEMBER), f"{output}/failed_members")
-        responses = batches.answer_batches(judged, model).select("batch_id", "threshold", "answers", *batches.SUMMARY)
+    with cached(batches.answer_batches(batches.pair_members(log), model)) as answered:
+        save(batches.rejected_batches(answered).select(*batches.VERDICT), f"{output}/rejected_batches")
+        save(batches.failed_members(answered).select(*batches.FAILED_MEMBER), f"{output}/failed_members")
+        responses = batches.accepted_batches(answered).select("batch_id", "threshold", "answers", *batches.SUMMARY)
         return save(model.stamp(responses), f"{output}/responses")
 
 
-def model_in_service(spark: SparkSession, data_dir: str) -> ChurnModel:
-    """The churn model that answers requests. Raises ``ModelNotFoundError`` if its terms are absent."""
-    return load_churn_model(read_input(spark, data_dir, "model_terms"))
-
-
-def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged single requests, copies included."""
-    return read_input(spark, data_dir, "predict_requests")
-
-
-def judged_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged batch requests with their verdicts, copies included."""
-    return batches.judge_batches(read_input(spark, data_dir, "batch_requests"))
-
-
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole customer table with all its fields, and return every customer's status and prediction."""
-    profiles, terms = read_input(spark, data_dir, "customer_features"), read_input(spark, data_dir, "model_terms")
-    return score_customer_table(profiles, terms, scratch_folder(spark)).drop("reason")
+    profiles, model = read_input(spark, data_dir, "customer_features"), model_in_service(spark, data_dir)
+    return score_customer_table(profiles, model, scratch_folder(spark)).drop("reason")
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +76,17 @@ def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch request's all-or-nothing verdict, and its first invalid member."""
-    return judged_batch_log(spark, data_dir).select(*batches.VERDICT).distinct()
+    return batches.judge_batches(batch_log(spark, data_dir)).select(*batches.VERDICT)
 
 
 def explode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch requests as one row per member, paired with its customer id by position."""
-    return batches.flatten_members(read_input(spark, data_dir, "batch_requests"))
+    return batches.flatten_members(batch_log(spark, data_dir))
 
 
 def quarantine_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside and return the members of accepted batches that pass validation but cannot be scored."""
-    failed = batches.failed_members(judged_batch_log(spark, data_dir)).select(*batches.FAILED_MEMBER)
+    failed = batches.failed_members(batches.judge_batches(batch_log(spark, data_dir))).select(*batches.FAILED_MEMBER)
     return save(failed, f"{scratch_folder(spark)}/failed_members")
 
 
@@ -117,5 +99,5 @@ def batch_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted batch request's customers scored, share flagged and mean probability."""
-    answered = batches.answer_batches(judged_batch_log(spark, data_dir), model_in_service(spark, data_dir))
-    return answered.select("batch_id", *batches.SUMMARY)
+    answered = batches.answer_batches(batch_log(spark, data_dir), model_in_service(spark, data_dir))
+    return batches.accepted_batches(answered).select("batch_id", *batches.SUMMARY)

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning
 from riskloom.operators.features import with_age_group
-from riskloom.plans.warehouse import raw_records, training_rows
+from riskloom.plans.datasets import keyed_raw_records, raw_records, training_rows
 from riskloom.schemas.credit import FEATURES, LABEL, MISSING_FLAGS, RECORD
 
 
 def filter_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of borrowers aged 18 to 120."""
-    return cleaning.keep_usable_ages(_records(spark, data_dir)).select(*RECORD)
+    return cleaning.null_non_finite(cleaning.keep_usable_ages(raw_records(spark, data_dir)))
 
 
 def filter_binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records whose outcome is 0 or 1."""
-    return cleaning.keep_labelled(_records(spark, data_dir)).select(*RECORD)
+    return cleaning.null_non_finite(cleaning.keep_labelled(raw_records(spark, data_dir)))
 
 
 def filter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that the warehouse's split puts in ``train``, before anything is filled."""
-    split = cleaning.assign_split(cleaning.keep_trainable(_records(spark, data_dir)))
-    return split.where(F.col("split") == "train").select(*RECORD)
+    split = cleaning.assign_split(cleaning.keep_trainable(keyed_raw_records(spark, data_dir)))
+    return cleaning.null_non_finite(split.where(F.col("split") == "train")).select(*RECORD)
 
 
 def select_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,10 @@ def impute_median_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records, with a new and unused id for each that had none."""
-    records = _records(spark, data_dir)
+    records = cleaning.null_non_finite(keyed_raw_records(spark, data_dir))
     return cleaning.backfill_ids(records, cleaning.first_free_id(records)).select(*RECORD)
 
 
 def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's age band; null for an age that no band takes."""
     return with_age_group(raw_records(spark, data_dir)).select("id", "age", "age_group")
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.null_non_finite(raw_records(spark, data_dir))

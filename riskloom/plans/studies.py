@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.selection import as_scores, compare
 from riskloom.models.store import save_model
@@ -16,7 +16,7 @@ from riskloom.operators.ordering import with_position
 from riskloom.operators.ranking import curve_metrics, evaluate, score_curve
 from riskloom.operators.splitting import SEED, hold_out
 from riskloom.operators.thresholds import FALLBACK_THRESHOLD, TARGET_RECALL, curve_threshold, pick_threshold
-from riskloom.plans.ingest import delivered_lines
+from riskloom.plans.datasets import delivered_lines
 from riskloom.plans.preparation import modelling_records, split_for_modelling
 from riskloom.schemas.credit import FEATURES, LABEL, MISSING_FLAGS, ORIGIN
 from riskloom.sources.scratch import materialize, scratch_folder
@@ -69,7 +69,7 @@ def rank_models(lines: DataFrame, seed: int = SEED) -> DataFrame:
     frame = materialize(frame.select("split", LABEL, *FEATURES))
     train, test = _rows_of(frame, "train"), _rows_of(frame, "test")
     trainers = (fit_logistic, fit_random_forest, fit_gradient_boosting)
-    models = map_concurrently(lines.sparkSession, lambda fit: fit(train), trainers)
+    models = map_concurrently(lines.sparkSession, lambda fit: fit(train), trainers).values()
     report = compare({model.kind: model.predict(test) for model in models}, "model").select(
         "model", F.lit(train.count()).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "roc_auc"
     )

@@ -5,16 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.models.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently
 from riskloom.models.logistic import fit_logistic, fit_logistic_for_penalties
 from riskloom.models.selection import compare, judge, mark_best, predict_out_of_fold, stack
 from riskloom.models.trees import fit_gradient_boosting
 from riskloom.operators.cleaning import keep_labelled, keep_trainable
 from riskloom.operators.features import ENGINEERED_FEATURES, Engineering
 from riskloom.operators.splitting import assign_folds
-from riskloom.plans.preprocessing import APPLICATION_KEY, applications
-from riskloom.plans.warehouse import raw_records, training_rows
-from riskloom.schemas.credit import FEATURES, LABEL, ORIGIN
+from riskloom.plans.datasets import applications, keyed_raw_records, raw_records, training_rows
+from riskloom.schemas.credit import APPLICATION_KEY, FEATURES, LABEL, ORIGIN
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.table import save
 
@@ -43,19 +42,19 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's ROC-AUC on the labelled applications at each penalty strength, and the best one."""
     models = fit_logistic_for_penalties(training_rows(spark, data_dir), C_VALUES)
     labelled = keep_labelled(applications(spark, data_dir))
-    report = compare({c: model.predict(labelled) for c, model in zip(C_VALUES, models)}, "c_value")
+    report = compare({c: model.predict(labelled) for c, model in models.items()}, "c_value")
     return mark_best(report.select("c_value", F.col("n").alias("n_eval"), "roc_auc"), "roc_auc", "c_value")
 
 
 def boosting_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's cross-validated ROC-AUC at each tree depth, and the best one. All share their folds."""
-    folded = assign_folds(training_rows(spark, data_dir), LABEL, ORIGIN, BOOSTING_FOLDS)
+    folded = assign_folds(keep_trainable(keyed_raw_records(spark, data_dir)), LABEL, ORIGIN, BOOSTING_FOLDS)
     folded = materialize(folded.select("fold_no", LABEL, *FEATURES))
 
     def predict(depth: int) -> DataFrame:
         return predict_out_of_fold(folded, BOOSTING_FOLDS, partial(fit_gradient_boosting, max_depth=depth))
 
-    predictions = dict(zip(BOOSTING_DEPTHS, map_concurrently(spark, predict, BOOSTING_DEPTHS)))
+    predictions = map_concurrently(spark, predict, BOOSTING_DEPTHS)
     folds = judge(stack(predictions, "max_depth", "fold_no", LABEL, "probability"), ["max_depth", "fold_no"])
     report = folds.groupBy("max_depth").agg(
         F.sum("n").alias("n"),
@@ -76,7 +75,6 @@ def engineered_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         engineering = Engineering.fit(raw_records(spark, data_dir))
         return fit_logistic(engineering.apply(train), ENGINEERED_FEATURES).predict(engineering.apply(labelled))
 
-    feature_sets = ("raw", "engineered")
-    report = compare(dict(zip(feature_sets, map_concurrently(spark, predict, feature_sets))), "feature_set")
+    report = compare(map_concurrently(spark, predict, ["raw", "engineered"]), "feature_set")
     count = F.when(F.col("feature_set") == "raw", len(FEATURES)).otherwise(len(ENGINEERED_FEATURES))
     return report.select("feature_set", count.alias("feature_count"), F.col("n").alias("n_eval"), "roc_auc", "brier")

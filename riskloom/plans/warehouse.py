@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import quality
-from riskloom.operators.cleaning import assign_split, audit_cleaning, clean, flag_missing, keep_trainable
+from riskloom.operators.cleaning import assign_split, audit_cleaning, clean, flag_missing
 from riskloom.operators.features import bounds_table, clip_outliers, fit_clip_bounds, with_age_group, with_log_features
 from riskloom.operators.splitting import SEED
-from riskloom.plans.ingest import RawLayer, delivered_lines
+from riskloom.plans.datasets import delivered_lines, keyed_raw_records, raw_records, training_rows
+from riskloom.plans.ingest import RawLayer
 from riskloom.schemas.credit import CLEANED_LAYER, CLIP_BOUNDS, FEATURES_LAYER, LABEL
+from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv_folder, restore_csv_files
-from riskloom.sources.inputs import read_input, with_stored_origin
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.table import Table
 
@@ -27,6 +28,7 @@ class Warehouse:
         self.cleaned = Table(spark, f"{root}/cleaned/credit", CLEANED_LAYER, ["split", LABEL])
         self.clip_bounds = Table(spark, f"{root}/features/clip_bounds", CLIP_BOUNDS)
         self.features = Table(spark, f"{root}/features/credit", FEATURES_LAYER, ["split", LABEL, "age_group"])
+        self.tables = (self.raw.records, self.raw.rejects, self.cleaned, self.clip_bounds, self.features)
 
     def build_cleaned(self, raw: DataFrame, seed: int = SEED) -> None:
         """Clean raw records that carry their origin. Storing them fixes the split for every later reader."""
@@ -43,22 +45,14 @@ class Warehouse:
 def build_warehouse(spark: SparkSession, csv_folder: str, root: str, seed: int = SEED) -> DataFrame:
     """Build every layer under ``root`` from a folder of CSV files, and return the five quality reports."""
     warehouse = Warehouse(spark, root)
+    if any(files.overlap(spark, csv_folder, table.path) for table in warehouse.tables):
+        raise ValueError(f"The CSV folder {csv_folder} overlaps a table that this job replaces")
     warehouse.raw.load(read_csv_folder(spark, csv_folder))
     warehouse.build_cleaned(warehouse.raw.records.read(), seed)
     warehouse.build_features()
     return quality.all_reports(warehouse.features.read())
 
 
-def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed raw table, with the origin that keys its rows."""
-    return with_stored_origin(read_input(spark, data_dir, "credit_raw"))
-
-
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records that cleaning keeps: the past borrowers on whom statistics and models are fitted."""
-    return keep_trainable(raw_records(spark, data_dir))
-
-
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse job on CSV files restored from the archive, and return its quality reports."""
     return build_warehouse(spark, restore_csv_files(delivered_lines(spark, data_dir)), scratch_folder(spark))
@@ -103,12 +97,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each split in the features layer."""
-    return quality.rows_per_split(assign_split(training_rows(spark, data_dir)))
+    return quality.rows_per_split(assign_split(keep_trainable(keyed_raw_records(spark, data_dir))))
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each label in each split of the features layer."""
-    return quality.rows_per_split_and_label(assign_split(training_rows(spark, data_dir)))
+    return quality.rows_per_split_and_label(assign_split(keep_trainable(keyed_raw_records(spark, data_dir))))
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +117,5 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark))
-    warehouse.build_cleaned(raw_records(spark, data_dir))
+    warehouse.build_cleaned(keyed_raw_records(spark, data_dir))
     return warehouse

@@ -4,6 +4,8 @@ Every job on deliveries takes lines (``schemas.credit.LINES``), so it runs the s
 and on an archive table of their lines. A large file is read by many tasks.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,16 +16,26 @@ from riskloom.sources.scratch import materialize, scratch_folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# Spark calls a column without a name "_c" and its position.
+_INDEX_NAME = re.compile(r"unnamed|_c\d+$", re.IGNORECASE)
+
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under the folder, which is read once and never changed.
 
     ``file_name`` is a file's path below the folder and ``delivered_at`` the time it was last written.
+    The path of a single file will also do.
     """
     text = _with_file_details(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
     return _number_lines(materialize(_with_read_order(text)))
 
 
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """A well-formed CSV file under its own column names and inferred types, without its index columns."""
+    frame = spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
+    return frame.drop(*(name for name in frame.columns if _INDEX_NAME.match(name)))
+
+
 def watch_csv_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the text of files as they land. ``micro_batch_lines`` numbers each piece of it."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -55,13 +67,14 @@ def _number_lines(text: DataFrame) -> DataFrame:
     """Turn read order into line numbers, by counting the lines in the earlier blocks of each file."""
     lines_before = F.sum("lines").over(Window.partitionBy("url").orderBy("block")) - F.col("lines")
     path = F.url_decode(F.replace(F.parse_url("url", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    below_root = F.substr(path, F.col("root_length") + 2)
     blocks = (
         text.groupBy("url", "root_length", "block")
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))
         .select(
             "url",
             "block",
-            F.substr(path, F.col("root_length") + 2).alias("file_name"),
+            F.when(below_root != "", below_root).otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
             (lines_before + 1 - F.col("first")).alias("shift"),
         )
     )
@@ -75,20 +88,15 @@ def restore_csv_files(lines: DataFrame, lines_per_part: int = 1_000_000) -> str:
     A long delivery is cut into parts, each with a header, so that no task has to write all of it.
     ``delivery_name`` recovers the delivery from the path of a part.
     """
-    records = lines.where(F.col("line_no") != 1).select(
-        F.hex("file_name").alias("delivery"),
-        F.floor(F.col("line_no") / lines_per_part).alias("part"),
-        "line_no",
-        "line_text",
-    )
-    part = Window.partitionBy("delivery", "part").orderBy("line_no")
-    header = F.when(F.row_number().over(part) == 1, ",".join(RECORD))
+    part = F.concat_ws("_", F.hex("file_name"), F.floor(F.col("line_no") / lines_per_part))
+    records = lines.where(F.col("line_no") != 1).select(part.alias("part"), "line_no", "line_text")
+    header = F.when(F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1, ",".join(RECORD))
     folder = f"{scratch_folder(lines.sparkSession)}/deliveries"
     (
         records.withColumn("line_text", F.concat_ws("\n", header, "line_text"))
-        .sortWithinPartitions("delivery", "part", "line_no")
+        .sortWithinPartitions("part", "line_no")
         .drop("line_no")
-        .write.partitionBy("delivery", "part")
+        .write.partitionBy("part")
         .text(folder)
     )
     return folder
@@ -96,4 +104,4 @@ def restore_csv_files(lines: DataFrame, lines_per_part: int = 1_000_000) -> str:
 
 def delivery_name(restored_file_name: Column) -> Column:
     """The name under which a file written by ``restore_csv_files`` was delivered."""
-    return F.unhex(F.regexp_extract(restored_file_name, "^delivery=([0-9A-F]*)", 1)).cast("string")
+    return F.unhex(F.regexp_extract(restored_file_name, "^part=([0-9A-F]*)", 1)).cast("string")

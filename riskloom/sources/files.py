@@ -4,14 +4,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str) -> JavaObject:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -26,8 +32,13 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return _qualified(spark, path).toUri().getPath()
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    outer, inner = sorted((f"{_qualified(spark, path).toString().rstrip('/')}/" for path in (first, second)), key=len)
+    return inner.startswith(outer)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.schemas import credit, ddl, service
+from riskloom.schemas import Schema, credit, ddl, service
 
 INPUT_SCHEMAS = {
     "credit_raw": credit.RECORD,
@@ -23,9 +23,14 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Parquet data with a declared schema."""
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(input_path(data_dir, name))
+    """An input table of the data folder."""
+    return read_parquet(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
 def with_stored_origin(stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.borrowers import is_usable_age
 from riskloom.models.store import load_model
-from riskloom.operators.cleaning import keep_usable_ages
+from riskloom.operators.cleaning import flag_missing, keep_usable_ages
 from riskloom.operators.deliveries import good_records, parse_lines, rejected_lines
 from riskloom.operators.fairness import GROUP_RATE_TYPES, count_decisions, with_group_rates
 from riskloom.operators.features import with_age_group
@@ -58,7 +58,8 @@ class ApplicationScoring(StreamJob):
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         with cached(rows) as arrived:
-            _append_once(self.scores, self.model.predict(with_age_group(keep_usable_ages(arrived))), batch_no)
+            prepared = flag_missing(with_age_group(keep_usable_ages(arrived)))
+            _append_once(self.scores, self.model.predict(prepared), batch_no)
             _append_once(self.quarantine, arrived.where(~is_usable_age(F.col("age"))), batch_no)
 
     def result(self) -> DataFrame:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.store import save_model
-from riskloom.plans.ingest import delivered_lines
-from riskloom.plans.serving import model_in_service
-from riskloom.plans.warehouse import training_rows
+from riskloom.plans.datasets import delivered_lines, model_in_service, training_rows
 from riskloom.schemas.credit import RECORD
 from riskloom.sources.csv_files import delivery_name, restore_csv_files, watch_csv_folder
 from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, read_input
@@ -29,7 +27,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, pieces: int = PIECES)
     log, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     if len(log.inputFiles()) < max(pieces, 2):
         folder = f"{scratch_folder(spark)}/{name}"
-        log.write.option("maxRecordsPerFile", math.ceil(log.count() / pieces)).parquet(folder)
+        rows_per_file = math.ceil(log.count() / (pieces * spark.sparkContext.defaultParallelism))
+        log.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         log = spark.read.schema(log.schema).parquet(folder)
     return watch_parquet_folder(spark, folder, INPUT_SCHEMAS[name], _files_per_piece(log, pieces))
 

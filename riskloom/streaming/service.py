@@ -8,13 +8,12 @@ looks for copies only in the days that it touches.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import share_or_zero
+from riskloom.concurrency import run_concurrently
 from riskloom.functions.times import utc_date, utc_hour
 from riskloom.models.churn import ChurnModel
 from riskloom.operators import batches
-from riskloom.operators.profiles import only_ok
+from riskloom.operators.predictions import not_ok, only_ok, prediction_summary
 from riskloom.operators.requests import score_requests
-from riskloom.schemas.service import OK
 from riskloom.sources.merge import id_bucket, insert_new, upsert
 from riskloom.sources.scratch import cached
 from riskloom.streaming.job import StreamJob
@@ -54,8 +53,11 @@ class RequestScoring(StreamJob):
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         with cached(rows.distinct()) as answers:
-            insert_new(self.predictions, self.model.stamp(only_ok(answers)), ["request_id"])
-            insert_new(self.quarantine, answers.where(F.col("status") != OK), ["request_id"])
+            run_concurrently(
+                self.spark,
+                lambda: insert_new(self.predictions, self.model.stamp(only_ok(answers)), ["request_id"]),
+                lambda: insert_new(self.quarantine, not_ok(answers), ["request_id"]),
+            )
 
     def result(self) -> DataFrame:
         return self.predictions.read().select(*PREDICTIONS)
@@ -72,14 +74,16 @@ class BatchResponses(StreamJob):
         self.failed_members = self._table("failed_members", batches.FAILED_MEMBER, sent_on="date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _with_day(batches.judge_batches(stream)).select(*batches.VERDICT, "threshold", "members", "sent_on")
+        return batches.pair_members(stream)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(rows) as judged:
-            responses = batches.with_predictions(batches.answer_batches(judged, self.model))
-            insert_new(self.responses, responses, ["batch_id"])
-            insert_new(self.rejected_batches, batches.rejected_batches(judged), ["batch_id"])
-            insert_new(self.failed_members, batches.failed_members(judged), ["batch_id", "position"])
+        with cached(_with_day(batches.answer_batches(rows, self.model))) as answered:
+            run_concurrently(
+                self.spark,
+                lambda: insert_new(self.responses, batches.responses(answered), ["batch_id"]),
+                lambda: insert_new(self.rejected_batches, batches.rejected_batches(answered), ["batch_id"]),
+                lambda: insert_new(self.failed_members, batches.failed_members(answered), ["batch_id", "position"]),
+            )
 
     def result(self) -> DataFrame:
         return self.responses.read().select(*batches.RESPONSE)
@@ -121,16 +125,8 @@ class HourlySummary(StreamJob):
     def store(self, rows: DataFrame, batch_no: int) -> None:
         with cached(rows.distinct()) as requests:
             days = insert_new(self.counted, requests, ["request_id"])
-        n_scored = F.count("churn_probability")
         hours = self.counted.read_partitions(days).groupBy("sent_on", "hour_start")
-        self.summary.replace_partitions(
-            hours.agg(
-                F.count("*").alias("n_requests"),
-                n_scored.alias("n_scored"),
-                share_or_zero(F.count_if("prediction"), n_scored).alias("churn_rate"),
-                share_or_zero(F.sum("churn_probability"), n_scored).alias("avg_probability"),
-            )
-        )
+        self.summary.replace_partitions(hours.agg(F.count("*").alias("n_requests"), *prediction_summary("n_scored")))
 
     def result(self) -> DataFrame:
         return self.summary.read().select(*HOURLY_SUMMARY)

@@ -111,7 +111,7 @@ SCORES = [
         "constant": [(n % 2, 0.5, "18-24") for n in range(6)],
         "no_defaults": [(0, 1.0, "65+"), (0, 0.0, None), (0, -0.0, None)],
         "only_defaults": [(1, n / 20, "65+") for n in range(5)],
-        "unusable": [(1, nan, None), (None, None, None), (0, inf, None), (0, -0.1, None), (None, 0.5, ""), (2, 1.0, "")],
+        "unusable": [(1, nan, ""), (None, None, ""), (0, inf, ""), (0, -0.1, ""), (None, 0.5, ""), (2, 1.0, "")],
         f"only_{holdout}": [(1, 1.0, "65+"), (0, 0.2, "65+")],
     }.items()
     for case_id, (label, score, group) in enumerate(cases)
@@ -171,7 +171,7 @@ REQUESTS = [
 ]
 
 BATCHES = [
-    *(batch(number, [member(), member(**changes), member(Tenure=30.0)]) for number, changes in enumerate(ODD_CUSTOMERS)),
+    *(batch(n, [member(), member(**changes), member(Tenure=30.0)]) for n, changes in enumerate(ODD_CUSTOMERS)),
     *(batch(20 + n, [member(), member()], ids) for n, ids in enumerate(([], [1], [1, 1], [1, None], [1, 2, 3]))),
     *(batch(30 + n, [member()], [1, 2][: 1 + n % 2], limit) for n, limit in enumerate((0.0, nan, 1.0, 1.5))),
     batch(40, None, [1]),
