@@ -26,14 +26,14 @@ def running_totals(
     estimated beforehand, so ``rows`` should be cheap to read again.
     """
     direction = F.desc if descending else F.asc
-    distinct = rows.groupBy(*by, value).agg(*(F.sum(count).alias(name) for name, count in counts.items()))
-    sliced = Bucketizer(splits=_slice_edges(rows, value), inputCol=value, outputCol="_slice").transform(distinct)
+    sliced = Bucketizer(splits=_slice_edges(rows, value), inputCol=value, outputCol="_slice").transform(rows)
+    sums = [F.sum(count).alias(name) for name, count in counts.items()]
 
     group = Window.partitionBy(*by)
     earlier_slices = group.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     opening_rows = (
         sliced.groupBy(*by, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*sums)
         .select(
             *by,
             "_slice",
@@ -46,7 +46,9 @@ def running_totals(
     order = F.desc_nulls_first(value) if descending else F.asc_nulls_first(value)
     so_far = Window.partitionBy(*by, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.unionByName(opening_rows, allowMissingColumns=True)
+        sliced.groupBy(*by, "_slice", value)
+        .agg(*sums)
+        .unionByName(opening_rows, allowMissingColumns=True)
         .select(
             *by,
             value,
