@@ -7,14 +7,14 @@ accepts unclosed quotes and non-finite numbers, so lines are taken apart with st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
+MISSING_TEXTS = ("", "NA")
 
+# The characters of decimal numbers and of NA. Given only these, Spark's cast reads nothing but decimal numbers.
+_NUMERIC_TEXT = r"[0-9.+\-eENA]*+"
+_PLAIN_FIELD = f'(?:"{_NUMERIC_TEXT}"|{_NUMERIC_TEXT})'
+_PLAIN_LINE = rf"^{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\r?\z"
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++)*+),'
-
-
-def _whole_field(value_pattern: str) -> str:
-    """A pattern for a field that holds just this value, maybe quoted and padded. Group 2 is the value."""
-    return rf'^\s*+("?)\s*+({value_pattern})\s*+\1\s*+\z'
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def is_blank(line: Column) -> Column:
@@ -22,32 +22,44 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as written, cut at commas outside double quotes; null if a quote never closes."""
+def field_texts(line: Column) -> Column:
+    """What each field says, without padding or quoting; null if a quote never closes.
+
+    A comma inside double quotes separates nothing.
+    """
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, quoted_fields)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(quotes % 2 == 0, F.transform(fields, _unquote))
 
 
-def field_text(field: Column) -> Column:
-    """What the field says, without its padding and quoting."""
-    return F.replace(F.regexp_extract(field, _whole_field("(?s:.*?)"), 2), F.lit('""'), F.lit('"'))
+def numeric_texts(line: Column) -> Column:
+    """``field_texts``, with null for each field whose characters rule out both a number and a missing value.
+
+    Nearly all lines hold only such characters, at most in quotes, and one plain split does for them.
+    """
+    plain = F.split(F.replace(F.replace(line, F.lit('"')), F.lit("\r")), ",")
+    general = F.transform(field_texts(line), lambda text: F.when(text.rlike(rf"^{_NUMERIC_TEXT}\z"), text))
+    return F.when(line.rlike(_PLAIN_LINE), plain).otherwise(general)
 
 
-def is_missing_field(field: Column) -> Column:
-    """Whether the field is empty or says ``NA``."""
-    return field.rlike(_whole_field("NA|"))
+def is_missing_text(text: Column) -> Column:
+    """Whether one of ``numeric_texts`` stands for a missing value. Never null."""
+    return text.isNotNull() & text.isin(*MISSING_TEXTS)
 
 
-def field_number(field: Column, data_type: str) -> Column:
-    """The field as an ``int``, ``bigint`` or ``double``; null if it spells no such number.
+def text_number(text: Column, data_type: str) -> Column:
+    """One of ``numeric_texts`` as an ``int``, ``bigint`` or ``double``; null if it spells no such number.
 
-    An integer too wide for its type is null, while a double that overflows is infinite.
+    An integer too wide for its type is null, while a double may come out as infinite or NaN.
     """
-    pattern = DECIMAL_PATTERN if data_type == "double" else INTEGER_PATTERN
-    return F.nullif(F.regexp_extract(field, _whole_field(pattern), 2), F.lit("")).try_cast(data_type)
+    return F.when(~text.isin(*MISSING_TEXTS), text.try_cast(data_type))
 
 
 def is_index_name(name: Column) -> Column:
     """Whether a header name marks a row index that an exporting tool left behind."""
     return (name == "") | F.lower(name).startswith("unnamed")
+
+
+def _unquote(field: Column) -> Column:
+    bare = F.regexp_replace(F.btrim(field, F.lit(_WHITE_SPACE)), r'(?s)^"(.*)"\z', "$1")
+    return F.replace(F.btrim(bare, F.lit(_WHITE_SPACE)), F.lit('""'), F.lit('"'))

@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast also accepts spellings such as "1f", "0x1p3" and "NaN", so text is matched first.
-INTEGER_PATTERN = r"[+-]?\d++"
-DECIMAL_PATTERN = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
+_DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 
 
 def is_finite(value: Column) -> Column:
@@ -22,7 +21,7 @@ def finite(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number that the text spells, padding allowed; null for any other text."""
-    return finite(F.when(text.rlike(rf"^\s*+{DECIMAL_PATTERN}\s*+\z"), text.try_cast("double")))
+    return finite(F.when(text.rlike(rf"^\s*+{_DECIMAL}\s*+\z"), text.try_cast("double")))
 
 
 def is_probability(value: Column) -> Column:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import (
-    field_number,
-    field_text,
+    field_texts,
     is_blank,
     is_index_name,
-    is_missing_field,
-    split_fields,
+    is_missing_text,
+    numeric_texts,
+    text_number,
 )
 from riskloom.functions.numeric import finite
 from riskloom.operators.layout import evaluate_once
@@ -26,9 +26,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is the first that is neither missing nor a finite number of its type. Only bad lines keep ``line_text``.
     """
     fields = {name: F.get("fields", place) for place, name in enumerate(RECORD)}
-    typed = evaluate_once(_record_fields(lines), **{name: field_number(fields[name], RECORD[name]) for name in RECORD})
+    typed = evaluate_once(_record_fields(lines), **{name: text_number(fields[name], RECORD[name]) for name in RECORD})
     first_bad = F.coalesce(
-        *(F.when(finite(F.col(name)).isNull() & ~is_missing_field(field), name) for name, field in fields.items())
+        *(F.when(finite(F.col(name)).isNull() & ~is_missing_text(field), name) for name, field in fields.items())
     )
     complete = F.array_size("fields").eqNullSafe(len(RECORD))
     checked = evaluate_once(typed, column_name=F.when(complete, first_bad))
@@ -57,11 +57,12 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     cells = _record_fields(lines).select(
         "file_name", F.array_size("fields").alias("width"), F.posexplode("fields").alias("place", "field")
     )
-    cells = evaluate_once(cells, integer=field_number(field, "bigint"))
-    cells = evaluate_once(cells, number=F.coalesce(F.col("integer").cast("double"), field_number(field, "double")))
+    # A failing cast is slow, so the usual reason for one is ruled out first.
+    integer = F.when(~field.contains("."), text_number(field, "bigint"))
+    cells = cells.withColumns({"integer": integer, "number": text_number(field, "double")})
     summaries = cells.groupBy("file_name", "width", "place").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("number").isNull() & is_missing_field(field)).alias("n_null"),
+        F.count_if(is_missing_text(field)).alias("n_null"),
         F.count("integer").alias("n_integers"),
         F.count(finite(F.col("number"))).alias("n_numbers"),
         F.max("number").alias("greatest"),
@@ -84,16 +85,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 def _record_fields(lines: DataFrame) -> DataFrame:
     records = lines.where((F.col("line_no") != _HEADER_LINE) & ~is_blank(F.col("line_text")))
-    return evaluate_once(records, fields=split_fields(F.col("line_text")))
+    return evaluate_once(records, fields=numeric_texts(F.col("line_text")))
 
 
 def _named_columns(lines: DataFrame) -> DataFrame:
     """Each header's names but for index columns, with their ``place`` in a line and ``position`` in the report."""
-    names = split_fields(F.regexp_replace("line_text", r"^\x{FEFF}", ""))
+    names = field_texts(F.regexp_replace("line_text", r"^\x{FEFF}", ""))
     headers = lines.where(F.col("line_no") == _HEADER_LINE).select("file_name", names.alias("names"))
-    named = F.transform(
-        "names", lambda name, place: F.struct(field_text(name).alias("column_name"), place.alias("place"))
-    )
+    named = F.transform("names", lambda name, place: F.struct(name.alias("column_name"), place.alias("place")))
     kept = F.filter(named, lambda column: ~is_index_name(column["column_name"]))
     return headers.select("file_name", F.array_size("names").alias("width"), F.posexplode(kept)).select(
         "file_name", "width", (F.col("pos") + 1).alias("position"), "col.*"

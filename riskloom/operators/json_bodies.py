@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.operators.layout import evaluate_once
 
-_ITEMS, _END, _CORRUPT = "_riskloom_items", "_riskloom_end", "_riskloom_corrupt"
+_END, _CORRUPT = "_riskloom_end", "_riskloom_corrupt"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+_SPACE = r"[ \t\r\n]*+"
+_FINAL_BRACE = rf"\}}{_SPACE}\z"
+_EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}{_FINAL_BRACE}"
 
 
 def read_members(rows: DataFrame, text: str, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
@@ -18,18 +21,26 @@ def read_members(rows: DataFrame, text: str, names: Sequence[str]) -> tuple[Data
     A member comes as text whatever its JSON type, and is null when it is absent or null, or the text is no
     strict JSON object. Names match by exact case, and of a repeated name the last counts.
     """
-    # Spark stops reading after the first value. Parsing the text as the first of two list items, the
-    # second being an end mark, exposes anything that trails it.
-    enveloped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    item = StructType([StructField(name, StringType()) for name in (*names, _END)])
-    envelope = StructType([StructField(_ITEMS, ArrayType(item)), StructField(_CORRUPT, StringType())])
-    parsed = evaluate_once(rows, _envelope=F.from_json(enveloped, envelope, _STRICT))
-
-    # Column names ignore case while member names do not, so members are addressed by position.
+    members = F.from_json(_with_end_mark(F.col(text)), _text_fields(names), _STRICT)
+    # Column names ignore case while member names do not, so members are renamed by position.
     slots = [f"member_{place}" for place in range(len(names))]
-    by_position = ArrayType(StructType([StructField(slot, StringType()) for slot in (*slots, "end")]))
-    items = F.col("_envelope")[_ITEMS]
-    ends_cleanly = (F.array_size(items) == 2) & F.get(items, 1)[_END].isNotNull()
-    body = F.when(F.col("_envelope")[_CORRUPT].isNull() & ends_cleanly, F.get(items.cast(by_position), 0))
-    with_body = parsed.withColumn("_body", body).withColumn("is_object", F.col("_body").isNotNull())
-    return with_body.drop("_envelope", text), {name: F.col("_body")[slot] for name, slot in zip(names, slots)}
+    parsed = evaluate_once(rows, _json=members.cast(_text_fields(slots)))
+
+    is_whole = F.col("_json")[_CORRUPT].isNull() & F.col("_json")[_END].isNotNull()
+    is_object = is_whole | (F.isnotnull(text) & F.col(text).rlike(_EMPTY_OBJECT))
+    checked = parsed.withColumns({"is_object": is_object, "_json": F.when(is_whole, F.col("_json"))})
+    return checked.drop(text), {name: F.col("_json")[slot] for name, slot in zip(names, slots)}
+
+
+def _with_end_mark(text: Column) -> Column:
+    """Add a member before the text's final brace. It is only read if that brace closes the first value.
+
+    Without it, Spark would ignore whatever trails the first value.
+    """
+    mark = F.lit(f',"{_END}":""}}')
+    unpadded = F.overlay(text.cast("binary"), mark.cast("binary"), F.octet_length(text)).cast("string")
+    return F.when(text.endswith("}"), unpadded).otherwise(F.regexp_replace(text, _FINAL_BRACE, mark))
+
+
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, _END, _CORRUPT)])

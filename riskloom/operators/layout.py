@@ -38,8 +38,11 @@ def spread(stored: DataFrame) -> DataFrame:
 
 
 def compact(rows: DataFrame, count: int) -> DataFrame:
-    """Merge tiny partitions before an iterative fit, which pays for every task again in every iteration."""
-    return rows.coalesce(max(count // _MIN_ROWS_PER_FIT_TASK, 2))
+    """Merge tiny partitions before an iterative fit, which pays for every task again in every iteration.
+
+    ``count`` is the number of rows. Partitions of an ordinary size stay as they are.
+    """
+    return rows.coalesce(max(count // _MIN_ROWS_PER_FIT_TASK, 1))
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

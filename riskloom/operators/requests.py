@@ -34,6 +34,11 @@ STATUSES = (OK, INVALID_BODY, BAD_THRESHOLD, SCORING_ERROR)
 _FIELDS_PER_STEP = 9
 
 
+def once_per_request(rows: DataFrame) -> DataFrame:
+    """Merge the copies of requests. Text columns join the key, since Spark would otherwise sort instead of hash."""
+    return rows.dropDuplicates(["request_id", *(name for name, data_type in rows.dtypes if data_type == "string")])
+
+
 def parse_bodies(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Replace ``body_text`` by ``is_object`` and a double for each field; null where it is no finite number."""
     parsed, members = read_members(requests, "body_text", fields)
@@ -90,7 +95,7 @@ def count_statuses(requests: DataFrame) -> DataFrame:
     by = ["caller_name", "sent_on"]
     checked = check_requests(requests).withColumn("sent_on", utc_date("sent_at"))
     counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES]
-    once = checked.select("request_id", *by, "status").distinct()
+    once = once_per_request(checked.select("request_id", *by, "status"))
     return once.groupBy(*by).agg(F.count("*").alias("n_requests"), *counts)
 
 
@@ -114,7 +119,7 @@ def measure_coverage(requests: DataFrame, model: ChurnModel) -> DataFrame:
             F.count_if(lacks[feature]).alias("n_lacking"),
         )
 
-    return bodies.distinct().agg(F.array(*map(line, roles)).alias("lines")).select(F.inline("lines"))
+    return once_per_request(bodies).agg(F.array(*map(line, roles)).alias("lines")).select(F.inline("lines"))
 
 
 def _with_numbers(parsed: DataFrame, members: Mapping[str, Column]) -> DataFrame:

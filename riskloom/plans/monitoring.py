@@ -9,7 +9,7 @@ from riskloom.operators.batches import accepted_batches, answer_batches
 from riskloom.operators.joins import busy_keys, join_salted
 from riskloom.operators.predictions import only_ok, sweep_thresholds
 from riskloom.operators.profiles import compare_models, compare_with_declared_only, score_profiles
-from riskloom.operators.requests import count_statuses, measure_coverage, score_requests
+from riskloom.operators.requests import count_statuses, measure_coverage, once_per_request, score_requests
 from riskloom.operators.statistics import correlate, describe_scores, estimate_daily_latency, summarize_latency
 from riskloom.plans.datasets import batch_log, model_in_service, request_log
 from riskloom.schemas.service import DECLARED_FIELDS, EXTRA_FIELDS
@@ -60,11 +60,8 @@ def request_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log, model = request_log(spark, data_dir), model_in_service(spark, data_dir)
     probability, threshold = F.col("churn_probability"), F.col("threshold")
-    requests = (
-        only_ok(score_requests(log, model))
-        .select("request_id", "customer_id", probability.alias("request_probability"), threshold)
-        .distinct()
-    )
+    answered = only_ok(score_requests(log, model)).withColumn("request_probability", probability)
+    requests = once_per_request(answered.select("request_id", "customer_id", "request_probability", threshold))
     profiles = _ok_profiles(spark, data_dir, model).select("customer_id", probability.alias("profile_probability"))
     pairs = join_salted(requests, profiles, "customer_id", busy_keys(log, "customer_id"), F.col("request_id"))
     of_request, of_profile = F.col("request_probability"), F.col("profile_probability")

@@ -7,7 +7,7 @@ from riskloom.models.churn import ChurnModel, load_churn_models
 from riskloom.operators import batches
 from riskloom.operators.predictions import not_ok, only_ok
 from riskloom.operators.profiles import align_to_models, derive_features, score_profiles, with_reason
-from riskloom.operators.requests import list_faults, parse_bodies, score_requests
+from riskloom.operators.requests import list_faults, once_per_request, parse_bodies, score_requests
 from riskloom.plans.datasets import batch_log, model_in_service, request_log
 from riskloom.schemas.service import DEFAULT_THRESHOLD
 from riskloom.sources.inputs import read_input
@@ -30,7 +30,7 @@ def score_customer_table(
 
 def answer_request_log(requests: DataFrame, model: ChurnModel) -> DataFrame:
     """One stamped answer for each distinct single request, whatever its status."""
-    return model.stamp(score_requests(requests, model).select("request_id", "customer_id", *_ANSWER).distinct())
+    return model.stamp(once_per_request(score_requests(requests, model).select("request_id", "customer_id", *_ANSWER)))
 
 
 def answer_batch_log(log: DataFrame, model: ChurnModel, output: str) -> DataFrame:
@@ -61,7 +61,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_request_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request's JSON body as typed columns."""
-    return parse_bodies(request_log(spark, data_dir).select("request_id", "body_text")).distinct()
+    return once_per_request(parse_bodies(request_log(spark, data_dir).select("request_id", "body_text")))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

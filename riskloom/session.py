@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""Spark sessions and their settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +11,22 @@ def build_session(app_name: str = "riskloom", settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Lets adaptive execution merge the tiny partitions of a small cached result.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Recording a Python call site for every expression slows down the building of wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings while the block runs, then put the earlier values back."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

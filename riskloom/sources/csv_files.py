@@ -6,10 +6,11 @@ and on an archive table of their lines. A large file is read by many tasks.
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
+from riskloom.operators.layout import slice_count
 from riskloom.schemas.credit import LINES, RECORD
 from riskloom.sources import files
 from riskloom.sources.scratch import materialize, scratch_folder
@@ -82,13 +83,14 @@ def _number_lines(text: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("read_order") + F.col("shift")).select(*LINES)
 
 
-def restore_csv_files(lines: DataFrame, lines_per_part: int = 1_000_000) -> str:
+def restore_csv_files(lines: DataFrame, min_lines_per_part: int = 10_000) -> str:
     """Write archived lines back as headed CSV files in a scratch folder, and return the folder.
 
     A long delivery is cut into parts, each with a header, so that no task has to write all of it.
-    ``delivery_name`` recovers the delivery from the path of a part.
+    Not every name is a safe path, so parts go by a digest of it; see ``with_delivery_names``.
     """
-    part = F.concat_ws("_", F.hex("file_name"), F.floor(F.col("line_no") / lines_per_part))
+    lines_per_part = max(lines.count() // slice_count(lines.sparkSession), min_lines_per_part)
+    part = F.concat_ws("_", F.sha1("file_name"), F.floor(F.col("line_no") / lines_per_part))
     records = lines.where(F.col("line_no") != 1).select(part.alias("part"), "line_no", "line_text")
     header = F.when(F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1, ",".join(RECORD))
     folder = f"{scratch_folder(lines.sparkSession)}/deliveries"
@@ -102,6 +104,8 @@ def restore_csv_files(lines: DataFrame, lines_per_part: int = 1_000_000) -> str:
     return folder
 
 
-def delivery_name(restored_file_name: Column) -> Column:
-    """The name under which a file written by ``restore_csv_files`` was delivered."""
-    return F.unhex(F.regexp_extract(restored_file_name, "^part=([0-9A-F]*)", 1)).cast("string")
+def with_delivery_names(restored: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give rows read from restored files the ``file_name`` under which the archive knows their delivery."""
+    names = archive.select("file_name").distinct().withColumn("digest", F.sha1("file_name"))
+    digests = restored.withColumn("digest", F.regexp_extract("file_name", "^part=([0-9a-f]+)_", 1)).drop("file_name")
+    return join_lookup(digests, names, ["digest"]).select(restored.columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.borrowers import is_usable_age
 from riskloom.models.store import load_model
@@ -11,6 +12,7 @@ from riskloom.operators.fairness import GROUP_RATE_TYPES, count_decisions, with_
 from riskloom.operators.features import with_age_group
 from riskloom.operators.ranking import usable_scores
 from riskloom.schemas.credit import APPLICATIONS, RAW_LAYER, REJECTED_LINES
+from riskloom.session import session_settings
 from riskloom.sources.csv_files import micro_batch_lines
 from riskloom.sources.scratch import cached
 from riskloom.sources.table import Table
@@ -70,6 +72,7 @@ class RunningGroupRates(StreamJob):
     """Keep each model's rates by age group current. The stream's state is four counts for each of those groups."""
 
     output_mode = "complete"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -78,6 +81,11 @@ class RunningGroupRates(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_group_rates(count_decisions(usable_scores(stream, label="defaulted"), ["model_name", "age_group"]))
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # Every shuffle partition would get a state store to checkpoint, and there are only a few groups.
+        with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+            return super().start(stream, interval)
+
     def store(self, rows: DataFrame, batch_no: int) -> None:
         self.rates.replace(rows)
 

@@ -3,13 +3,13 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.store import save_model
 from riskloom.plans.datasets import delivered_lines, model_in_service, training_rows
 from riskloom.schemas.credit import RECORD
-from riskloom.sources.csv_files import delivery_name, restore_csv_files, watch_csv_folder
+from riskloom.sources import files
+from riskloom.sources.csv_files import restore_csv_files, watch_csv_folder, with_delivery_names
 from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from riskloom.sources.scratch import scratch_folder
 from riskloom.streaming.credit import ApplicationScoring, RawIngest, RunningGroupRates
@@ -30,7 +30,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, pieces: int = PIECES)
         rows_per_file = math.ceil(log.count() / (pieces * spark.sparkContext.defaultParallelism))
         log.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         log = spark.read.schema(log.schema).parquet(folder)
-    return watch_parquet_folder(spark, folder, INPUT_SCHEMAS[name], _files_per_piece(log, pieces))
+    return watch_parquet_folder(spark, folder, INPUT_SCHEMAS[name], math.ceil(len(log.inputFiles()) / pieces))
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +71,8 @@ def stream_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV files restored from the archive a few at a time, and return the raw table."""
-    landing = restore_csv_files(delivered_lines(spark, data_dir))
-    files_per_batch = _files_per_piece(spark.read.text(landing, recursiveFileLookup=True), PIECES)
+    archive = delivered_lines(spark, data_dir)
+    landing = restore_csv_files(archive)
+    files_per_batch = len(files.child_names(spark, landing)) // PIECES + 1
     records = RawIngest(spark, scratch_folder(spark)).catch_up(watch_csv_folder(spark, landing, files_per_batch))
-    return records.select(delivery_name(F.col("file_name")).alias("file_name"), *RECORD)
-
-
-def _files_per_piece(stored: DataFrame, pieces: int) -> int:
-    return max(math.ceil(len(stored.inputFiles()) / pieces), 1)
+    return with_delivery_names(records.select("file_name", *RECORD), archive)

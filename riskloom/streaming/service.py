@@ -13,7 +13,7 @@ from riskloom.functions.times import utc_date, utc_hour
 from riskloom.models.churn import ChurnModel
 from riskloom.operators import batches
 from riskloom.operators.predictions import not_ok, only_ok, prediction_summary
-from riskloom.operators.requests import score_requests
+from riskloom.operators.requests import once_per_request, score_requests
 from riskloom.sources.merge import id_bucket, insert_new, upsert
 from riskloom.sources.scratch import cached
 from riskloom.streaming.job import StreamJob
@@ -52,7 +52,7 @@ class RequestScoring(StreamJob):
         return _with_day(score_requests(stream, self.model)).select(*UNANSWERED, *_ANSWER, "sent_on")
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(rows.distinct()) as answers:
+        with cached(once_per_request(rows)) as answers:
             run_concurrently(
                 self.spark,
                 lambda: insert_new(self.predictions, self.model.stamp(only_ok(answers)), ["request_id"]),
@@ -123,7 +123,7 @@ class HourlySummary(StreamJob):
         return scored.select(*self.counted.schema)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(rows.distinct()) as requests:
+        with cached(once_per_request(rows)) as requests:
             days = insert_new(self.counted, requests, ["request_id"])
         hours = self.counted.read_partitions(days).groupBy("sent_on", "hour_start")
         self.summary.replace_partitions(hours.agg(F.count("*").alias("n_requests"), *prediction_summary("n_scored")))

@@ -1,7 +1,6 @@
 """Building input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -69,18 +68,6 @@ def assert_same_rows(actual, expected):
         assert _close(got, wanted), f"got {got}\nwanted {wanted}"
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def final_plan(rows):
     """The physical plan that produced the rows."""
     rows.collect()

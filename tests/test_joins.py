@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import joins
 from riskloom.operators.joins import busy_keys, join_lookup, join_salted
-from tests.support import assert_same_rows, column, final_plan, frame, session_settings
+from riskloom.session import session_settings
+from tests.support import assert_same_rows, column, final_plan, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 

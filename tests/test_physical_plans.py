@@ -5,7 +5,8 @@ import re
 import pytest
 
 from riskloom.plans import evaluation, ingest, monitoring, preparation, preprocessing, serving, training, warehouse
-from tests.support import final_plan, session_settings
+from riskloom.session import session_settings
+from tests.support import final_plan
 
 SHUFFLES_BY_KEY = {
     ingest.csv_rejects: 0,

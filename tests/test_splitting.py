@@ -18,8 +18,9 @@ from riskloom.operators.splitting import (
 )
 from riskloom.plans import preprocessing
 from riskloom.schemas.credit import LABEL
+from riskloom.session import session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, column, frame, records, session_settings
+from tests.support import assert_same_rows, column, frame, records
 
 SIZES = {0: 1501, 1: 90, 2: 1, -1: 2, None: 7}
 

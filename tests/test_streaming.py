@@ -11,6 +11,7 @@ from riskloom.models.logistic import fit_logistic
 from riskloom.models.store import save_model
 from riskloom.plans import evaluation_sql, ingest_sql, serving_sql
 from riskloom.plans.datasets import model_in_service, training_rows
+from riskloom.session import session_settings
 from riskloom.sources.csv_files import watch_csv_folder
 from riskloom.sources.inputs import INPUT_SCHEMAS, input_path
 from riskloom.sources.table import Table
@@ -20,7 +21,7 @@ from riskloom.streaming.job import watch_parquet_folder
 from riskloom.streaming.service import BatchResponses, HourlySummary, LatestPrediction, RequestScoring
 from tests import brute_force
 from tests.edge_cases import CSV_LINES, TABLES
-from tests.support import assert_same_rows, column, run_sql, session_settings, write_inputs, write_rows
+from tests.support import assert_same_rows, column, run_sql, write_inputs, write_rows
 
 
 def run_roughly(new_job, watch, arrivals):
