@@ -26,7 +26,9 @@ def running_totals(
     estimated beforehand, so ``rows`` should be cheap to read again.
     """
     direction = F.desc if descending else F.asc
-    sliced = Bucketizer(splits=_slice_edges(rows, value), inputCol=value, outputCol="_slice").transform(rows)
+    slicer = Bucketizer(splits=_slice_edges(rows, value), inputCol=value, outputCol="_slice")
+    # Adding zero turns -0.0 into 0.0, which would otherwise fall into another slice.
+    sliced = slicer.transform(rows.withColumn(value, F.col(value) + 0.0))
     sums = [F.sum(count).alias(name) for name, count in counts.items()]
 
     group = Window.partitionBy(*by)

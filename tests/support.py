@@ -60,12 +60,12 @@ def column(rows, name):
     return [row[name] for row in records(rows)]
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, context=""):
     """The same rows in any order, with doubles equal up to summation order."""
     actual, expected = (sorted(map(_plain, records(rows)), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)} {context}"
     for got, wanted in zip(actual, expected):
-        assert _close(got, wanted), f"got {got}\nwanted {wanted}"
+        assert _close(got, wanted), f"got {got}\nwanted {wanted}\n{context}"
 
 
 def final_plan(rows):
