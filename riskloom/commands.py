@@ -104,8 +104,9 @@ def score_customers(
 ) -> DataFrame:
     """Score a table of customer profiles for churn, and show the rows per status."""
     profiles = read_parquet(spark, source, service.PROFILES)
-    model = _churn_model(spark, terms, model_version)
-    return serving.score_customer_table(profiles, model, output, threshold).groupBy("status").count()
+    model_terms = read_parquet(spark, terms, service.MODEL_TERMS)
+    scored = serving.score_customer_table(profiles, model_terms, output, model_version, threshold)
+    return scored.groupBy("status").count()
 
 
 def score_requests(

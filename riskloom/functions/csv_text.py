@@ -52,7 +52,9 @@ def text_number(text: Column, data_type: str) -> Column:
 
     An integer too wide for its type is null, while a double may come out as infinite or NaN.
     """
-    return F.when(~text.isin(*MISSING_TEXTS), text.try_cast(data_type))
+    # A failing cast is slow, so the usual reasons for one are ruled out first.
+    is_given = ~text.isin(*MISSING_TEXTS)
+    return F.when(is_given if data_type == "double" else is_given & ~text.contains("."), text.try_cast(data_type))
 
 
 def is_index_name(name: Column) -> Column:

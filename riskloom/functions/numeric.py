@@ -1,6 +1,7 @@
 """Arithmetic that stays defined on dirty input."""
 
 import sys
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def require_probability(value: float, name: str) -> float:
     return float(value)
 
 
+def exact_share(value: float, name: str) -> Fraction:
+    """Such an argument as the fraction that it was written as, to six places, for comparing counts in integers."""
+    return Fraction(require_probability(value, name)).limit_denominator(1_000_000)
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that the log odds stand for."""
     return 1.0 / (1.0 + F.exp(-log_odds))

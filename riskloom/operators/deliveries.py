@@ -13,9 +13,7 @@ from riskloom.functions.csv_text import (
 )
 from riskloom.functions.numeric import finite
 from riskloom.operators.layout import evaluate_once
-from riskloom.schemas.credit import RAW_LAYER, RECORD, REJECTED_LINES
-
-_HEADER_LINE = 1
+from riskloom.schemas.credit import HEADER_LINE, RAW_LAYER, RECORD, REJECTED_LINES
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -57,9 +55,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     cells = _record_fields(lines).select(
         "file_name", F.array_size("fields").alias("width"), F.posexplode("fields").alias("place", "field")
     )
-    # A failing cast is slow, so the usual reason for one is ruled out first.
-    integer = F.when(~field.contains("."), text_number(field, "bigint"))
-    cells = cells.withColumns({"integer": integer, "number": text_number(field, "double")})
+    cells = cells.withColumns({"integer": text_number(field, "bigint"), "number": text_number(field, "double")})
     summaries = cells.groupBy("file_name", "width", "place").agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_missing_text(field)).alias("n_null"),
@@ -84,14 +80,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 
 def _record_fields(lines: DataFrame) -> DataFrame:
-    records = lines.where((F.col("line_no") != _HEADER_LINE) & ~is_blank(F.col("line_text")))
+    records = lines.where((F.col("line_no") != HEADER_LINE) & ~is_blank(F.col("line_text")))
     return evaluate_once(records, fields=numeric_texts(F.col("line_text")))
 
 
 def _named_columns(lines: DataFrame) -> DataFrame:
     """Each header's names but for index columns, with their ``place`` in a line and ``position`` in the report."""
     names = field_texts(F.regexp_replace("line_text", r"^\x{FEFF}", ""))
-    headers = lines.where(F.col("line_no") == _HEADER_LINE).select("file_name", names.alias("names"))
+    headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_name", names.alias("names"))
     named = F.transform("names", lambda name, place: F.struct(name.alias("column_name"), place.alias("place")))
     kept = F.filter(named, lambda column: ~is_index_name(column["column_name"]))
     return headers.select("file_name", F.array_size("names").alias("width"), F.posexplode(kept)).select(

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
-    """The keys that are frequent enough to be worth salting. There can be 2,048 of them at most."""
-    keys, counts = np.unique(probe(rows, key, _PROBES_PER_SALT * _salt_count(rows)), return_counts=True)
-    return keys[counts >= _PROBES_PER_SALT].tolist()
+    """The keys that are frequent enough to be worth salting. There can hardly be more of them than salts."""
+    counts = probe(rows, key, _PROBES_PER_SALT * _salt_count(rows)).groupBy(key).count()
+    return [value for value, _ in counts.where(F.col("count") >= _PROBES_PER_SALT).collect()]
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: str, busy: Sequence, salt_by: Column) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,10 @@ def slice_count(spark: SparkSession) -> int:
     return min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
 
 
-def probe(rows: DataFrame, column: str, size: int) -> np.ndarray:
-    """About ``size`` random values of a column, and never over twice as many, to plan a layout with."""
+def probe(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """About ``size`` random values of a column, from which to plan a layout for all the rows."""
     values = rows.select(column).dropna()
-    share = min(size / max(values.count(), 1), 1.0)
-    return values.sample(fraction=share, seed=0).limit(2 * size).toArrow().column(0).to_numpy()
+    return values.sample(fraction=min(size / max(values.count(), 1), 1.0), seed=0)
 
 
 def with_few_sketches(rows: DataFrame) -> DataFrame:

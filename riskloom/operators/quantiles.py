@@ -8,13 +8,11 @@ Null, NaN and infinite values are skipped throughout.
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import finite, is_finite, require_probability
+from riskloom.functions.numeric import exact_share, finite, is_finite, require_probability
 from riskloom.operators.layout import local_table, with_few_sketches
 from riskloom.operators.running_totals import running_totals
 
@@ -22,20 +20,10 @@ CELLS_PER_DOUBLING = 64
 CELLS_PER_RANGE = 16_384
 SKETCH_ACCURACY = 10_000
 
-
-class _Range(NamedTuple):
-    """A stretch of one column's values: its least and greatest value, and how many rows it holds."""
-
-    column: int
-    low: float
-    high: float
-    size: int
-
-
-_RANGE_SCHEMA = {"range_no": "int", "column": "int", "low": "double", "high": "double", "size": "bigint"}
-
-_Search = tuple[_Range, int]
-"""A range known to hold a wanted value, and that value's rank inside the range, from 0."""
+# A search for the value at one ``rank`` among a column's ``n``. The ``size`` values from ``low`` to ``high`` are
+# known to hold it, and ``skip`` of them come before it.
+_TARGET = {"column": "int", "n": "bigint", "rank": "bigint"}
+_SEARCH = {**_TARGET, "low": "double", "high": "double", "size": "bigint", "skip": "bigint"}
 
 
 def exact_quantiles(
@@ -43,33 +31,27 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Each column's exact quantiles; ``None`` for a column without values.
 
-    Nothing is sorted. One scan counts values by magnitude, and each further scan counts more finely inside
-    the cells that hold a wanted rank, until such a cell has a single value. That takes two or three scans
-    as a rule and never more than five. All columns share them, and only cell counts are collected, whose
-    number is bounded by the constants above and not by the table.
+    No values are sorted or collected. One scan counts them by magnitude, and each further scan counts more
+    finely inside the cells that hold a wanted rank, until such a cell has a single value. That takes two scans
+    for a million rows, three for billions and never more than five. All columns share them.
     """
-    places = [Fraction(str(require_probability(fraction, "quantile"))) for fraction in fractions]
+    shares = [exact_share(fraction, "quantile") for fraction in fractions]
     values = _stack_values(rows, columns).where(is_finite(F.col("value")))
-    magnitude = F.floor(F.log2(F.abs("value")) * CELLS_PER_DOUBLING)
-    histograms = _count_cells(values, "column", F.signum("value"), magnitude)
-
-    wanted = {column: [q * (int(cells["size"].sum()) - 1) for q in places] for column, cells in histograms.items()}
-    searches = {
-        (column, rank): _locate(histograms[column], column, rank)
-        for column, column_places in wanted.items()
-        for place in column_places
-        for rank in (math.floor(place), math.ceil(place))
-    }
-    found = _narrow(values, searches)
-
-    def interpolate(column: int, place: Fraction) -> float:
-        below, above = Fraction(found[column, math.floor(place)]), Fraction(found[column, math.ceil(place)])
+
+    searches = _start_searches(values, shares)
+    while unfinished := [search for search in searches if search.low < search.high]:
+        searches = [search for search in searches if search.low == search.high] + _narrow(values, unfinished)
+    counts = {search.column: search.n for search in searches}
+    found = {(search.column, search.rank): Fraction(search.low) for search in searches}
+
+    def quantile(column: int, share: Fraction) -> float | None:
+        if column not in counts:
+            return None
+        place = share * (counts[column] - 1)
+        below, above = found[column, math.floor(place)], found[column, math.ceil(place)]
         return float(below + (above - below) * (place % 1))
 
-    return {
-        name: [interpolate(column, place) for place in wanted[column]] if column in wanted else [None] * len(places)
-        for column, name in enumerate(columns)
-    }
+    return {name: [quantile(column, share) for share in shares] for column, name in enumerate(columns)}
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -77,39 +59,6 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {column: median for column, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
 
 
-def _count_cells(values: DataFrame, owner: str, *cell: Column) -> dict[int, pd.DataFrame]:
-    """One histogram for each ``owner``, with its occupied cells in value order."""
-    cells = values.groupBy(owner, *cell).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
-    )
-    collected = cells.select(owner, "low", "high", "size").toArrow().to_pandas()
-    return {int(number): histogram.sort_values("low") for number, histogram in collected.groupby(owner)}
-
-
-def _locate(histogram: pd.DataFrame, column: int, rank: int) -> _Search:
-    ends = histogram["size"].cumsum()
-    place = ends.searchsorted(rank, side="right")
-    low, high, size = (histogram[name].iat[place].item() for name in ("low", "high", "size"))
-    return _Range(column, low, high, size), rank - (int(ends.iat[place]) - size)
-
-
-def _narrow(values: DataFrame, searches: dict[tuple[int, int], _Search]) -> dict[tuple[int, int], float]:
-    """Shrink every search's range to a single value, and return those values."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    even_cell = F.floor((value - low) / (high - low) * CELLS_PER_RANGE)
-    cell = F.when(F.col("size") <= CELLS_PER_RANGE, value).otherwise(even_cell)
-
-    while unresolved := sorted({span for span, _ in searches.values() if span.low < span.high}):
-        ranges = local_table(values.sparkSession, [(no, *span) for no, span in enumerate(unresolved)], _RANGE_SCHEMA)
-        inside = values.join(F.broadcast(ranges), "column").where(value.between(low, high))
-        histograms = {unresolved[no]: cells for no, cells in _count_cells(inside, "range_no", cell).items()}
-        searches = {
-            wanted: _locate(histograms[span], span.column, rank) if span.low < span.high else (span, rank)
-            for wanted, (span, rank) in searches.items()
-        }
-    return {wanted: span.low for wanted, (span, _) in searches.items()}
-
-
 def summarize_groups(rows: DataFrame, by: Sequence[str], column: str, fraction: float) -> DataFrame:
     """``n``, ``mean``, an exact ``quantile``, ``min`` and ``max`` for any number of groups of any size."""
     value = F.col(column)
@@ -149,3 +98,41 @@ def _stack_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row for each ``value``, with the number of its ``column``."""
     numbers = F.array(*(F.col(column).cast("double") for column in columns))
     return rows.select(F.posexplode(numbers).alias("column", "value"))
+
+
+def _start_searches(values: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
+    """A search for the rank on either side of each quantile, in each column that has values."""
+    magnitude = F.floor(F.log2(F.abs("value")) * CELLS_PER_DOUBLING)
+    ranks = [
+        F.expr(f"((n - 1) * {share.numerator} + {upwards}) div {share.denominator}")
+        for share in shares
+        for upwards in (0, share.denominator - 1)
+    ]
+    cells = (
+        _count_cells(values, "column", F.signum("value"), magnitude)
+        .withColumn("n", F.sum("size").over(Window.partitionBy("column")))
+        .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
+    )
+    return _pick_cells(cells.withColumn("skip", F.col("rank")))
+
+
+def _narrow(values: DataFrame, searches: Sequence[Row]) -> list[Row]:
+    """Cut each search's range into equal cells, or into its single values once it has few enough."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    ranges = F.broadcast(local_table(values.sparkSession, searches, _SEARCH))
+    inside = values.join(ranges, "column").where(value.between(low, high))
+    equal_cell = F.floor((value - low) / (high - low) * CELLS_PER_RANGE)
+    cell = F.when(F.col("size") <= CELLS_PER_RANGE, value).otherwise(equal_cell)
+    return _pick_cells(_count_cells(inside, *_TARGET, "skip", cell))
+
+
+def _count_cells(values: DataFrame, *cell: Column | str) -> DataFrame:
+    bounds = F.min("value").alias("low"), F.max("value").alias("high")
+    return values.groupBy(*cell).agg(*bounds, F.count("*").alias("size"))
+
+
+def _pick_cells(cells: DataFrame) -> list[Row]:
+    """The one cell of each search that holds its rank. The constants above bound a search's number of cells."""
+    in_earlier_cells = F.sum("size").over(Window.partitionBy(*_TARGET).orderBy("low")) - F.col("size")
+    remaining = cells.withColumn("skip", F.col("skip") - in_earlier_cells)
+    return remaining.where("skip >= 0 AND skip < size").select(*_SEARCH).collect()

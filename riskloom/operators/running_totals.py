@@ -64,6 +64,7 @@ def running_totals(
 
 def _slice_edges(rows: DataFrame, value: str) -> list[float]:
     """Estimated quantiles of the value. They balance the work and have no effect on the result."""
-    probed = probe(rows, value, _PROBES_PER_SLICE * slice_count(rows.sparkSession))
-    cuts = np.sort(probed)[::_PROBES_PER_SLICE].tolist()
-    return [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    slices = slice_count(rows.sparkSession)
+    quantiles = F.percentile_approx(value, F.lit(np.arange(1, slices) / slices), accuracy=4 * slices)
+    (cuts,) = probe(rows, value, _PROBES_PER_SLICE * slices).agg(quantiles).first()
+    return [-math.inf, *sorted({0.0, *(cuts or [])}), math.inf]

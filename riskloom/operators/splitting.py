@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import require_probability
+from riskloom.functions.numeric import exact_share
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.layout import local_table, slice_count
 
@@ -67,7 +67,7 @@ def split_each_stratum(rows: DataFrame, stratum: str, key: Sequence[str], seed:
 
 def hold_out(rows: DataFrame, stratum: str, key: Sequence[str], test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for the given share of all rows, rounded up, and ``train`` for the rest."""
-    share = Fraction(str(require_probability(test_share, "test_share")))
+    share = exact_share(test_share, "test_share")
     return _cut(rows, stratum, key, seed, ("train", "test"), lambda sizes: [kept_quotas(sizes, share)])
 
 

@@ -1,13 +1,12 @@
 """Cut-offs that catch a wanted share of the defaults."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import reaches
-from riskloom.functions.numeric import require_probability, share_or_zero
+from riskloom.functions.numeric import exact_share, require_probability, share_or_zero
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.layout import with_few_sketches
 from riskloom.operators.quantiles import SKETCH_ACCURACY
@@ -78,5 +77,5 @@ def legacy_thresholds(scored: DataFrame, target_recall: float = TARGET_RECALL, b
 
 def _meets(caught: Column, positives: Column, target_recall: float) -> Column:
     """Compare in integers, so that catching exactly the target share is enough."""
-    target = Fraction(require_probability(target_recall, "target_recall")).limit_denominator(1_000_000)
+    target = exact_share(target_recall, "target_recall")
     return (positives > 0) & (caught * target.denominator >= positives * target.numerator)

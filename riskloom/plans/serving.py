@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.churn import ChurnModel, load_churn_models
+from riskloom.models.churn import ChurnModel, load_churn_model, load_churn_models
 from riskloom.operators import batches
 from riskloom.operators.predictions import not_ok, only_ok
 from riskloom.operators.profiles import align_to_models, derive_features, score_profiles, with_reason
 from riskloom.operators.requests import list_faults, once_per_request, parse_bodies, score_requests
 from riskloom.plans.datasets import batch_log, model_in_service, request_log
-from riskloom.schemas.service import DEFAULT_THRESHOLD
+from riskloom.schemas.service import DEFAULT_THRESHOLD, VERSION_IN_SERVICE
 from riskloom.sources.inputs import read_input
 from riskloom.sources.scratch import cached, scratch_folder
 from riskloom.sources.table import save
@@ -18,9 +18,17 @@ _ANSWER = ("status", "churn_probability", "prediction", "threshold")
 
 
 def score_customer_table(
-    profiles: DataFrame, model: ChurnModel, output: str, threshold: float = DEFAULT_THRESHOLD
+    profiles: DataFrame,
+    terms: DataFrame,
+    output: str,
+    model_version: str = VERSION_IN_SERVICE,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Replace ``predictions`` and ``quarantine`` under ``output`` with the scored profiles, and return both as one."""
+    """Replace ``predictions`` and ``quarantine`` under ``output`` with the scored profiles, and return both as one.
+
+    Nothing is written if ``terms`` lacks the model version, or the threshold lies outside [0, 1].
+    """
+    model = load_churn_model(terms, model_version)
     scored = with_reason(score_profiles(profiles, model, threshold)).select("customer_id", *_ANSWER, "reason")
     with cached(model.stamp(scored)) as stamped:
         predictions = save(only_ok(stamped).drop("reason"), f"{output}/predictions")
@@ -44,8 +52,8 @@ def answer_batch_log(log: DataFrame, model: ChurnModel, output: str) -> DataFram
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole customer table with all its fields, and return every customer's status and prediction."""
-    profiles, model = read_input(spark, data_dir, "customer_features"), model_in_service(spark, data_dir)
-    return score_customer_table(profiles, model, scratch_folder(spark)).drop("reason")
+    profiles, terms = read_input(spark, data_dir, "customer_features"), read_input(spark, data_dir, "model_terms")
+    return score_customer_table(profiles, terms, scratch_folder(spark)).drop("reason")
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ ORIGIN = tuple(ORIGIN_TYPES)
 
 _FLAG_TYPES = dict.fromkeys(MISSING_FLAGS.values(), "int")
 
+HEADER_LINE = 1
 LINES = {**ORIGIN_TYPES, "delivered_at": "timestamp", "line_text": "string"}
 REJECTED_LINES = {**ORIGIN_TYPES, "reason": "string", "column_name": "string", "line_text": "string"}
 RECORD = {"id": "bigint", LABEL: "int", **FEATURE_TYPES}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.layout import slice_count
-from riskloom.schemas.credit import LINES, RECORD
+from riskloom.schemas.credit import HEADER_LINE, LINES, RECORD
 from riskloom.sources import files
 from riskloom.sources.scratch import materialize, scratch_folder
 
@@ -91,7 +91,7 @@ def restore_csv_files(lines: DataFrame, min_lines_per_part: int = 10_000) -> str
     """
     lines_per_part = max(lines.count() // slice_count(lines.sparkSession), min_lines_per_part)
     part = F.concat_ws("_", F.sha1("file_name"), F.floor(F.col("line_no") / lines_per_part))
-    records = lines.where(F.col("line_no") != 1).select(part.alias("part"), "line_no", "line_text")
+    records = lines.where(F.col("line_no") != HEADER_LINE).select(part.alias("part"), "line_no", "line_text")
     header = F.when(F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1, ",".join(RECORD))
     folder = f"{scratch_folder(lines.sparkSession)}/deliveries"
     (
