@@ -6,6 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quantile sketch of this accuracy is off by at most a ten-thousandth of the ranks.
+SKETCH_ACCURACY = 10_000
+
 # Spark's cast also accepts spellings such as "1f", "0x1p3" and "NaN", so text is matched first.
 _DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 

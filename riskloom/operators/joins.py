@@ -17,8 +17,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     """Attach the columns of a lookup table that is usually small. Null keys match each other.
 
     The lookup is measured first and broadcast only if it fits. Otherwise the join shuffles, and adaptive
-    execution splits the partitions of busy keys.
+    execution splits the partitions of busy keys. Without keys, its one row is read by scalar subqueries.
     """
+    if not on:
+        return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         lookup = F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema))

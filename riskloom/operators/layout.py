@@ -24,11 +24,6 @@ def probe(rows: DataFrame, column: str, size: int) -> DataFrame:
     return values.sample(fraction=min(size / max(values.count(), 1), 1.0), seed=0)
 
 
-def with_few_sketches(rows: DataFrame) -> DataFrame:
-    """Bound the number of tasks that build a sketch, since one task then has to merge all of a group's."""
-    return rows.coalesce(slice_count(rows.sparkSession))
-
-
 def spread(stored: DataFrame) -> DataFrame:
     """Share a table of very few file splits among all cores before costly work. Large tables pass as they are."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

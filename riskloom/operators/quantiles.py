@@ -2,7 +2,10 @@
 
 Exact quantiles interpolate: with n values sorted and numbered from 0, quantile q lies at place q(n-1).
 Spark's ``percentile`` gives the same answers, but gathers every distinct value in one task.
-Null, NaN and infinite values are skipped throughout.
+
+Here no values are sorted or collected. One scan counts them by magnitude, and each further scan counts more
+finely inside the cells that hold a wanted rank. All columns share the scans. Null, NaN and infinite values
+are skipped throughout.
 """
 
 import math
@@ -12,51 +15,51 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import exact_share, finite, is_finite, require_probability
-from riskloom.operators.layout import local_table, with_few_sketches
+from riskloom.functions.numeric import exact_share, is_finite, require_probability
+from riskloom.operators.layout import local_table
 from riskloom.operators.running_totals import running_totals
 
 CELLS_PER_DOUBLING = 64
 CELLS_PER_RANGE = 16_384
-SKETCH_ACCURACY = 10_000
 
 # A search for the value at one ``rank`` among a column's ``n``. The ``size`` values from ``low`` to ``high`` are
 # known to hold it, and ``skip`` of them come before it.
 _TARGET = {"column": "int", "n": "bigint", "rank": "bigint"}
 _SEARCH = {**_TARGET, "low": "double", "high": "double", "size": "bigint", "skip": "bigint"}
 
+_ESTIMATES = {"feature": "string", "quantile": "double", "n": "bigint", "estimate": "double"}
+
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Each column's exact quantiles; ``None`` for a column without values.
 
-    No values are sorted or collected. One scan counts them by magnitude, and each further scan counts more
-    finely inside the cells that hold a wanted rank, until such a cell has a single value. That takes two scans
-    for a million rows, three for billions and never more than five. All columns share them.
+    This takes two scans for a million rows, three for billions and never more than five.
     """
-    shares = [exact_share(fraction, "quantile") for fraction in fractions]
-    values = _stack_values(rows, columns).where(is_finite(F.col("value")))
+    searches = _search(rows, columns, fractions, CELLS_PER_DOUBLING, rank_error=0)
+    return {name: [_read_off(searches[name], fraction) for fraction in fractions] for name in columns}
 
-    searches = _start_searches(values, shares)
-    while unfinished := [search for search in searches if search.low < search.high]:
-        searches = [search for search in searches if search.low == search.high] + _narrow(values, unfinished)
-    counts = {search.column: search.n for search in searches}
-    found = {(search.column, search.rank): Fraction(search.low) for search in searches}
 
-    def quantile(column: int, share: Fraction) -> float | None:
-        if column not in counts:
-            return None
-        place = share * (counts[column] - 1)
-        below, above = found[column, math.floor(place)], found[column, math.ceil(place)]
-        return float(below + (above - below) * (place % 1))
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each column's exact median; ``None`` for a column without values."""
+    return {name: median for name, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
 
-    return {name: [quantile(column, share) for share in shares] for column, name in enumerate(columns)}
 
+def estimate_quantiles(
+    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float], rank_error: float = 0.0005
+) -> DataFrame:
+    """One row per ``feature`` and ``quantile``, whose ``estimate`` is off by at most that share of the ``n`` ranks.
 
-def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median; ``None`` for a column without values."""
-    return {column: median for column, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
+    The first scan counts so finely that only small or tightly crowded columns need another.
+    """
+    searches = _search(rows, columns, fractions, math.ceil(1 / rank_error), rank_error)
+    lines = [
+        (name, fraction, searches[name][0].n if searches[name] else 0, _read_off(searches[name], fraction))
+        for name in columns
+        for fraction in fractions
+    ]
+    return local_table(rows.sparkSession, lines, _ESTIMATES)
 
 
 def summarize_groups(rows: DataFrame, by: Sequence[str], column: str, fraction: float) -> DataFrame:
@@ -77,32 +80,25 @@ def summarize_groups(rows: DataFrame, by: Sequence[str], column: str, fraction:
     return groups.select(*by, "n", "mean", quantile.alias("quantile"), "min", "max")
 
 
-def estimate_quantiles(rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """One row per ``feature`` and ``quantile``, from one scan. An ``estimate`` is off by 0.01% of the ranks."""
-    value = finite(F.col("value"))
-    sketches = (
-        _stack_values(with_few_sketches(rows), columns)
-        .groupBy("column")
-        .agg(F.count(value).alias("n"), F.percentile_approx(value, list(fractions), SKETCH_ACCURACY).alias("estimates"))
-    )
-    names = local_table(rows.sparkSession, list(enumerate(columns)), {"column": "int", "feature": "string"})
-    return (
-        names.join(sketches, "column", "left")
-        .select("*", F.posexplode(F.lit(list(fractions))).alias("place", "quantile"))
-        .withColumns({"n": F.zeroifnull("n"), "estimate": F.get("estimates", F.col("place"))})
-        .select("feature", "quantile", "n", "estimate")
-    )
+def _search(
+    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float], cells_per_doubling: int, rank_error: float
+) -> dict[str, list[Row]]:
+    """Each column's searches, narrowed until they hold a single value or no more rows than the error allows."""
+    numbers = F.array(*(F.col(name).cast("double") for name in columns))
+    values = rows.select(F.posexplode(numbers).alias("column", "value")).where(is_finite(F.col("value")))
 
+    def is_finished(search: Row) -> bool:
+        return search.low == search.high or search.size <= rank_error * search.n
 
-def _stack_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each ``value``, with the number of its ``column``."""
-    numbers = F.array(*(F.col(column).cast("double") for column in columns))
-    return rows.select(F.posexplode(numbers).alias("column", "value"))
+    searches = _start(values, [exact_share(fraction, "quantile") for fraction in fractions], cells_per_doubling)
+    while unfinished := [search for search in searches if not is_finished(search)]:
+        searches = [*filter(is_finished, searches), *_narrow(values, unfinished)]
+    return {name: [search for search in searches if search.column == number] for number, name in enumerate(columns)}
 
 
-def _start_searches(values: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
+def _start(values: DataFrame, shares: Sequence[Fraction], cells_per_doubling: int) -> list[Row]:
     """A search for the rank on either side of each quantile, in each column that has values."""
-    magnitude = F.floor(F.log2(F.abs("value")) * CELLS_PER_DOUBLING)
+    magnitude = F.floor(F.log2(F.abs("value")) * cells_per_doubling)
     ranks = [
         F.expr(f"((n - 1) * {share.numerator} + {upwards}) div {share.denominator}")
         for share in shares
@@ -132,7 +128,17 @@ def _count_cells(values: DataFrame, *cell: Column | str) -> DataFrame:
 
 
 def _pick_cells(cells: DataFrame) -> list[Row]:
-    """The one cell of each search that holds its rank. The constants above bound a search's number of cells."""
+    """The one cell of each search that holds its rank. How many cells there can be does not depend on the table."""
     in_earlier_cells = F.sum("size").over(Window.partitionBy(*_TARGET).orderBy("low")) - F.col("size")
     remaining = cells.withColumn("skip", F.col("skip") - in_earlier_cells)
     return remaining.where("skip >= 0 AND skip < size").select(*_SEARCH).collect()
+
+
+def _read_off(searches: Sequence[Row], fraction: float) -> float | None:
+    """Interpolate a quantile between the finished searches of one column."""
+    if not searches:
+        return None
+    found = {search.rank: Fraction(search.low) for search in searches}
+    place = exact_share(fraction, "quantile") * (searches[0].n - 1)
+    below, above = found[math.floor(place)], found[math.ceil(place)]
+    return float(below + (above - below) * (place % 1))

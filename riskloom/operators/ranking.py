@@ -88,7 +88,7 @@ def evaluate(scored: DataFrame, threshold: float = 0.5, by: Sequence[str] = ())
 
 
 def estimate_ranking_metrics(
-    scored: DataFrame, by: Sequence[str], roc_tolerance: float = 0.001, pr_tolerance: float = 0.005
+    scored: DataFrame, by: Sequence[str] = (), roc_tolerance: float = 0.001, pr_tolerance: float = 0.005
 ) -> DataFrame:
     """``roc_auc`` and ``pr_auc`` within the tolerances, as a rule from one scan and no shuffle of scores.
 
@@ -102,7 +102,7 @@ def estimate_ranking_metrics(
     close, loose = estimates.where("is_close").select(columns), estimates.where("NOT is_close")
     if loose.isEmpty():
         return close
-    unsettled = join_lookup(scored, loose.select(*by, "is_close"), by).where("NOT is_close") if by else scored
+    unsettled = join_lookup(scored, loose.select(*by, "is_close"), by).where("NOT is_close")
     return close.unionByName(ranking_metrics(unsettled, by).select(columns))
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import finite, is_finite
+from riskloom.functions.numeric import SKETCH_ACCURACY, finite, is_finite
 from riskloom.functions.times import utc_date
 from riskloom.operators.layout import local_table
-from riskloom.operators.quantiles import SKETCH_ACCURACY, exact_medians, summarize_groups
+from riskloom.operators.quantiles import exact_medians, summarize_groups
 from riskloom.sources.scratch import materialize
 
 LATENCY_QUANTILE = 0.95

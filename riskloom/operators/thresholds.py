@@ -1,15 +1,18 @@
-"""Cut-offs that catch a wanted share of the defaults."""
+"""Cut-offs that catch a wanted share of the defaults.
+
+A cut-off depends on the scores of the positives alone, so the far more numerous negatives are only ever counted.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.decisions import reaches
-from riskloom.functions.numeric import exact_share, require_probability, share_or_zero
+from riskloom.functions.decisions import decision_rates, reaches
+from riskloom.functions.numeric import SKETCH_ACCURACY, exact_share, require_probability, share_or_zero
+from riskloom.operators.fairness import count_decisions
 from riskloom.operators.joins import join_lookup
-from riskloom.operators.layout import with_few_sketches
-from riskloom.operators.quantiles import SKETCH_ACCURACY
+from riskloom.operators.layout import slice_count
 from riskloom.operators.ranking import score_curve
 
 TARGET_RECALL = 0.80
@@ -18,43 +21,43 @@ RECALL_SLACK = 0.005
 
 
 def curve_threshold(target_recall: float = TARGET_RECALL) -> list[Column]:
-    """Aggregates over a ``score_curve``: the highest ``threshold`` that meets the target, and its rates."""
-    tp, fp, positives = F.col("pos_so_far"), F.col("neg_so_far"), F.col("pos_total")
-    candidate = F.when(_meets(tp, positives, target_recall), F.col("score"))
-    caught = F.max_by(tp, candidate)
+    """Aggregates over a ``score_curve``: the highest ``threshold`` that meets the target, and its ``recall``."""
+    caught, positives = F.col("pos_so_far"), F.col("pos_total")
+    candidate = F.when(_meets(caught, positives, target_recall), F.col("score"))
     return [
         F.coalesce(F.max(candidate), F.lit(FALLBACK_THRESHOLD)).alias("threshold"),
-        share_or_zero(caught, F.max(positives)).alias("recall"),
-        share_or_zero(caught, F.max_by(tp + fp, candidate)).alias("precision"),
+        share_or_zero(F.max_by(caught, candidate), F.max(positives)).alias("recall"),
     ]
 
 
 def pick_threshold(scored: DataFrame, target_recall: float = TARGET_RECALL, by: Sequence[str] = ()) -> DataFrame:
-    """The highest score that at least the target share of the positives reach; 1.0 if there are none."""
-    return score_curve(scored, by).groupBy(*by).agg(F.sum("pos").alias("n_pos"), *curve_threshold(target_recall))
+    """The highest score that at least the target share of the positives reach, for each group that has any."""
+    curve = score_curve(scored.where("label = 1"), by)
+    return curve.groupBy(*by).agg(*curve_threshold(target_recall)).select(*by, "threshold")
 
 
-def estimate_threshold(scored: DataFrame, by: Sequence[str], target_recall: float = TARGET_RECALL) -> DataFrame:
-    """A cut-off between the exact ones for the target and for the target plus ``RECALL_SLACK``.
+def estimate_threshold(scored: DataFrame, target_recall: float = TARGET_RECALL, by: Sequence[str] = ()) -> DataFrame:
+    """From one scan, a cut-off between the exact ones for the target and for the target plus ``RECALL_SLACK``.
 
     A sketch of the positives' scores aims at the middle of that span, so its error can only add recall.
-    A second scan then measures the recall exactly. Neither shuffles any scores.
     """
-    is_positive, score = F.col("label") == 1, F.col("score")
     aim = min(require_probability(target_recall, "target_recall") + RECALL_SLACK / 2, 1.0)
-    from_top = -F.percentile_approx(F.when(is_positive, -score), aim, SKETCH_ACCURACY)
-    threshold = F.coalesce(from_top, F.lit(FALLBACK_THRESHOLD))
-    thresholds = with_few_sketches(scored).groupBy(*by).agg(threshold.alias("threshold"))
-    caught = F.count_if(is_positive & reaches(score, F.col("threshold")))
-    return (
-        join_lookup(scored, thresholds, by)
-        .groupBy(*by)
-        .agg(
-            F.count_if(is_positive).alias("n_pos"),
-            F.max("threshold").alias("threshold"),
-            share_or_zero(caught, F.count_if(is_positive)).alias("recall"),
-        )
-    )
+    from_top = -F.percentile_approx(-F.col("score"), aim, SKETCH_ACCURACY)
+    # One task merges all the sketches of a group, so their number must not grow with the number of files.
+    positives = scored.where("label = 1").coalesce(slice_count(scored.sparkSession))
+    return positives.groupBy(*by).agg(from_top.alias("threshold"))
+
+
+def with_threshold(scored: DataFrame, thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each row its group's ``threshold``, or 1.0 if the group has none."""
+    return join_lookup(scored, thresholds, by).fillna({"threshold": FALLBACK_THRESHOLD})
+
+
+def try_thresholds(scored: DataFrame, thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``n_pos`` and ``threshold``, and the exact ``recall`` and ``precision`` that it gives."""
+    counts = count_decisions(with_threshold(scored, thresholds, by), [*by, "threshold"], F.col("threshold"))
+    n_pos = (F.col("tp") + F.col("fn")).alias("n_pos")
+    return counts.withColumns(decision_rates()).select(*by, n_pos, "threshold", "recall", "precision")
 
 
 def legacy_thresholds(scored: DataFrame, target_recall: float = TARGET_RECALL, by: Sequence[str] = ()) -> DataFrame:
@@ -63,11 +66,11 @@ def legacy_thresholds(scored: DataFrame, target_recall: float = TARGET_RECALL, b
     Both search the curve from the wrong end. The helper settles on the lowest score if the positives
     strictly above it meet the target, and on 1.0 otherwise. The notebook always ends at 1.0.
     """
-    score, rows, positives = F.col("score"), F.sum("rows"), F.sum("pos")
-    ties = scored.groupBy(*by, score).agg(F.count("*").alias("rows"), F.sum("label").alias("pos"))
-    takes_lowest = _meets(positives - F.min_by("pos", score), positives, target_recall)
-    fallback_rate = share_or_zero(F.sum(F.when(reaches(score, FALLBACK_THRESHOLD), F.col("rows"))), rows)
-    return ties.groupBy(*by).agg(
+    score, is_positive = F.col("score"), F.col("label") == 1
+    takes_lowest = _meets(F.count_if(is_positive & (score > F.col("lowest"))), F.count_if(is_positive), target_recall)
+    fallback_rate = share_or_zero(F.count_if(reaches(score, FALLBACK_THRESHOLD)), F.count("*"))
+    with_lowest = join_lookup(scored, scored.groupBy(*by).agg(F.min(score).alias("lowest")), by)
+    return with_lowest.groupBy(*by).agg(
         F.when(takes_lowest, F.min(score)).otherwise(FALLBACK_THRESHOLD).alias("helper_threshold"),
         F.lit(FALLBACK_THRESHOLD).alias("notebook_threshold"),
         F.when(takes_lowest, 1.0).otherwise(fallback_rate).alias("helper_selection_rate"),

@@ -12,7 +12,6 @@ from riskloom.operators.fairness import (
     count_decisions_by_threshold,
     with_group_rates,
 )
-from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import with_position
 from riskloom.operators.ranking import (
     estimate_ranking_metrics,
@@ -22,7 +21,13 @@ from riskloom.operators.ranking import (
     ranking_metrics,
     unusable_scores,
 )
-from riskloom.operators.thresholds import FALLBACK_THRESHOLD, estimate_threshold, legacy_thresholds, pick_threshold
+from riskloom.operators.thresholds import (
+    estimate_threshold,
+    legacy_thresholds,
+    pick_threshold,
+    try_thresholds,
+    with_threshold,
+)
 from riskloom.plans.datasets import bureau_scores
 from riskloom.schemas.service import DEFAULT_THRESHOLD, SWEEP_THRESHOLDS
 from riskloom.sources.inputs import read_input
@@ -103,12 +108,14 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's highest cut-off that catches 80% of the validation defaults."""
-    return pick_threshold(bureau_scores(spark, data_dir, "valid"), by=BY_MODEL)
+    valid = bureau_scores(spark, data_dir, "valid")
+    return try_thresholds(valid, pick_threshold(valid, by=BY_MODEL), BY_MODEL)
 
 
 def approx_threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each model's 80%-recall cut-off, which errs only towards catching more defaults."""
-    return estimate_threshold(bureau_scores(spark, data_dir, "valid"), BY_MODEL)
+    valid = bureau_scores(spark, data_dir, "valid")
+    return try_thresholds(valid, estimate_threshold(valid, by=BY_MODEL), BY_MODEL).drop("precision")
 
 
 def threshold_for_recall_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +145,8 @@ def fairness_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's quality and age fairness on test cases, at the 80%-recall cut-off of its validation cases."""
-    thresholds = threshold_for_recall(spark, data_dir).select("model_name", "threshold")
-    test = join_lookup(bureau_scores(spark, data_dir, "test"), thresholds, BY_MODEL)
+    thresholds = pick_threshold(bureau_scores(spark, data_dir, "valid"), by=BY_MODEL)
+    test = with_threshold(bureau_scores(spark, data_dir, "test"), thresholds, BY_MODEL)
     by = ["model_name", "threshold"]
-    counts = count_decisions(test.fillna({"threshold": FALLBACK_THRESHOLD}), [*by, "age_group"], F.col("threshold"))
+    counts = count_decisions(test, [*by, "age_group"], F.col("threshold"))
     return compare_groups(counts, by).select(*by, F.col("n").alias("n_test"), "precision", "recall", "fpr", *GAPS)

@@ -25,7 +25,7 @@ def clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cleaning_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated medians and clip bounds of all ten features, from a single scan of the training rows."""
+    """Estimated medians and clip bounds of all ten features, as a rule from one scan of the training rows."""
     low, high = CLIP_QUANTILES
     return estimate_quantiles(training_rows(spark, data_dir), FEATURES, [low, 0.5, high])
 

@@ -7,7 +7,7 @@ from riskloom.operators import ranking
 from riskloom.operators.fairness import GAPS, compare_groups, count_decisions, with_group_rates
 from riskloom.operators.ranking import estimate_ranking_metrics, evaluate, ranking_metrics
 from riskloom.operators.statistics import correlate, describe_scores
-from riskloom.operators.thresholds import estimate_threshold, legacy_thresholds, pick_threshold
+from riskloom.operators.thresholds import estimate_threshold, legacy_thresholds, pick_threshold, try_thresholds
 from riskloom.plans import evaluation, evaluation_sql
 from tests import brute_force
 from tests.support import column, frame, records, run_sql
@@ -70,6 +70,12 @@ def test_exactly_the_target_recall_is_enough(ten_cases, target, threshold):
     assert pick_threshold(ten_cases, target).first()["threshold"] == threshold
 
 
+@pytest.mark.parametrize(("rows", "outcome"), [("true", (5, 0.4, 0.8, 2 / 3)), ("label = 0", (0, 1.0, 0.0, 0.0))])
+def test_the_rates_at_the_picked_threshold(ten_cases, rows, outcome):
+    cases = ten_cases.where(rows)
+    assert try_thresholds(cases, pick_threshold(cases)).collect() == [outcome]
+
+
 def test_the_legacy_pickers_flag_everyone_or_no_one(ten_cases):
     assert legacy_thresholds(ten_cases).first() == (0.1, 1.0, 1.0, 0.0)
 
@@ -98,6 +104,12 @@ def test_ranking_metrics_agree_with_a_count_of_all_pairs(scored, measure, roc_er
         assert row["pr_auc"] == pytest.approx(brute_force.average_precision(*MODELS[row["model"]]), abs=pr_error)
 
 
+@pytest.mark.parametrize("model", ["smooth", "narrow_at_half"])
+def test_estimates_need_no_grouping(scored, model):
+    (estimate,) = records(estimate_ranking_metrics(scored.where(scored["model"] == model)))
+    assert estimate["roc_auc"] == pytest.approx(brute_force.roc_auc(*MODELS[model]), abs=0.001)
+
+
 def test_only_scores_too_narrow_for_the_bins_need_the_exact_curve(scored):
     with patch.object(ranking, "ranking_metrics", wraps=ranking_metrics) as exact:
         estimate_ranking_metrics(scored, ["model"])
@@ -105,7 +117,7 @@ def test_only_scores_too_narrow_for_the_bins_need_the_exact_curve(scored):
 
 
 def test_estimated_thresholds_err_only_towards_more_recall(scored):
-    estimates = records(estimate_threshold(scored, ["model"]))
+    estimates = records(try_thresholds(scored, estimate_threshold(scored, by=["model"]), ["model"]))
     assert len(estimates) == len(MODELS)
     for row in estimates:
         labels, scores = MODELS[row["model"]]
@@ -116,7 +128,7 @@ def test_estimated_thresholds_err_only_towards_more_recall(scored):
 
 def test_estimated_thresholds_hold_for_every_small_number_of_defaults(spark):
     rows = [(size, 1, place / size) for size in range(1, 301) for place in range(size)]
-    for row in records(estimate_threshold(frame(spark, rows, size="int", label="int", score="double"), ["size"])):
+    for row in records(estimate_threshold(frame(spark, rows, size="int", label="int", score="double"), by=["size"])):
         scores = np.arange(row["size"]) / row["size"]
         lowest, highest = (brute_force.recall_threshold(np.ones(row["size"]), scores, r) for r in (0.805, 0.8))
         assert lowest <= row["threshold"] <= highest

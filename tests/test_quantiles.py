@@ -10,7 +10,7 @@ from riskloom.operators.running_totals import running_totals
 from riskloom.plans import monitoring, preprocessing
 from riskloom.schemas.credit import FEATURES
 from tests import brute_force
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, column, frame, records
 
 FRACTIONS = [0.0, 0.005, 0.25, 0.5, 0.995, 1.0]
 
@@ -76,6 +76,15 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, descending):
         assert (row["n_so_far"], row["n_total"]) == (2 * passed.sum(), 2 * len(values))
 
 
+@pytest.mark.parametrize("name", SAMPLES)
+def test_estimates_keep_to_their_rank_error_and_never_fall(spark, name):
+    estimates = column(estimate_quantiles(values_frame(spark, SAMPLES[name]), ["x"], FRACTIONS, 0.05), "estimate")
+    assert estimates == sorted(estimates)
+    for fraction, estimate in zip(FRACTIONS, estimates, strict=True):
+        low, high = brute_force.rank_window(SAMPLES[name], fraction - 0.05, fraction + 0.05)
+        assert low <= estimate <= high
+
+
 def test_estimated_cleaning_quantiles_keep_to_their_rank_error(spark, small_dir):
     train = brute_force.trainable(brute_force.read(small_dir, "credit_raw"))
     estimates = records(preprocessing.approx_cleaning_quantiles(spark, small_dir))
