@@ -1,4 +1,4 @@
-"""Credit-risk and churn scoring as Spark jobs."""
+"""The command line: one subcommand for each function in ``commands``, and ``query``."""
 
 import argparse
 import inspect
@@ -19,9 +19,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the top of each table that it returns."""
     parser = _build_parser()
     options = vars(parser.parse_args(arguments))
-    command = options.pop("command")
+    command, settings = options.pop("command"), dict(options.pop("conf"))
     try:
-        result = command(build_session(f"riskloom {command.__name__}"), **options)
+        result = command(build_session(f"riskloom {command.__name__}", settings), **options)
     except (ValueError, ModelNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     for table in result if isinstance(result, tuple) else [result]:
@@ -38,7 +38,8 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
 
 
 def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
+    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk and churn scoring as Spark jobs.")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         summary = _summary(command)
@@ -71,6 +72,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return name, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

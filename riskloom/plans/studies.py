@@ -93,7 +93,7 @@ def assess_final_model(
     age_groups = save(with_group_rates(count_decisions(test, ["age_group"], threshold)), f"{output}/age_groups")
     return FinalReport(
         evaluation=save(evaluate(test, threshold), f"{output}/evaluation"),
-        age_groups=age_groups.select("age_group", *GROUP_RATE_TYPES),
+        age_groups=age_groups.select("age_group", *GROUP_RATE_TYPES).orderBy(F.desc("n"), "age_group"),
         gaps=save(compare_groups(age_groups).select(*GAPS), f"{output}/gaps"),
     )
 
