@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.churn import ChurnModel, load_churn_model
 from riskloom.models.store import load_model
-from riskloom.operators.cleaning import flag_missing
+from riskloom.operators.cleaning import flag_missing, keep_trainable
 from riskloom.operators.deliveries import infer_columns
 from riskloom.operators.quality import rows_per_split
 from riskloom.operators.splitting import SEED
 from riskloom.operators.thresholds import TARGET_RECALL
-from riskloom.plans import ingest, preparation, serving, studies, warehouse
+from riskloom.plans import ingest, preparation, serving, studies, tuning, warehouse
 from riskloom.schemas import credit, service
 from riskloom.schemas.service import DEFAULT_THRESHOLD, VERSION_IN_SERVICE
 from riskloom.sources.csv_files import read_csv_by_header, read_csv_folder, watch_csv_folder
@@ -44,6 +44,12 @@ def merge_deliveries(spark: SparkSession, csv_folder: str, root: str) -> DataFra
     return raw.records.read()
 
 
+def refresh_layers(spark: SparkSession, raw_table: str, root: str, seed: int = SEED) -> DataFrame:
+    """Rebuild the cleaned and features layers from a loaded, merged or streamed raw table."""
+    raw = read_parquet(spark, raw_table, credit.RAW_LAYER)
+    return warehouse.Warehouse(spark, root).refresh(raw, seed).orderBy("report", "item")
+
+
 def inspect_deliveries(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Show the columns and types that each CSV file has by its own header."""
     return infer_columns(read_csv_folder(spark, csv_folder)).orderBy("file_name", "position")
@@ -88,6 +94,12 @@ def assess_model(
     return studies.assess_final_model(read_csv_folder(spark, csv_folder), output, target_recall, seed)
 
 
+def cross_validate(spark: SparkSession, source: str, output: str, folds: int = tuning.LOGISTIC_FOLDS) -> DataFrame:
+    """Score a table of labelled applications out of fold, and show each fold's ROC-AUC and their mean."""
+    _, report = tuning.cross_validate(keep_trainable(read_parquet(spark, source, credit.APPLICATIONS)), output, folds)
+    return report.orderBy("fold_no")
+
+
 def score_applicants(spark: SparkSession, source: str, model_folder: str, output: str) -> DataFrame:
     """Score a Parquet table, or a headed file ending in .csv, with a saved default model."""
     rows = read_csv_by_header(spark, source) if source.endswith(".csv") else spark.read.parquet(source)
@@ -183,12 +195,14 @@ def _follow(job: StreamJob, stream: DataFrame, interval: str | None) -> DataFram
 COMMANDS = (
     build_warehouse,
     merge_deliveries,
+    refresh_layers,
     inspect_deliveries,
     prepare_frame,
     export_frame,
     train_baseline,
     rank_models,
     assess_model,
+    cross_validate,
     score_applicants,
     score_customers,
     score_requests,

@@ -1,4 +1,4 @@
-"""Judging fitted models against each other, on held-out rows or across folds."""
+"""Comparing fitted models, on held-out rows or across folds."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -19,7 +19,7 @@ def as_scores(predicted: DataFrame, label: str = LABEL) -> DataFrame:
     return usable_scores(predicted, label, "probability")
 
 
-def judge(predicted: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
+def measure_predictions(predicted: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
     """The ranking metrics of predictions, with ``n``, the labelled rows behind them. The model runs only once."""
     scores = as_scores(materialize(predicted.select(*by, label, "probability")), label)
     return ranking_metrics(scores, by).withColumn("n", F.col("n_pos") + F.col("n_neg"))
@@ -32,8 +32,8 @@ def stack(predictions: Mapping[str | int | float, DataFrame], name: str, *column
 
 
 def compare(predictions: Mapping[str | int | float, DataFrame], name: str, label: str = LABEL) -> DataFrame:
-    """One row of ``judge`` for every candidate, also when there was no labelled row to judge it on."""
-    measured = judge(stack(predictions, name, label, "probability"), [name], label)
+    """One row of ``measure_predictions`` for every candidate, even without labelled rows."""
+    measured = measure_predictions(stack(predictions, name, label, "probability"), [name], label)
     candidates = measured.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(predictions))).alias(name))
     return candidates.join(measured, name, "left").fillna(0, ["n", "n_pos", "n_neg"])
 

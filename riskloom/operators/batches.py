@@ -54,13 +54,13 @@ def flatten_members(batches: DataFrame) -> DataFrame:
     return members.select("batch_id", "position", "customer_id", *map(str.lower, DECLARED_FIELDS))
 
 
-def judge_batches(batches: DataFrame) -> DataFrame:
+def check_batches(batches: DataFrame) -> DataFrame:
     """One row per distinct batch, with its ``VERDICT`` and the ``failures`` that scoring it would meet."""
     return _gather(_member_rows(batches))
 
 
 def answer_batches(batches: DataFrame, model: ChurnModel, echo: Sequence[str] = ()) -> DataFrame:
-    """``judge_batches``, and the ordered ``answers`` and ``SUMMARY`` that a batch gets if it is accepted.
+    """``check_batches``, and the ordered ``answers`` and ``SUMMARY`` that a batch gets if it is accepted.
 
     An answer has the member's position, id, probability and prediction, and the declared fields in ``echo``.
     Members that cannot be scored are left out.
@@ -77,20 +77,20 @@ def answer_batches(batches: DataFrame, model: ChurnModel, echo: Sequence[str] =
     return _gather(scored, answers.alias("answers"), *prediction_summary("total_customers"))
 
 
-def accepted_batches(judged: DataFrame) -> DataFrame:
-    """The judged batches that get an answer."""
-    return judged.where(F.col("verdict") == OK)
+def accepted_batches(checked: DataFrame) -> DataFrame:
+    """The checked batches that get an answer."""
+    return checked.where(F.col("verdict") == OK)
 
 
-def rejected_batches(judged: DataFrame) -> DataFrame:
-    """The judged batches that get none."""
-    return judged.where(F.col("verdict") != OK)
+def rejected_batches(checked: DataFrame) -> DataFrame:
+    """The checked batches that get none."""
+    return checked.where(F.col("verdict") != OK)
 
 
-def failed_members(judged: DataFrame) -> DataFrame:
+def failed_members(checked: DataFrame) -> DataFrame:
     """One row for each member of an accepted batch that cannot be scored, with the ``FAILED_MEMBER`` columns."""
     details = {"n_scored": F.col("n_customers") - F.array_size("failures"), "error": F.lit(UNDEFINED_RATIO)}
-    return accepted_batches(judged).withColumns(details).select("*", F.inline("failures"))
+    return accepted_batches(checked).withColumns(details).select("*", F.inline("failures"))
 
 
 def responses(answered: DataFrame) -> DataFrame:

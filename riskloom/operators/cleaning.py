@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import run_concurrently
 from riskloom.functions.borrowers import is_missing, is_usable_age
 from riskloom.functions.numeric import finite, is_binary
 from riskloom.operators.quantiles import exact_medians
@@ -83,13 +84,17 @@ def assign_split(records: DataFrame, seed: int = SEED) -> DataFrame:
 
 def clean(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """The cleaned layer of raw records with their origin: filtered, split, flagged, filled and with ids."""
+    kept, medians, first_id = run_concurrently(
+        raw.sparkSession,
+        lambda: assign_split(keep_trainable(raw), seed),
+        lambda: fit_fill_medians(raw),
+        lambda: first_free_id(raw),
+    )
     return (
-        keep_trainable(raw)
-        .transform(assign_split, seed)
-        .transform(null_non_finite)
+        kept.transform(null_non_finite)
         .transform(flag_missing)
-        .transform(fill_missing, fit_fill_medians(raw))
-        .transform(backfill_ids, first_free_id(raw))
+        .transform(fill_missing, medians)
+        .transform(backfill_ids, first_id)
         .select(*CLEANED_LAYER)
     )
 

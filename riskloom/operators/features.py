@@ -20,7 +20,7 @@ Bounds = Mapping[str, Sequence[float | None]]
 
 
 def with_age_group(records: DataFrame) -> DataFrame:
-    """Add ``age_group``, the band by which fairness is judged."""
+    """Add ``age_group``, the band by which fairness is measured."""
     return records.withColumn("age_group", age_band(F.col("age")))
 
 

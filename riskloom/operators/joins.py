@@ -21,6 +21,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     """
     if not on:
         return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
+    # Arrow refuses a null struct whose fields are declared never null.
+    lookup = lookup.select(*(F.col(field.name).cast(field.dataType) for field in lookup.schema.toNullable()))
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         lookup = F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema))

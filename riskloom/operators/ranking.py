@@ -1,7 +1,7 @@
 """How well scores rank and predict a binary outcome.
 
 The operators here and in ``thresholds`` and ``fairness`` take rows with a 0/1 ``label`` and a ``score`` in
-[0, 1], as ``usable_scores`` returns them. ``by`` names the columns whose groups are judged separately.
+[0, 1], as ``usable_scores`` returns them. ``by`` names the columns whose groups are measured separately.
 """
 
 from collections.abc import Sequence

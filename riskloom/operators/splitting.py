@@ -52,8 +52,13 @@ def split_by_rank(ranked: DataFrame) -> DataFrame:
 
 def assign_folds(rows: DataFrame, stratum: str, key: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold_no``, from 1. Within a stratum the folds' sizes differ by at most one row."""
-    fold = ((F.col("rn") - 1) % folds + 1).cast("int")
-    return stratum_rank(rows, [stratum], key, seed).select(*rows.columns, fold.alias("fold_no"))
+    if folds < 2:
+        raise ValueError(f"There must be at least two folds, got {folds}")
+
+    def ends(sizes: Sizes) -> list[Sizes]:
+        return [{label: fold * size // folds for label, size in sizes.items()} for fold in range(1, folds)]
+
+    return _cut(rows, stratum, key, seed, range(1, folds + 1), ends, "fold_no")
 
 
 def split_each_stratum(rows: DataFrame, stratum: str, key: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -108,19 +113,20 @@ def _cut(
     stratum: str,
     key: Sequence[str],
     seed: int,
-    splits: Sequence[str],
+    parts: Sequence[str | int],
     ends: Callable[[Sizes], list[Sizes]],
+    output: str = "split",
 ) -> DataFrame:
-    """Cut each stratum's random order into ``splits``, at the ranks where all but the last one end.
+    """Cut each stratum's random order into ``parts``, at the ranks where all but the last one end.
 
-    Only the buckets in which a split ends are sorted, to find its last row. Every other row just compares
+    Only the buckets in which a part ends are sorted, to find its last row. Every other row just compares
     itself with those, so the table is scanned three times and never shuffled.
     """
     drawn = _draw(rows, key, seed).withColumn("_ticket", F.struct("_draw", *key))
     schema = {"_stratum": dict(rows.dtypes)[stratum], "_end_bucket": "bigint", "_part": "int", "_place": "bigint"}
     boundaries = local_table(rows.sparkSession, _boundaries(drawn, stratum, ends), schema)
     in_boundary = F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_bucket") == F.col("_end_bucket"))
-    last_of = {name: f"_last_{name}" for name in splits[:-1]}
+    last_of = {name: f"_last_{name}" for name in parts[:-1]}
     last_tickets = (
         drawn.join(F.broadcast(boundaries), in_boundary)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(stratum, "_part").orderBy("_draw", *key)))
@@ -130,14 +136,13 @@ def _cut(
         .agg(F.first("_ticket"))
         .toDF(stratum, *last_of.values())
     )
-    split = F.coalesce(
-        *(F.when(F.col("_ticket") <= F.col(last), name) for name, last in last_of.items()), F.lit(splits[-1])
-    )
-    return join_lookup(drawn, last_tickets, [stratum]).select(*rows.columns, split.alias("split"))
+    earlier_parts = [F.when(F.col("_ticket") <= F.col(last), name) for name, last in last_of.items()]
+    part = F.coalesce(*earlier_parts, F.lit(parts[-1]))
+    return join_lookup(drawn, last_tickets, [stratum]).select(*rows.drop(output).columns, part.alias(output))
 
 
 def _boundaries(drawn: DataFrame, stratum: str, ends: Callable[[Sizes], list[Sizes]]) -> list[tuple]:
-    """For each stratum and split: the bucket that holds the split's last row, and that row's rank in it."""
+    """For each stratum and part: the bucket that holds the part's last row, and that row's rank in it."""
     counts = drawn.groupBy(stratum, "_bucket").count().limit(MAX_BUCKET_COUNTS + 1).collect()
     if len(counts) > MAX_BUCKET_COUNTS:
         raise ValueError(f"{stratum} has too many distinct values to be a class label")

@@ -84,7 +84,7 @@ def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch request's all-or-nothing verdict, and its first invalid member."""
-    return batches.judge_batches(batch_log(spark, data_dir)).select(*batches.VERDICT)
+    return batches.check_batches(batch_log(spark, data_dir)).select(*batches.VERDICT)
 
 
 def explode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def explode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside and return the members of accepted batches that pass validation but cannot be scored."""
-    failed = batches.failed_members(batches.judge_batches(batch_log(spark, data_dir))).select(*batches.FAILED_MEMBER)
+    failed = batches.failed_members(batches.check_batches(batch_log(spark, data_dir))).select(*batches.FAILED_MEMBER)
     return save(failed, f"{scratch_folder(spark)}/failed_members")
 
 

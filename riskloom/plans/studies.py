@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import run_concurrently
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.selection import as_scores, compare
 from riskloom.models.store import save_model
@@ -66,10 +66,13 @@ def train_baseline(
 def rank_models(lines: DataFrame, seed: int = SEED) -> DataFrame:
     """Fit logistic regression, a random forest and boosting on one 80/20 split, and rank them by test ROC-AUC."""
     frame = hold_out(materialize(keep_labelled(modelling_records(lines))), LABEL, ORIGIN, seed=seed)
-    frame = materialize(frame.select("split", LABEL, *FEATURES))
     train, test = _rows_of(frame, "train"), _rows_of(frame, "test")
-    trainers = (fit_logistic, fit_random_forest, fit_gradient_boosting)
-    models = map_concurrently(lines.sparkSession, lambda fit: fit(train), trainers).values()
+    models = run_concurrently(
+        lines.sparkSession,
+        lambda: fit_logistic(train),
+        lambda: fit_random_forest(train, seed=seed),
+        lambda: fit_gradient_boosting(train, seed=seed),
+    )
     report = compare({model.kind: model.predict(test) for model in models}, "model").select(
         "model", F.lit(train.count()).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "roc_auc"
     )
@@ -79,7 +82,7 @@ def rank_models(lines: DataFrame, seed: int = SEED) -> DataFrame:
 def assess_final_model(
     lines: DataFrame, output: str, target_recall: float = TARGET_RECALL, seed: int = SEED
 ) -> FinalReport:
-    """Fit on train rows, choose the threshold on valid rows, and judge quality and age fairness on test rows.
+    """Fit on train rows, choose the threshold on valid rows, and measure quality and fairness on test rows.
 
     The ``model`` and the three tables of the report are written under ``output``.
     """
@@ -90,9 +93,13 @@ def assess_final_model(
     scored = as_scores(model.predict(frame))
     threshold = pick_threshold(_rows_of(scored, "valid"), target_recall).first()["threshold"]
     test = _rows_of(scored, "test")
-    age_groups = save(with_group_rates(count_decisions(test, ["age_group"], threshold)), f"{output}/age_groups")
+    evaluation, age_groups = run_concurrently(
+        lines.sparkSession,
+        lambda: save(evaluate(test, threshold), f"{output}/evaluation"),
+        lambda: save(with_group_rates(count_decisions(test, ["age_group"], threshold)), f"{output}/age_groups"),
+    )
     return FinalReport(
-        evaluation=save(evaluate(test, threshold), f"{output}/evaluation"),
+        evaluation=evaluation,
         age_groups=age_groups.select("age_group", *GROUP_RATE_TYPES).orderBy(F.desc("n"), "age_group"),
         gaps=save(compare_groups(age_groups).select(*GAPS), f"{output}/gaps"),
     )
@@ -118,7 +125,7 @@ def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_frame(lines: DataFrame, seed: int) -> DataFrame:
-    return materialize(split_for_modelling(keep_labelled(modelling_records(lines)), seed).drop(*ORIGIN))
+    return split_for_modelling(keep_labelled(modelling_records(lines)), seed)
 
 
 def _rows_of(frame: DataFrame, *splits: str) -> DataFrame:

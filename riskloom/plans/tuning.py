@@ -7,28 +7,29 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.models.logistic import fit_logistic, fit_logistic_for_penalties
-from riskloom.models.selection import compare, judge, mark_best, predict_out_of_fold, stack
+from riskloom.models.selection import as_scores, compare, mark_best, predict_out_of_fold, stack
 from riskloom.models.trees import fit_gradient_boosting
 from riskloom.operators.cleaning import keep_labelled, keep_trainable
 from riskloom.operators.features import ENGINEERED_FEATURES, Engineering
+from riskloom.operators.ranking import ranking_metrics
 from riskloom.operators.splitting import assign_folds
 from riskloom.plans.datasets import applications, keyed_raw_records, raw_records, training_rows
 from riskloom.schemas.credit import APPLICATION_KEY, FEATURES, LABEL, ORIGIN
-from riskloom.sources.scratch import materialize, scratch_folder
+from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.table import save
 
 C_VALUES = (0.000001, 0.0001, 0.01, 1.0)
+LOGISTIC_FOLDS = 5
 BOOSTING_DEPTHS = (2, 4, 6)
 BOOSTING_FOLDS = 3
 
 
-def cross_validate(labelled: DataFrame, output: str, folds: int = 5) -> tuple[DataFrame, DataFrame]:
+def cross_validate(labelled: DataFrame, output: str, folds: int = LOGISTIC_FOLDS) -> tuple[DataFrame, DataFrame]:
     """Write and return applications' out-of-fold logistic ``predictions``, and the ROC-AUC of the ``folds``."""
-    folded = materialize(assign_folds(labelled, LABEL, APPLICATION_KEY, folds))
-    predicted = predict_out_of_fold(folded, folds, fit_logistic)
+    predicted = predict_out_of_fold(assign_folds(labelled, LABEL, APPLICATION_KEY, folds), folds, fit_logistic)
     predictions = save(predicted.select(*APPLICATION_KEY, LABEL, "fold_no", "probability"), f"{output}/predictions")
-    mean = F.avg("roc_auc").over(Window.partitionBy())
-    report = judge(predictions, ["fold_no"]).select("fold_no", "n", "roc_auc", mean.alias("mean_roc_auc"))
+    mean = F.avg("roc_auc").over(Window.partitionBy()).alias("mean_roc_auc")
+    report = ranking_metrics(as_scores(predictions), ["fold_no"]).select("fold_no", "n_pos", "n_neg", "roc_auc", mean)
     return predictions, save(report, f"{output}/folds")
 
 
@@ -49,13 +50,12 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's cross-validated ROC-AUC at each tree depth, and the best one. All share their folds."""
     folded = assign_folds(keep_trainable(keyed_raw_records(spark, data_dir)), LABEL, ORIGIN, BOOSTING_FOLDS)
-    folded = materialize(folded.select("fold_no", LABEL, *FEATURES))
 
     def predict(depth: int) -> DataFrame:
         return predict_out_of_fold(folded, BOOSTING_FOLDS, partial(fit_gradient_boosting, max_depth=depth))
 
-    predictions = map_concurrently(spark, predict, BOOSTING_DEPTHS)
-    folds = judge(stack(predictions, "max_depth", "fold_no", LABEL, "probability"), ["max_depth", "fold_no"])
+    predictions = stack(map_concurrently(spark, predict, BOOSTING_DEPTHS), "max_depth", "fold_no", LABEL, "probability")
+    folds = measure_predictions(predictions, ["max_depth", "fold_no"])
     report = folds.groupBy("max_depth").agg(
         F.sum("n").alias("n"),
         F.avg("roc_auc").alias("mean_roc_auc"),

@@ -41,6 +41,12 @@ class Warehouse:
         self.clip_bounds.replace(bounds_table(self.spark, bounds))
         self.features.replace(with_log_features(clip_outliers(with_age_group(cleaned), bounds)))
 
+    def refresh(self, raw: DataFrame, seed: int = SEED) -> DataFrame:
+        """Build both derived layers from raw records, and return the five quality reports on the stored result."""
+        self.build_cleaned(raw, seed)
+        self.build_features()
+        return quality.all_reports(self.features.read())
+
 
 def build_warehouse(spark: SparkSession, csv_folder: str, root: str, seed: int = SEED) -> DataFrame:
     """Build every layer under ``root`` from a folder of CSV files, and return the five quality reports."""
@@ -48,9 +54,7 @@ def build_warehouse(spark: SparkSession, csv_folder: str, root: str, seed: int =
     if any(files.overlap(spark, csv_folder, table.path) for table in warehouse.tables):
         raise ValueError(f"The CSV folder {csv_folder} overlaps a table that this job replaces")
     warehouse.raw.load(read_csv_folder(spark, csv_folder))
-    warehouse.build_cleaned(warehouse.raw.records.read(), seed)
-    warehouse.build_features()
-    return quality.all_reports(warehouse.features.read())
+    return warehouse.refresh(warehouse.raw.records.read(), seed)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

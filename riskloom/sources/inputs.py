@@ -24,13 +24,19 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Parquet data with a declared schema."""
+    """Parquet data from elsewhere, with a declared schema.
+
+    Spark reads a declared column that the files lack as null, so a wrong path would pass for a table of gaps.
+    """
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    if absent := [name for name in schema if name not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of the data folder."""
-    return read_parquet(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
+    """An input table of the data folder, with its declared schema."""
+    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(input_path(data_dir, name))
 
 
 def with_stored_origin(stored: DataFrame) -> DataFrame:

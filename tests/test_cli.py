@@ -42,7 +42,6 @@ def test_a_query_writes_its_result_but_never_over_something(run, spark, edge_dir
     ("command", "target", "shown"),
     [
         ("build-warehouse", "root", "|class_balance|1|25|25.0000|"),
-        ("merge-deliveries", "root", "|a.csv|"),
         ("inspect-deliveries", None, "|a.csv|3|age|bigint|100|0|79.0|"),
         ("prepare-frame", "output", "|train|70|"),
         ("export-frame", None, "|valid|15|"),
@@ -53,6 +52,20 @@ def test_jobs_on_a_csv_folder(run, csv_folder, tmp_path, command, target, shown)
     assert shown in run(command, csv_folder=csv_folder, **({target: tmp_path / "out"} if target else {}))
 
 
+def test_a_correction_reaches_the_layers_without_a_full_load(run, csv_folder, tmp_path):
+    (tmp_path / "correction.csv").write_text(f"{HEADER}\n{csv_line(1, seriousdlqin2yrs=1)}")
+    for delivery in (csv_folder, tmp_path / "correction.csv"):
+        run("merge-deliveries", csv_folder=delivery, root=tmp_path)
+    reports = run("refresh-layers", raw_table=tmp_path / "raw/credit_merged", root=tmp_path)
+    assert "|class_balance|1|26|26.0000|" in reports
+
+
+def test_a_table_of_another_kind_is_refused(run, capsys, edge_dir, tmp_path):
+    with pytest.raises(SystemExit, match="1"):
+        run("cross-validate", source=input_path(edge_dir, "credit_raw"), output=tmp_path)
+    assert "lacks the columns application_id, submitted_at" in capsys.readouterr().err
+
+
 def test_a_trained_model_scores_a_csv_file(run, spark, csv_folder, tmp_path):
     assert "|70|15|15|12|" in run("train-baseline", csv_folder=csv_folder, model_folder=tmp_path / "model")
     run("score-applicants", source=csv_folder / "a.csv", model_folder=tmp_path / "model", output=tmp_path)

@@ -65,9 +65,9 @@ def test_scaling_needs_training_rows(spark, empty_dir):
 def test_trees_rank_and_calibrate_on_unseen_applications(spark, small_dir, applicants, query):
     scored = by_application(query(spark, small_dir))
     assert scored.index.equals(applicants.index) and scored["probability"].between(0, 1).all()
-    judged = brute_force.labelled(applicants.join(scored))
-    assert brute_force.roc_auc(judged[LABEL], judged["probability"]) > 0.84
-    assert judged["probability"].mean() == pytest.approx(judged[LABEL].mean(), abs=0.02)
+    unseen = brute_force.labelled(applicants.join(scored))
+    assert brute_force.roc_auc(unseen[LABEL], unseen["probability"]) > 0.84
+    assert unseen["probability"].mean() == pytest.approx(unseen[LABEL].mean(), abs=0.02)
 
 
 def test_a_saved_model_replaces_an_earlier_one_of_any_kind(spark, tiny_dir, tmp_path):
@@ -88,8 +88,8 @@ def test_loading_an_absent_model_says_so(spark, tmp_path):
 def test_the_card_states_the_measured_quality(spark, small_dir, train, applicants):
     first_day = datetime.now(UTC).date().isoformat()
     (card,) = training.model_card(spark, small_dir).collect()
-    judged = brute_force.labelled(applicants)
-    cases = judged[LABEL], NewtonLogistic(train).predict(judged)
+    unseen = brute_force.labelled(applicants)
+    cases = unseen[LABEL], NewtonLogistic(train).predict(unseen)
     metrics = {"roc_auc": brute_force.roc_auc, "pr_auc": brute_force.average_precision, "brier": brute_force.brier}
     assert card.performance == pytest.approx({name: metric(*cases) for name, metric in metrics.items()}, rel=1e-3)
     assert (card.model_name, card.model_version, card.feature_count) == ("logreg_baseline", "1.0.0", 10)
@@ -123,12 +123,12 @@ def test_cross_validation_reports_each_fold_and_the_mean(spark, tiny_dir, tmp_pa
     assert lines[0]["mean_roc_auc"] == pytest.approx(np.mean(expected))
 
 
-def test_penalty_search_judges_each_optimum(spark, small_dir, train, applicants):
-    judged, report = brute_force.labelled(applicants), records(tuning.penalty_search(spark, small_dir))
+def test_penalty_search_measures_each_optimum(spark, small_dir, train, applicants):
+    unseen, report = brute_force.labelled(applicants), records(tuning.penalty_search(spark, small_dir))
     assert sorted(line["c_value"] for line in report) == [0.000001, 0.0001, 0.01, 1]
     for line in report:
-        expected = brute_force.roc_auc(judged[LABEL], NewtonLogistic(train, c=line["c_value"]).predict(judged))
-        assert (line["n_eval"], line["roc_auc"]) == (len(judged), pytest.approx(expected, rel=1e-3))
+        expected = brute_force.roc_auc(unseen[LABEL], NewtonLogistic(train, c=line["c_value"]).predict(unseen))
+        assert (line["n_eval"], line["roc_auc"]) == (len(unseen), pytest.approx(expected, rel=1e-3))
     assert [line for line in report if line["is_best"]] == [max(report, key=lambda line: line["roc_auc"])]
 
 
@@ -153,14 +153,14 @@ def test_feature_lift_compares_the_two_optima(spark, small_dir, train, applicant
             rows[LOG_FEATURES[name]] = np.log1p(rows[name].clip(lower=0))
         return rows
 
-    judged, fifteen = brute_force.labelled(applicants), [*FEATURES, *LOG_FEATURES.values(), *MISSING_FLAGS.values()]
+    unseen, fifteen = brute_force.labelled(applicants), [*FEATURES, *LOG_FEATURES.values(), *MISSING_FLAGS.values()]
     scores = {
-        ("raw", 10): NewtonLogistic(train).predict(judged),
-        ("engineered", 15): NewtonLogistic(engineer(train), fifteen).predict(engineer(judged)),
+        ("raw", 10): NewtonLogistic(train).predict(unseen),
+        ("engineered", 15): NewtonLogistic(engineer(train), fifteen).predict(engineer(unseen)),
     }
     for name, count, n_eval, *quality in tuning.engineered_feature_lift(spark, small_dir).collect():
-        cases = judged[LABEL], scores.pop((name, count))
-        assert n_eval == len(judged)
+        cases = unseen[LABEL], scores.pop((name, count))
+        assert n_eval == len(unseen)
         assert quality == pytest.approx([brute_force.roc_auc(*cases), brute_force.brier(*cases)], rel=1e-3)
     assert not scores
 

@@ -79,6 +79,11 @@ def test_both_stages_of_a_double_holdout_are_proportional(rows):
         assert is_proportional(sizes[label, "test"], held[label], 241, 481)
 
 
+def test_hundreds_of_tiny_strata_still_give_exact_sizes(rows):
+    split = hold_out_twice(rows.withColumn("label", rows["id"] % 900), "label", ["id"])
+    assert tally(split, "split") == {("train",): 1120, ("valid",): 240, ("test",): 241}
+
+
 @pytest.mark.parametrize(
     ("sizes", "kept"),
     [

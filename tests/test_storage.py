@@ -94,6 +94,19 @@ def test_the_export_replaces_the_table_with_the_prepared_frame(spark, edge_dir):
     assert "not-a-secret" not in repr(database)
 
 
+def test_an_export_with_doubled_rows_is_repeated_and_never_passes(spark, monkeypatch):
+    database, write, copies = Database(), Database._write, iter([2, 1, 2, 2, 2])
+
+    def write_copies(self, name, rows, column_types):
+        write(self, name, rows if next(copies) == 1 else rows.union(rows), column_types)
+
+    monkeypatch.setattr(Database, "_write", write_copies)
+    database.replace_table("retried", spark.range(5))
+    assert database.read_table(spark, "retried", "id", 0, 100).count() == 5
+    with pytest.raises(RuntimeError, match="5 exported rows"):
+        database.replace_table("retried", spark.range(5))
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     root = shared_folder(spark).removeprefix("file:")
     assert all(root in path for path in materialize(spark.range(5)).inputFiles())
