@@ -1,6 +1,8 @@
 """Independent Spark actions side by side.
 
 A model fit or an incremental write is a chain of short jobs, and one chain alone leaves executors idle.
+Fits that run together also cache their rows together, so on very large tables it can pay to lower
+``spark.riskloom.concurrency``, down to 1 for one action at a time.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,12 +12,12 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_THREADS = 12
+CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.riskloom.concurrency", "8"
 
 
 def run_concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions at once, under the caller's job group. A failure is raised when all have ended."""
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, DEFAULT_CONCURRENCY))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

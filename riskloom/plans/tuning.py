@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.models.logistic import fit_logistic, fit_logistic_for_penalties
-from riskloom.models.selection import as_scores, compare, mark_best, predict_out_of_fold, stack
+from riskloom.models.selection import as_scores, compare, mark_best, measure_predictions, predict_out_of_fold, stack
 from riskloom.models.trees import fit_gradient_boosting
 from riskloom.operators.cleaning import keep_labelled, keep_trainable
 from riskloom.operators.features import ENGINEERED_FEATURES, Engineering
