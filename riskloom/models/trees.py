@@ -18,7 +18,7 @@ from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_
 from riskloom.operators.layout import compact, spread
 from riskloom.operators.splitting import SEED
 from riskloom.schemas.credit import FEATURES, LABEL
-from riskloom.sources.scratch import shared_folder
+from riskloom.sources.scratch import checkpoint
 
 RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 ENSEMBLE_TYPES = {RANDOM_FOREST: RandomForestClassificationModel, GRADIENT_BOOSTING: GBTClassificationModel}
@@ -72,9 +72,9 @@ def fit_gradient_boosting(
 
 
 def _fit(kind: str, estimator: Estimator, inputs: Sequence[ModelInput], train: DataFrame, label: str) -> TreeModel:
-    # Spark ML cuts the lineage of a long fit only if it has a checkpoint folder.
-    shared_folder(train.sparkSession)
-    ensemble = estimator.fit(train.select(input_vector(inputs).alias("features"), F.col(label).alias("label")))
+    # Spark ML pairs rows with their training state by position, so a lost partition must come back in the same order.
+    examples = checkpoint(train.select(input_vector(inputs).alias("features"), F.col(label).alias("label")))
+    ensemble = estimator.fit(examples)
     # The rows to be scored may have columns of their own under Spark ML's default names.
     ensemble.setFeaturesCol("_features").setProbabilityCol("_probabilities")
     return TreeModel(kind, inputs, ensemble.setRawPredictionCol("_margins").setPredictionCol("_prediction"))

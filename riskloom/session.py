@@ -11,6 +11,7 @@ def build_session(app_name: str = "riskloom", settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Lets adaptive execution merge the tiny partitions of a small cached result.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Recording a Python call site for every expression slows down the building of wide plans.

@@ -34,6 +34,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage in the shared folder, keeping their partitions and their order within each."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block runs. Lost parts are recomputed."""
