@@ -22,12 +22,24 @@ from riskloom.streaming import replay
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_CREDIT_DATA = (ingest, warehouse, steps, preparation, preprocessing)
-_CREDIT_MODELS = (training, tuning, studies, evaluation)
+_JOB_MODULES = (
+    ingest,
+    warehouse,
+    steps,
+    preparation,
+    preprocessing,
+    training,
+    tuning,
+    studies,
+    evaluation,
+    serving,
+    monitoring,
+    replay,
+)
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (*_CREDIT_DATA, *_CREDIT_MODELS, serving, monitoring, replay)
+    for module in _JOB_MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

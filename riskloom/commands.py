@@ -14,12 +14,13 @@ from riskloom.operators.thresholds import TARGET_RECALL
 from riskloom.plans import ingest, preparation, serving, studies, tuning, warehouse
 from riskloom.schemas import credit, service
 from riskloom.schemas.service import DEFAULT_THRESHOLD, VERSION_IN_SERVICE
+from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv_by_header, read_csv_folder, watch_csv_folder
 from riskloom.sources.database import EMBEDDED_URL, Database
-from riskloom.sources.inputs import read_parquet
+from riskloom.sources.inputs import read_parquet, watch_parquet_folder
 from riskloom.sources.table import save
 from riskloom.streaming.credit import ApplicationScoring, RawIngest, RunningGroupRates
-from riskloom.streaming.job import StreamJob, watch_parquet_folder
+from riskloom.streaming.job import StreamJob
 from riskloom.streaming.service import BatchResponses, HourlySummary, LatestPrediction, RequestScoring
 
 FILES_PER_BATCH = 1000
@@ -141,6 +142,8 @@ def stream_deliveries(
     spark: SparkSession, source: str, output: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append CSV files to a raw table as they land."""
+    if files.overlap(spark, source, output):
+        raise ValueError(f"The output {output} overlaps the watched folder, so the job would read its own tables")
     return _follow(RawIngest(spark, output), watch_csv_folder(spark, source, files_per_batch), interval)
 
 

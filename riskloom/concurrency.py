@@ -8,21 +8,26 @@ Fits that run together also cache their rows together, so on very large tables i
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.riskloom.concurrency", "8"
+CONCURRENCY_SETTING = "spark.riskloom.concurrency"
+DEFAULT_CONCURRENCY = "8"
 
+Setting = TypeVar("Setting")
+Result = TypeVar("Result")
 
-def run_concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions at once, under the caller's job group. A failure is raised when all have ended."""
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, DEFAULT_CONCURRENCY))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
-def map_concurrently[Setting, Result](
+def map_concurrently(
     spark: SparkSession, action: Callable[[Setting], Result], settings: Iterable[Setting]
 ) -> dict[Setting, Result]:
     """Run one action for every setting at once, and return each setting's result."""

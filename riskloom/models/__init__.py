@@ -1 +1,4 @@
 """The default models that are trained here, and the service's ready-made churn models."""
+
+# The name of the constant term in any table of model terms.
+INTERCEPT = "(intercept)"

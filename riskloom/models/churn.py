@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.customers import feature_values
 from riskloom.functions.numeric import sigmoid
+from riskloom.models import INTERCEPT
 from riskloom.models.errors import ModelNotFoundError
 from riskloom.schemas.service import VERSION_IN_SERVICE
 
-INTERCEPT = "(intercept)"
 MAX_TERMS = 100_000
 
 

@@ -59,6 +59,11 @@ def input_vector(inputs: Sequence[ModelInput]) -> Column:
     return array_to_vector(F.array(*(feature.column() for feature in inputs)))
 
 
+def training_examples(train: DataFrame, inputs: Sequence[ModelInput], label: str = LABEL) -> DataFrame:
+    """The ``features`` and ``label`` on which Spark ML fits a model."""
+    return train.select(input_vector(inputs).alias("features"), F.col(label).cast("int").alias("label"))
+
+
 def count_labels(train: DataFrame, label: str = LABEL) -> dict[int, int]:
     """The rows of each label that occurs. Raises ``TrainingDataError`` for a label other than 0 and 1."""
     rows, *counts = train.agg(F.count("*"), *(F.count_if(F.col(label) == value) for value in (0, 1))).first()

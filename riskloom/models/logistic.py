@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.numeric import sigmoid
-from riskloom.models.churn import INTERCEPT
-from riskloom.models.inputs import ModelInput, balanced_weight, fit_fills_and_scales, input_vector, require_both_labels
+from riskloom.models import INTERCEPT
+from riskloom.models.inputs import (
+    ModelInput,
+    balanced_weight,
+    fit_fills_and_scales,
+    require_both_labels,
+    training_examples,
+)
 from riskloom.operators.layout import compact, evaluate_once, local_table
 from riskloom.schemas.credit import FEATURES, LABEL
 
@@ -58,11 +64,8 @@ def fit_logistic_for_penalties(
     counts = require_both_labels(train, label)
     inputs = fit_fills_and_scales(train, features)
     n_rows = sum(counts.values())
-    examples = compact(train, n_rows).select(
-        input_vector(inputs).alias("features"),
-        F.col(label).alias("label"),
-        balanced_weight(counts, label).alias("weight"),
-    )
+    examples = compact(training_examples(train, inputs, label), n_rows)
+    examples = examples.withColumn("weight", balanced_weight(counts, "label"))
 
     def fit(c: float) -> LogisticModel:
         # Spark averages the loss over the weights, whose sum is the number of rows.

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels
+from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels, training_examples
 from riskloom.operators.layout import compact, spread
 from riskloom.operators.splitting import SEED
 from riskloom.schemas.credit import FEATURES, LABEL
@@ -23,6 +23,9 @@ from riskloom.sources.scratch import checkpoint
 RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 ENSEMBLE_TYPES = {RANDOM_FOREST: RandomForestClassificationModel, GRADIENT_BOOSTING: GBTClassificationModel}
 
+_SET_ASIDE_SHARE = 0.1
+_LEAST_RELATIVE_GAIN = 1e-4
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -51,7 +54,8 @@ def fit_random_forest(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
     require_both_labels(train, label)
-    return _fit(RANDOM_FOREST, forest, fit_fills(train, features), spread(train.select(label, *features)), label)
+    inputs = fit_fills(train, features)
+    return _fit(RANDOM_FOREST, forest, inputs, spread(training_examples(train, inputs, label)))
 
 
 def fit_gradient_boosting(
@@ -61,20 +65,29 @@ def fit_gradient_boosting(
     trees: int = 100,
     max_depth: int = 3,
     learning_rate: float = 0.1,
+    stop_early: bool = False,
     seed: int = SEED,
 ) -> TreeModel:
-    """Trees boosted for log loss, on features cut into 255 bins and with at least 20 rows in a leaf."""
+    """Trees boosted for log loss, on features cut into 255 bins and with at least 20 rows in a leaf.
+
+    With ``stop_early``, a tenth of the rows is set aside and trees are only added while its loss falls. By then
+    the ranking has settled, but on small tables the probabilities may still be a little too high.
+    """
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, seed=seed
     )
     n_rows = sum(require_both_labels(train, label).values())
-    return _fit(GRADIENT_BOOSTING, boosting, fit_fills(train, features), compact(train, n_rows), label)
+    inputs = fit_fills(train, features)
+    examples = compact(training_examples(train, inputs, label), n_rows)
+    if stop_early:
+        boosting.setParams(validationIndicatorCol="set_aside", validationTol=_LEAST_RELATIVE_GAIN)
+        examples = examples.withColumn("set_aside", F.rand(seed) < _SET_ASIDE_SHARE)
+    return _fit(GRADIENT_BOOSTING, boosting, inputs, examples)
 
 
-def _fit(kind: str, estimator: Estimator, inputs: Sequence[ModelInput], train: DataFrame, label: str) -> TreeModel:
+def _fit(kind: str, estimator: Estimator, inputs: Sequence[ModelInput], examples: DataFrame) -> TreeModel:
     # Spark ML pairs rows with their training state by position, so a lost partition must come back in the same order.
-    examples = checkpoint(train.select(input_vector(inputs).alias("features"), F.col(label).alias("label")))
-    ensemble = estimator.fit(examples)
+    ensemble = estimator.fit(checkpoint(examples))
     # The rows to be scored may have columns of their own under Spark ML's default names.
     ensemble.setFeaturesCol("_features").setProbabilityCol("_probabilities")
     return TreeModel(kind, inputs, ensemble.setRawPredictionCol("_margins").setPredictionCol("_prediction"))

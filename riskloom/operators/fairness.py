@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import CONFUSION_COUNTS, confusion_counts, decision_rates, reaches
+from riskloom.functions.numeric import require_probability
 
 GROUP_RATE_TYPES = {
     "n": "bigint",
@@ -62,4 +63,6 @@ def compare_groups(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _counts_at(threshold: Column | float) -> list[Column]:
+    if not isinstance(threshold, Column):
+        require_probability(threshold, "threshold")
     return confusion_counts(reaches(F.col("score"), threshold), F.col("label"), 1 - F.col("label"))

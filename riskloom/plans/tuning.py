@@ -48,11 +48,15 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosting model's cross-validated ROC-AUC at each tree depth, and the best one. All share their folds."""
+    """The boosting model's cross-validated ROC-AUC at each tree depth, and the best one.
+
+    All depths share their folds. Each fit gets as many trees as help it, up to 100, since deep trees need fewer.
+    """
     folded = assign_folds(keep_trainable(keyed_raw_records(spark, data_dir)), LABEL, ORIGIN, BOOSTING_FOLDS)
 
     def predict(depth: int) -> DataFrame:
-        return predict_out_of_fold(folded, BOOSTING_FOLDS, partial(fit_gradient_boosting, max_depth=depth))
+        fit = partial(fit_gradient_boosting, max_depth=depth, stop_early=True)
+        return predict_out_of_fold(folded, BOOSTING_FOLDS, fit)
 
     predictions = stack(map_concurrently(spark, predict, BOOSTING_DEPTHS), "max_depth", "fold_no", LABEL, "probability")
     folds = measure_predictions(predictions, ["max_depth", "fold_no"])

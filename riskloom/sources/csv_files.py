@@ -13,6 +13,7 @@ from riskloom.operators.joins import join_lookup
 from riskloom.operators.layout import slice_count
 from riskloom.schemas.credit import HEADER_LINE, LINES, RECORD
 from riskloom.sources import files
+from riskloom.sources.inputs import file_stream
 from riskloom.sources.scratch import materialize, scratch_folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -39,8 +40,7 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_csv_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the text of files as they land. ``micro_batch_lines`` numbers each piece of it."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _with_file_details(reader.text(folder), folder)
+    return _with_file_details(file_stream(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder), folder)
 
 
 def micro_batch_lines(text: DataFrame) -> DataFrame:

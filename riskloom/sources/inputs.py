@@ -1,7 +1,8 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Parquet inputs, as tables or as streams. A data folder holds each input table as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schemas import Schema, credit, ddl, service
 
@@ -39,6 +40,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(input_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of files as they land. By default Spark would skip those that are a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def watch_parquet_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
+    """A stream of the rows of the Parquet files that land in a folder."""
+    return file_stream(spark, files_per_batch).schema(ddl(schema)).parquet(folder)
+
+
 def with_stored_origin(stored: DataFrame) -> DataFrame:
     """Give rows read straight from Parquet a stable key: their file, and their place in it."""
     return stored.withColumns({"file_name": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index") + 1})

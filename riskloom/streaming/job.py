@@ -5,16 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.schemas import Schema, ddl
+from riskloom.schemas import Schema
 from riskloom.sources.table import Table
 
 
-def watch_parquet_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
-    """A stream of the rows of Parquet files as they land, however old their timestamps are."""
-    reader = spark.readStream.schema(ddl(schema)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(folder)
-
-
 class StreamJob(ABC):
     """A stream that keeps tables under one folder current, with its checkpoint beside them.
 

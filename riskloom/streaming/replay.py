@@ -10,10 +10,9 @@ from riskloom.plans.datasets import delivered_lines, model_in_service, training_
 from riskloom.schemas.credit import RECORD
 from riskloom.sources import files
 from riskloom.sources.csv_files import restore_csv_files, watch_csv_folder, with_delivery_names
-from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, read_input, watch_parquet_folder
 from riskloom.sources.scratch import scratch_folder
 from riskloom.streaming.credit import ApplicationScoring, RawIngest, RunningGroupRates
-from riskloom.streaming.job import watch_parquet_folder
 from riskloom.streaming.service import BatchResponses, HourlySummary, LatestPrediction, RequestScoring
 
 PIECES = 3

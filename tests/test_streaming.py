@@ -13,11 +13,10 @@ from riskloom.plans import evaluation_sql, ingest_sql, serving_sql
 from riskloom.plans.datasets import model_in_service, training_rows
 from riskloom.session import session_settings
 from riskloom.sources.csv_files import watch_csv_folder
-from riskloom.sources.inputs import INPUT_SCHEMAS, input_path
+from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, watch_parquet_folder
 from riskloom.sources.table import Table
 from riskloom.streaming import replay, replay_sql
 from riskloom.streaming.credit import ApplicationScoring, RawIngest, RunningGroupRates
-from riskloom.streaming.job import watch_parquet_folder
 from riskloom.streaming.service import BatchResponses, HourlySummary, LatestPrediction, RequestScoring
 from tests import brute_force
 from tests.edge_cases import CSV_LINES, TABLES
