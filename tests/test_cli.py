@@ -66,11 +66,21 @@ def test_a_table_of_another_kind_is_refused(run, capsys, edge_dir, tmp_path):
     assert "lacks the columns application_id, submitted_at" in capsys.readouterr().err
 
 
-def test_a_trained_model_scores_a_csv_file(run, spark, csv_folder, tmp_path):
+def test_a_trained_model_scores_a_csv_file_and_a_stream(run, spark, csv_folder, edge_dir, tmp_path):
     assert "|70|15|15|12|" in run("train-baseline", csv_folder=csv_folder, model_folder=tmp_path / "model")
     run("score-applicants", source=csv_folder / "a.csv", model_folder=tmp_path / "model", output=tmp_path)
     assert spark.read.parquet(str(tmp_path / "scores")).where("probability BETWEEN 0 AND 1").count() == 100
 
+    (tmp_path / "in").mkdir()
+    shutil.copy(input_path(edge_dir, "credit_applications"), tmp_path / "in")
+    folders = {"source": tmp_path / "in", "model_folder": tmp_path / "model", "output": tmp_path / "live"}
+    assert "|0|2025-03-0100:00:00|18-24|0." in run("stream-applications", **folders)
+
+
+def test_cross_validation_shows_the_mean(run, edge_dir, tmp_path):
+    source = input_path(edge_dir, "credit_applications")
+    assert "|mean_roc_auc|" in run("cross-validate", source=source, output=tmp_path, folds=2)
+
 
 @pytest.mark.parametrize(
     ("command", "table", "shown"),
@@ -93,6 +103,12 @@ def test_a_bad_option_ends_with_a_plain_message(run, capsys, edge_dir, tmp_path,
     assert message in capsys.readouterr().err
 
 
+def test_a_stream_may_not_write_into_the_folder_that_it_watches(run, capsys, csv_folder):
+    with pytest.raises(SystemExit, match="1"):
+        run("stream-deliveries", source=csv_folder, output=csv_folder / "raw")
+    assert "overlaps" in capsys.readouterr().err and not (csv_folder / "raw").exists()
+
+
 def test_streams_catch_up_and_stop(run, edge_dir, csv_folder, tmp_path):
     for table in ("predict_requests", "bureau_scores"):
         (tmp_path / table).mkdir()

@@ -92,6 +92,21 @@ def test_group_rates(run_on, edge_dir):
     assert_same_rows(job.result(), run_sql(edge_dir, evaluation_sql.GROUP_RATES))
 
 
+def test_a_job_with_an_interval_keeps_following_its_folder(spark, edge_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    job, scores = RunningGroupRates(spark, str(tmp_path / "out")), TABLES["bureau_scores"]
+    query = job.start(watch_parquet_folder(spark, str(tmp_path / "in"), INPUT_SCHEMAS["bureau_scores"], 1), "1 second")
+    try:
+        for half in range(2):
+            write_rows(tmp_path / "upload.parquet", "bureau_scores", scores[half::2])
+            (tmp_path / "upload.parquet").rename(tmp_path / f"in/{half}.parquet")
+            while sum(progress.numInputRows > 0 for progress in query.recentProgress) <= half:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), run_sql(edge_dir, evaluation_sql.GROUP_RATES))
+
+
 def test_application_scoring(spark, run_on, edge_dir, tmp_path):
     save_model(spark, fit_logistic(training_rows(spark, edge_dir)), str(tmp_path / "model"))
     job = run_on("credit_applications", ApplicationScoring, str(tmp_path / "model"))
