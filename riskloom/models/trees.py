@@ -38,7 +38,8 @@ class TreeModel:
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of label 1."""
         scored = self.ensemble.transform(rows.withColumn("_features", input_vector(self.inputs)))
-        return scored.select(*rows.drop(output).columns, vector_to_array("_probabilities")[1].alias(output))
+        working_columns = set(scored.columns) - set(rows.columns)
+        return scored.withColumn(output, vector_to_array("_probabilities")[1]).drop(*working_columns)
 
 
 def fit_random_forest(

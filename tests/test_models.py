@@ -76,7 +76,8 @@ def test_a_saved_model_replaces_an_earlier_one_of_any_kind(spark, tiny_dir, tmp_
         save_model(spark, model, str(tmp_path))
         loaded = load_model(spark, str(tmp_path))
         assert (loaded.kind, [feature.name for feature in loaded.inputs]) == (model.kind, list(FEATURES))
-        shuffled = rows.select(*reversed(rows.columns), F.lit("x").alias("features"), F.lit("x").alias("prediction"))
+        unrelated = dict.fromkeys(["features", "prediction", "branch.name"], F.lit("x"))
+        shuffled = rows.select(*reversed(rows.columns)).withColumns(unrelated)
         assert_same_rows(loaded.predict(shuffled).select(*rows.columns, "probability"), model.predict(rows))
 
 

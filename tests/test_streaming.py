@@ -100,8 +100,9 @@ def test_a_job_with_an_interval_keeps_following_its_folder(spark, edge_dir, tmp_
         for half in range(2):
             write_rows(tmp_path / "upload.parquet", "bureau_scores", scores[half::2])
             (tmp_path / "upload.parquet").rename(tmp_path / f"in/{half}.parquet")
-            while sum(progress.numInputRows > 0 for progress in query.recentProgress) <= half:
-                query.processAllAvailable()
+            # The first wait may end on a listing of the folder from just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
     finally:
         query.stop()
     assert_same_rows(job.result(), run_sql(edge_dir, evaluation_sql.GROUP_RATES))
