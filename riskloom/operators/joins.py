@@ -6,13 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.layout import probe, slice_count
+from riskloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _MAX_SALTS = 1024
 _PROBES_PER_SALT = 100
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a table on the executors and mark it for broadcast if it fits. Otherwise its join will shuffle."""
+    row_bytes = sum((_bytes_of(name, kind) for name, kind in stored.dtypes), F.lit(0).cast("long"))
+    count, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Attach the columns of a lookup table that is usually small. Null keys match each other.
 
@@ -21,11 +29,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     """
     if not on:
         return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
-    # Arrow refuses a null struct whose fields are declared never null.
-    lookup = lookup.select(*(F.col(field.name).cast(field.dataType) for field in lookup.schema.toNullable()))
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema))
+    lookup = broadcast_if_small(materialize(lookup))
     renamed = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
@@ -53,3 +57,9 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: str, busy: Sequence, sal
 
 def _salt_count(rows: DataFrame) -> int:
     return min(slice_count(rows.sparkSession), _MAX_SALTS)
+
+
+def _bytes_of(name: str, kind: str) -> Column:
+    if kind.startswith(("array", "map", "struct")):
+        return 8 + 4 * F.coalesce(F.octet_length(F.to_json(name)).cast("long"), F.lit(0))
+    return 8 + F.coalesce(F.octet_length(name), F.lit(0)) if kind in ("string", "binary") else F.lit(8)

@@ -1,7 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +35,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return _qualified(spark, path).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would use, for code that opens it by other means."""
+    return _qualified(spark, path).toUri().toASCIIString()
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
     outer, inner = sorted((f"{_qualified(spark, path).toString().rstrip('/')}/" for path in (first, second)), key=len)
@@ -47,6 +52,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file. It is an error if the path is taken."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name. That folder alone is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
