@@ -1,13 +1,18 @@
 """Each operator applied to the whole of its table in a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.language import fit_language_model
 from riskloom.llm.mixing import plan_mix, repeating_weights
 from riskloom.llm.quality import QualityModel, fit_quality_model
+from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.llm.tokenizing import TextEncoder, tokenizer_path
 from riskloom.llm.training import is_held_out
+from riskloom.llm.warc import fetch_pages, write_archives
 from riskloom.sources.inputs import input_path
 from riskloom.sources.scratch import scratch_folder
 
@@ -54,3 +59,22 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then find each again by its URL and describe the record that was read."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark)
+    write_archives(pages, folder, captured_at=datetime.now(UTC))
+    return fetch_pages(pages, folder, with_payload=False)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its main language and its runs of words, with a model that never saw the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    identified = fit_language_model(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")

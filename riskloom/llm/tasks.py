@@ -3,7 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
+from typing import Any
 from weakref import WeakSet
 
 import numpy as np
@@ -18,9 +20,11 @@ from riskloom.sources import files
 from riskloom.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
+Record = dict[str, Any]
 
 CHUNK_BYTES = 2 * 2**20
 
+_RECORDS_PER_STEP = 256
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -31,25 +35,29 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
-def array_function(spark: SparkSession, function: Callable[..., pa.Array], kind: pa.DataType) -> Callable[..., Column]:
-    """Turn a function of Arrow arrays into one of columns."""
-    _ship_package(spark)
+def map_records(
+    rows: DataFrame, function: Callable[[Iterator[Record]], Iterator[Record]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through a function of dictionaries, for file formats that go record by record."""
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+    def apply(batches: Batches) -> Batches:
+        steps = (each.slice(at, _RECORDS_PER_STEP) for each in batches for at in range(0, len(each), _RECORDS_PER_STEP))
+        for results in batched(function(record for step in steps for record in step.to_pylist()), _RECORDS_PER_STEP):
+            yield pa.RecordBatch.from_pylist(list(results), schema)
 
-    return F.arrow_udf(apply, from_arrow_type(kind))
+    return map_batches(rows, apply, schema)
 
 
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
-    """Like ``array_function``, for a function of texts that needs several times their size as working memory."""
+    """Turn a function of an array of texts into one of a column. It gets a bounded amount of text at a time."""
+    _ship_package(spark)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.chunked_array([function(texts[chunk]) for chunk in chunks(texts, chunk_bytes)], kind).combine_chunks()
 
-    return array_function(spark, by_chunk, kind)
+    return F.arrow_udf(by_chunk, from_arrow_type(kind))
 
 
 def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
