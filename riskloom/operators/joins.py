@@ -14,11 +14,15 @@ _MAX_SALTS = 1024
 _PROBES_PER_SALT = 100
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a table on the executors and mark it for broadcast if it fits. Otherwise its join will shuffle."""
+def broadcast_if_small(stored: DataFrame, allowance: int = 1) -> DataFrame:
+    """Measure a table on the executors and mark it for broadcast if it fits. Otherwise its join will shuffle.
+
+    ``allowance`` multiplies the limits, for joins in which a shuffle would be especially dear.
+    """
     row_bytes = sum((_bytes_of(name, kind) for name, kind in stored.dtypes), F.lit(0).cast("long"))
     count, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES else stored
+    fits = count <= allowance * MAX_BROADCAST_ROWS and (size or 0) <= allowance * MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if fits else stored
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
