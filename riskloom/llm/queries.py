@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.language import fit_language_model
+from riskloom.llm.licenses import scan_licenses, standard_templates
 from riskloom.llm.mixing import plan_mix, repeating_weights
 from riskloom.llm.quality import QualityModel, fit_quality_model
 from riskloom.llm.simhash import near_duplicate_groups
@@ -61,6 +63,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the standard license notices that each document carries."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), standard_templates(spark))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that each document contains."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
