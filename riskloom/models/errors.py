@@ -7,3 +7,7 @@ class ModelNotFoundError(LookupError):
 
 class TrainingDataError(ValueError):
     """The training rows cannot support a fit."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit ran out of iterations, so its coefficients may be off the optimum."""

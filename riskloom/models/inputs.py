@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite
@@ -35,18 +35,18 @@ def fit_fills(train: DataFrame, features: Sequence[str] = FEATURES) -> list[Mode
 
 def fit_fills_and_scales(train: DataFrame, features: Sequence[str] = FEATURES) -> list[ModelInput]:
     """Inputs filled, then centred and divided by their population standard deviation, or by 1 if constant."""
+    fills = fit_fills(train, features)
+    return _with_scales(fills, _moments(train, fills))
 
-    def moments(value: Column) -> Column:
-        # Summing a constant can leave rounding noise, so constancy is read from the range.
-        constant = F.struct(F.min(value).alias("mean"), F.lit(1.0).alias("scale"))
-        varying = F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("scale"))
-        return F.when(F.min(value) < F.max(value), varying).otherwise(constant)
 
+def fit_scales_and_count_labels(
+    train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
+) -> tuple[list[ModelInput], dict[int, int]]:
+    """``fit_fills_and_scales`` and ``require_both_labels``, which share a scan."""
     fills = fit_fills(train, features)
-    fitted = apply_inputs(train, fills).agg(*(moments(F.col(name)).alias(name) for name in features)).first()
-    if fitted[0].mean is None:
-        raise TrainingDataError("There are no training rows")
-    return [replace(fill, mean=fitted[fill.name].mean, scale=fitted[fill.name].scale or 1.0) for fill in fills]
+    *moments, tally = _moments(train, fills, _label_tally(label))
+    counts = _both_labels(_label_counts(tally, label))
+    return _with_scales(fills, moments), counts
 
 
 def apply_inputs(rows: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
@@ -66,21 +66,48 @@ def training_examples(train: DataFrame, inputs: Sequence[ModelInput], label: str
 
 def count_labels(train: DataFrame, label: str = LABEL) -> dict[int, int]:
     """The rows of each label that occurs. Raises ``TrainingDataError`` for a label other than 0 and 1."""
-    rows, *counts = train.agg(F.count("*"), *(F.count_if(F.col(label) == value) for value in (0, 1))).first()
-    if sum(counts) != rows:
-        raise TrainingDataError(f"{rows - sum(counts)} training rows have a {label} that is neither 0 nor 1")
-    return {value: count for value, count in enumerate(counts) if count}
+    return _label_counts(train.agg(_label_tally(label)).first()[0], label)
 
 
 def require_both_labels(train: DataFrame, label: str = LABEL) -> dict[int, int]:
     """Like ``count_labels``, but also raises unless both labels occur."""
-    counts = count_labels(train, label)
-    if len(counts) < 2:
-        raise TrainingDataError(f"Training needs rows of both labels, but the rows per label are {counts}")
-    return counts
+    return _both_labels(count_labels(train, label))
 
 
 def balanced_weight(counts: Mapping[int, int], label: str = LABEL) -> Column:
     """A row weight under which each label carries half of the total."""
     weights = [sum(counts.values()) / (2 * counts[value]) if value in counts else 0.0 for value in (0, 1)]
     return F.get(F.lit(weights), F.col(label))
+
+
+def _moments(train: DataFrame, fills: Sequence[ModelInput], *further: Column) -> Row:
+    def of(value: Column) -> Column:
+        # Summing a constant can leave rounding noise, so constancy is read from the range.
+        constant = F.struct(F.min(value).alias("mean"), F.lit(1.0).alias("scale"))
+        varying = F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("scale"))
+        return F.when(F.min(value) < F.max(value), varying).otherwise(constant)
+
+    return apply_inputs(train, fills).agg(*(of(F.col(fill.name)).alias(fill.name) for fill in fills), *further).first()
+
+
+def _with_scales(fills: Sequence[ModelInput], moments: Sequence[Row]) -> list[ModelInput]:
+    if moments[0].mean is None:
+        raise TrainingDataError("There are no training rows")
+    return [replace(fill, mean=mean, scale=scale or 1.0) for fill, (mean, scale) in zip(fills, moments)]
+
+
+def _label_tally(label: str) -> Column:
+    return F.array(F.count("*"), *(F.count_if(F.col(label) == value) for value in (0, 1)))
+
+
+def _label_counts(tally: Sequence[int], label: str) -> dict[int, int]:
+    rows, *counts = tally
+    if sum(counts) != rows:
+        raise TrainingDataError(f"{rows - sum(counts)} training rows have a {label} that is neither 0 nor 1")
+    return {value: count for value, count in enumerate(counts) if count}
+
+
+def _both_labels(counts: dict[int, int]) -> dict[int, int]:
+    if len(counts) < 2:
+        raise TrainingDataError(f"Training needs rows of both labels, but the rows per label are {counts}")
+    return counts

@@ -1,6 +1,7 @@
 """The class-balanced, penalised logistic default model."""
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -12,14 +13,9 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.numeric import sigmoid
 from riskloom.models import INTERCEPT
-from riskloom.models.inputs import (
-    ModelInput,
-    balanced_weight,
-    fit_fills_and_scales,
-    require_both_labels,
-    training_examples,
-)
-from riskloom.operators.layout import compact, evaluate_once, local_table
+from riskloom.models.errors import ConvergenceWarning
+from riskloom.models.inputs import ModelInput, balanced_weight, fit_scales_and_count_labels, training_examples
+from riskloom.operators.layout import evaluate_once, local_table
 from riskloom.schemas.credit import FEATURES, LABEL
 
 MAX_ITERATIONS = 1000
@@ -61,11 +57,9 @@ def fit_logistic_for_penalties(
     """One ``fit_logistic`` model for each value of C. They share their fills, scales and weights."""
     if min(c_values) <= 0:
         raise ValueError(f"C must be positive, got {min(c_values)}")
-    counts = require_both_labels(train, label)
-    inputs = fit_fills_and_scales(train, features)
+    inputs, counts = fit_scales_and_count_labels(train, features, label)
     n_rows = sum(counts.values())
-    examples = compact(training_examples(train, inputs, label), n_rows)
-    examples = examples.withColumn("weight", balanced_weight(counts, "label"))
+    examples = training_examples(train, inputs, label).withColumn("weight", balanced_weight(counts, "label"))
 
     def fit(c: float) -> LogisticModel:
         # Spark averages the loss over the weights, whose sum is the number of rows.
@@ -73,6 +67,8 @@ def fit_logistic_for_penalties(
         fitted = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         ).fit(examples)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            warnings.warn(f"The fit for C={c} did not converge in {MAX_ITERATIONS} iterations", ConvergenceWarning)
         return LogisticModel(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     return map_concurrently(train.sparkSession, fit, c_values)

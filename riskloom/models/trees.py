@@ -1,4 +1,9 @@
-"""Tree ensembles on median-filled features, without scaling or class weights."""
+"""Tree ensembles on median-filled features, without scaling or class weights.
+
+Spark ML draws bootstraps and bin edges partition by partition. So every fit first deals its rows by their content
+into ``spark.riskloom.fit.partitions`` sorted partitions, by default one per core. The same rows, seed and setting
+then give the same model, however the input is laid out. Raise the setting until a partition fits in memory.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,12 +15,11 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels, training_examples
-from riskloom.operators.layout import compact, spread
+from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels
 from riskloom.operators.splitting import SEED
 from riskloom.schemas.credit import FEATURES, LABEL
 from riskloom.sources.scratch import checkpoint
@@ -23,8 +27,9 @@ from riskloom.sources.scratch import checkpoint
 RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 ENSEMBLE_TYPES = {RANDOM_FOREST: RandomForestClassificationModel, GRADIENT_BOOSTING: GBTClassificationModel}
 
-_SET_ASIDE_SHARE = 0.1
-_LEAST_RELATIVE_GAIN = 1e-4
+PARTITIONS_SETTING = "spark.riskloom.fit.partitions"
+
+_COPIES_PER_LOT = 1024
 
 
 @dataclass(frozen=True)
@@ -54,9 +59,7 @@ def fit_random_forest(
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    require_both_labels(train, label)
-    inputs = fit_fills(train, features)
-    return _fit(RANDOM_FOREST, forest, inputs, spread(training_examples(train, inputs, label)))
+    return _fit(RANDOM_FOREST, forest, train, features, label)
 
 
 def fit_gradient_boosting(
@@ -66,29 +69,33 @@ def fit_gradient_boosting(
     trees: int = 100,
     max_depth: int = 3,
     learning_rate: float = 0.1,
-    stop_early: bool = False,
     seed: int = SEED,
 ) -> TreeModel:
-    """Trees boosted for log loss, on features cut into 255 bins and with at least 20 rows in a leaf.
-
-    With ``stop_early``, a tenth of the rows is set aside and trees are only added while its loss falls. By then
-    the ranking has settled, but on small tables the probabilities may still be a little too high.
-    """
+    """Trees boosted for log loss, on features cut into 255 bins and with at least 20 rows in a leaf."""
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, seed=seed
     )
-    n_rows = sum(require_both_labels(train, label).values())
-    inputs = fit_fills(train, features)
-    examples = compact(training_examples(train, inputs, label), n_rows)
-    if stop_early:
-        boosting.setParams(validationIndicatorCol="set_aside", validationTol=_LEAST_RELATIVE_GAIN)
-        examples = examples.withColumn("set_aside", F.rand(seed) < _SET_ASIDE_SHARE)
-    return _fit(GRADIENT_BOOSTING, boosting, inputs, examples)
+    return _fit(GRADIENT_BOOSTING, boosting, train, features, label)
 
 
-def _fit(kind: str, estimator: Estimator, inputs: Sequence[ModelInput], examples: DataFrame) -> TreeModel:
+def _fit(kind: str, estimator: Estimator, train: DataFrame, features: Sequence[str], label: str) -> TreeModel:
+    require_both_labels(train, label)
+    inputs = fit_fills(train, features)
     # Spark ML pairs rows with their training state by position, so a lost partition must come back in the same order.
-    ensemble = estimator.fit(checkpoint(examples))
+    ensemble = estimator.fit(checkpoint(_dealt_examples(train, inputs, label)))
     # The rows to be scored may have columns of their own under Spark ML's default names.
     ensemble.setFeaturesCol("_features").setProbabilityCol("_probabilities")
     return TreeModel(kind, inputs, ensemble.setRawPredictionCol("_margins").setPredictionCol("_prediction"))
+
+
+def _dealt_examples(train: DataFrame, inputs: Sequence[ModelInput], label: str) -> DataFrame:
+    """All training rows in a layout that follows from their content. Many copies of a row are dealt in small lots."""
+    spark = train.sparkSession
+    partitions = int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    values = F.array(*(feature.column() for feature in inputs))
+    counted = train.groupBy(values.alias("values"), F.col(label).cast("int").alias("label")).count()
+    lots = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_LOT))))
+    copies = F.least(F.col("count") - F.col("first"), F.lit(_COPIES_PER_LOT)).cast("int")
+    dealt = lots.repartition(partitions, "values", "label", "first").sortWithinPartitions("values", "label")
+    labels = F.explode(F.array_repeat("label", copies))
+    return dealt.select(array_to_vector(F.col("values")).alias("features"), labels.alias("label"))

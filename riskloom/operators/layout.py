@@ -1,4 +1,4 @@
-"""How work is laid out over tasks and expressions. Nothing here changes a result."""
+"""How work is laid out over tasks and expressions. Rows pass through unchanged."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,6 @@ from riskloom.schemas import Schema, ddl
 
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 2**16
-_MIN_ROWS_PER_FIT_TASK = 100_000
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -25,17 +24,18 @@ def probe(rows: DataFrame, column: str, size: int) -> DataFrame:
 
 
 def spread(stored: DataFrame) -> DataFrame:
-    """Share a table of very few file splits among all cores before costly work. Large tables pass as they are."""
+    """Share a table of very few file splits among all cores, for costly work on single rows. Large tables pass."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() < cores else stored
 
 
-def compact(rows: DataFrame, count: int) -> DataFrame:
-    """Merge tiny partitions before an iterative fit, which pays for every task again in every iteration.
+def with_fixed_tasks(rows: DataFrame) -> DataFrame:
+    """Plan the rows' partitions now, without storing anything, so that every later action gets the same tasks.
 
-    ``count`` is the number of rows. Partitions of an ordinary size stay as they are.
+    Spark otherwise cuts files anew for each action, by the number of cores that it has at that moment.
     """
-    return rows.coalesce(max(count // _MIN_ROWS_PER_FIT_TASK, 1))
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -39,6 +39,12 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def fold_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's out-of-fold ROC-AUC in each of five folds of the applications, and their mean."""
+    _, folds = cross_validate(keep_trainable(applications(spark, data_dir)), scratch_folder(spark))
+    return folds
+
+
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's ROC-AUC on the labelled applications at each penalty strength, and the best one."""
     models = fit_logistic_for_penalties(training_rows(spark, data_dir), C_VALUES)
@@ -50,13 +56,12 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's cross-validated ROC-AUC at each tree depth, and the best one.
 
-    All depths share their folds. Each fit gets as many trees as help it, up to 100, since deep trees need fewer.
+    All depths share their folds, and every fit grows all its trees on all rows of the other folds.
     """
     folded = assign_folds(keep_trainable(keyed_raw_records(spark, data_dir)), LABEL, ORIGIN, BOOSTING_FOLDS)
 
     def predict(depth: int) -> DataFrame:
-        fit = partial(fit_gradient_boosting, max_depth=depth, stop_early=True)
-        return predict_out_of_fold(folded, BOOSTING_FOLDS, fit)
+        return predict_out_of_fold(folded, BOOSTING_FOLDS, partial(fit_gradient_boosting, max_depth=depth))
 
     predictions = stack(map_concurrently(spark, predict, BOOSTING_DEPTHS), "max_depth", "fold_no", LABEL, "probability")
     folds = measure_predictions(predictions, ["max_depth", "fold_no"])
