@@ -1,7 +1,8 @@
 """The service's logistic churn models, which are kept as a table of terms."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,6 +14,7 @@ from riskloom.models import INTERCEPT
 from riskloom.models.errors import ModelNotFoundError
 from riskloom.schemas.service import VERSION_IN_SERVICE
 
+MODEL_NAME, MODEL_TYPE = "Customer Churn Predictor", "logistic_regression"
 MAX_TERMS = 100_000
 
 
@@ -32,8 +34,11 @@ class ChurnModel:
         return sum((F.coalesce(value, F.lit(0.0)) * weight for value, weight in known), F.lit(self.intercept))
 
     def probability(self, fields: Sequence[str]) -> Column:
-        """The probability that the customer churns, going by these fields."""
-        return sigmoid(self.log_odds(fields))
+        """The probability that the customer churns, going by these fields. Finite values never give NaN."""
+        # Terms that overflow in opposite directions would sum to NaN. Scaling by a power of two loses no precision.
+        scale = 2.0 ** math.frexp(sum(map(abs, self.weights)) + 1)[1]
+        shrunk = replace(self, intercept=self.intercept / scale, weights=[weight / scale for weight in self.weights])
+        return sigmoid(shrunk.log_odds(fields) * scale)
 
     def stamp(self, predictions: DataFrame) -> DataFrame:
         """Add ``model_version`` and ``scored_at``, the time of scoring."""
@@ -57,6 +62,22 @@ def load_churn_model(terms: DataFrame, version: str = VERSION_IN_SERVICE) -> Chu
     return models[0]
 
 
+def describe_versions(terms: DataFrame, in_service: str = VERSION_IN_SERVICE) -> DataFrame:
+    """One card per version, with its features in order. Terms come without a training date or metrics."""
+    term = F.when(F.col("feature_name") != INTERCEPT, F.struct("term_no", "feature_name"))
+    versions = terms.groupBy("model_version").agg(F.sort_array(F.collect_set(term)).alias("terms"))
+    return versions.select(
+        F.lit(MODEL_NAME).alias("model_name"),
+        "model_version",
+        (F.col("model_version") == in_service).alias("in_service"),
+        F.lit(MODEL_TYPE).alias("model_type"),
+        F.lit("unknown").alias("training_date"),
+        F.size("terms").alias("feature_count"),
+        F.col("terms.feature_name").alias("feature_names"),
+        F.create_map().cast("map<string, double>").alias("performance"),
+    )
+
+
 def _assemble(version: str, terms: Sequence[Row]) -> ChurnModel:
     weights = {term.feature_name: term.weight for term in terms}
     intercept = weights.pop(INTERCEPT, 0.0)

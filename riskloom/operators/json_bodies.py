@@ -1,6 +1,7 @@
 """Top-level members of strict JSON objects."""
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,16 @@ from riskloom.operators.layout import evaluate_once
 
 _END, _CORRUPT = "_riskloom_end", "_riskloom_corrupt"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _SPACE = r"[ \t\r\n]*+"
 _FINAL_BRACE = rf"\}}{_SPACE}\z"
 _EMPTY_OBJECT = rf"^{_SPACE}\{{{_SPACE}{_FINAL_BRACE}"
 
+# The parser refuses names of 50,000 characters and no option lifts that, so those above this length are emptied first.
+_LONG_NAME = 10_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_NEXT_STRING = rf'(?s)\G([^"]*+)"(?:{_CHARACTER}{{{_LONG_NAME},}}+"(?={_SPACE}:)|((?:[^"\\]++|\\.)*+)")'
+
 
 def read_members(rows: DataFrame, text: str, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
     """Parse a text column once. Return the rows with ``is_object``, and an expression for each named member.
@@ -21,23 +28,30 @@ def read_members(rows: DataFrame, text: str, names: Sequence[str]) -> tuple[Data
     A member comes as text whatever its JSON type, and is null when it is absent or null, or the text is no
     strict JSON object. Names match by exact case, and of a repeated name the last counts.
     """
-    members = F.from_json(_with_end_mark(F.col(text)), _text_fields(names), _STRICT)
+    secret = token_hex(16)
+    readable = rows.withColumn(text, _without_long_names(F.col(text)))
+    members = F.from_json(_with_end_mark(F.col(text), secret), _text_fields(names), _STRICT | _UNLIMITED)
     # Column names ignore case while member names do not, so members are renamed by position.
     slots = [f"member_{place}" for place in range(len(names))]
-    parsed = evaluate_once(rows, _json=members.cast(_text_fields(slots)))
+    parsed = evaluate_once(readable, _json=members.cast(_text_fields(slots)))
 
-    is_whole = F.col("_json")[_CORRUPT].isNull() & F.col("_json")[_END].isNotNull()
+    is_whole = F.col("_json")[_CORRUPT].isNull() & F.col("_json")[_END].eqNullSafe(secret)
     is_object = is_whole | (F.isnotnull(text) & F.col(text).rlike(_EMPTY_OBJECT))
     checked = parsed.withColumns({"is_object": is_object, "_json": F.when(is_whole, F.col("_json"))})
     return checked.drop(text), {name: F.col("_json")[slot] for name, slot in zip(names, slots)}
 
 
-def _with_end_mark(text: Column) -> Column:
+def _without_long_names(text: Column) -> Column:
+    return F.when(F.octet_length(text) > _LONG_NAME, F.regexp_replace(text, _NEXT_STRING, '$1"$2"')).otherwise(text)
+
+
+def _with_end_mark(text: Column, secret: str) -> Column:
     """Add a member before the text's final brace. It is only read if that brace closes the first value.
 
-    Without it, Spark would ignore whatever trails the first value.
+    Without it, Spark would ignore whatever trails the first value. A caller cannot know its value, and so cannot
+    send it.
     """
-    mark = F.lit(f',"{_END}":""}}')
+    mark = F.lit(f',"{_END}":"{secret}"}}')
     unpadded = F.overlay(text.cast("binary"), mark.cast("binary"), F.octet_length(text)).cast("string")
     return F.when(text.endswith("}"), unpadded).otherwise(F.regexp_replace(text, _FINAL_BRACE, mark))
 

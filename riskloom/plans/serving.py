@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.churn import ChurnModel, load_churn_model, load_churn_models
+from riskloom.models.churn import ChurnModel, describe_versions, load_churn_model, load_churn_models
 from riskloom.operators import batches
 from riskloom.operators.predictions import not_ok, only_ok
 from riskloom.operators.profiles import align_to_models, derive_features, score_profiles, with_reason
@@ -67,6 +67,11 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_to_models(read_input(spark, data_dir, "customer_features"), models)
 
 
+def churn_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each churn model version is, whether it is in service, and the ordered features that it expects."""
+    return describe_versions(read_input(spark, data_dir, "model_terms"))
+
+
 def json_request_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request's JSON body as typed columns."""
     return once_per_request(parse_bodies(request_log(spark, data_dir).select("request_id", "body_text")))

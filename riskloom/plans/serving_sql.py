@@ -197,3 +197,13 @@ MEMBER_PREDICTIONS = f"""
 """
 
 BATCH_SUMMARIES = f"WITH {SCORED_BATCHES} SELECT * EXCLUDE (threshold, predictions) FROM responses"
+
+MODEL_CARDS = """
+    SELECT 'Customer Churn Predictor' AS model_name, model_version, model_version = '1.0.0' AS in_service,
+           'logistic_regression' AS model_type, 'unknown' AS training_date,
+           CAST(count(*) FILTER (feature_name <> '(intercept)') AS INT) AS feature_count,
+           coalesce(list(feature_name ORDER BY term_no, feature_name) FILTER (feature_name <> '(intercept)'), [])
+               AS feature_names,
+           CAST(map() AS MAP(VARCHAR, DOUBLE)) AS performance
+    FROM model_terms GROUP BY model_version
+"""
