@@ -8,7 +8,7 @@ from riskloom.operators.batches import pair_members
 from riskloom.operators.cleaning import keep_trainable
 from riskloom.operators.layout import spread
 from riskloom.operators.ranking import usable_scores
-from riskloom.sources.inputs import read_input, with_stored_origin
+from riskloom.sources.inputs import input_path, read_input, with_stored_origin
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw table with each row's origin, by which a random draw tells even identical rows apart."""
-    return with_stored_origin(raw_records(spark, data_dir))
+    return with_stored_origin(raw_records(spark, data_dir), input_path(data_dir, "credit_raw"))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

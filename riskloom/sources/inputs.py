@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schemas import Schema, credit, ddl, service
+from riskloom.sources import files
 
 INPUT_SCHEMAS = {
     "credit_raw": credit.RECORD,
@@ -50,6 +51,8 @@ def watch_parquet_folder(spark: SparkSession, folder: str, schema: Schema, files
     return file_stream(spark, files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
-def with_stored_origin(stored: DataFrame) -> DataFrame:
-    """Give rows read straight from Parquet a stable key: their file, and their place in it."""
-    return stored.withColumns({"file_name": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index") + 1})
+def with_stored_origin(stored: DataFrame, path: str) -> DataFrame:
+    """Key rows read straight from Parquet by their file below ``path`` and their place in it, wherever it is moved."""
+    depth = files.absolute_path(stored.sparkSession, path).rstrip("/").count("/")
+    below_root = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
+    return stored.withColumns({"file_name": below_root, "line_no": F.col("_metadata.row_index") + 1})

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models.errors import ModelNotFoundError, TrainingDataError
+from riskloom.models import logistic, trees
+from riskloom.models.errors import ConvergenceWarning, ModelNotFoundError, TrainingDataError
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.selection import compare, mark_best
-from riskloom.models.store import load_model, save_model
+from riskloom.models.store import load_model, load_threshold, save_model
 from riskloom.models.trees import fit_gradient_boosting, fit_random_forest
 from riskloom.plans import preprocessing, training, tuning
 from riskloom.plans.datasets import applications, raw_records, training_rows
 from riskloom.schemas.credit import BOUND_PREFIXES, FEATURES, INCOME, LABEL, LOG_FEATURES, MISSING_FLAGS
+from riskloom.session import session_settings
 from tests import brute_force
 from tests.brute_force import NewtonLogistic
 from tests.support import assert_same_rows, records
@@ -70,6 +72,40 @@ def test_trees_rank_and_calibrate_on_unseen_applications(spark, small_dir, appli
     assert unseen["probability"].mean() == pytest.approx(unseen[LABEL].mean(), abs=0.02)
 
 
+@pytest.mark.parametrize("fit", [fit_random_forest, fit_gradient_boosting])
+def test_trees_learn_from_every_row_whatever_the_layout(spark, tiny_dir, fit):
+    train, rows = training_rows(spark, tiny_dir), applications(spark, tiny_dir)
+    train = train.union(spark.createDataFrame([train.first()] * 2500, train.schema))
+    with session_settings(spark, {trees.PARTITIONS_SETTING: "3"}):
+        first, second = (fit(layout, trees=5) for layout in (train.coalesce(1), train.repartition(11)))
+    assert first.ensemble.getNumTrees == 5
+    assert records(first.predict(rows).select("probability")) == records(second.predict(rows).select("probability"))
+    assert trees._dealt_examples(train, first.inputs, LABEL).count() == train.count()
+
+
+def test_the_logistic_optimum_is_found_on_many_partitions(spark, small_dir, train):
+    model = fit_logistic(training_rows(spark, small_dir).repartition(7))
+    assert [*model.coefficients, model.intercept] == pytest.approx(NewtonLogistic(train).coefficients, abs=1e-4)
+
+
+def test_a_fit_that_runs_out_of_iterations_warns(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.warns(ConvergenceWarning, match="2 iterations"):
+        fit_logistic(training_rows(spark, tiny_dir))
+
+
+def test_nothing_of_an_earlier_model_survives_a_save(spark, tiny_dir, tmp_path):
+    train, folder = training_rows(spark, tiny_dir), str(tmp_path)
+    training.publish_model(fit_random_forest(train, trees=3), train, folder)
+    model = fit_logistic(train, ["age"])
+    save_model(spark, model, folder, threshold=0.25)
+    assert load_threshold(spark, folder) == 0.25
+    assert not any(path.stat().st_size for part in ("card", "ensemble") for path in (tmp_path / part).rglob("part-*"))
+    save_model(spark, model, folder)
+    with pytest.raises(ModelNotFoundError, match="without a threshold"):
+        load_threshold(spark, folder)
+
+
 def test_a_saved_model_replaces_an_earlier_one_of_any_kind(spark, tiny_dir, tmp_path):
     train, rows = training_rows(spark, tiny_dir), applications(spark, tiny_dir)
     for model in (fit_random_forest(train, trees=3), fit_gradient_boosting(train, trees=3), fit_logistic(train)):

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from riskloom.plans import steps, warehouse
 from riskloom.plans.datasets import keyed_raw_records
 from riskloom.plans.warehouse import Warehouse, build_warehouse
 from riskloom.schemas.credit import BOUND_PREFIXES, FEATURES_LAYER, LABEL, LOG_FEATURES, MISSING_FLAGS
+from riskloom.sources.inputs import input_path
 from tests import brute_force
 from tests.edge_cases import BORROWERS, HEADER, csv_line
 from tests.support import assert_same_rows, column, frame, records
@@ -145,3 +147,17 @@ def test_a_rerun_after_a_stop_leaves_whole_tables_and_the_input_alone(spark, csv
 def test_an_input_that_overlaps_a_table_is_refused(spark, tmp_path, inside_root):
     with pytest.raises(ValueError, match="overlaps"):
         build_warehouse(spark, str(tmp_path / inside_root), str(tmp_path))
+
+
+def test_a_seed_gives_the_same_split_wherever_the_table_lies(spark, tiny_dir, tmp_path):
+    source = input_path(tiny_dir, "credit_raw")
+    shutil.copy(source, tmp_path)
+    assert_same_rows(steps.filter_split(spark, str(tmp_path)), steps.filter_split(spark, tiny_dir))
+
+    folders = [str(tmp_path / "a"), str(tmp_path / "b c" / "ü")]
+    for folder in folders:
+        Path(input_path(folder, "credit_raw")).mkdir(parents=True)
+        for name in ("one.parquet", "two.parquet"):
+            shutil.copy(source, Path(input_path(folder, "credit_raw"), name))
+    assert set(column(keyed_raw_records(spark, folders[1]), "file_name")) == {"/one.parquet", "/two.parquet"}
+    assert_same_rows(*(steps.filter_split(spark, folder) for folder in folders))
