@@ -14,18 +14,19 @@ _MAX_SALTS = 1024
 _PROBES_PER_SALT = 100
 
 
-def broadcast_if_small(stored: DataFrame, allowance: int = 1) -> DataFrame:
-    """Measure a table on the executors and mark it for broadcast if it fits. Otherwise its join will shuffle.
-
-    ``allowance`` multiplies the limits, for joins in which a shuffle would be especially dear.
-    """
+def fits_broadcast(stored: DataFrame, allowance: int = 1) -> bool:
+    """Measure a table on the executors. ``allowance`` multiplies the limits, where a shuffle would be very dear."""
     row_bytes = sum((_bytes_of(name, kind) for name, kind in stored.dtypes), F.lit(0).cast("long"))
     count, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    fits = count <= allowance * MAX_BROADCAST_ROWS and (size or 0) <= allowance * MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if fits else stored
+    return count <= allowance * MAX_BROADCAST_ROWS and (size or 0) <= allowance * MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, allowance: int = 1) -> DataFrame:
+    """Mark a table for broadcast if it fits. Otherwise its join will shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored, allowance) else stored
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], allowance: int = 1) -> DataFrame:
     """Attach the columns of a lookup table that is usually small. Null keys match each other.
 
     The lookup is measured first and broadcast only if it fits. Otherwise the join shuffles, and adaptive
@@ -33,7 +34,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     """
     if not on:
         return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
-    lookup = broadcast_if_small(materialize(lookup))
+    lookup = broadcast_if_small(materialize(lookup), allowance)
     renamed = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())

@@ -7,47 +7,51 @@ from riskloom.operators.deliveries import good_records, infer_columns, parse_lin
 from riskloom.plans.datasets import delivered_lines
 from riskloom.schemas.credit import ORIGIN, RAW_LAYER, RECORD, REJECTED_LINES
 from riskloom.sources.csv_files import read_csv_folder, restore_csv_files
-from riskloom.sources.merge import id_bucket, insert_new, upsert
+from riskloom.sources.merge import LatestTable
 from riskloom.sources.scratch import cached, scratch_folder
 from riskloom.sources.table import Table
 
-_REJECT_BUCKETS = 8
-
 
 class RawLayer:
-    """Every good line of a full load, and the lines that it refused."""
+    """Every good line of a full load, and the lines that it refused, as two partitions of one table."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.records = Table(spark, f"{root}/raw/credit", RAW_LAYER)
-        self.rejects = Table(spark, f"{root}/raw/credit_rejects", REJECTED_LINES)
+        self.lines = Table(spark, f"{root}/raw/credit", RAW_LAYER | REJECTED_LINES | {"outcome": "string"}, ["outcome"])
+        self.records = Table(spark, f"{self.lines.path}/outcome=good", RAW_LAYER)
+        self.rejects = Table(spark, f"{self.lines.path}/outcome=rejected", REJECTED_LINES)
 
     def load(self, lines: DataFrame) -> None:
-        """Replace both tables with what these lines hold."""
-        with cached(parse_lines(lines)) as parsed:
-            self.records.replace(good_records(parsed))
-            self.rejects.replace(rejected_lines(parsed))
+        """Replace both with what these lines hold, parsing and writing each line once."""
+        is_good = F.col("reason").isNull()
+        values = {name: F.when(is_good, F.col(name)) for name in RECORD}
+        outcome = F.when(is_good, "good").otherwise("rejected")
+        self.lines.replace(parse_lines(lines).withColumns({**values, "outcome": outcome}))
+        self.records.create()
+        self.rejects.create()
 
 
 class MergedRawLayer:
-    """Each borrower's latest record, kept current one load at a time."""
+    """Each borrower's latest record, kept current one load at a time. A record without an id stands alone."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        path, bucket = f"{root}/raw/credit_merged", {"bucket": "int"}
-        self.records = Table(spark, path, RAW_LAYER | bucket, ["bucket"]).create()
-        self.rejects = Table(spark, f"{path}_rejects", REJECTED_LINES | bucket, ["bucket"]).create()
+        path = f"{root}/raw/credit_merged"
+        key = [F.col("id"), *(F.when(F.col("id").isNull(), F.col(name)) for name in ORIGIN)]
+        self.records = LatestTable(spark, path, RAW_LAYER, key, version=["delivered_at", *ORIGIN])
+        self.rejects = LatestTable(spark, f"{path}_rejects", REJECTED_LINES, ORIGIN, version=["line_text"])
 
     def merge(self, lines: DataFrame) -> None:
-        """Insert new ids and let later deliveries replace known ones. A record without an id stands alone.
+        """Insert new ids and let later deliveries replace known ones, writing no more rows than the load has.
 
         Loads may come in any order and any number of times, to the same result.
         """
-        has_no_id = F.col("id").isNull()
-        key = [F.col("id"), *(F.when(has_no_id, F.col(name)) for name in ORIGIN)]
         with cached(parse_lines(lines)) as parsed:
-            records = good_records(parsed).withColumn("bucket", id_bucket(F.col("id")))
-            upsert(self.records, records, key, version=["delivered_at", *ORIGIN])
-            rejects = rejected_lines(parsed).withColumn("bucket", F.pmod(F.hash("file_name"), F.lit(_REJECT_BUCKETS)))
-            insert_new(self.rejects, rejects, ORIGIN)
+            self.records.upsert(good_records(parsed))
+            self.rejects.upsert(rejected_lines(parsed))
+
+    def compact(self) -> None:
+        """Drop replaced records and repeated loads from storage."""
+        self.records.compact()
+        self.rejects.compact()
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def raw_layer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     in_first_load = F.xxhash64("file_name") < 0
     raw.merge(lines.where(in_first_load))
     raw.merge(lines.where(~in_first_load))
-    return raw.records.read().select(*RAW_LAYER)
+    return raw.records.read()
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

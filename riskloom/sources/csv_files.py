@@ -10,26 +10,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
-from riskloom.operators.layout import slice_count
+from riskloom.operators.layout import slice_count, with_fixed_tasks
 from riskloom.schemas.credit import HEADER_LINE, LINES, RECORD
 from riskloom.sources import files
 from riskloom.sources.inputs import file_stream
-from riskloom.sources.scratch import materialize, scratch_folder
+from riskloom.sources.scratch import scratch_folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# The table of blocks has a row for every 128 MB or so. Shuffling instead of broadcasting it would move all the text.
+_BLOCK_ALLOWANCE = 8
+
 # Spark calls a column without a name "_c" and its position.
 _INDEX_NAME = re.compile(r"unnamed|_c\d+$", re.IGNORECASE)
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under the folder, which is read once and never changed.
+    """The lines of all files under the folder, which is neither copied nor changed.
 
     ``file_name`` is a file's path below the folder and ``delivered_at`` the time it was last written.
-    The path of a single file will also do.
+    The path of a single file will also do. One quick pass counts the lines of each block beforehand, so the files
+    must stay as they are while the lines are in use.
     """
     text = _with_file_details(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
-    return _number_lines(materialize(_with_read_order(text)))
+    return _number_lines(_with_read_order(with_fixed_tasks(text)))
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +48,7 @@ def watch_csv_folder(spark: SparkSession, folder: str, files_per_batch: int) ->
 
 
 def micro_batch_lines(text: DataFrame) -> DataFrame:
-    """The lines of one micro-batch of ``watch_csv_folder``. Its tasks are fixed, so it needs no copy."""
+    """The lines of one micro-batch of ``watch_csv_folder``. Its tasks are fixed already."""
     return _number_lines(_with_read_order(text))
 
 
@@ -79,7 +83,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
             (lines_before + 1 - F.col("first")).alias("shift"),
         )
     )
-    numbered = join_lookup(text, blocks, ["url", "block"])
+    numbered = join_lookup(text, blocks, ["url", "block"], _BLOCK_ALLOWANCE)
     return numbered.withColumn("line_no", F.col("read_order") + F.col("shift")).select(*LINES)
 
 

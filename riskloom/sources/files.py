@@ -69,18 +69,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 @contextmanager
-def in_progress(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Put a marker file in the folder while the block runs. It stays there if the block does not finish."""
-    file_system, marker = _locate(spark, _marker_in(folder))
-    file_system.create(marker, True).close()
-    yield
-    file_system.delete(marker, False)
-
-
-def was_interrupted(spark: SparkSession, folder: str) -> bool:
-    """Whether an ``in_progress`` block on this folder was left unfinished."""
-    return exists(spark, _marker_in(folder))
-
-
-def _marker_in(folder: str) -> str:
-    return f"{folder}/_IN_PROGRESS"
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a new name, and remove that folder alone when the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

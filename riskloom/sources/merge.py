@@ -1,66 +1,90 @@
-"""Incremental writes to a stored table. Repeating one, also after a stop half way, changes nothing."""
+"""Incremental writes whose cost follows the new rows. Repeating one, also after a stop half way, changes no result."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources import files
+from riskloom.operators.joins import fits_broadcast
+from riskloom.schemas import Schema
 from riskloom.sources.table import Table
 
-_ID_BLOCK_BITS = 20
-_ID_BUCKETS = 4096
 
-
-def id_bucket(record_id: Column) -> Column:
-    """The partition of an id in a table kept by ``upsert``; -1 for null.
-
-    Neighbouring ids share a bucket, so a load of new or recent ids rewrites few of them.
-    """
-    block = F.shiftright(record_id, _ID_BLOCK_BITS)
-    return F.coalesce(F.pmod(block, F.lit(_ID_BUCKETS)), F.lit(-1)).cast("int")
+def latest_per_key(rows: DataFrame, key: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``version`` of each key. A busy key is reduced before the shuffle."""
+    latest = F.max_by(F.struct(*rows.columns), F.struct(*version))
+    return rows.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
 
 
-def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> set[str]:
-    """Append the rows whose key the table lacks, and return the partitions that were looked at.
+class LatestTable:
+    """For each key, the row with the greatest ``version`` that was ever loaded.
 
-    ``rows`` has each key once, and a key always belongs in the same partition. Only the keys of those
-    partitions are read, so a copy is recognised however late it comes, without state that grows for ever.
+    A load appends its own rows and touches no stored one. Reading resolves the versions, and ``compact`` drops the
+    superseded rows for good.
     """
-    partitions = table.partitions_of(rows)
-    if partitions:
-        unseen = rows.join(table.read_partitions(partitions).select(*key), list(key), "left_anti")
-        table.append(_sized_for_files(table, unseen))
-    return partitions
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[Column | str], version: Sequence[str]
+    ) -> None:
+        self.loads = Table(spark, f"{path}/loads", schema).create()
+        self._staged = Table(spark, f"{path}/staged", schema).create()
+        self._key, self._version = key, version
 
-def latest_per_key(rows: DataFrame, key: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``version`` of each key. A busy key is reduced before the shuffle."""
-    latest = F.max_by(F.struct(*rows.columns), F.struct(*version))
-    return rows.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys, and replace the rows of known ones by newer versions."""
+        self.loads.append(self._latest(rows.select(*self.loads.schema)))
 
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self.loads.read().unionByName(self._staged.read()))
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[Column | str], version: Sequence[str]) -> None:
-    """Keep for each key the stored or new row with the greatest ``version``.
+    def compact(self) -> None:
+        """Rewrite the table with one row per key. At every moment, each current row is in one of its two folders."""
+        self._staged.append(self._latest(self.loads.read()))
+        self.loads.replace(self._latest(self._staged.read()))
+        self._staged.clear()
 
-    Only the partitions that the new rows touch are rewritten. Swapping folders is not atomic, so their
-    next contents are first stored beside the table, and an interrupted swap is finished by the next call.
-    """
-    staged = Table(table.spark, f"{table.path}_staged", table.schema)
-    if files.was_interrupted(table.spark, staged.path):
-        _publish(staged, table)
-    partitions = table.partitions_of(rows)
-    if partitions:
-        candidates = table.read_partitions(partitions).unionByName(rows.select(*table.schema))
-        staged.replace(latest_per_key(candidates, key, version))
-        _publish(staged, table)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, self._version)
 
 
-def _publish(staged: Table, table: Table) -> None:
-    with files.in_progress(table.spark, staged.path):
-        table.replace_partitions(_sized_for_files(table, staged.read()))
+@dataclass(frozen=True)
+class UniqueTable(Table):
+    """A partitioned table that takes each ``key`` once, however late a copy comes.
 
+    A key always belongs in the same partition. Its first column is an id that tends to rise with time, which saves
+    work but is not relied on. The only state in memory is one id per partition.
+    """
 
-def _sized_for_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows into few files, while a large partition still gets many tasks."""
-    return rows.hint("rebalance", *table.partition_by)
+    key: Sequence[str] = field(kw_only=True)
+    _ceilings: dict = field(default_factory=dict, init=False, compare=False)
+
+    def insert_new(self, rows: DataFrame) -> set:
+        """Append those rows, each with a key of its own, that the table lacks. Returns the partitions of them all."""
+        column, record_id = self.partition_by[0], self.key[0]
+        spans = {value: ids for value, *ids in rows.groupBy(column).agg(F.min(record_id), F.max(record_id)).collect()}
+        if not spans:
+            return set()
+        if unmeasured := self.present(spans.keys() - self._ceilings.keys()):
+            self._ceilings.update(self.read_partitions(unmeasured).groupBy(column).agg(F.max(record_id)).collect())
+
+        overlaps = {}
+        for value, (lowest, highest) in spans.items():
+            ceiling = self._ceilings.get(value, lowest - 1)
+            if lowest <= ceiling:
+                overlaps[value] = (lowest, min(highest, ceiling))
+            # Raised before the write, so that it also covers whatever a failed write leaves.
+            self._ceilings[value] = max(highest, ceiling)
+        self.append((self._without_stored(rows, overlaps) if overlaps else rows).hint("rebalance", column))
+        return set(spans)
+
+    def _without_stored(self, rows: DataFrame, overlaps: dict) -> DataFrame:
+        """Only ids at or below a partition's highest can be copies. They go to the stored keys, which stay put."""
+        lows, highs = zip(*overlaps.values())
+        in_range = F.col(self.key[0]).between(min(lows), max(highs))
+        suspects = rows.where(in_range).select(*self.key)
+        strategy = "broadcast" if fits_broadcast(suspects) else "merge"
+        stored = self.read_partitions(overlaps).where(in_range).select(*self.key)
+        copies = stored.join(suspects.hint(strategy), list(self.key), "left_semi")
+        return rows.join(copies.hint(strategy), list(self.key), "left_anti")

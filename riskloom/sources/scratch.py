@@ -2,14 +2,17 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources import files
 from riskloom.sources.table import save
 
+_SCOPE = "riskloom.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints. A local session may name none."""
@@ -25,13 +28,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It lasts until the application ends."""
+    """A new, empty folder inside the shared one. It lasts as long as its ``scratch_scope``, or the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        files.make_folder(spark, folder := f"{scope}/{uuid4().hex}")
+        return folder
     return files.make_temporary_folder(spark, shared_folder(spark), "riskloom")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Later passes read only the columns that they use."""
-    return save(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that the block makes when it ends. It must store its results elsewhere."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, shared_folder(spark), "riskloom") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once and cut their lineage. Later passes read only the columns and partitions that they use."""
+    return save(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

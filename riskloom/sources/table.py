@@ -1,8 +1,9 @@
 """Stored tables: plain Parquet folders that any engine can read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from secrets import randbelow
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class Table:
     schema: Schema
     partition_by: Sequence[str] = ()
 
-    def create(self) -> "Table":
+    def create(self) -> Self:
         """Make the table exist, empty if it is new."""
         files.make_folder(self.spark, self.path)
         return self
@@ -29,18 +30,20 @@ class Table:
         """All rows. A filter on a partition column skips the folders that cannot match."""
         return self._read(self.path)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The top-level folders in which these rows belong: one for each day or bucket among them."""
-        column = self.partition_by[0]
-        values = rows.select(column).distinct().select(F.col(column).cast("string"))
-        return {f"{column}={value}" for (value,) in values.collect()}
+    def present(self, values: Iterable) -> set:
+        """Those of these values of the first partition column that have a folder."""
+        names = files.child_names(self.spark, self.path)
+        return {value for value in values if f"{self.partition_by[0]}={value}" in names}
 
-    def read_partitions(self, partitions: set[str]) -> DataFrame:
-        """The rows of these top-level folders. The files of the others are not even listed."""
-        present = partitions & files.child_names(self.spark, self.path)
-        if not present:
-            return self.spark.range(0).select([F.lit(None).cast(t).alias(name) for name, t in self.schema.items()])
-        return self._read(*(f"{self.path}/{partition}" for partition in sorted(present)))
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows with these values in the first partition column. The files of the others are not even listed."""
+        if not (present := self.present(values)):
+            return self._no_rows()
+        return self._read(*(f"{self.path}/{self.partition_by[0]}={value}" for value in sorted(present)))
+
+    def clear(self) -> None:
+        """Make the table empty."""
+        self.replace(self._no_rows())
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -56,6 +59,9 @@ class Table:
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + randbelow(2**30)}
         self._writer(rows).mode("append").options(**own_attempt).parquet(self.path)
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()])
+
     def _read(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema)

@@ -1,11 +1,14 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.schemas import Schema
+from riskloom.sources.merge import UniqueTable
+from riskloom.sources.scratch import scratch_scope
 from riskloom.sources.table import Table
 
 
@@ -37,7 +40,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as ``"1 minute"``, the query ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -45,6 +48,14 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _store_batch(self, rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(rows, batch_no)
+
+    def _daily_table(self, name: str, schema: Schema, key: Sequence[str]) -> UniqueTable:
+        path = f"{self.folder}/{name}"
+        return UniqueTable(self.spark, path, {**schema, "sent_on": "date"}, ["sent_on"], key=key).create()
+
     def _table(self, name: str, schema: Schema, **partition_types: str) -> Table:
         path = f"{self.folder}/{name}"
         return Table(self.spark, path, {**schema, **partition_types}, list(partition_types)).create()

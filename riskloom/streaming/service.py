@@ -2,30 +2,35 @@
 
 A copy of a request may come at any later time and must still count once, which no watermark allows.
 Copies share their ``sent_at``, though. So the tables are partitioned by the day of sending, and a micro-batch
-looks for copies only in the days that it touches.
+looks for copies only in the days that it touches, and only among ids that are not plainly new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
+from riskloom.functions.numeric import share_or_zero
 from riskloom.functions.times import utc_date, utc_hour
 from riskloom.models.churn import ChurnModel
 from riskloom.operators import batches
-from riskloom.operators.predictions import not_ok, only_ok, prediction_summary
+from riskloom.operators.predictions import not_ok, only_ok
 from riskloom.operators.requests import once_per_request, score_requests
-from riskloom.sources.merge import id_bucket, insert_new, upsert
+from riskloom.sources.merge import LatestTable, UniqueTable
 from riskloom.sources.scratch import cached
 from riskloom.streaming.job import StreamJob
 
 _REQUEST = {"request_id": "bigint", "customer_id": "bigint"}
 _DECISION = {"churn_probability": "double", "prediction": "boolean"}
 _ANSWER = {**_DECISION, "threshold": "double"}
+_STAMP = {"model_version": "string", "scored_at": "timestamp"}
+_MEMBER_ANSWER = {"request_id": "bigint", "position": "int", "customer_id": "bigint", **_ANSWER, **_STAMP}
+_HOURLY_SUMS = {"n_requests": "bigint", "n_scored": "bigint", "n_flagged": "bigint", "probability_sum": "double"}
 
-PREDICTIONS = {**_REQUEST, **_ANSWER, "model_version": "string", "scored_at": "timestamp"}
+PREDICTIONS = {**_REQUEST, **_ANSWER, **_STAMP}
+LOGGED_ANSWERS = {"source": "string", **_MEMBER_ANSWER}
 UNANSWERED = {**_REQUEST, "caller_name": "string", "status": "string"}
 LATEST_PREDICTIONS = {"customer_id": "bigint", "request_id": "bigint", "sent_at": "timestamp", **_ANSWER}
-COUNTED_REQUESTS = {"request_id": "bigint", "hour_start": "timestamp", **_DECISION}
+COUNTED_REQUESTS = {"request_id": "bigint", "hour_start": "timestamp", **_DECISION, "batch_no": "bigint"}
 HOURLY_SUMMARY = {
     "hour_start": "timestamp",
     "n_requests": "bigint",
@@ -45,8 +50,8 @@ class RequestScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        self.predictions = self._table("predictions", PREDICTIONS, sent_on="date")
-        self.quarantine = self._table("quarantine", UNANSWERED, sent_on="date")
+        self.predictions = self._daily_table("predictions", PREDICTIONS, ["request_id"])
+        self.quarantine = self._daily_table("quarantine", UNANSWERED, ["request_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _with_day(score_requests(stream, self.model)).select(*UNANSWERED, *_ANSWER, "sent_on")
@@ -55,8 +60,8 @@ class RequestScoring(StreamJob):
         with cached(once_per_request(rows)) as answers:
             run_concurrently(
                 self.spark,
-                lambda: insert_new(self.predictions, self.model.stamp(only_ok(answers)), ["request_id"]),
-                lambda: insert_new(self.quarantine, not_ok(answers), ["request_id"]),
+                lambda: self.predictions.insert_new(self.model.stamp(only_ok(answers))),
+                lambda: self.quarantine.insert_new(not_ok(answers)),
             )
 
     def result(self) -> DataFrame:
@@ -64,14 +69,14 @@ class RequestScoring(StreamJob):
 
 
 class BatchResponses(StreamJob):
-    """Append one nested response for each accepted batch, and set rejected batches and failed members aside."""
+    """Append one stamped response for each accepted batch, and set rejected batches and failed members aside."""
 
     def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        self.responses = self._table("responses", batches.RESPONSE, sent_on="date")
-        self.rejected_batches = self._table("rejected_batches", batches.VERDICT, sent_on="date")
-        self.failed_members = self._table("failed_members", batches.FAILED_MEMBER, sent_on="date")
+        self.responses = self._daily_table("responses", batches.RESPONSE | _STAMP, ["batch_id"])
+        self.rejected_batches = self._daily_table("rejected_batches", batches.VERDICT, ["batch_id"])
+        self.failed_members = self._daily_table("failed_members", batches.FAILED_MEMBER, ["batch_id", "position"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return batches.pair_members(stream)
@@ -80,53 +85,113 @@ class BatchResponses(StreamJob):
         with cached(_with_day(batches.answer_batches(rows, self.model))) as answered:
             run_concurrently(
                 self.spark,
-                lambda: insert_new(self.responses, batches.responses(answered), ["batch_id"]),
-                lambda: insert_new(self.rejected_batches, batches.rejected_batches(answered), ["batch_id"]),
-                lambda: insert_new(self.failed_members, batches.failed_members(answered), ["batch_id", "position"]),
+                lambda: self.responses.insert_new(self.model.stamp(batches.responses(answered))),
+                lambda: self.rejected_batches.insert_new(batches.rejected_batches(answered)),
+                lambda: self.failed_members.insert_new(batches.failed_members(answered)),
             )
 
     def result(self) -> DataFrame:
         return self.responses.read().select(*batches.RESPONSE)
 
 
+def latest_predictions(spark: SparkSession, folder: str) -> LatestTable:
+    """The table of stamped predictions that a ``LatestPrediction`` job keeps in this folder."""
+    schema = LATEST_PREDICTIONS | _STAMP
+    return LatestTable(spark, f"{folder}/latest", schema, key=["customer_id"], version=["sent_at", "request_id"])
+
+
 class LatestPrediction(StreamJob):
     """Keep each customer's most recently sent prediction. A late, older request never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        self.latest = self._table("latest", LATEST_PREDICTIONS, bucket="int")
+        self.latest = latest_predictions(spark, folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         answered = only_ok(score_requests(stream.where(F.col("customer_id").isNotNull()), self.model))
-        return answered.select(*LATEST_PREDICTIONS, id_bucket(F.col("customer_id")).alias("bucket"))
+        return answered.select(*LATEST_PREDICTIONS)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(rows) as answers:
-            upsert(self.latest, answers, key=["customer_id"], version=["sent_at", "request_id"])
+        self.latest.upsert(self.model.stamp(rows))
 
     def result(self) -> DataFrame:
         return self.latest.read().select(*LATEST_PREDICTIONS)
 
 
 class HourlySummary(StreamJob):
-    """Keep the volume, share flagged and mean probability of each UTC hour, revising hours for late requests."""
+    """Keep the volume, share flagged and mean probability of each UTC hour, revising hours for late requests.
+
+    Each micro-batch stores the sums of the requests that it was first to count, and the summary adds those up.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        self.counted = self._table("counted_requests", COUNTED_REQUESTS, sent_on="date")
+        self.counted = self._daily_table("counted_requests", COUNTED_REQUESTS, ["request_id"])
+        self.sums = self._table("sums", {"hour_start": "timestamp", **_HOURLY_SUMS}, sent_on="date", batch_no="bigint")
         self.summary = self._table("summary", HOURLY_SUMMARY, sent_on="date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = _with_day(score_requests(stream, self.model)).withColumn("hour_start", utc_hour("sent_at"))
-        return scored.select(*self.counted.schema)
+        return scored.select("request_id", "hour_start", *_DECISION, "sent_on")
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         with cached(once_per_request(rows)) as requests:
-            days = insert_new(self.counted, requests, ["request_id"])
-        hours = self.counted.read_partitions(days).groupBy("sent_on", "hour_start")
-        self.summary.replace_partitions(hours.agg(F.count("*").alias("n_requests"), *prediction_summary("n_scored")))
+            days = self.counted.insert_new(requests.withColumn("batch_no", F.lit(batch_no).cast("long")))
+        # These are read back because an earlier attempt may have stored some. Other batches' files are skipped whole.
+        counted_now = self.counted.read_partitions(days).where(F.col("batch_no") == batch_no)
+        sums = counted_now.groupBy("sent_on", "batch_no", "hour_start").agg(
+            F.count("*").alias("n_requests"),
+            F.count("churn_probability").alias("n_scored"),
+            F.count_if("prediction").alias("n_flagged"),
+            F.sum("churn_probability").alias("probability_sum"),
+        )
+        self.sums.replace_partitions(sums)
+        summary = self.sums.read_partitions(days).groupBy("sent_on", "hour_start").agg(
+            F.sum("n_requests").alias("n_requests"),
+            F.sum("n_scored").alias("n_scored"),
+            share_or_zero(F.sum("n_flagged"), F.sum("n_scored")).alias("churn_rate"),
+            share_or_zero(F.sum("probability_sum"), F.sum("n_scored")).alias("avg_probability"),
+        )
+        self.summary.replace_partitions(summary)
 
     def result(self) -> DataFrame:
         return self.summary.read().select(*HOURLY_SUMMARY)
+
+
+def all_requests(singles: DataFrame, batch_log: DataFrame) -> DataFrame:
+    """The streams of single and batch requests as the one stream that ``AnswerLog`` takes."""
+    paired = batches.pair_members(batch_log).withColumn("source", F.lit("batch"))
+    return singles.withColumn("source", F.lit("single")).unionByName(paired, allowMissingColumns=True)
+
+
+class AnswerLog(StreamJob):
+    """Keep one log of the answers to single requests and batch members, each stamped with its model and time.
+
+    The job may be restarted with another model. A stored answer stays as it is, even if its request comes again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, model: ChurnModel) -> None:
+        super().__init__(spark, folder)
+        self.model = model
+        self.answers = self._table("answers", _MEMBER_ANSWER, source="string", sent_on="date")
+        self._singles = self._daily_table("answers/source=single", _MEMBER_ANSWER, ["request_id"])
+        self._members = self._daily_table("answers/source=batch", _MEMBER_ANSWER, ["request_id", "position"])
+
+    def store(self, rows: DataFrame, batch_no: int) -> None:
+        is_single = F.col("source") == "single"
+        scored = only_ok(score_requests(rows.where(is_single), self.model))
+        singles = once_per_request(scored.select(*_REQUEST, *_ANSWER, "sent_at")).withColumn("position", F.lit(0))
+        accepted = batches.accepted_batches(batches.answer_batches(rows.where(~is_single), self.model))
+        members = accepted.select(F.col("batch_id").alias("request_id"), F.inline("answers"), "threshold", "sent_at")
+        run_concurrently(
+            self.spark, lambda: self._log(self._singles, singles), lambda: self._log(self._members, members)
+        )
+
+    def result(self) -> DataFrame:
+        return self.answers.read().select(*LOGGED_ANSWERS)
+
+    def _log(self, table: UniqueTable, answers: DataFrame) -> None:
+        with cached(_with_day(answers)) as dated:
+            table.insert_new(self.model.stamp(dated))

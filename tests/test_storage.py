@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,72 +7,109 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import run_concurrently
+from riskloom.operators import joins
 from riskloom.plans import ingest_sql, preparation
 from riskloom.plans.datasets import delivered_lines
 from riskloom.plans.ingest import MergedRawLayer
+from riskloom.session import session_settings
 from riskloom.sources.database import Database
-from riskloom.sources.merge import id_bucket, insert_new, upsert
-from riskloom.sources.scratch import cached, materialize, shared_folder
+from riskloom.sources.merge import LatestTable, UniqueTable
+from riskloom.sources.scratch import cached, materialize, scratch_folder, scratch_scope, shared_folder
 from riskloom.sources.table import Table
-from tests.support import assert_same_rows, frame, records, run_sql
+from tests.support import assert_same_rows, final_plan, frame, records, run_sql
 
 FAR_ID = 50_000_000
+VERSIONS = {"id": "bigint", "version": "int"}
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    schema = {"id": "bigint", "version": "int", "bucket": "int"}
-    return Table(spark, str(tmp_path / "table"), schema, ["bucket"]).create()
+def latest(spark, tmp_path):
+    return LatestTable(spark, str(tmp_path), VERSIONS, ["id"], ["version"])
 
 
-def load(spark, *rows):
-    return frame(spark, rows, id="bigint", version="int").withColumn("bucket", id_bucket(F.col("id")))
+@pytest.fixture
+def open_unique(spark, tmp_path):
+    return lambda: UniqueTable(spark, str(tmp_path), VERSIONS | {"bucket": "int"}, ["bucket"], key=["id"]).create()
 
 
-def merge(table, *rows):
-    upsert(table, load(table.spark, *rows), ["id"], ["version"])
+def load(spark, *rows):
+    return frame(spark, rows, **VERSIONS).withColumn("bucket", (F.col("id") >= FAR_ID).cast("int"))
 
 
 def contents(table):
     return sorted(table.read().select("id", "version").collect())
 
 
-def test_upsert_keeps_the_greatest_version_and_rewrites_only_touched_buckets(table):
-    merge(table, (1, 5), (2, 5), (FAR_ID, 5))
-    before = set(Path(table.path).rglob("*.parquet"))
-    merge(table, (1, 4), (2, 7), (2, 6), (3, 1))
-    assert contents(table) == [(1, 5), (2, 7), (3, 1), (FAR_ID, 5)]
-    assert {path.parent.name for path in before if path.exists()} == {f"bucket={FAR_ID >> 20}"}
+def stored_rows(folder):
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
 
 
-def test_the_next_upsert_finishes_an_interrupted_swap(spark, table, monkeypatch):
-    merge(table, (1, 1), (2, 1))
-    replace_partitions = Table.replace_partitions
+def test_upsert_keeps_the_greatest_version(spark, latest):
+    latest.upsert(load(spark, (1, 5), (2, 5), (FAR_ID, 5)))
+    latest.upsert(load(spark, (1, 4), (2, 7), (2, 6), (3, 1)))
+    assert contents(latest) == [(1, 5), (2, 7), (3, 1), (FAR_ID, 5)]
 
-    def lose_rows_and_stop(self, rows):
-        replace_partitions(self, rows.where("id = 2"))
-        raise InterruptedError
 
-    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(Table, "replace_partitions", lose_rows_and_stop)
-        merge(table, (2, 2))
-    assert contents(table) == [(2, 2)]
+def test_a_small_scattered_load_writes_only_its_own_rows(spark, latest, tmp_path):
+    latest.upsert(load(spark, *((n * 1000, 1) for n in range(20_000))))
+    before = stored_rows(tmp_path)
+    latest.upsert(load(spark, *[(n * 1_000_000, 2) for n in range(20)] * 3))
+    after = stored_rows(tmp_path)
+    assert before.items() <= after.items() and sum(after.values()) == 20_020
 
-    merge(table, (FAR_ID, 1))
-    assert contents(table) == [(1, 1), (2, 2), (FAR_ID, 1)]
+    expected = contents(latest)
+    latest.compact()
+    assert contents(latest) == expected and sum(stored_rows(tmp_path).values()) == len(expected) == 20_000
 
 
-def test_insert_new_adds_only_what_is_absent(spark, table):
-    for rows in ([(1, 1)], [(1, 1), (2, 1)], [], [(2, 1), (FAR_ID, 1)]):
-        insert_new(table, load(spark, *rows), ["id"])
-    assert contents(table) == [(1, 1), (2, 1), (FAR_ID, 1)]
+def test_a_compaction_that_stops_half_way_loses_nothing(spark, latest, monkeypatch):
+    latest.upsert(load(spark, (1, 1), (2, 1)))
+    replace = Table.replace
 
+    def lose_rows_and_stop(self, rows):
+        replace(self, rows.where("id = 2"))
+        raise InterruptedError
 
-def test_output_left_by_a_killed_append_is_never_published(spark, table):
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Table, "replace", lose_rows_and_stop)
+        latest.compact()
+    assert contents(latest) == [(1, 1), (2, 1)]
+
+    latest.upsert(load(spark, (2, 2), (FAR_ID, 1)))
+    latest.compact()
+    assert contents(latest) == [(1, 1), (2, 2), (FAR_ID, 1)]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+@pytest.mark.parametrize("reopened", [False, True])
+def test_insert_new_adds_only_what_is_absent(spark, open_unique, monkeypatch, reopened, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    table = open_unique()
+    for rows in ([(1, 1)], [(1, 1), (2, 1)], [], [(0, 1), (2, 1), (FAR_ID, 1)]):
+        (open_unique() if reopened else table).insert_new(load(spark, *rows))
+    assert contents(table) == [(0, 1), (1, 1), (2, 1), (FAR_ID, 1)]
+
+
+def test_stored_ids_are_never_shuffled_and_not_even_read_for_rising_ids(spark, open_unique, monkeypatch):
+    table, plans = open_unique(), []
+    table.insert_new(load(spark, *((n, 1) for n in range(1000))))
+    monkeypatch.setattr(Table, "append", lambda _, rows: plans.append(final_plan(rows)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.insert_new(load(spark, (990, 1), (1000, 1)))
+        table.insert_new(load(spark, (1001, 1), (FAR_ID, 1)))
+    with_copy, all_new = plans
+    assert re.findall(r"Exchange \w+partitioning\((\w+)", with_copy) == ["bucket"]
+    assert "GreaterThanOrEqual(id,990), LessThanOrEqual(id,999)" in with_copy
+    assert "parquet" not in all_new
+
+
+def test_output_left_by_a_killed_append_is_never_published(spark, open_unique):
+    table = open_unique()
     leftover = Path(table.path, "_temporary/0/task_202503010000_0001_m_000000/bucket=0")
     leftover.mkdir(parents=True)
     pq.write_table(pa.table({"id": [1], "version": pa.array([1], pa.int32())}), leftover / "part-00000.parquet")
-    insert_new(table, load(spark, (1, 1)), ["id"])
+    table.insert_new(load(spark, (1, 1)))
     assert contents(table) == [(1, 1)]
 
 
@@ -80,8 +118,8 @@ def test_merged_deliveries_do_not_depend_on_the_order_or_repeats_of_loads(spark,
     for files in ("file_name > 'c'", "file_name = 'a.csv'", "file_name <> 'a.csv'", "file_name < 'c'"):
         raw = MergedRawLayer(spark, str(tmp_path))
         raw.merge(lines.where(files))
-    assert_same_rows(raw.records.read().drop("bucket"), run_sql(edge_dir, ingest_sql.LATEST_RECORDS))
-    assert_same_rows(raw.rejects.read().drop("bucket"), run_sql(edge_dir, ingest_sql.REJECTED_LINES))
+    assert_same_rows(raw.records.read(), run_sql(edge_dir, ingest_sql.LATEST_RECORDS))
+    assert_same_rows(raw.rejects.read(), run_sql(edge_dir, ingest_sql.REJECTED_LINES))
 
 
 def test_the_export_replaces_the_table_with_the_prepared_frame(spark, edge_dir):
@@ -112,6 +150,20 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(root in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_folders_and_no_others(spark):
+    def new_folder():
+        return Path(scratch_folder(spark).removeprefix("file:"))
+
+    before = new_folder()
+    with scratch_scope(spark):
+        outer = new_folder()
+        with pytest.raises(InterruptedError), scratch_scope(spark):
+            (inner,) = run_concurrently(spark, new_folder)
+            raise InterruptedError
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and new_folder().parent == before.parent and not outer.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.models.churn import ChurnModel
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.store import save_model
 from riskloom.plans import evaluation_sql, ingest_sql, serving_sql
@@ -17,7 +18,14 @@ from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, watch_parquet_fol
 from riskloom.sources.table import Table
 from riskloom.streaming import replay, replay_sql
 from riskloom.streaming.credit import ApplicationScoring, RawIngest, RunningGroupRates
-from riskloom.streaming.service import BatchResponses, HourlySummary, LatestPrediction, RequestScoring
+from riskloom.streaming.service import (
+    AnswerLog,
+    BatchResponses,
+    HourlySummary,
+    LatestPrediction,
+    RequestScoring,
+    all_requests,
+)
 from tests import brute_force
 from tests.edge_cases import CSV_LINES, TABLES
 from tests.support import assert_same_rows, column, run_sql, write_inputs, write_rows
@@ -62,6 +70,10 @@ def model(spark, edge_dir):
     return model_in_service(spark, edge_dir)
 
 
+def assert_stamped(rows):
+    assert set(column(rows, "model_version")) == {"1.0.0"} and all(column(rows, "scored_at"))
+
+
 def test_request_scoring(run_on, model, edge_dir):
     job = run_on("predict_requests", RequestScoring, model)
     assert_same_rows(job.result().drop("scored_at"), run_sql(edge_dir, replay_sql.PREDICTIONS))
@@ -72,6 +84,7 @@ def test_request_scoring(run_on, model, edge_dir):
 def test_batch_responses(run_on, model, edge_dir):
     job = run_on("batch_requests", BatchResponses, model)
     assert_same_rows(job.result(), run_sql(edge_dir, replay_sql.BATCH_RESPONSES))
+    assert_stamped(job.responses.read())
     assert_same_rows(job.failed_members.read().drop("sent_on"), run_sql(edge_dir, serving_sql.FAILED_MEMBERS))
     rejected = f"SELECT * FROM ({serving_sql.BATCH_VERDICTS}) WHERE verdict <> 'ok'"
     assert_same_rows(job.rejected_batches.read().drop("sent_on"), run_sql(edge_dir, rejected))
@@ -80,11 +93,42 @@ def test_batch_responses(run_on, model, edge_dir):
 def test_latest_prediction(run_on, model, edge_dir):
     job = run_on("predict_requests", LatestPrediction, model)
     assert_same_rows(job.result(), run_sql(edge_dir, replay_sql.LATEST_PREDICTIONS))
+    assert_stamped(job.latest.read())
 
 
 def test_hourly_summary(run_on, model, edge_dir):
     job = run_on("predict_requests", HourlySummary, model)
     assert_same_rows(job.result(), run_sql(edge_dir, replay_sql.HOURLY_SUMMARY))
+    assert job.sums.read().groupBy("hour_start").count().where("count > 1").count() > 0
+
+
+def test_the_answer_log_keeps_old_answers_when_the_model_changes(spark, model, edge_dir, tmp_path):
+    logs = {"predict_requests": "request_id", "batch_requests": "batch_id"}
+
+    def arrive(piece, remainders):
+        for name, key in logs.items():
+            rows = [row for row in TABLES[name] if row[key] % 4 in remainders]
+            write_rows(tmp_path / name / f"{piece}.parquet", name, rows)
+
+    def watch():
+        return all_requests(*(watch_parquet_folder(spark, str(tmp_path / n), INPUT_SCHEMAS[n], 1) for n in logs))
+
+    def run(in_service, *pieces):
+        arrivals = [partial(arrive, f"{in_service.version}-{n}", piece) for n, piece in enumerate(pieces)]
+        return run_roughly(partial(AnswerLog, spark, str(tmp_path / "out"), in_service), watch, arrivals).result()
+
+    earlier = run(model, {2}, {0, 2}).collect()
+    log = run(ChurnModel("next", 0.0, (), ()), {0, 3}, {0, 1, 2})
+    assert sorted(log.where("model_version = '1.0.0'").collect()) == sorted(earlier)
+    assert max(row.scored_at for row in earlier) < min(row.scored_at for row in set(log.collect()) - set(earlier))
+
+    expected = f"""
+        SELECT source, request_id, position, customer_id, if(request_id % 2 = 0, churn_probability, 0.5) AS served,
+               served > threshold AS prediction, threshold, if(request_id % 2 = 0, '1.0.0', 'next') AS model_version
+        FROM (SELECT 'single' AS source, 0 AS position, * FROM ({replay_sql.PREDICTIONS}) UNION ALL BY NAME
+              SELECT 'batch' AS source, batch_id AS request_id, * FROM ({serving_sql.MEMBER_PREDICTIONS}))"""
+    timeless = log.drop("scored_at").withColumnRenamed("churn_probability", "served")
+    assert_same_rows(timeless, run_sql(edge_dir, expected))
 
 
 def test_group_rates(run_on, edge_dir):
