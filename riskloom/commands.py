@@ -21,7 +21,15 @@ from riskloom.sources.inputs import read_parquet, watch_parquet_folder
 from riskloom.sources.table import save
 from riskloom.streaming.credit import ApplicationScoring, RawIngest, RunningGroupRates
 from riskloom.streaming.job import StreamJob
-from riskloom.streaming.service import BatchResponses, HourlySummary, LatestPrediction, RequestScoring
+from riskloom.streaming.service import (
+    AnswerLog,
+    BatchResponses,
+    HourlySummary,
+    LatestPrediction,
+    RequestScoring,
+    all_requests,
+    latest_predictions,
+)
 
 FILES_PER_BATCH = 1000
 
@@ -45,9 +53,19 @@ def merge_deliveries(spark: SparkSession, csv_folder: str, root: str) -> DataFra
     return raw.records.read()
 
 
-def refresh_layers(spark: SparkSession, raw_table: str, root: str, seed: int = SEED) -> DataFrame:
-    """Rebuild the cleaned and features layers from a loaded, merged or streamed raw table."""
-    raw = read_parquet(spark, raw_table, credit.RAW_LAYER)
+def compact_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Drop replaced records from the merged table's storage, which makes reading it cheaper."""
+    raw = ingest.MergedRawLayer(spark, root)
+    raw.compact()
+    return raw.records.read()
+
+
+def refresh_layers(spark: SparkSession, root: str, raw_table: str | None = None, seed: int = SEED) -> DataFrame:
+    """Rebuild the cleaned and features layers from the root's merged deliveries, or from another raw table."""
+    if raw_table:
+        raw = read_parquet(spark, raw_table, credit.RAW_LAYER)
+    elif (raw := ingest.MergedRawLayer(spark, root).records.read()).isEmpty():
+        raise ValueError(f"No deliveries were merged under {root}; name a raw table")
     return warehouse.Warehouse(spark, root).refresh(raw, seed).orderBy("report", "item")
 
 
@@ -95,6 +113,12 @@ def assess_model(
     return studies.assess_final_model(read_csv_folder(spark, csv_folder), output, target_recall, seed)
 
 
+def decide_applications(spark: SparkSession, source: str, model_folder: str, output: str) -> DataFrame:
+    """Flag applications by the model and threshold that assess-model saved, and show the rows per outcome."""
+    decisions = studies.decide_applications(read_parquet(spark, source, credit.APPLICATIONS), model_folder, output)
+    return decisions.groupBy("status", "flagged").count()
+
+
 def cross_validate(spark: SparkSession, source: str, output: str, folds: int = tuning.LOGISTIC_FOLDS) -> DataFrame:
     """Score a table of labelled applications out of fold, and show each fold's ROC-AUC and their mean."""
     _, report = tuning.cross_validate(keep_trainable(read_parquet(spark, source, credit.APPLICATIONS)), output, folds)
@@ -186,6 +210,29 @@ def stream_service(
     return _follow(job_type(spark, output, _churn_model(spark, terms, model_version)), stream, interval)
 
 
+def stream_answers(
+    spark: SparkSession,
+    requests: str,
+    batches: str,
+    terms: str,
+    output: str,
+    model_version: str = VERSION_IN_SERVICE,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Log the answers to single and batch requests as they land. Restart it with a new version to change models."""
+    singles = watch_parquet_folder(spark, requests, service.REQUESTS, files_per_batch)
+    stream = all_requests(singles, watch_parquet_folder(spark, batches, service.BATCHES, files_per_batch))
+    return _follow(AnswerLog(spark, output, _churn_model(spark, terms, model_version)), stream, interval)
+
+
+def compact_latest(spark: SparkSession, output: str) -> DataFrame:
+    """Drop replaced predictions from the table of a stopped stream-service job of the kind latest."""
+    table = latest_predictions(spark, output)
+    table.compact()
+    return table.read()
+
+
 def _churn_model(spark: SparkSession, terms: str, version: str) -> ChurnModel:
     return load_churn_model(read_parquet(spark, terms, service.MODEL_TERMS), version)
 
@@ -198,6 +245,7 @@ def _follow(job: StreamJob, stream: DataFrame, interval: str | None) -> DataFram
 COMMANDS = (
     build_warehouse,
     merge_deliveries,
+    compact_deliveries,
     refresh_layers,
     inspect_deliveries,
     prepare_frame,
@@ -205,6 +253,7 @@ COMMANDS = (
     train_baseline,
     rank_models,
     assess_model,
+    decide_applications,
     cross_validate,
     score_applicants,
     score_customers,
@@ -214,4 +263,6 @@ COMMANDS = (
     stream_applications,
     stream_fairness,
     stream_service,
+    stream_answers,
+    compact_latest,
 )

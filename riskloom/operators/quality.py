@@ -19,11 +19,6 @@ def rows_per_split(layer: DataFrame) -> DataFrame:
     return with_position(_count_by(layer, "split"), "split")
 
 
-def rows_per_split_and_label(layer: DataFrame) -> DataFrame:
-    """Rows of each label in each split, which shows whether the split is stratified."""
-    return with_position(_count_by(layer, "split", LABEL), "split", LABEL)
-
-
 def rows_per_age_group(layer: DataFrame) -> DataFrame:
     """Rows of each age band, largest first."""
     return with_position(_count_by(layer, "age_group"), F.desc("n"), "age_group")

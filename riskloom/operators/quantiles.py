@@ -37,7 +37,7 @@ def exact_quantiles(
 
     This takes two scans for a million rows, three for billions and never more than five.
     """
-    searches = _search(rows, columns, fractions, CELLS_PER_DOUBLING, rank_error=0)
+    searches = _search(rows, columns, _neighbouring_ranks(fractions), CELLS_PER_DOUBLING, rank_error=0)
     return {name: [_read_off(searches[name], fraction) for fraction in fractions] for name in columns}
 
 
@@ -46,6 +46,16 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {name: median for name, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
 
 
+def equal_count_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """Each column's exact values at the ranks ``ceil(k * n / parts)`` from 1, for k below ``parts``; none if n is 0."""
+    ranks = [F.expr(f"(n * {part} - 1) div {parts}") for part in range(1, parts)]
+    cuts = {}
+    for name, searches in _search(rows, columns, ranks, CELLS_PER_DOUBLING, rank_error=0).items():
+        found = {search.rank: search.low for search in searches}
+        cuts[name] = [found[(searches[0].n * part - 1) // parts] for part in range(1, parts)] if searches else []
+    return cuts
+
+
 def estimate_quantiles(
     rows: DataFrame, columns: Sequence[str], fractions: Sequence[float], rank_error: float = 0.0005
 ) -> DataFrame:
@@ -53,7 +63,7 @@ def estimate_quantiles(
 
     The first scan counts so finely that only small or tightly crowded columns need another.
     """
-    searches = _search(rows, columns, fractions, math.ceil(1 / rank_error), rank_error)
+    searches = _search(rows, columns, _neighbouring_ranks(fractions), math.ceil(1 / rank_error), rank_error)
     lines = [
         (name, fraction, searches[name][0].n if searches[name] else 0, _read_off(searches[name], fraction))
         for name in columns
@@ -80,8 +90,17 @@ def summarize_groups(rows: DataFrame, by: Sequence[str], column: str, fraction:
     return groups.select(*by, "n", "mean", quantile.alias("quantile"), "min", "max")
 
 
+def _neighbouring_ranks(fractions: Sequence[float]) -> list[Column]:
+    """The rank on either side of each quantile, among ``n`` values."""
+    return [
+        F.expr(f"((n - 1) * {share.numerator} + {upwards}) div {share.denominator}")
+        for share in (exact_share(fraction, "quantile") for fraction in fractions)
+        for upwards in (0, share.denominator - 1)
+    ]
+
+
 def _search(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float], cells_per_doubling: int, rank_error: float
+    rows: DataFrame, columns: Sequence[str], ranks: Sequence[Column], cells_per_doubling: int, rank_error: float
 ) -> dict[str, list[Row]]:
     """Each column's searches, narrowed until they hold a single value or no more rows than the error allows."""
     numbers = F.array(*(F.col(name).cast("double") for name in columns))
@@ -90,20 +109,15 @@ def _search(
     def is_finished(search: Row) -> bool:
         return search.low == search.high or search.size <= rank_error * search.n
 
-    searches = _start(values, [exact_share(fraction, "quantile") for fraction in fractions], cells_per_doubling)
+    searches = _start(values, ranks, cells_per_doubling)
     while unfinished := [search for search in searches if not is_finished(search)]:
         searches = [*filter(is_finished, searches), *_narrow(values, unfinished)]
     return {name: [search for search in searches if search.column == number] for number, name in enumerate(columns)}
 
 
-def _start(values: DataFrame, shares: Sequence[Fraction], cells_per_doubling: int) -> list[Row]:
-    """A search for the rank on either side of each quantile, in each column that has values."""
+def _start(values: DataFrame, ranks: Sequence[Column], cells_per_doubling: int) -> list[Row]:
+    """A search for each of the ranks, in each column that has values."""
     magnitude = F.floor(F.log2(F.abs("value")) * cells_per_doubling)
-    ranks = [
-        F.expr(f"((n - 1) * {share.numerator} + {upwards}) div {share.denominator}")
-        for share in shares
-        for upwards in (0, share.denominator - 1)
-    ]
     cells = (
         _count_cells(values, "column", F.signum("value"), magnitude)
         .withColumn("n", F.sum("size").over(Window.partitionBy("column")))

@@ -81,9 +81,14 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def evaluate(scored: DataFrame, threshold: float = 0.5, by: Sequence[str] = ()) -> DataFrame:
     """The ranking metrics, with the confusion counts and rates of flagging scores that reach the threshold."""
+    return evaluate_curve(score_curve(scored, by), threshold, by)
+
+
+def evaluate_curve(curve: DataFrame, threshold: float, by: Sequence[str] = ()) -> DataFrame:
+    """``evaluate`` for a ``score_curve`` that is already at hand."""
     threshold = require_probability(threshold, "threshold")
     confusion = confusion_counts(reaches(F.col("score"), threshold), F.col("pos"), F.col("neg"))
-    totals = score_curve(scored, by).groupBy(*by).agg(*curve_metrics(), F.lit(threshold).alias("threshold"), *confusion)
+    totals = curve.groupBy(*by).agg(*curve_metrics(), F.lit(threshold).alias("threshold"), *confusion)
     return totals.drop("n_pos", "n_neg").withColumns(decision_rates())
 
 

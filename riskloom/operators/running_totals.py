@@ -29,13 +29,14 @@ def running_totals(
     slicer = Bucketizer(splits=_slice_edges(rows, value), inputCol=value, outputCol="_slice")
     # Adding zero turns -0.0 into 0.0, which would otherwise fall into another slice.
     sliced = slicer.transform(rows.withColumn(value, F.col(value) + 0.0))
-    sums = [F.sum(count).alias(name) for name, count in counts.items()]
+    # Both uses of the merged ties share one scan and one shuffle.
+    merged = sliced.groupBy(*by, "_slice", value).agg(*(F.sum(count).alias(name) for name, count in counts.items()))
 
     group = Window.partitionBy(*by)
     earlier_slices = group.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     opening_rows = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*sums)
+        merged.groupBy(*by, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
             *by,
             "_slice",
@@ -48,9 +49,7 @@ def running_totals(
     order = F.desc_nulls_first(value) if descending else F.asc_nulls_first(value)
     so_far = Window.partitionBy(*by, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.groupBy(*by, "_slice", value)
-        .agg(*sums)
-        .unionByName(opening_rows, allowMissingColumns=True)
+        merged.unionByName(opening_rows, allowMissingColumns=True)
         .select(
             *by,
             value,

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import exact_share
-from riskloom.operators.joins import join_lookup
 from riskloom.operators.layout import local_table, slice_count
 
 SEED = 42
@@ -70,6 +69,13 @@ def split_each_stratum(rows: DataFrame, stratum: str, key: Sequence[str], seed:
     return _cut(rows, stratum, key, seed, ("train", "valid", "test"), ends)
 
 
+def count_splits(rows: DataFrame, stratum: str) -> DataFrame:
+    """The ``n`` rows of each stratum that ``split_each_stratum`` puts in each ``split``, from one count and no draw."""
+    train_end, valid_end = (F.expr(f"count * {end.numerator} div {end.denominator}") for end in (TRAIN_END, VALID_END))
+    sizes = {"train": train_end, "valid": valid_end - train_end, "test": F.col("count") - valid_end}
+    return rows.groupBy(stratum).count().withColumns(sizes).unpivot(stratum, list(sizes), "split", "n").where("n > 0")
+
+
 def hold_out(rows: DataFrame, stratum: str, key: Sequence[str], test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for the given share of all rows, rounded up, and ``train`` for the rest."""
     share = exact_share(test_share, "test_share")
@@ -134,11 +140,15 @@ def _cut(
         .groupBy(stratum)
         .pivot("_part", list(range(len(last_of))))
         .agg(F.first("_ticket"))
-        .toDF(stratum, *last_of.values())
+        .toDF("_stratum", *last_of.values())
     )
+    # There is one row per stratum, whose number was checked. Arrow needs the fields of a null struct to be nullable.
+    last_tickets = last_tickets.select([F.col(f.name).cast(f.dataType) for f in last_tickets.schema.toNullable()])
+    fetched = F.broadcast(rows.sparkSession.createDataFrame(last_tickets.toArrow(), last_tickets.schema))
     earlier_parts = [F.when(F.col("_ticket") <= F.col(last), name) for name, last in last_of.items()]
     part = F.coalesce(*earlier_parts, F.lit(parts[-1]))
-    return join_lookup(drawn, last_tickets, [stratum]).select(*rows.drop(output).columns, part.alias(output))
+    compared = drawn.join(fetched, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    return compared.select(*rows.drop(output).columns, part.alias(output))
 
 
 def _boundaries(drawn: DataFrame, stratum: str, ends: Callable[[Sizes], list[Sizes]]) -> list[tuple]:

@@ -18,8 +18,12 @@ def finite_columns(names: Iterable[str]) -> str:
 
 
 AGE_GROUP = """
-    CASE WHEN age BETWEEN 65 AND 200 THEN '65+'
-         WHEN age BETWEEN 18 AND 64 THEN concat(greatest(18, (age - 5) // 10 * 10 + 5), '-', (age - 5) // 10 * 10 + 14)
+    CASE WHEN age BETWEEN 18 AND 24 THEN '18-24'
+         WHEN age BETWEEN 25 AND 34 THEN '25-34'
+         WHEN age BETWEEN 35 AND 44 THEN '35-44'
+         WHEN age BETWEEN 45 AND 54 THEN '45-54'
+         WHEN age BETWEEN 55 AND 64 THEN '55-64'
+         WHEN age BETWEEN 65 AND 200 THEN '65+'
     END"""
 
 MISSING_FLAG_COLUMNS = each("CAST({0} IS NULL AS INT) AS is_missing_{0}", ["monthlyincome", "numberofdependents"])

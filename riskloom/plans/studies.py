@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
-from riskloom.models.logistic import fit_logistic
+from riskloom.functions.borrowers import is_usable_age
+from riskloom.functions.decisions import CONFUSION_COUNTS, reaches
+from riskloom.models.logistic import LogisticModel, fit_logistic
 from riskloom.models.selection import as_scores, compare
-from riskloom.models.store import save_model
+from riskloom.models.store import load_model, load_threshold, save_model
 from riskloom.models.trees import fit_gradient_boosting, fit_random_forest
-from riskloom.operators.cleaning import keep_labelled
+from riskloom.operators.cleaning import flag_missing, keep_labelled
 from riskloom.operators.fairness import GAPS, GROUP_RATE_TYPES, compare_groups, count_decisions, with_group_rates
 from riskloom.operators.ordering import with_position
-from riskloom.operators.ranking import curve_metrics, evaluate, score_curve
+from riskloom.operators.ranking import curve_metrics, evaluate_curve, score_curve
 from riskloom.operators.splitting import SEED, hold_out
-from riskloom.operators.thresholds import FALLBACK_THRESHOLD, TARGET_RECALL, curve_threshold, pick_threshold
-from riskloom.plans.datasets import delivered_lines
+from riskloom.operators.thresholds import FALLBACK_THRESHOLD, TARGET_RECALL, curve_threshold
+from riskloom.plans.datasets import applications, delivered_lines
 from riskloom.plans.preparation import modelling_records, split_for_modelling
 from riskloom.schemas.credit import FEATURES, LABEL, MISSING_FLAGS, ORIGIN
-from riskloom.sources.scratch import materialize, scratch_folder
+from riskloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from riskloom.sources.table import save
 
 BASELINE_FEATURES = (*FEATURES, *MISSING_FLAGS.values())
@@ -42,7 +44,7 @@ def train_baseline(
     model = fit_logistic(train, BASELINE_FEATURES)
     save_model(lines.sparkSession, model, model_folder)
 
-    held_out = as_scores(model.predict(_rows_of(frame, "valid", "test")))
+    held_out = _held_out_scores(model, frame)
     splits = score_curve(held_out, ["split"]).groupBy("split").agg(*curve_metrics(), *curve_threshold(target_recall))
 
     def of(split: str, figure: Column) -> Column:
@@ -84,20 +86,16 @@ def assess_final_model(
 ) -> FinalReport:
     """Fit on train rows, choose the threshold on valid rows, and measure quality and fairness on test rows.
 
-    The ``model`` and the three tables of the report are written under ``output``.
+    The ``model`` with its threshold and the three tables of the report are written under ``output``.
     """
-    frame = _labelled_frame(lines, seed)
-    model = fit_logistic(_rows_of(frame, "train"))
-    save_model(lines.sparkSession, model, f"{output}/model")
-
-    scored = as_scores(model.predict(frame))
-    threshold = pick_threshold(_rows_of(scored, "valid"), target_recall).first()["threshold"]
-    test = _rows_of(scored, "test")
-    evaluation, age_groups = run_concurrently(
-        lines.sparkSession,
-        lambda: save(evaluate(test, threshold), f"{output}/evaluation"),
-        lambda: save(with_group_rates(count_decisions(test, ["age_group"], threshold)), f"{output}/age_groups"),
-    )
+    with scratch_scope(lines.sparkSession):
+        held_out, curve, threshold = _train_final(lines, f"{output}/model", target_recall, seed)
+        decisions = count_decisions(_rows_of(held_out, "test"), ["age_group"], threshold)
+        evaluation, age_groups = run_concurrently(
+            lines.sparkSession,
+            lambda: save(evaluate_curve(_rows_of(curve, "test"), threshold), f"{output}/evaluation"),
+            lambda: save(with_group_rates(decisions), f"{output}/age_groups"),
+        )
     return FinalReport(
         evaluation=evaluation,
         age_groups=age_groups.select("age_group", *GROUP_RATE_TYPES).orderBy(F.desc("n"), "age_group"),
@@ -105,6 +103,33 @@ def assess_final_model(
     )
 
 
+def train_final_model(
+    lines: DataFrame, model_folder: str, target_recall: float = TARGET_RECALL, seed: int = SEED
+) -> None:
+    """Save the model and threshold of ``assess_final_model`` without reporting on them."""
+    with scratch_scope(lines.sparkSession):
+        _train_final(lines, model_folder, target_recall, seed)
+
+
+def decide_applications(applicants: DataFrame, model_folder: str, output: str) -> DataFrame:
+    """Replace ``decisions`` under ``output``: flag each application whose probability reaches the saved threshold.
+
+    An application without a usable age gets the status ``bad_age`` and no decision.
+    """
+    spark = applicants.sparkSession
+    model, threshold = load_model(spark, model_folder), load_threshold(spark, model_folder)
+    is_ok = is_usable_age(F.col("age"))
+    probability = F.when(is_ok, F.col("probability"))
+    decisions = model.predict(flag_missing(applicants)).select(
+        "application_id",
+        F.when(is_ok, "ok").otherwise("bad_age").alias("status"),
+        probability.alias("probability"),
+        F.lit(threshold).alias("threshold"),
+        reaches(probability, threshold).alias("flagged"),
+    )
+    return save(decisions, f"{output}/decisions")
+
+
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the baseline model on the deliveries, and report its quality and 80%-recall threshold."""
     return train_baseline(delivered_lines(spark, data_dir), scratch_folder(spark))
@@ -118,14 +143,49 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's rates in each age band, each beside its overall test quality and fairness gaps."""
     evaluation, age_groups, gaps = assess_final_model(delivered_lines(spark, data_dir), scratch_folder(spark))
-    n_test = (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test")
-    quality = F.struct(n_test, "threshold", "roc_auc", "pr_auc", "brier", "precision", "recall")
+    quality = F.struct(_n_test(), "threshold", "roc_auc", "pr_auc", "brier", "precision", "recall")
     overall = {"quality": evaluation.select(quality).scalar(), "gaps": gaps.select(F.struct(*GAPS)).scalar()}
     return age_groups.withColumns(overall).select(*age_groups.columns, "quality.*", "gaps.*")
 
 
+def final_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's full test evaluation, with confusion counts, at the threshold chosen on valid rows."""
+    report = assess_final_model(delivered_lines(spark, data_dir), scratch_folder(spark))
+    return report.evaluation.select(_n_test(), "*")
+
+
+def application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the final model on the deliveries, save it with its 80%-recall threshold, and flag new applications."""
+    folder = scratch_folder(spark)
+    train_final_model(delivered_lines(spark, data_dir), f"{folder}/model")
+    return decide_applications(applications(spark, data_dir), f"{folder}/model", folder)
+
+
+def _train_final(
+    lines: DataFrame, model_folder: str, target_recall: float, seed: int
+) -> tuple[DataFrame, DataFrame, float]:
+    """Fit and save the final model. Returns the stored held-out scores, their curve per split, and the threshold."""
+    frame = _labelled_frame(lines, seed)
+    model = fit_logistic(_rows_of(frame, "train"))
+    held_out = _held_out_scores(model, frame)
+    curve = materialize(score_curve(held_out, ["split"]))
+    threshold = _rows_of(curve, "valid").agg(*curve_threshold(target_recall)).first()["threshold"]
+    save_model(lines.sparkSession, model, model_folder, threshold)
+    return held_out, curve, threshold
+
+
 def _labelled_frame(lines: DataFrame, seed: int) -> DataFrame:
-    return split_for_modelling(keep_labelled(modelling_records(lines)), seed)
+    frame = split_for_modelling(keep_labelled(modelling_records(lines)), seed)
+    return materialize(frame.drop(*ORIGIN), partition_by=["split"])
+
+
+def _held_out_scores(model: LogisticModel, frame: DataFrame) -> DataFrame:
+    scores = as_scores(model.predict(_rows_of(frame, "valid", "test")))
+    return materialize(scores.select("split", "age_group", "label", "score"))
+
+
+def _n_test() -> Column:
+    return sum(map(F.col, CONFUSION_COUNTS)).alias("n_test")
 
 
 def _rows_of(frame: DataFrame, *splits: str) -> DataFrame:

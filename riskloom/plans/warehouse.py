@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import quality
-from riskloom.operators.cleaning import assign_split, audit_cleaning, clean, flag_missing, keep_trainable
+from riskloom.operators.cleaning import audit_cleaning, clean, flag_missing
 from riskloom.operators.features import bounds_table, clip_outliers, fit_clip_bounds, with_age_group, with_log_features
-from riskloom.operators.splitting import SEED
+from riskloom.operators.ordering import with_position
+from riskloom.operators.splitting import SEED, count_splits
 from riskloom.plans.datasets import delivered_lines, keyed_raw_records, raw_records, training_rows
 from riskloom.plans.ingest import RawLayer
 from riskloom.schemas.credit import CLEANED_LAYER, CLIP_BOUNDS, FEATURES_LAYER, LABEL
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv_folder, restore_csv_files
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import scratch_folder, scratch_scope
 from riskloom.sources.table import Table
 
 
@@ -32,7 +33,8 @@ class Warehouse:
 
     def build_cleaned(self, raw: DataFrame, seed: int = SEED) -> None:
         """Clean raw records that carry their origin. Storing them fixes the split for every later reader."""
-        self.cleaned.replace(clean(raw, seed))
+        with scratch_scope(self.spark):
+            self.cleaned.replace(clean(raw, seed))
 
     def build_features(self) -> None:
         """Fit the clip bounds on the stored train rows, then clip, band and log every split."""
@@ -51,9 +53,10 @@ class Warehouse:
 def build_warehouse(spark: SparkSession, csv_folder: str, root: str, seed: int = SEED) -> DataFrame:
     """Build every layer under ``root`` from a folder of CSV files, and return the five quality reports."""
     warehouse = Warehouse(spark, root)
-    if any(files.overlap(spark, csv_folder, table.path) for table in warehouse.tables):
+    if any(files.overlap(spark, csv_folder, table.path) for table in (warehouse.raw.lines, *warehouse.tables)):
         raise ValueError(f"The CSV folder {csv_folder} overlaps a table that this job replaces")
-    warehouse.raw.load(read_csv_folder(spark, csv_folder))
+    with scratch_scope(spark):
+        warehouse.raw.load(read_csv_folder(spark, csv_folder))
     return warehouse.refresh(warehouse.raw.records.read(), seed)
 
 
@@ -101,12 +104,14 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each split in the features layer."""
-    return quality.rows_per_split(assign_split(keep_trainable(keyed_raw_records(spark, data_dir))))
+    sizes = count_splits(training_rows(spark, data_dir), LABEL).groupBy("split").agg(F.sum("n").alias("n"))
+    return with_position(sizes, "split")
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each label in each split of the features layer."""
-    return quality.rows_per_split_and_label(assign_split(keep_trainable(keyed_raw_records(spark, data_dir))))
+    sizes = count_splits(training_rows(spark, data_dir), LABEL).select("split", LABEL, "n")
+    return with_position(sizes, "split", LABEL)
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def edge_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("edge"), **edge_cases.TABLES)

@@ -52,12 +52,19 @@ def test_jobs_on_a_csv_folder(run, csv_folder, tmp_path, command, target, shown)
     assert shown in run(command, csv_folder=csv_folder, **({target: tmp_path / "out"} if target else {}))
 
 
-def test_a_correction_reaches_the_layers_without_a_full_load(run, csv_folder, tmp_path):
+def test_a_correction_reaches_the_layers_without_a_full_load(run, spark, csv_folder, tmp_path):
     (tmp_path / "correction.csv").write_text(f"{HEADER}\n{csv_line(1, seriousdlqin2yrs=1)}")
     for delivery in (csv_folder, tmp_path / "correction.csv"):
         run("merge-deliveries", csv_folder=delivery, root=tmp_path)
-    reports = run("refresh-layers", raw_table=tmp_path / "raw/credit_merged", root=tmp_path)
-    assert "|class_balance|1|26|26.0000|" in reports
+    assert "|class_balance|1|26|26.0000|" in run("refresh-layers", root=tmp_path)
+    run("compact-deliveries", root=tmp_path)
+    assert spark.read.parquet(str(tmp_path / "raw/credit_merged/loads")).count() == 100
+
+
+def test_the_assessed_model_decides_applications(run, csv_folder, edge_dir, tmp_path):
+    run("assess-model", csv_folder=csv_folder, output=tmp_path)
+    paths = {"source": input_path(edge_dir, "credit_applications"), "model_folder": tmp_path / "model"}
+    assert "|bad_age|NULL|" in run("decide-applications", **paths, output=tmp_path)
 
 
 def test_a_table_of_another_kind_is_refused(run, capsys, edge_dir, tmp_path):
@@ -110,10 +117,13 @@ def test_a_stream_may_not_write_into_the_folder_that_it_watches(run, capsys, csv
 
 
 def test_streams_catch_up_and_stop(run, edge_dir, csv_folder, tmp_path):
-    for table in ("predict_requests", "bureau_scores"):
+    for table in ("predict_requests", "batch_requests", "bureau_scores"):
         (tmp_path / table).mkdir()
         shutil.copy(input_path(edge_dir, table), tmp_path / table)
     service = {"source": tmp_path / "predict_requests", "terms": input_path(edge_dir, "model_terms")}
     assert "|999|115|" in run("stream-service", job="latest", **service, output=tmp_path / "latest")
+    assert "|999|115|" in run("compact-latest", output=tmp_path / "latest")
+    logs = {"requests": service["source"], "batches": tmp_path / "batch_requests", "terms": service["terms"]}
+    assert "|2.0.0|" in run("stream-answers", **logs, output=tmp_path / "answers", model_version="2.0.0")
     assert "|constant|18-24|24|" in run("stream-fairness", source=tmp_path / "bureau_scores", output=tmp_path / "rates")
     assert "|a.csv|2|" in run("stream-deliveries", source=csv_folder, output=tmp_path / "raw")

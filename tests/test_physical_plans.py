@@ -69,6 +69,11 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     assert "EqualTo(holdout,valid)" in final_plan(evaluation.threshold_for_recall(spark, tiny_dir))
 
 
+def test_a_score_curve_reads_its_scores_once(spark, tiny_dir):
+    for query in (evaluation.pr_curve, evaluation.evaluate_at_threshold):
+        assert final_plan(query(spark, tiny_dir)).count("FileScan") == 1
+
+
 def test_undeclared_fields_of_batch_members_are_not_read(spark, tiny_dir):
     (read,) = re.findall("ReadSchema: .*", final_plan(serving.batch_summary(spark, tiny_dir)))
     assert "complain" in read and "cashbackamount" not in read

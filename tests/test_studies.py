@@ -74,6 +74,50 @@ def test_fairness_report(spark, small_dir, splits):
     assert report == [pytest.approx(line, abs=1e-4) for line in expected]
 
 
+def test_final_evaluation(spark, small_dir, splits):
+    train, valid, test = splits
+    model = NewtonLogistic(train)
+    threshold, scores = brute_force.recall_threshold(valid[LABEL], model.predict(valid), 0.8), model.predict(test)
+    flagged = scores >= threshold
+    tn, fp, fn, tp = (sum((test[LABEL] == label) & (flagged == flag)) for label in (0, 1) for flag in (0, 1))
+    expected = {
+        "n_test": len(test),
+        "roc_auc": brute_force.roc_auc(test[LABEL], scores),
+        "pr_auc": brute_force.average_precision(test[LABEL], scores),
+        "brier": brute_force.brier(test[LABEL], scores),
+        "threshold": threshold,
+        **{"tn": tn, "fp": fp, "fn": fn, "tp": tp},
+        **{"precision": tp / (tp + fp), "recall": tp / (tp + fn), "fpr": fp / (fp + tn), "tnr": tn / (fp + tn)},
+        "accuracy": (tp + tn) / len(test),
+        "balanced_acc": (tp / (tp + fn) + tn / (fp + tn)) / 2,
+    }
+    assert records(studies.final_evaluation(spark, small_dir)) == [pytest.approx(expected, abs=1e-4)]
+
+
+def test_application_decisions(spark, small_dir, splits):
+    train, valid, _ = splits
+    model = NewtonLogistic(train)
+    applicants = brute_force.read(small_dir, "credit_applications").set_index("application_id").sort_index()
+    decided = studies.application_decisions(spark, small_dir).toPandas().set_index("application_id").sort_index()
+    is_ok = applicants["age"].between(18, 120)
+    assert decided["status"].tolist() == ["ok" if ok else "bad_age" for ok in is_ok]
+    assert decided.loc[~is_ok, ["probability", "flagged"]].isna().all(axis=None)
+
+    (threshold,), ok = set(decided["threshold"]), decided[is_ok]
+    assert threshold == pytest.approx(brute_force.recall_threshold(valid[LABEL], model.predict(valid), 0.8), abs=1e-4)
+    assert ok["probability"].tolist() == pytest.approx(model.predict(applicants[is_ok]), abs=1e-3)
+    assert ok["flagged"].tolist() == (ok["probability"] >= threshold).tolist()
+
+
+def test_the_models_are_good_once_they_have_many_defaults_to_learn_from(spark, medium_dir):
+    final = studies.final_evaluation(spark, medium_dir).first()
+    assert final.tp + final.fn >= 400 and final.roc_auc >= 0.74 and final.brier < 0.25 and 0.7 <= final.recall <= 0.9
+    baseline = studies.baseline_report(spark, medium_dir).first()
+    assert min(baseline.roc_auc_valid, baseline.roc_auc_test) >= 0.74 and baseline.brier_test < 0.25
+    board = dict(studies.model_leaderboard(spark, medium_dir).select("model", "roc_auc").collect())
+    assert board["logistic_regression"] >= 0.74 and min(board["random_forest"], board["gradient_boosting"]) >= 0.82
+
+
 def test_leaderboard_ranks_three_models_on_one_split(spark, small_dir, splits):
     total = sum(map(len, splits))
     board = records(studies.model_leaderboard(spark, small_dir).orderBy("position"))
