@@ -82,7 +82,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then find each again by its URL and describe the record that was read."""
     pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark)
     write_archives(pages, folder, captured_at=datetime.now(UTC))
-    return fetch_pages(pages, folder, with_payload=False)
+    return fetch_pages(pages, folder, with_payload=False).drop("url", "refers_to_url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

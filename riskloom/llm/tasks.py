@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from riskloom.sources import files
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
@@ -89,7 +89,8 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark)
+    # Executors that join later fetch it too, so it has to outlast any scratch scope.
+    folder = files.make_temporary_folder(spark, shared_folder(spark), "riskloom")
     path = f"{folder}/{folder.rpartition('/')[2]}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.full_uri(spark, path))
