@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.rows import identity, join_listed
 from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.layout import evaluate_once
-from riskloom.sources.scratch import materialize
 
 MAX_WIDTH = 16
 """For much wider windows, the generated code grows too long for the JVM to compile."""
@@ -42,12 +41,12 @@ def shingle_passages(passages: DataFrame, shingle_words: int) -> DataFrame:
     return shingled.withColumn("size", F.size("shingles")).drop("text", "words")
 
 
-def bands_needed(size: Column, width: Column, threshold: float, miss_rate: float) -> Column:
-    """How many bands it takes to miss a passage at the threshold with probability ``miss_rate`` at most."""
-    if not (0 < threshold <= 1 and 0 < miss_rate < 1):
-        raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
-    shared = F.greatest(size * threshold, F.lit(1.0))
-    bands = F.ceil(F.log(F.lit(miss_rate)) / F.log1p(-shared / (size + width - 1)))
+def bands_needed(size: Column, shared: Column, width: Column, miss_rate: float) -> Column:
+    """The bands that miss ``shared`` of a passage's ``size`` shingles with probability ``miss_rate`` at most."""
+    if not 0 < miss_rate < 1:
+        raise ValueError("miss_rate must lie strictly between 0 and 1")
+    collision = F.greatest(shared, F.lit(1.0)) / (size + width - 1)
+    bands = F.ceil(F.log(F.lit(miss_rate)) / F.log1p(-collision))
     return F.coalesce(bands, F.lit(1)).cast("int")
 
 
@@ -59,6 +58,8 @@ def find_passages(
     ``passages`` is a stored result of ``shingle_passages`` that also says how to search for each: with ``bands``
     MinHash values of windows that are ``width`` shingles wide and start ``stride`` apart.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     layouts = passages.groupBy(*_LAYOUT).agg(F.max("bands").alias("bands")).collect()
     passages = passages.select("passage", "shingles", "hashes", "size", "bands", *_LAYOUT).dropDuplicates(["passage"])
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -68,7 +69,7 @@ def find_passages(
 
     minimum = F.array_min(F.transform("members", _permute))
     index = _per_band(passages, F.col("hashes")).select("passage", minimum.alias("minimum"))
-    index = broadcast_if_small(materialize(index), _INDEX_ALLOWANCE)
+    index = broadcast_if_small(index, _INDEX_ALLOWANCE)
     collisions = _window_minima(texts, layouts).join(index, "minimum").select("doc_id", "text_hash", "passage")
     candidates = collisions.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list("passage").alias("candidates"))
     lengths = sorted({layout["shingle_words"] for layout in layouts})
@@ -86,17 +87,16 @@ def _window_minima(texts: DataFrame, layouts: list[Row]) -> DataFrame:
     laid_out = (
         hashed.select("doc_id", "text_hash", "hashes", "shingle_words", F.explode(F.array(*literals)).alias("layout"))
         .where((F.col("shingle_words") == F.col("layout.shingle_words")) & (F.size("hashes") > 0))
-        .select("doc_id", "text_hash", "hashes", "layout.*", (F.size("hashes") - 1).alias("last"))
+        .select("doc_id", "text_hash", "hashes", "layout.*")
     )
-    windows = laid_out.withColumn("start", F.explode(F.sequence(F.lit(0), "last", "stride")))
+    windows = laid_out.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("hashes"), "stride")))
     # Spelling the members out keeps the loop over bands in generated code; a lambda would be interpreted.
-    members = [F.get("hashes", F.least(F.col("start") + at, "last")).alias(f"at_{at}") for at in range(widths[-1])]
-    permuted, highest = [_permute(F.col(f"members.at_{at}")) for at in range(widths[-1])], F.lit(2**63 - 1)
+    permuted, highest = [_permute(F.get("members", at)) for at in range(widths[-1])], F.lit(2**63 - 1)
     steps = (
         F.when(F.col("width") >= width, F.least(highest, *permuted[narrower:width]))
         for narrower, width in zip([0, *widths], widths)
     )
-    banded = _per_band(windows, F.struct(*members))
+    banded = _per_band(windows, F.slice("hashes", "start", "width"))
     return banded.select("doc_id", "text_hash", F.least(highest, *steps).alias("minimum"))
 
 
@@ -107,7 +107,7 @@ def _verify(suspects: DataFrame, passages: DataFrame, lengths: list[int], thresh
     return (
         evaluate_once(worded, shingles=F.array_distinct(_shingles(_spell, lengths)))
         .select("doc_id", "text_hash", "candidates", F.explode("shingles").alias("shingle"))
-        .join(broadcast_if_small(materialize(known)), "shingle")
+        .join(broadcast_if_small(known), "shingle")
         .where(F.array_contains("candidates", F.col("passage")))
         .groupBy("doc_id", "text_hash", "passage", "size")
         .agg((F.count_distinct("place") / F.col("size")).alias("containment"))

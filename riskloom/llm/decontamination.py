@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.containment import MAX_WIDTH, bands_needed, find_passages, shingle_passages
 from riskloom.llm.rows import join_listed
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.sources.scratch import materialize
 
 
@@ -43,7 +43,7 @@ def find_leaks(
     """
     passages = _partition_by_size(items, settings)
     found = find_passages(docs, passages, settings.threshold, id_column, text_column)
-    named = join_lookup(found, passages.select("passage", "item_id").distinct(), ["passage"])
+    named = found.join(broadcast_if_small(passages.select("passage", "item_id")), "passage")
     return named.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -63,5 +63,5 @@ def _partition_by_size(items: DataFrame, settings: LeakSettings) -> DataFrame:
     passages = shingle_passages(items.select("item_id", "text"), settings.shingle_words)
     least_size = F.pow(2, F.length(F.bin("size")) - 1).cast("int")
     width = F.least(least_size, F.lit(MAX_WIDTH))
-    bands = bands_needed(least_size, width, settings.threshold, settings.miss_rate)
+    bands = bands_needed(least_size, least_size * settings.threshold, width, settings.miss_rate)
     return materialize(passages.withColumns({"width": width, "stride": width, "bands": bands}))

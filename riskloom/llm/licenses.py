@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.containment import MAX_WIDTH, bands_needed, find_passages, shingle_passages
 from riskloom.llm.license_templates import TEMPLATES
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.sources.scratch import materialize
 
 
@@ -16,7 +16,8 @@ class ScanSettings:
     """A template matches a document that holds ``threshold`` of its distinct shingles.
 
     Windows are ``window`` shingles wide and start ``stride`` apart. Each template gets as many bands as it takes for
-    a match to collide with probability ``1 - miss_rate`` or more.
+    a match to collide with probability ``1 - miss_rate`` or more. A template of a single shingle meets windows of its
+    own length, one at every word, where one band is certain to collide.
     """
 
     shingle_words: int = 5
@@ -51,12 +52,14 @@ def scan_licenses(
     one by one and reported together.
     """
     passages = shingle_passages(templates.select("family", "license", "text"), settings.shingle_words)
-    width = F.lit(settings.window)
-    bands = bands_needed(F.col("size"), width, settings.threshold, settings.miss_rate)
-    passages = materialize(passages.withColumns({"width": width, "stride": F.lit(settings.stride), "bands": bands}))
+    size = F.col("size")
+    width, stride = (F.when(size > 1, length).otherwise(1) for length in (settings.window, settings.stride))
+    least_shared = F.ceil(F.round(size * settings.threshold, 9))
+    bands = bands_needed(size, least_shared, width, settings.miss_rate)
+    passages = materialize(passages.withColumns({"width": width, "stride": stride, "bands": bands}))
 
     found = find_passages(docs, passages, settings.threshold, id_column, text_column)
-    named = join_lookup(found, passages.select("passage", "family", "license").distinct(), ["passage"])
+    named = found.join(broadcast_if_small(passages.select("passage", "family", "license")), "passage")
     matches = named.groupBy("doc_id", "family", "license").agg(F.max("containment").alias("containment"))
     best = F.max("containment").over(Window.partitionBy("doc_id", "family"))
     return matches.withColumn("best", best).where(F.col("containment") == F.col("best")).drop("best")
