@@ -106,9 +106,11 @@ def fetch_pages(urls: DataFrame, folder: str, url_column: str = "url", with_payl
                     yield _parse_record(gzip.decompress(archive.read_at(capture["length"], capture["offset"])))
 
     captures = find_captures(urls.select(_target(F.col(url_column)).alias("url")), f"{folder}/index")
+    # These rows are tiny beside the records that they point to, so adaptive execution must not merge their tasks.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_file_order = (
         captures.select("filename", "offset", "length")
-        .repartition("filename", F.shiftright("offset", _READ_SPAN_BITS))
+        .repartition(tasks, "filename", F.shiftright("offset", _READ_SPAN_BITS))
         .sortWithinPartitions("filename", "offset")
     )
     schema = RECORDS if with_payload else RECORDS.remove(RECORDS.get_field_index("payload"))
