@@ -23,7 +23,7 @@ _IDS, _MASK = pa.list_(pa.int32()), pa.list_(pa.int8())
 _FORMATTED = pa.schema(
     {
         "pair_id": pa.int64(),
-        "part": pa.int64(),
+        "part": pa.struct({"unnumbered": pa.bool_(), "from_turn": pa.int64(), "slice": pa.int64()}),
         "n_prompt_turns": pa.int32(),
         **{piece: pa.string() for piece in _PIECES},
         "prompt_ids": _IDS,
@@ -33,17 +33,16 @@ _FORMATTED = pa.schema(
         "rejected_mask": _MASK,
     }
 )
-_LAST = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """``turns_per_part`` bounds how many turn numbers of a conversation are gathered in one row."""
+    """How turns are rendered. A row holds about ``2**part_bits`` messages of each side at most."""
 
     turn_start: str = "<|im_start|>"
     turn_end: str = "<|im_end|>"
     trained_role: str = "assistant"
-    turns_per_part: int = 1024
+    part_bits: int = 10
 
 
 def format_preferences(
@@ -56,14 +55,15 @@ def format_preferences(
     """Pair two tables of messages (an integer id, ``turn``, ``role``, ``text``) that number their turns alike.
 
     Returns ``pair_id``, ``part``, ``n_prompt_turns``, the texts ``prompt``, ``chosen`` and ``rejected``, the token ids
-    of each, and the masks of the two completions. Nothing is truncated. A pair is one row, unless its turn numbers
-    span several parts; each column of its rows, joined in order of ``part``, then gives the whole.
+    of each, and the masks of the two completions. Nothing is truncated. A pair is one row, unless it is too long for
+    one part; each column of its rows, joined in order of ``part``, then gives the whole.
 
-    Messages are ordered by turn, role and text, and repeated rows count once. Those without a turn come last, in a
-    null part. A null text is empty, a null role is ``unknown``, and a null id is one pair. Equal conversations are
-    all prompt, and one that lacks its other side is all completion.
+    Repeated rows count once. Messages that share a turn are ordered by a hash, and those without one come last, in a
+    part of their own. A null text is empty, a null role is ``unknown``, and a null id is one pair.
+    Equal conversations are all prompt, and one that lacks its other side is all completion.
     """
-    messages = _messages(chosen, "chosen", id_column, template).union(_messages(rejected, "rejected", id_column, template))
+    sides = (_messages(rows, side, id_column) for side, rows in zip(_SIDES, (chosen, rejected)))
+    messages = _with_part(DataFrame.union(*sides), template.part_bits)
     parts = join_lookup(_gather(messages, F.col("message")), _early_divergences(messages), ["pair_id"])
 
     agreement = F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right))
@@ -72,7 +72,7 @@ def format_preferences(
     split = parts.withColumn("n_prompt_turns", F.when(F.col("part") > F.col("diverged"), 0).otherwise(common_prefix))
     pieces = split.select(
         "pair_id",
-        F.nullif("part", F.lit(_LAST)).alias("part"),
+        "part",
         n_shared,
         F.slice("chosen", 1, n_shared).alias("prompt"),
         *(F.slice(side, n_shared + 1, F.size(side)).alias(side) for side in _SIDES),
@@ -94,16 +94,26 @@ def format_preferences(
     return map_batches(pieces, format_batches, _FORMATTED)
 
 
-def _messages(rows: DataFrame, side: str, id_column: str, template: ChatTemplate) -> DataFrame:
-    turn = F.col("turn").cast("long")
-    message = F.struct(
-        turn.alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+def _messages(rows: DataFrame, side: str, id_column: str) -> DataFrame:
+    turn = F.col("turn").cast("long").alias("turn")
+    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    message = F.struct(turn, F.xxhash64(turn, role, text).alias("hash"), role, text).alias("message")
+    return rows.select(F.col(id_column).cast("long").alias("pair_id"), F.lit(side).alias("side"), message)
+
+
+def _with_part(messages: DataFrame, part_bits: int) -> DataFrame:
+    """A part is a block of turn numbers. A block that is crowded, since turns repeat, is cut by turn and hash."""
+    turn, slice_bits = F.col("message.turn"), F.col("slice_bits")
+    blocks = messages.withColumn("block", F.shiftleft(F.shiftright(turn, part_bits), part_bits))
+    # Both sides are counted, so a slice is half full on average, which leaves room for chance.
+    needed_bits = F.ceil(F.log2(F.count("*"))).cast("int") - part_bits
+    crowded = blocks.groupBy("pair_id", "block").agg(needed_bits.alias("slice_bits")).where(slice_bits > 1)
+    part = F.struct(
+        turn.isNull().alias("unnumbered"),
+        F.when(slice_bits.isNotNull(), turn).otherwise(F.col("block")).alias("from_turn"),
+        F.zeroifnull(F.expr("shiftright(message.hash, 64 - slice_bits)")).alias("slice"),
     )
-    part = F.coalesce(F.call_function("div", turn, F.lit(template.turns_per_part)), F.lit(_LAST))
-    pair_id = F.col(id_column).cast("long")
-    return rows.select(pair_id.alias("pair_id"), part.alias("part"), F.lit(side).alias("side"), message.alias("message"))
+    return join_lookup(blocks, crowded, ["pair_id", "block"]).select("pair_id", part.alias("part"), "side", "message")
 
 
 def _gather(messages: DataFrame, value: Column) -> DataFrame:
@@ -115,7 +125,7 @@ def _gather(messages: DataFrame, value: Column) -> DataFrame:
 def _early_divergences(messages: DataFrame) -> DataFrame:
     """The part in which the sides first differ, for the few pairs that go on after it. Only hashes are shuffled."""
     diverged = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("part")))
-    pairs = _gather(messages, F.xxhash64("message")).groupBy("pair_id")
+    pairs = _gather(messages, F.col("message.hash")).groupBy("pair_id")
     return pairs.agg(F.when(diverged < F.max("part"), diverged).alias("diverged")).dropna(subset="diverged")
 
 
