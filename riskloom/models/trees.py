@@ -1,8 +1,8 @@
 """Tree ensembles on median-filled features, without scaling or class weights.
 
 Spark ML draws bootstraps and bin edges partition by partition. So every fit first deals its rows by their content
-into ``spark.riskloom.fit.partitions`` sorted partitions, by default one per core. The same rows, seed and setting
-then give the same model, however the input is laid out. Raise the setting until a partition fits in memory.
+into sorted ``partitions``, by default ``fit_partitions``. The same rows, seed and number of partitions then give the
+same model, however the input is laid out.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels
@@ -47,6 +47,12 @@ class TreeModel:
         return scored.withColumn(output, vector_to_array("_probabilities")[1]).drop(*working_columns)
 
 
+def fit_partitions(spark: SparkSession, fits_at_once: int = 1) -> int:
+    """The setting ``spark.riskloom.fit.partitions``. Without it, a fit's share of the cores, and at least 2."""
+    share_of_cores = max(spark.sparkContext.defaultParallelism // fits_at_once, 2)
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or share_of_cores)
+
+
 def fit_random_forest(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -54,12 +60,13 @@ def fit_random_forest(
     trees: int = 300,
     max_depth: int = 6,
     seed: int = SEED,
+    partitions: int | None = None,
 ) -> TreeModel:
     """A forest of bootstrapped trees, each split chosen among the square root of the features."""
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    return _fit(RANDOM_FOREST, forest, train, features, label)
+    return _fit(RANDOM_FOREST, forest, train, features, label, partitions)
 
 
 def fit_gradient_boosting(
@@ -70,28 +77,30 @@ def fit_gradient_boosting(
     max_depth: int = 3,
     learning_rate: float = 0.1,
     seed: int = SEED,
+    partitions: int | None = None,
 ) -> TreeModel:
     """Trees boosted for log loss, on features cut into 255 bins and with at least 20 rows in a leaf."""
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, seed=seed
     )
-    return _fit(GRADIENT_BOOSTING, boosting, train, features, label)
+    return _fit(GRADIENT_BOOSTING, boosting, train, features, label, partitions)
 
 
-def _fit(kind: str, estimator: Estimator, train: DataFrame, features: Sequence[str], label: str) -> TreeModel:
+def _fit(
+    kind: str, estimator: Estimator, train: DataFrame, features: Sequence[str], label: str, partitions: int | None
+) -> TreeModel:
     require_both_labels(train, label)
     inputs = fit_fills(train, features)
+    examples = _dealt_examples(train, inputs, label, partitions or fit_partitions(train.sparkSession))
     # Spark ML pairs rows with their training state by position, so a lost partition must come back in the same order.
-    ensemble = estimator.fit(checkpoint(_dealt_examples(train, inputs, label)))
+    ensemble = estimator.fit(checkpoint(examples))
     # The rows to be scored may have columns of their own under Spark ML's default names.
     ensemble.setFeaturesCol("_features").setProbabilityCol("_probabilities")
     return TreeModel(kind, inputs, ensemble.setRawPredictionCol("_margins").setPredictionCol("_prediction"))
 
 
-def _dealt_examples(train: DataFrame, inputs: Sequence[ModelInput], label: str) -> DataFrame:
+def _dealt_examples(train: DataFrame, inputs: Sequence[ModelInput], label: str, partitions: int) -> DataFrame:
     """All training rows in a layout that follows from their content. Many copies of a row are dealt in small lots."""
-    spark = train.sparkSession
-    partitions = int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
     values = F.array(*(feature.column() for feature in inputs))
     counted = train.groupBy(values.alias("values"), F.col(label).cast("int").alias("label")).count()
     lots = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_LOT))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.models.logistic import fit_logistic, fit_logistic_for_penalties
 from riskloom.models.selection import as_scores, compare, mark_best, measure_predictions, predict_out_of_fold, stack
-from riskloom.models.trees import fit_gradient_boosting
+from riskloom.models.trees import fit_gradient_boosting, fit_partitions
 from riskloom.operators.cleaning import keep_labelled, keep_trainable
 from riskloom.operators.features import ENGINEERED_FEATURES, Engineering
 from riskloom.operators.ranking import ranking_metrics
@@ -59,9 +59,11 @@ def boosting_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     All depths share their folds, and every fit grows all its trees on all rows of the other folds.
     """
     folded = assign_folds(keep_trainable(keyed_raw_records(spark, data_dir)), LABEL, ORIGIN, BOOSTING_FOLDS)
+    partitions = fit_partitions(spark, fits_at_once=BOOSTING_FOLDS * len(BOOSTING_DEPTHS))
 
     def predict(depth: int) -> DataFrame:
-        return predict_out_of_fold(folded, BOOSTING_FOLDS, partial(fit_gradient_boosting, max_depth=depth))
+        fit = partial(fit_gradient_boosting, max_depth=depth, partitions=partitions)
+        return predict_out_of_fold(folded, BOOSTING_FOLDS, fit)
 
     predictions = stack(map_concurrently(spark, predict, BOOSTING_DEPTHS), "max_depth", "fold_no", LABEL, "probability")
     folds = measure_predictions(predictions, ["max_depth", "fold_no"])

@@ -80,7 +80,7 @@ def test_trees_learn_from_every_row_whatever_the_layout(spark, tiny_dir, fit):
         first, second = (fit(layout, trees=5) for layout in (train.coalesce(1), train.repartition(11)))
     assert first.ensemble.getNumTrees == 5
     assert records(first.predict(rows).select("probability")) == records(second.predict(rows).select("probability"))
-    assert trees._dealt_examples(train, first.inputs, LABEL).count() == train.count()
+    assert trees._dealt_examples(train, first.inputs, LABEL, 3).count() == train.count()
 
 
 def test_the_logistic_optimum_is_found_on_many_partitions(spark, small_dir, train):
@@ -202,8 +202,17 @@ def test_feature_lift_compares_the_two_optima(spark, small_dir, train, applicant
     assert not scores
 
 
-def test_depth_search_picks_the_best_cross_validated_depth(spark, small_dir, train):
+def test_depth_search_picks_the_best_cross_validated_depth(spark, small_dir, train, monkeypatch):
+    fits = []
+
+    def fit_and_note(rows, **options):
+        model = fit_gradient_boosting(rows, **options)
+        fits.append((rows.count(), model.ensemble.getNumTrees))
+        return model
+
+    monkeypatch.setattr(tuning, "fit_gradient_boosting", fit_and_note)
     report = records(tuning.boosting_depth_search(spark, small_dir))
+    assert fits == [(pytest.approx(len(train) * 2 / 3, abs=2), 100)] * 9
     assert sorted((line["max_depth"], line["n"]) for line in report) == [(depth, len(train)) for depth in (2, 4, 6)]
     assert all(0.76 < line["min_roc_auc"] < line["mean_roc_auc"] < line["max_roc_auc"] < 0.92 for line in report)
     assert [line for line in report if line["is_best"]] == [max(report, key=lambda line: line["mean_roc_auc"])]
