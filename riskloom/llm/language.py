@@ -17,7 +17,7 @@ from riskloom.llm.crf import forward_backward
 from riskloom.llm.rows import spare_name
 from riskloom.llm.tasks import CHUNK_BYTES, offsets_of, places_in_runs, text_function
 from riskloom.llm.training import softmax, training_sample
-from riskloom.llm.words import Words, split_words, subword_features, sum_rows
+from riskloom.llm.words import Words, split_words, subword_features, sum_features, sum_rows
 
 UNDETERMINED = "und"
 
@@ -47,6 +47,10 @@ class LanguageSettings:
     max_bytes: int = 8 * 2**20
     seed: int = 42
 
+    def buckets(self, vocabulary: pa.StringArray) -> pa.ListArray:
+        """The hash buckets of each word, its n-grams and its affixes."""
+        return subword_features(vocabulary, self.bucket_bits, self.ngram_sizes, self.affix_sizes)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -67,8 +71,9 @@ class LanguageModel:
         share. A null text, a text without letters, and any text under a model that had nothing to learn from, is
         ``und`` with score 0 and no spans.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION, 2 * CHUNK_BYTES)
+        spark = docs.sparkSession
+        shared = spark.sparkContext.broadcast(self)
+        predict = text_function(spark, lambda texts: shared.value.predict(texts), _PREDICTION, 2 * CHUNK_BYTES)
         result = spare_name(docs, "prediction")
         predicted = docs.withColumn(result, predict(F.col(text_column)))
         return predicted.withColumns({name: F.col(result)[name] for name in _PREDICTION.names}).drop(result)
@@ -78,7 +83,8 @@ class LanguageModel:
         if not self.languages:
             return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _PREDICTION)
         words = _lettered_words(texts)
-        potentials = self._potentials(*self._features(words.vocabulary))
+        spelling = sum_features(self.weights, words.vocabulary, self.settings.buckets)
+        potentials = self.potentials(spelling, self.listings(words.vocabulary))
         marginals = forward_backward(potentials, words.codes, words.offsets, np.exp(self.transitions)).marginals
         n_words = np.diff(words.offsets)
         expected = sum_rows(marginals, np.arange(len(marginals)), words.offsets).astype(np.float64)
@@ -88,16 +94,14 @@ class LanguageModel:
         spans = _spans(marginals.argmax(axis=1), words.offsets, names)
         return pa.StructArray.from_arrays([best, pa.array(score), spans], type=_PREDICTION)
 
-    def _features(self, vocabulary: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
-        """Each word's hash buckets, and a 0 or 1 for every language's lexicon."""
-        settings = self.settings
-        buckets = subword_features(vocabulary, settings.bucket_bits, settings.ngram_sizes, settings.affix_sizes)
+    def listings(self, vocabulary: pa.StringArray) -> np.ndarray:
+        """For each word, a 0 or 1 for every language's lexicon."""
         entry = pc.index_in(vocabulary, self.lexicon_words).fill_null(len(self.lexicon_words)).to_numpy()
-        return buckets, np.pad(self.lexicons, ((0, 1), (0, 0))).take(entry, axis=0)
+        return np.pad(self.lexicons, ((0, 1), (0, 0))).take(entry, axis=0)
 
-    def _potentials(self, buckets: pa.ListArray, listed: np.ndarray) -> np.ndarray:
-        scores = sum_rows(self.weights, buckets.values.to_numpy(), buckets.offsets.to_numpy())
-        return softmax(scores + listed @ self.weights[-len(self.languages) :])
+    def potentials(self, spelling: np.ndarray, listings: np.ndarray) -> np.ndarray:
+        """How well each word fits each language on its own, from the summed weights of its buckets and its listings."""
+        return softmax(spelling + listings @ self.weights[-len(self.languages) :])
 
 
 def fit_language_model(
@@ -109,12 +113,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Maximise the conditional likelihood of spliced chains with AdaGrad.
 
-    Rows with a null id or label, or without a letter, teach nothing, and repeated rows count once. The same rows and
-    settings always give the same model.
+    Rows with a null label or without a letter teach nothing, and repeated rows count once. The same rows and settings
+    always give the same model.
     """
-    labels = docs.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("string").alias("label"))
-    bounds = (settings.max_documents, settings.max_bytes)
-    sample = training_sample(docs, labels, *bounds, settings.seed, True, id_column, text_column)
+    label = F.col(label_column).cast("string").alias("label")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), label)
+    sample = training_sample(texts, settings.max_documents, settings.max_bytes, settings.seed, balanced=True)
     words = _lettered_words(sample["text"].combine_chunks())
     merged = words.vocabulary.dictionary_encode()
     has_words = np.diff(words.offsets) > 0
@@ -126,7 +130,8 @@ def fit_language_model(
     listed = lexicons.any(axis=1)
     weights = np.zeros((2**settings.bucket_bits + len(languages), len(languages)), np.float32, order="F")
     transitions = np.zeros((len(languages), len(languages)), np.float32)
-    model = LanguageModel(settings, list(languages), words.vocabulary.filter(listed), lexicons[listed], weights, transitions)
+    lexicon_words = words.vocabulary.filter(listed)
+    model = LanguageModel(settings, list(languages), lexicon_words, lexicons[listed], weights, transitions)
     if model.languages:
         _train(model, words, word_labels)
     return model
@@ -152,13 +157,13 @@ def _lexicons(words: Words, word_labels: np.ndarray, n_languages: int, size: int
 
 def _train(model: LanguageModel, words: Words, word_labels: np.ndarray) -> None:
     random = np.random.default_rng(model.settings.seed)
-    buckets, listed = model._features(words.vocabulary)
+    buckets, listings = model.settings.buckets(words.vocabulary), model.listings(words.vocabulary)
     parameters = (model.weights, model.transitions)
     squares = [np.ones_like(values) for values in parameters]
     for _ in range(model.settings.steps):
         places, offsets = _splice(words.offsets, model.settings, random)
-        codes = words.codes[places]
-        gradients = _gradients(model, buckets.take(codes), listed[codes], word_labels[places], offsets)
+        used, codes = np.unique(words.codes[places], return_inverse=True)
+        gradients = _gradients(model, buckets.take(used), listings[used], codes, offsets, word_labels[places])
         for values, square, gradient in zip(parameters, squares, gradients):
             square += gradient**2
             values += model.settings.learning_rate * gradient / np.sqrt(square)
@@ -174,19 +179,25 @@ def _splice(offsets: np.ndarray, settings: LanguageSettings, random: np.random.G
 
 
 def _gradients(
-    model: LanguageModel, buckets: pa.ListArray, listed: np.ndarray, labels: np.ndarray, offsets: np.ndarray
+    model: LanguageModel,
+    buckets: pa.ListArray,
+    listings: np.ndarray,
+    codes: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Observed minus expected counts of every feature and transition."""
-    places = np.arange(len(labels))
-    posterior = forward_backward(model._potentials(buckets, listed), places, offsets, np.exp(model.transitions))
+    """Observed minus expected counts of every feature and transition. ``codes`` pick among the described words."""
+    places, bucket_ids, bucket_offsets = np.arange(len(codes)), buckets.values.to_numpy(), buckets.offsets.to_numpy()
+    potentials = model.potentials(sum_rows(model.weights, bucket_ids, bucket_offsets), listings)
+    posterior = forward_backward(potentials, codes, offsets, np.exp(model.transitions))
     surprise = -posterior.marginals
     surprise[places, labels] += 1
 
     by_feature = np.empty_like(model.weights)
-    bucket_ids, n_buckets = buckets.values.to_numpy(), np.diff(buckets.offsets.to_numpy())
     for language, own in enumerate(surprise.T):
-        by_feature[:, language] = np.bincount(bucket_ids, np.repeat(own, n_buckets), len(by_feature))
-    by_feature[-len(model.languages) :] = listed.T @ surprise
+        by_word = np.bincount(codes, own)
+        by_feature[:, language] = np.bincount(bucket_ids, np.repeat(by_word, np.diff(bucket_offsets)), len(by_feature))
+        by_feature[-len(model.languages) :, language] = by_word @ listings
 
     by_transition = -posterior.transitions
     followers = np.setdiff1d(places, offsets)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import CHUNK_BYTES, chunks, text_function
 from riskloom.llm.training import softmax, training_sample
-from riskloom.llm.words import Words, split_words, subword_features, sum_rows
+from riskloom.llm.words import Words, split_words, subword_features, sum_features, sum_rows
 
 THRESHOLD = 0.3
 
@@ -40,6 +40,10 @@ class QualitySettings:
     max_bytes: int = 16 * 2**20
     seed: int = 42
 
+    def buckets(self, vocabulary: pa.StringArray) -> pa.ListArray:
+        """The hash buckets of each word and its n-grams."""
+        return subword_features(vocabulary, self.bucket_bits, self.ngram_sizes)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -69,8 +73,8 @@ class QualityModel:
         settings, bias = self.settings, self.bias
 
         def probability(texts: pa.Array) -> pa.Array:
-            words, features = _read(texts, settings)
-            by_word = sum_rows(table.value, features.values.to_numpy(), features.offsets.to_numpy())
+            words = _read(texts)
+            by_word = sum_features(table.value, words.vocabulary, settings.buckets)
             by_text = sum_rows(by_word.astype(np.float64), words.codes, words.offsets)
             return pa.array(softmax(by_text[:, :-1] / np.maximum(by_text[:, -1:], 1) + bias)[:, 1])
 
@@ -92,26 +96,24 @@ def fit_quality_model(
     """
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).alias("label"))
     marks = marks.where(F.col("label").isin(0, 1))
-    bounds = (settings.max_documents, settings.max_bytes)
-    sample = training_sample(docs, marks, *bounds, settings.seed, id_column=id_column, text_column=text_column)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = training_sample(texts, settings.max_documents, settings.max_bytes, settings.seed, marks)
     bags = _bags(sample["text"].combine_chunks(), settings)
     return _descend([(bag, int(mark)) for bag, mark in zip(bags, sample["label"].to_pylist()) if len(bag[0])], settings)
 
 
-def _read(texts: pa.Array, settings: QualitySettings) -> tuple[Words, pa.ListArray]:
-    """The texts' words, and the buckets of each vocabulary entry."""
+def _read(texts: pa.Array) -> Words:
     words = split_words(texts)
     repeats = np.diff(words.codes, prepend=-1, append=-1) == 0
     repeats[words.offsets] = False
     codes = np.where(repeats[:-1], len(words.vocabulary), words.codes)
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_REPEAT_WORD])])
-    features = subword_features(vocabulary, settings.bucket_bits, settings.ngram_sizes)
-    return Words(vocabulary, codes, words.offsets), features
+    return Words(pa.concat_arrays([words.vocabulary, pa.array([_REPEAT_WORD])]), codes, words.offsets)
 
 
 def _bags(texts: pa.Array, settings: QualitySettings) -> Iterator[Bag]:
     for chunk in chunks(texts, CHUNK_BYTES):
-        words, features = _read(texts[chunk], settings)
+        words = _read(texts[chunk])
+        features = settings.buckets(words.vocabulary)
         for codes in np.split(words.codes, words.offsets[1:-1]):
             buckets, counts = np.unique(features.take(codes).values.to_numpy(), return_counts=True)
             yield buckets, (counts / counts.sum()).astype(np.float32)

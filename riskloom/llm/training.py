@@ -16,24 +16,25 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def training_sample(
-    docs: DataFrame,
-    labels: DataFrame,
+    texts: DataFrame,
     max_documents: int,
     max_bytes: int,
     seed: int,
+    labels: DataFrame | None = None,
     balanced: bool = False,
-    id_column: str = "doc_id",
-    text_column: str = "text",
 ) -> pa.Table:
     """Fetch whole labelled texts (``text``, ``label``): at most ``max_documents``, of ``max_bytes`` in all.
 
-    ``labels`` has the columns ``doc_id`` and ``label``. Rows without an id, label or text are not used, and repeated
-    rows count once. A hash picks the rows, so the sample does not depend on the table's layout; ``balanced`` gives
-    every label about the same number. If they weigh too much together, the longest stay out.
+    ``texts`` has ``id`` and ``text``, and a ``label`` unless the table ``labels`` gives one by ``doc_id``. Rows without
+    a label or text are not used, and repeated rows count once. A hash picks the rows, so the sample does not depend on
+    the table's layout; ``balanced`` gives every label about the same number. If they weigh too much together, the
+    longest stay out.
     """
-    known = labels.select("doc_id", "label").dropna().distinct()
-    sizes = docs.select(*identity(id_column, text_column), F.octet_length(text_column).alias("size"))
-    labelled = materialize(sizes.where(F.col("size") > 0).distinct().join(known, "doc_id"))
+    own_label = texts.drop("id", "text").columns
+    labelled = texts.select(*identity("id", "text"), F.octet_length("text").alias("size"), *own_label).distinct()
+    if labels is not None:
+        labelled = labelled.join(labels.distinct(), "doc_id")
+    labelled = materialize(labelled.where(F.col("label").isNotNull() & (F.col("size") > 0)))
     priority = uniform(F.lit(seed), F.col("doc_id"), F.col("text_hash"))
     if balanced:
         labelled = join_lookup(labelled, labelled.groupBy("label").count(), ["label"])
@@ -42,8 +43,8 @@ def training_sample(
     bytes_so_far = F.sum("size").over(Window.orderBy("size", "priority", "label"))
     chosen = drawn.withColumn("bytes_so_far", bytes_so_far).where(F.col("bytes_so_far") <= max_bytes)
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = join_listed(texts, chosen, "inner", "id", "text").select("priority", "label", "text").distinct()
+    fetched = join_listed(texts.select("id", "text"), chosen, "inner", "id", "text")
+    sample = fetched.select("priority", "label", "text").distinct()
     return sample.toArrow().sort_by([("priority", "ascending"), ("label", "ascending")]).select(["text", "label"])
 
 

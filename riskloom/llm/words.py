@@ -1,18 +1,20 @@
 """A batch of texts as words, so that work on spelling is done once for each distinct word."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskloom.llm.tasks import offsets_of, places_in_runs
+from riskloom.llm.tasks import chunks, offsets_of, places_in_runs
 
 # Odd multipliers with well-spread bits, as used in multiplicative hashing.
 _STEP = np.uint32(0x9E3779B1)
 _SCRAMBLE = np.uint32(0x85EBCA6B)
 
+_SPELLING_BYTES_PER_STEP = 2**18
+
 
 @dataclass(frozen=True)
 class Words:
@@ -69,6 +71,17 @@ def subword_features(
     return pa.ListArray.from_arrays(offsets_of(counts), scramble(hashes[present]) >> (32 - bucket_bits))
 
 
+def sum_features(
+    table: np.ndarray, vocabulary: pa.StringArray, features_of: Callable[[pa.StringArray], pa.ListArray]
+) -> np.ndarray:
+    """For each word, the sum of its features' rows of the table. Only a few words' features exist at a time."""
+    sums = np.empty((len(vocabulary), table.shape[1]), table.dtype)
+    for step in chunks(vocabulary, _SPELLING_BYTES_PER_STEP):
+        features = features_of(vocabulary[step])
+        sums[step] = sum_rows(table, features.values.to_numpy(), features.offsets.to_numpy())
+    return sums
+
+
 def sum_rows(table: np.ndarray, picks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each run of ``picks``, the sum of the picked rows of the table; zeros for an empty run."""
     sums = np.zeros((len(offsets) - 1, table.shape[1]), table.dtype)
