@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
-from riskloom.operators.layout import slice_count, with_fixed_tasks
+from riskloom.operators.layout import with_fixed_tasks
 from riskloom.schemas.credit import HEADER_LINE, LINES, RECORD
 from riskloom.sources import files
 from riskloom.sources.inputs import file_stream
@@ -18,6 +18,13 @@ from riskloom.sources.scratch import scratch_folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# No line holds a line feed. With that as every special character, the CSV writer adds nothing to a line.
+_VERBATIM = {
+    **dict.fromkeys(["sep", "quote", "comment", "lineSep"], "\n"),
+    **dict.fromkeys(["ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"], "false"),
+    "emptyValue": "",
+}
+
 # The table of blocks has a row for every 128 MB or so. Shuffling instead of broadcasting it would move all the text.
 _BLOCK_ALLOWANCE = 8
 
@@ -87,29 +94,24 @@ def _number_lines(text: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("read_order") + F.col("shift")).select(*LINES)
 
 
-def restore_csv_files(lines: DataFrame, min_lines_per_part: int = 10_000) -> str:
+def restore_csv_files(lines: DataFrame, max_lines_per_part: int = 10_000_000) -> str:
     """Write archived lines back as headed CSV files in a scratch folder, and return the folder.
 
-    A long delivery is cut into parts, each with a header, so that no task has to write all of it.
-    Not every name is a safe path, so parts go by a digest of it; see ``with_delivery_names``.
+    Nothing is shuffled: each task writes what it has read of a delivery as parts with a header of their own.
+    Records stay as they are, but line ends, empty lines and line numbers do not. Not every name is a safe path, so
+    parts go by a digest of it; see ``with_delivery_names``.
     """
-    lines_per_part = max(lines.count() // slice_count(lines.sparkSession), min_lines_per_part)
-    part = F.concat_ws("_", F.sha1("file_name"), F.floor(F.col("line_no") / lines_per_part))
-    records = lines.where(F.col("line_no") != HEADER_LINE).select(part.alias("part"), "line_no", "line_text")
-    header = F.when(F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1, ",".join(RECORD))
     folder = f"{scratch_folder(lines.sparkSession)}/deliveries"
-    (
-        records.withColumn("line_text", F.concat_ws("\n", header, "line_text"))
-        .sortWithinPartitions("part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("part")
-        .text(folder)
-    )
+    records = lines.where(F.col("line_no") != HEADER_LINE)
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    headed = records.select(F.sha1("file_name").alias("delivery"), text.alias(",".join(RECORD)))
+    writer = headed.write.partitionBy("delivery").options(**_VERBATIM, maxRecordsPerFile=max_lines_per_part)
+    writer.csv(folder, header=True)
     return folder
 
 
 def with_delivery_names(restored: DataFrame, archive: DataFrame) -> DataFrame:
     """Give rows read from restored files the ``file_name`` under which the archive knows their delivery."""
     names = archive.select("file_name").distinct().withColumn("digest", F.sha1("file_name"))
-    digests = restored.withColumn("digest", F.regexp_extract("file_name", "^part=([0-9a-f]+)_", 1)).drop("file_name")
+    digests = restored.withColumn("digest", F.regexp_extract("file_name", "^delivery=([0-9a-f]+)/", 1)).drop("file_name")
     return join_lookup(digests, names, ["digest"]).select(restored.columns)

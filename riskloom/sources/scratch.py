@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "riskloom")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

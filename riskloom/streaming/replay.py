@@ -8,7 +8,6 @@ from riskloom.models.logistic import fit_logistic
 from riskloom.models.store import save_model
 from riskloom.plans.datasets import delivered_lines, model_in_service, training_rows
 from riskloom.schemas.credit import RECORD
-from riskloom.sources import files
 from riskloom.sources.csv_files import restore_csv_files, watch_csv_folder, with_delivery_names
 from riskloom.sources.inputs import INPUT_SCHEMAS, input_path, read_input, watch_parquet_folder
 from riskloom.sources.scratch import scratch_folder
@@ -72,6 +71,6 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV files restored from the archive a few at a time, and return the raw table."""
     archive = delivered_lines(spark, data_dir)
     landing = restore_csv_files(archive)
-    files_per_batch = len(files.child_names(spark, landing)) // PIECES + 1
+    files_per_batch = len(spark.read.text(landing, recursiveFileLookup=True).inputFiles()) // PIECES + 1
     records = RawIngest(spark, scratch_folder(spark)).catch_up(watch_csv_folder(spark, landing, files_per_batch))
     return with_delivery_names(records.select("file_name", *RECORD), archive)
