@@ -23,6 +23,7 @@ Weights = Callable[[Column], Column]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BINS_PER_E_FOLD = 2
+_STEADY_SAMPLE_SIZE = 256
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class MixSettings:
 
     The mix has ``share`` times the size of the corpus, and no source more than ``max_epochs`` times its own size.
     Inclusion probabilities follow a document's size to the power ``size_power``; 0 makes them equal. A sample of
-    fixed count still varies in words, so each source keeps the nearest of ``draws`` independent samples.
+    fixed count still varies in words, so each source keeps the nearest of ``draws`` independent samples. Samples of
+    only a few documents vary more, and get correspondingly more draws.
     """
 
     share: float = 1.0
@@ -194,9 +196,10 @@ def _cutoffs(sized: DataFrame, designs: DataFrame, settings: MixSettings) -> Dat
     # A sample ends close to log odds ratio 0. Bins widen geometrically from there, so they are few, and the one in
     # which it ends holds about the square root of its count.
     bin_no = F.floor(_BINS_PER_E_FOLD * F.asinh(rank * F.col("sample_size")))
+    spread = F.sqrt(F.greatest(F.try_divide(F.lit(_STEADY_SAMPLE_SIZE), plan["sample_size"]), F.lit(1.0)))
     ranked = (
         _beside_plan(sized, doc["source"], designs, "plan")
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(settings.draws))))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.ceil(settings.draws * spread).cast("int"))))
         .withColumn("rank", _log_odds_ratio(doc, plan, F.col("draw"), settings))
         .select("doc.source", "doc.size", "plan.sample_size", "plan.sample_words", "draw", "rank")
         .where(rank.isNotNull() & (F.col("sample_size") > 0))
