@@ -48,7 +48,7 @@ def write_token_files(
 
     Returns the manifest. ``folder`` must be new or empty. A shard is closed soon after ``shard_tokens`` ids, at a
     document's end. A null or empty text is its end id alone. Null ids come first. Rows that share an id are all
-    written, in order of text. An empty table gives an empty manifest.
+    written, in order of their texts' hashes. An empty table gives an empty manifest.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("percentile must lie between 0 and 100")
@@ -64,10 +64,11 @@ def write_token_files(
             row = (TaskContext.get().partitionId(), sequence, shard.name, *counts)
             yield pa.record_batch([[value] for value in row], _SHARDS)
 
+    order = ["doc_id", F.xxhash64("text")]
     ordered = (
         docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     start = F.sum("n_tokens").over(Window.orderBy("task", "sequence")) - F.col("n_tokens")
     shards = map_batches(ordered, write_partition, _SHARDS)
