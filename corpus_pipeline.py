@@ -5,13 +5,16 @@ columns of ``documents``. A null text counts as empty throughout, other columns
 documents give no rows. Ties and repeated rows follow the rules of the operator that a stage calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.decontamination import decontaminate
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.queries import SOURCE_WEIGHTS, export_tokens, learn_quality, read_table
 from riskloom.llm.simhash import drop_near_duplicates
-from riskloom.sources.scratch import materialize, scratch_folder
+from riskloom.session import build_session
+from riskloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +57,23 @@ def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> Da
     The shards go to ``shard_folder``. Without one they last until the application ends.
     """
     *selections, (_, export) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in selections:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in selections:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return export(spark, docs, sf_dir, shard_folder)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token shards")
+    options = parser.parse_args()
+    written = run(build_session("riskloom corpus"), options.data_dir, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
