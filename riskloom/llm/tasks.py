@@ -55,7 +55,9 @@ def text_function(
     _ship_package(spark)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([function(texts[chunk]) for chunk in chunks(texts, chunk_bytes)], kind).combine_chunks()
+        results = [function(texts[chunk]) for chunk in chunks(texts, chunk_bytes)]
+        release_memory()
+        return pa.chunked_array(results, kind).combine_chunks()
 
     return F.arrow_udf(by_chunk, from_arrow_type(kind))
 
@@ -70,6 +72,11 @@ def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed working memory back. Workers outlive their tasks, and Arrow would keep each at its peak size."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

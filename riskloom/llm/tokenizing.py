@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
+from riskloom.llm.tasks import release_memory
 from riskloom.llm.words import split_words
 
 _REMEMBERED_WORDS = 1_000_000
@@ -46,6 +47,7 @@ class TextEncoder:
             return pa.array([self._ids(text or "") for text in texts.to_pylist()], _ID_LISTS)
         words = split_words(texts)
         word_ids = self._look_up(words.vocabulary).take(words.codes)
+        release_memory()
         return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
 
     def _look_up(self, vocabulary: pa.StringArray) -> pa.ListArray:
