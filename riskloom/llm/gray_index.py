@@ -4,20 +4,23 @@ Codes that are neighbours in Gray order agree in many bits. Each node of a tree
 bits in which all its codes agree, and their pattern. Where two nodes' patterns already differ in too many shared
 bits, no pair of codes below them is looked at.
 
-To spread the work, the 64 bits are cut into one block more than the allowed distance, so that near codes agree in
-a whole block. The index is built once per block, with that block rotated to the front as the codes' lead. Spark
-sorts the codes, cuts them into pages of bounded size, and prunes pairs of pages by their top nodes. Tasks descend
-the trees of the remaining pairs and report a spanning forest, never all the links of a dense group.
+To spread the work, the 64 bits are cut into two blocks more than the allowed distance, so that near fingerprints
+agree in two whole blocks (Manku et al., 2007). There is one table of codes for each pair of blocks, in which that
+pair is moved to the front as the lead. At distance 4 these are 15 tables with leads of about 21 bits, so that even
+among 30 billion fingerprints a lead fills about one page. Spark sorts the codes, cuts them into pages of bounded
+size, and prunes pairs of pages by their top nodes. Tasks descend the trees of the remaining pairs and report a
+spanning forest, never all the links of a dense group.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import Batches, map_batches
@@ -25,11 +28,12 @@ from riskloom.sources.scratch import materialize
 
 PAGE_SIZE = 16384
 
+_LEAD_BLOCKS = 2
 _PAIRS_PER_STEP = 2**16
 _PAGES = pa.schema(
     {
         "page": pa.int64(),
-        "block": pa.int32(),
+        "table": pa.int32(),
         "edge_leads": pa.list_(pa.int64()),
         "mask": pa.int64(),
         "pattern": pa.int64(),
@@ -40,73 +44,88 @@ _LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
 
 
 @dataclass(frozen=True)
-class _Block:
-    """Rotating a fingerprint left by ``start`` bits brings this block's ``width`` bits to the front."""
+class _Table:
+    """An order of the blocks: each has so many bits, from this lowest bit of a fingerprint and that of its code."""
 
-    start: int
-    width: int
+    widths: list[int]
+    sources: list[int]
+    targets: list[int]
 
     @property
     def lead_mask(self) -> np.uint64:
-        return np.uint64(2**64 - 2 ** (64 - self.width))
+        return np.uint64(2**64 - 2 ** self.targets[_LEAD_BLOCKS - 1])
+
+    def code(self, fingerprint: Column) -> Column:
+        blocks = (
+            F.shiftleft(F.shiftrightunsigned(fingerprint, source).bitwiseAND(2**width - 1), target)
+            for width, source, target in zip(self.widths, self.sources, self.targets)
+        )
+        return reduce(lambda code, block: code.bitwiseOR(block), blocks)
 
     def fingerprints(self, codes: np.ndarray) -> np.ndarray:
-        return (codes >> self.start | codes << (-self.start % 64)).view(np.int64)
+        moves = zip(self.widths, self.sources, self.targets)
+        return sum((codes >> target & 2**width - 1) << source for width, source, target in moves).view(np.int64)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Links (``high``, ``low``) that connect the same fingerprints as all pairs within ``max_distance`` bits do.
+    """Distinct links (``high``, ``low``) that connect the same fingerprints as all pairs within ``max_distance`` do.
 
     ``fingerprints`` has one column of distinct longs, named ``fingerprint``.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must lie between 0 and 63")
-    cuts = [64 * place // (max_distance + 1) for place in range(max_distance + 2)]
-    blocks = [_Block(start, stop - start) for start, stop in zip(cuts, cuts[1:])]
-    paginate = partial(_paginate, blocks=blocks, page_size=page_size)
-    pages = materialize(map_batches(_in_gray_order(fingerprints, blocks), paginate, _PAGES))
-    within = pages.select("block", "codes", F.lit(None).cast("binary").alias("other_codes"))
+    if not 0 <= max_distance <= 12:
+        raise ValueError("max_distance must lie between 0 and 12")
+    tables = _tables(max_distance)
+    paginate = partial(_paginate, tables=tables, page_size=page_size)
+    pages = materialize(map_batches(_in_gray_order(fingerprints, tables), paginate, _PAGES))
+    within = pages.select("table", "codes", F.lit(None).cast("binary").alias("other_codes"))
     between = (
         _near_pages(pages, max_distance)
-        .join(pages.select("page", "block", "codes"), "page")
+        .join(pages.select("page", "table", "codes"), "page")
         .join(pages.select(F.col("page").alias("other_page"), F.col("codes").alias("other_codes")), "other_page")
         .repartition("page", "other_page")
     )
-    search = partial(_search_pages, blocks=blocks, max_distance=max_distance)
-    return map_batches(within.unionByName(between.select(*within.columns)), search, _LINKS)
+    search = partial(_search_pages, tables=tables, max_distance=max_distance)
+    return map_batches(within.unionByName(between.select(*within.columns)), search, _LINKS).distinct()
 
 
-def _in_gray_order(fingerprints: DataFrame, blocks: list[_Block]) -> DataFrame:
-    rotations = (
-        F.shiftleft("fingerprint", block.start).bitwiseOR(F.shiftrightunsigned("fingerprint", -block.start % 64))
-        for block in blocks
-    )
-    codes = fingerprints.select(F.posexplode(F.array(*rotations)).alias("block", "code"))
-    ranked = codes.withColumn("rank", F.col("code"))
+def _tables(max_distance: int) -> list[_Table]:
+    n_blocks = max_distance + _LEAD_BLOCKS
+    cuts, tables = [64 * block // n_blocks for block in range(n_blocks + 1)], []
+    for lead in combinations(range(n_blocks), _LEAD_BLOCKS):
+        order = [*lead, *(block for block in range(n_blocks) if block not in lead)]
+        widths = [cuts[block + 1] - cuts[block] for block in order]
+        tables.append(_Table(widths, [cuts[block] for block in order], [64 - used for used in accumulate(widths)]))
+    return tables
+
+
+def _in_gray_order(fingerprints: DataFrame, tables: list[_Table]) -> DataFrame:
+    codes = F.array(*(table.code(F.col("fingerprint")) for table in tables))
+    ranked = fingerprints.select(F.posexplode(codes).alias("table", "rank"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
-    return ranked.repartitionByRange("block", "rank").sortWithinPartitions("block", "rank").select("block", "code")
+    in_order = ranked.repartitionByRange("table", "rank").sortWithinPartitions("table", "rank")
+    return in_order.select("table", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", 1)).alias("code"))
 
 
-def _paginate(batches: Batches, blocks: list[_Block], page_size: int) -> Batches:
-    for sequence, (block, codes) in enumerate(_runs(batches, page_size)):
+def _paginate(batches: Batches, tables: list[_Table], page_size: int) -> Batches:
+    for sequence, (table, codes) in enumerate(_runs(batches, page_size)):
         pattern = np.bitwise_and.reduce(codes)
         mask = ~(pattern ^ np.bitwise_or.reduce(codes))
-        edge_leads = np.unique(codes[[0, -1]] & blocks[block].lead_mask.view(np.int64))
-        row = (TaskContext.get().partitionId() << 32 | sequence, block, edge_leads, mask, pattern, codes.tobytes())
+        edge_leads = np.unique(codes[[0, -1]] & tables[table].lead_mask.view(np.int64))
+        row = (TaskContext.get().partitionId() << 32 | sequence, table, edge_leads, mask, pattern, codes.tobytes())
         yield pa.record_batch([[value] for value in row], _PAGES)
 
 
 def _runs(batches: Batches, page_size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Cut the sorted codes of each block into runs of at most a page."""
+    """Cut the sorted codes of each table into runs of at most a page."""
     current, waiting = 0, np.empty(0, np.int64)
     for batch in batches:
-        owners, codes = batch["block"].to_numpy(), batch["code"].to_numpy()
-        for block in np.unique(owners).tolist():
-            if block != current and len(waiting):
+        owners, codes = batch["table"].to_numpy(), batch["code"].to_numpy()
+        for table in np.unique(owners).tolist():
+            if table != current and len(waiting):
                 yield current, waiting
                 waiting = waiting[:0]
-            current, waiting = block, np.concatenate([waiting, codes[owners == block]])
+            current, waiting = table, np.concatenate([waiting, codes[owners == table]])
             while len(waiting) >= page_size:
                 yield current, waiting[:page_size]
                 waiting = waiting[page_size:]
@@ -116,23 +135,23 @@ def _runs(batches: Batches, page_size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _near_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of pages that share a lead, which only their first or last can be, and that their top nodes allow."""
-    tops = pages.select("block", F.explode("edge_leads").alias("lead"), "page", "mask", "pattern")
-    others = tops.toDF("block", "lead", "other_page", "other_mask", "other_pattern")
+    tops = pages.select("table", F.explode("edge_leads").alias("lead"), "page", "mask", "pattern")
+    others = tops.toDF("table", "lead", "other_page", "other_mask", "other_pattern")
     differences = F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)")
-    pairs = tops.join(others, ["block", "lead"]).where(F.col("page") < F.col("other_page"))
+    pairs = tops.join(others, ["table", "lead"]).where(F.col("page") < F.col("other_page"))
     return pairs.where(differences <= max_distance).select("page", "other_page")
 
 
-def _search_pages(batches: Batches, blocks: list[_Block], max_distance: int) -> Batches:
+def _search_pages(batches: Batches, tables: list[_Table], max_distance: int) -> Batches:
     for batch in batches:
         for number, *contents in zip(*batch.columns):
-            block = blocks[number.as_py()]
+            table = tables[number.as_py()]
             pages = [np.frombuffer(content.as_py(), np.uint64) for content in contents if content.is_valid]
             size = 1 << (max(map(len, pages)) - 1).bit_length()
             codes = np.concatenate([np.pad(page, (0, size - len(page)), "edge") for page in pages])
-            groups = _group_codes(codes, len(pages), block.lead_mask, max_distance)
+            groups = _group_codes(codes, len(pages), table.lead_mask, max_distance)
 
-            members, first = np.unique(block.fingerprints(codes), return_index=True)
+            members, first = np.unique(table.fingerprints(codes), return_index=True)
             _, smallest, group_of = np.unique(groups[first], return_index=True, return_inverse=True)
             roots = members[smallest][group_of]
             yield pa.record_batch([members[members != roots], roots[members != roots]], _LINKS)

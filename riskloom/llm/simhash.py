@@ -87,7 +87,7 @@ def _members(docs: DataFrame, settings: SimHashSettings, id_column: str, text_co
 
     def fingerprint_all(texts: pa.Array) -> pa.Array:
         contents = texts.fill_null("").cast(pa.binary()).to_pylist()
-        return pa.array(np.array([simhash(text, settings.shingle_words) for text in contents], np.uint64).view(np.int64))
+        return pa.array([simhash(text, settings.shingle_words) for text in contents], pa.uint64()).view(pa.int64())
 
     fingerprint = text_function(docs.sparkSession, fingerprint_all, pa.int64())(F.col(text_column))
     rows = materialize(docs.select(*identity(id_column, text_column), fingerprint.alias("fingerprint")))
