@@ -113,5 +113,6 @@ def restore_csv_files(lines: DataFrame, max_lines_per_part: int = 10_000_000) ->
 def with_delivery_names(restored: DataFrame, archive: DataFrame) -> DataFrame:
     """Give rows read from restored files the ``file_name`` under which the archive knows their delivery."""
     names = archive.select("file_name").distinct().withColumn("digest", F.sha1("file_name"))
-    digests = restored.withColumn("digest", F.regexp_extract("file_name", "^delivery=([0-9a-f]+)/", 1)).drop("file_name")
+    digest = F.regexp_extract("file_name", "^delivery=([0-9a-f]+)/", 1)
+    digests = restored.withColumn("digest", digest).drop("file_name")
     return join_lookup(digests, names, ["digest"]).select(restored.columns)
