@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import busy_keys, join_salted
 from riskloom.sources.scratch import materialize
 
 
@@ -10,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the links (``high`` > ``low``) its ``root``: the smallest node that it can reach.
 
     Each pass is stored, so a lost executor repeats at most one. A hub's links are reduced before they are shuffled,
-    and its join is between two stored tables, which adaptive execution can split.
+    and salted where they are joined.
     """
     node, other, high, low = (F.col(name) for name in ("node", "other", "high", "low"))
     while True:
@@ -21,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if nodes.where(~F.col("settled")).isEmpty():
             return nodes.select("node", "root")
         # Large star: the larger neighbours of a node move to its smallest one.
-        moved = links.join(nodes, low == node).select(high, F.col("root").alias("low")).distinct()
+        rooted = join_salted(links, nodes.select(node.alias("low"), "root"), "low", busy_keys(links, "low"), high)
+        moved = rooted.select(high, F.col("root").alias("low")).distinct()
         # Small star: a node and its smaller neighbours move to the smallest of them.
         smallest = F.min(low).over(Window.partitionBy(high))
         links = moved.select(F.when(low == smallest, high).otherwise(low).alias("high"), smallest.alias("low"))

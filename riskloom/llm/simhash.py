@@ -13,6 +13,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.gray_index import PAGE_SIZE, near_links
 from riskloom.llm.rows import identity, join_listed, spare_name
 from riskloom.llm.tasks import text_function
+from riskloom.operators.joins import busy_keys, join_salted
 from riskloom.sources.scratch import materialize
 
 _SEED = 42
@@ -51,11 +52,11 @@ def near_duplicate_groups(
 
     Null and blank texts have fingerprint zero and link like any other. Every row is placed by its own text, even if
     its id repeats or is null; a group with only null ids has a null ``component_id``. Copies are merged before the
-    search, so their number adds no work to it.
+    search, so their number adds no work to it, and the rows of a large group are scattered over many tasks.
     """
     members = _members(docs, settings, id_column, text_column)
     leaders = materialize(members.groupBy("root").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")))
-    return members.join(leaders.where(F.col("n") > 1), "root", "left").select(
+    return _attach(members, leaders.where(F.col("n") > 1), "root").select(
         "doc_id",
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.coalesce("leader", "doc_id").alias("component_id"),
@@ -69,7 +70,7 @@ def drop_near_duplicates(
     members = _members(docs, settings, id_column, text_column)
     row = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
     leaders = materialize(members.groupBy("root").agg(F.min(row).alias("leader"), F.count("*").alias("n")))
-    grouped = members.join(leaders.where(F.col("n") > 1), "root")
+    grouped = _attach(members, leaders, "root").where(F.col("n") > 1)
     counted = materialize(grouped.groupBy("doc_id", "text_hash", (row == F.col("leader")).alias("leads")).count())
 
     leads, repeated = F.col("leads"), F.col("count") > 1
@@ -93,4 +94,9 @@ def _members(docs: DataFrame, settings: SimHashSettings, id_column: str, text_co
     rows = materialize(docs.select(*identity(id_column, text_column), fingerprint.alias("fingerprint")))
     links = near_links(rows.select("fingerprint").distinct(), settings.max_distance, settings.page_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return materialize(rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    return materialize(_attach(rows, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
+
+
+def _attach(stored: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join in which the documents of a busy key are scattered by their ids."""
+    return join_salted(stored, lookup, key, busy_keys(stored, key), F.col("doc_id"))

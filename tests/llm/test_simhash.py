@@ -10,7 +10,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.gray_index import near_links
 from riskloom.llm.simhash import SimHashSettings, drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpus import AWKWARD, documents, nulls_first, prose
-from tests.support import frame
+from tests.support import column, frame
 
 
 def fingerprint_by_hand(text):
@@ -86,6 +86,21 @@ def test_one_of_many_copies_and_near_copies_stays(spark, many_partitions):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, len(texts) - 1]
 
 
+def test_copies_that_make_up_half_of_the_corpus_do_not_meet_in_one_task(spark, many_partitions, stored_frames):
+    texts = [prose(n % 2 and n, 12) for n in range(2000)]
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert dict(groups.select("doc_id", "component_id").collect()) == {n: n % 2 and n for n in range(len(texts))}
+    (members,) = (rows for rows in stored_frames if {"doc_id", "root"} <= set(rows.columns))
+    for rows in (members, groups):
+        assert max(column(rows.groupBy(F.spark_partition_id()).count(), "count")) < len(texts) / 4
+
+
+def test_all_links_of_a_hub_follow_it_to_its_root(spark, many_partitions):
+    links = [(1, 0), (2, 1), *((leaf, 2) for leaf in range(3, 1000)), (1001, 1000)]
+    roots = dict(connected_components(frame(spark, links, high="bigint", low="bigint")).collect())
+    assert roots == {node: 0 if node < 1000 else 1000 for node in range(1002)}
+
+
 def test_awkward_rows(awkward):
     assert sorted(near_duplicate_groups(awkward).collect(), key=nulls_first) == expected_rows(AWKWARD)
     kept = drop_near_duplicates(awkward)
