@@ -16,6 +16,10 @@ def build_session(app_name: str = "riskloom", settings: dict[str, str] | None =
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Recording a Python call site for every expression slows down the building of wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs of many steps generate more classes than the default cache of 100 holds, and would compile them again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # An application has one user. A class loader per session slows down compiling, and streams would repeat it.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
