@@ -26,18 +26,37 @@ def broadcast_if_small(stored: DataFrame, allowance: int = 1) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored, allowance) else stored
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], allowance: int = 1) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], allowance: int = 1, salt_by: Column | None = None
+) -> DataFrame:
     """Attach the columns of a lookup table that is usually small. Null keys match each other.
 
-    The lookup is measured first and broadcast only if it fits. Otherwise the join shuffles, and adaptive
-    execution splits the partitions of busy keys. Without keys, its one row is read by scalar subqueries.
+    The lookup is measured first and broadcast only if it fits. Otherwise the join shuffles: the rows of busy keys
+    are then scattered by ``salt_by``, or without it left for adaptive execution to split. Without keys, the lookup's
+    one row is read by scalar subqueries.
     """
     if not on:
         return rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
-    lookup = broadcast_if_small(materialize(lookup), allowance)
+    lookup = materialize(lookup)
     renamed = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+    if fits_broadcast(lookup, allowance):
+        lookup = F.broadcast(lookup)
+    elif salt_by is not None:
+        key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+        salt, every_salt = plan_salts(rows, key, key, salt_by)
+        lookup = lookup.withColumn("_salt", every_salt)
+        same_key.append(salt == F.col("_salt"))
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values(), "_salt")
+
+
+def plan_salts(rows: DataFrame, key: Column, lookup_key: Column, salt_by: Column) -> tuple[Column, Column]:
+    """One more join key that scatters busy keys: each row's salt, and a generator of all that a lookup row meets.
+
+    The two keys have the same type. Null is a key like any other.
+    """
+    salts, busy = _salt_count(rows), busy_keys(rows.select(F.xxhash64(key).alias("key")), "key")
+    return _salt(F.xxhash64(key).isin(busy), salt_by, salts), _every_salt(F.xxhash64(lookup_key).isin(busy), salts)
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
@@ -54,12 +73,19 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: str, busy: Sequence, sal
     """
     salts = _salt_count(rows)
     is_busy = F.col(on).isin(list(busy))
-    salt = F.when(F.col(on).isNull() | is_busy, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
+    salt, every_salt = _salt(F.col(on).isNull() | is_busy, salt_by, salts), _every_salt(is_busy, salts)
     joined = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [on, "_salt"], "left")
     return joined.drop("_salt")
 
 
+def _salt(is_busy: Column, salt_by: Column, salts: int) -> Column:
+    return F.when(is_busy, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
+
+
+def _every_salt(is_busy: Column, salts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
+
+
 def _salt_count(rows: DataFrame) -> int:
     return min(slice_count(rows.sparkSession), _MAX_SALTS)
 

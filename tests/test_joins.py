@@ -31,3 +31,17 @@ def test_salting_spreads_a_busy_key_and_nulls_without_changing_the_result(spark)
         joined = join_salted(rows, lookup, "key", busy, number)
         assert_same_rows(joined, rows.join(lookup, "key", "left"))
         assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 2500
+
+
+@pytest.mark.parametrize("busy", [7, None])
+def test_a_lookup_too_large_to_broadcast_scatters_its_busy_key(spark, monkeypatch, busy):
+    number = F.col("id")
+    rows = spark.range(12_000).withColumn("key", F.when(number % 3 == 0, busy).otherwise(number))
+    lookup = spark.range(6000).select(F.nullif(number, F.lit(1)).cast("int").alias("key"), (number * 2).alias("value"))
+    expected = join_lookup(rows, lookup, ["key"])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    with session_settings(spark, NO_BROADCAST):
+        joined = join_lookup(rows, lookup, ["key"], salt_by=number)
+        assert_same_rows(joined, expected)
+        assert "Broadcast" not in final_plan(joined)
+        assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 2500
