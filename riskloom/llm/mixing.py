@@ -4,8 +4,9 @@ A source whose target is 2.4 times its size gives every document twice. The othe
 replacement, in which each document has an inclusion probability of its own. Those that reach 1 are certain. The
 others are ranked by random odds divided by inclusion odds, and as many are taken as their probabilities add up to.
 
-Texts are never shuffled, and no source is sorted: a histogram finds the rank at which each sample ends. Only the
-table of sources, one row for each, passes through a single task.
+No source is sorted: a histogram finds the rank at which each sample ends. Only the table of sources, one row for
+each, passes through a single task. Texts are shuffled only if that table is too large to broadcast, and those of a
+large source are then scattered over many tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.rows import spare_name, uniform
-from riskloom.operators.joins import broadcast_if_small, join_lookup
+from riskloom.operators.joins import fits_broadcast, join_lookup, plan_salts
 from riskloom.sources.scratch import materialize
 
 Weights = Callable[[Column], Column]
@@ -78,7 +79,7 @@ def plan_mix(
     on the seed and id alone, so reruns agree, and rows alike in id (null too), source and size share one outcome.
     """
     sized = materialize(docs.select(_document(id_column, text_column, source_column).alias("doc")))
-    planned = _beside_plan(sized, F.col("doc.source"), _plan_sources(sized, weights, settings), "plan")
+    planned = _beside_plan(sized, F.col("doc"), _plan_sources(sized, weights, settings), "plan")
     return planned.withColumn("copies", _copies(F.col("doc"), F.col("plan"), settings)).select(
         "doc.doc_id",
         "doc.size",
@@ -102,7 +103,7 @@ def mix_sources(
     document = _document(id_column, text_column, source_column)
     plans = _plan_sources(materialize(docs.select(document.alias("doc"))), weights, settings)
     doc, plan, copy = (spare_name(docs, stem) for stem in ("doc", "plan", "copy"))
-    planned = _beside_plan(docs, F.col(source_column), plans, plan)
+    planned = _beside_plan(docs, document, plans, plan)
     # As a generator's output the word count is not copied into every expression that uses it.
     planned = planned.withColumn(doc, F.explode(F.array(document)))
     repeats = F.array_repeat(F.lit(0), _copies(F.col(doc), F.col(plan), settings))
@@ -114,10 +115,15 @@ def _document(id_column: str, text_column: str, source_column: str) -> Column:
     return F.struct(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), size.alias("size"))
 
 
-def _beside_plan(rows: DataFrame, source: Column, plans: DataFrame, name: str) -> DataFrame:
-    """Attach the stored plan of each row's source as one struct column."""
-    packed = broadcast_if_small(plans).select(F.struct("*").alias(name))
-    return rows.join(packed, source.eqNullSafe(F.col(name)["source"]), "left")
+def _beside_plan(rows: DataFrame, doc: Column, plans: DataFrame, name: str) -> DataFrame:
+    """Attach the stored plan of each document's source as one struct column."""
+    packed, planned_source = plans.select(F.struct("*").alias(name)), F.col(name)["source"]
+    same_source = doc["source"].eqNullSafe(planned_source)
+    if fits_broadcast(plans):
+        return rows.join(F.broadcast(packed), same_source, "left")
+    salt, every_salt = plan_salts(rows, doc["source"], planned_source, doc["doc_id"])
+    spare = spare_name(rows, "salt")
+    return rows.join(packed.withColumn(spare, every_salt), same_source & (salt == F.col(spare)), "left").drop(spare)
 
 
 def _copies(doc: Column, plan: Column, settings: MixSettings) -> Column:
@@ -198,7 +204,7 @@ def _cutoffs(sized: DataFrame, designs: DataFrame, settings: MixSettings) -> Dat
     bin_no = F.floor(_BINS_PER_E_FOLD * F.asinh(rank * F.col("sample_size")))
     spread = F.sqrt(F.greatest(F.try_divide(F.lit(_STEADY_SAMPLE_SIZE), plan["sample_size"]), F.lit(1.0)))
     ranked = (
-        _beside_plan(sized, doc["source"], designs, "plan")
+        _beside_plan(sized, doc, designs, "plan")
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.ceil(settings.draws * spread).cast("int"))))
         .withColumn("rank", _log_odds_ratio(doc, plan, F.col("draw"), settings))
         .select("doc.source", "doc.size", "plan.sample_size", "plan.sample_words", "draw", "rank")
@@ -219,7 +225,7 @@ def _cutoffs(sized: DataFrame, designs: DataFrame, settings: MixSettings) -> Dat
 
     so_far = Window.partitionBy(*sample).orderBy(rank)
     ends = (
-        join_lookup(ranked, last_bins, [*sample, "bin_no"])
+        join_lookup(ranked, last_bins, [*sample, "bin_no"], salt_by=rank)
         .where(F.col("n_wanted").isNotNull())
         .groupBy(*sample, "rank", "n_wanted", "words_wanted")
         .agg(*totals)

@@ -113,7 +113,8 @@ def _with_part(messages: DataFrame, part_bits: int) -> DataFrame:
         F.when(slice_bits.isNotNull(), turn).otherwise(F.col("block")).alias("from_turn"),
         F.zeroifnull(F.expr("shiftright(message.hash, 64 - slice_bits)")).alias("slice"),
     )
-    return join_lookup(blocks, crowded, ["pair_id", "block"]).select("pair_id", part.alias("part"), "side", "message")
+    sliced = join_lookup(blocks, crowded, ["pair_id", "block"], salt_by=F.col("message.hash"))
+    return sliced.select("pair_id", part.alias("part"), "side", "message")
 
 
 def _gather(messages: DataFrame, value: Column) -> DataFrame:

@@ -70,7 +70,8 @@ def write_archives(
     Of pages with equal payloads, that with the largest integer id is the response and the others are revisits of
     it. Null ids rank lowest, ties go to the greater URL, and exact repeats of a response are responses too. Null
     html is an empty payload, and a null or blank URL is ``about:blank``. An empty table gives an empty index.
-    Only digests are shuffled to find the copies.
+    Only digests are shuffled to find the copies. If they are too many to broadcast, pages are shuffled to meet their
+    response, and those of a very common payload are scattered over many tasks.
     """
     uri = claim_folder(pages.sparkSession, f"{folder}/archives")
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
@@ -86,7 +87,8 @@ def write_archives(
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    resolved = join_lookup(pages, originals.drop("n"), ["sha1"]).withColumn("url_key", url_key(F.col("url")))
+    resolved = join_lookup(pages, originals.drop("n"), ["sha1"], salt_by=F.struct("page_id", "url"))
+    resolved = resolved.withColumn("url_key", url_key(F.col("url")))
     write = partial(_write_records, uri=uri, moment=captured_at.astimezone(UTC), settings=settings)
     write_index(materialize(map_records(resolved, write, CAPTURES)), f"{folder}/index", settings.lines_per_block)
 

@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.queries import TOKENIZER, corpus_encoder
 from riskloom.llm.tokenizing import tokenizer_path
+from riskloom.operators import joins
 from riskloom.session import session_settings
 from riskloom.sources.scratch import materialize
 from tests.llm.corpus import awkward_documents
@@ -40,6 +41,12 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def forbid_broadcasts(many_partitions, monkeypatch):
+    """Call this to have every later lookup count as too large to broadcast."""
+    return lambda: monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+
+
 @pytest.fixture
 def stored_frames(monkeypatch):
     """Every DataFrame that gets written during the test, for a look at the plans behind a result."""

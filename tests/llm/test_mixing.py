@@ -8,7 +8,7 @@ from riskloom.llm import queries, queries_sql
 from riskloom.llm.mixing import MixSettings, fixed_weights, mix_sources, plan_mix
 from riskloom.llm.rows import uniform
 from tests.llm.corpus import AWKWARD, run_corpus_sql
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, column, frame
 
 
 def targets_by_resharing(sizes, weights, max_epochs=3):
@@ -81,6 +81,16 @@ def test_awkward_rows_are_repeated_as_planned(awkward):
     )
 
 
+def test_a_large_source_is_mixed_by_many_tasks_without_a_broadcast(spark, forbid_broadcasts):
+    docs = sized_documents(spark, {None: [1 + n % 20 for n in range(3000)], "small": [9] * 50})
+    docs, weights = docs.withColumn("salt", F.lit("own")), fixed_weights({None: 1, "small": 1})
+    expected = Counter(mix_sources(docs, weights).collect())
+    forbid_broadcasts()
+    mixed = mix_sources(docs, weights)
+    assert mixed.columns == docs.columns and Counter(mixed.collect()) == expected
+    assert max(column(mixed.groupBy(F.spark_partition_id()).count(), "count")) < expected.total() / 3
+
+
 def test_repeated_rows_share_one_outcome(spark):
     docs = sized_documents(spark, {"a": range(1, 40)})
     rows = plan_mix(docs.union(docs), fixed_weights({"a": 1}), MixSettings(share=0.5)).collect()

@@ -102,6 +102,14 @@ def test_a_busy_url_spans_blocks_and_shards(archive, fetch, many_partitions, tmp
     assert sorted(column(found, "page_id")) == [*range(0, 300, 3), 299]
 
 
+def test_pages_of_one_payload_are_written_by_many_tasks_without_a_broadcast(archive, forbid_broadcasts, tmp_path):
+    forbid_broadcasts()
+    pages = archive([(n, f"http://example.org/{n}", "not found") for n in range(2000)])
+    assert len(list(tmp_path.glob("archives/*.warc.gz"))) > 4
+    referred = dict(fetch_pages(pages, str(tmp_path)).select("page_id", "refers_to").collect())
+    assert referred == dict.fromkeys(range(1999), 1999) | {1999: None}
+
+
 def test_a_lookup_reads_only_the_block_that_holds_its_key(archive, fetch, tmp_path):
     archive([(n, f"http://example.org/{n:03}", f"page {n}") for n in range(100)], lines_per_block=10)
     ((directory,), (blocks,)) = (list(tmp_path.glob(f"index/*.{suffix}")) for suffix in ("idx", "cdxj.gz"))
