@@ -2,8 +2,11 @@
 
 A rolling hash of the last seven bytes ends a chunk wherever it falls below a limit, on average once per block size.
 An edit therefore changes only the chunks that it touches. Each chunk becomes one character of a signature. A
-fingerprint reads ``block size:signature:signature at twice the block size``. Its block size is the smallest power
-of two that gives at most 64 chunks, so the signatures cover the whole text evenly.
+fingerprint reads ``block size:signature:signature at twice the block size``. Its block size is a power of two. It
+starts at a 64th of the text and doubles until there are at most 64 chunks, so the signatures cover the whole text.
+
+A passage that repeats a word or line would end a chunk at every repeat, or never. So a context that recurs within a
+block size ends none, and a long stretch without an end is cut into blocks. Such passages then weigh by their length.
 """
 
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -13,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.tasks import text_function
+from riskloom.llm.tasks import places_in_runs, text_function
 from riskloom.llm.words import scramble
 
 _WINDOW = 7
 _BASE = np.uint32(0x01000193)
 _MAX_CHUNKS = 64
+_MAX_BLOCKS_PER_CHUNK = 6
 _MIN_EVIDENCE = 4
 _MIN_BLOCK_SIZE = 2
 _SYMBOLS = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(), np.uint8)
@@ -35,11 +39,12 @@ def piecewise_hash(content: bytes) -> str:
         rolling += padded[age : age + len(content)]
     rolling = scramble(rolling)
 
-    block_size = _MIN_BLOCK_SIZE
-    if len(content) > _MAX_CHUNKS:
-        first_too_many = int(np.partition(rolling[:-1], _MAX_CHUNKS - 1)[_MAX_CHUNKS - 1])
-        block_size = max(2 ** (33 - first_too_many.bit_length()), _MIN_BLOCK_SIZE)
-    return f"{block_size}:{_signature(rolling, block_size)}:{_signature(rolling, 2 * block_size)}"
+    block_size = max(1 << ((len(content) - 1) // _MAX_CHUNKS).bit_length(), _MIN_BLOCK_SIZE)
+    fine, coarse = _signature(rolling, block_size), _signature(rolling, 2 * block_size)
+    while not len(coarse) <= len(fine) <= _MAX_CHUNKS:
+        block_size *= 2
+        fine, coarse = coarse, _signature(rolling, 2 * block_size)
+    return f"{block_size}:{fine}:{coarse}"
 
 
 def with_fingerprint(docs: DataFrame, text_column: str = "text", output_column: str = "fingerprint") -> DataFrame:
@@ -73,11 +78,25 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _signature(rolling: np.ndarray, block_size: int) -> str:
-    starts = np.concatenate([[0], np.flatnonzero(rolling[:-1] < 2**32 // block_size) + 1])
-    chunk_hashes = np.add.reduceat(rolling, starts, dtype=np.uint32) + np.uint32(block_size.bit_length())
+    edges = np.array([0, *_triggered_ends(rolling, block_size), len(rolling)])
+    blocks = (edges[1:] - edges[:-1]) // block_size
+    pieces = np.where(blocks > _MAX_BLOCKS_PER_CHUNK, blocks, 1)
+    places = places_in_runs(pieces)
+    chunk_hashes = np.add.reduceat(rolling, edges[:-1].repeat(pieces) + places * block_size, dtype=np.uint32)
+    # Without their places, equal blocks would give a run of one symbol, which an unrelated run can match by chance.
+    chunk_hashes += (64 * places + block_size.bit_length()).astype(np.uint32)
     return _SYMBOLS[scramble(chunk_hashes) >> 26].tobytes().decode()
 
 
+def _triggered_ends(rolling: np.ndarray, block_size: int) -> list[int]:
+    """The places after each low rolling hash, unless the same one came less than a block size before."""
+    triggers = np.flatnonzero(rolling[:-1] < 2**32 // block_size)
+    triggers = triggers[rolling[triggers].argsort(stable=True)]
+    contexts, is_new = rolling[triggers], np.ones(len(triggers), bool)
+    is_new[1:] = (contexts[1:] != contexts[:-1]) | (triggers[1:] - triggers[:-1] >= block_size)
+    return (np.sort(triggers[is_new]) + 1).tolist()
+
+
 def _parts(fingerprint: Column) -> tuple[Column, Column, Column]:
     size, fine, coarse = (F.split_part(fingerprint, F.lit(":"), F.lit(place)) for place in (1, 2, 3))
     return size.try_cast("long"), fine, coarse

@@ -39,6 +39,18 @@ def test_likeness_follows_the_shared_part_across_block_sizes(spark):
     assert min(related) > 0.4 and max(compare_texts(spark, list(zip(texts, texts[1:])))) < 0.2
 
 
+def test_a_repeated_word_or_line_weighs_by_its_length(spark):
+    units = ["the ", "and ", "x", "again and again. ", *(f"{prose(seed, seed)}\n" for seed in range(1, 9))]
+    texts = [(unit * 12_000)[:12_000] for unit in units]
+    edited = [text[:9000] + prose(50, 2000)[:3000] for text in texts]
+    assert all(0.5 < value < 0.9 for value in compare_texts(spark, zip(texts, edited)))
+
+
+def test_runs_of_different_words_are_not_alike(spark):
+    texts = [f"{number:03d} " * 2000 for number in range(400)]
+    assert max(compare_texts(spark, zip(texts, texts[1:]))) < 0.2
+
+
 def test_signatures_are_compared_by_edit_distance_at_a_common_block_size(spark):
     expected = {
         ("8:abcdefgh:wxyz", "8:abXdefg:QQQQ"): 6 / 8,
