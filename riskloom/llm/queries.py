@@ -33,9 +33,9 @@ def corpus_encoder() -> TextEncoder:
     return TextEncoder(tokenizer_path(TOKENIZER), by_word=True)
 
 
-def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Fit the quality model to the folder's labels, without those of held-out documents."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Fit the quality model to the folder's labelled documents, without the held-out ones."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_quality_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
 
 
@@ -49,7 +49,7 @@ def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a model that never saw the held-out fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = learn_quality(docs, data_dir).score(docs)
+    scored = learn_quality(spark, data_dir).score(docs)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 

@@ -50,6 +50,16 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, small_dir, encod
     assert sorted(corpus_pipeline.run(spark, small_dir).collect()) == sorted(written)
 
 
+def test_new_documents_are_judged_by_their_text_whatever_their_ids(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    renumbered = docs.withColumn("doc_id", docs["doc_id"] + 1)
+    kept, kept_renumbered = (
+        Counter(column(corpus_pipeline.keep_good_documents(spark, rows, small_dir), "text"))
+        for rows in (docs, renumbered)
+    )
+    assert kept == kept_renumbered and 0 < kept.total() < docs.count()
+
+
 def test_awkward_rows_pass_through_all_stages(spark, tiny_dir, folder_with, tmp_path):
     leak = (20, f"{prose(20, 30)} {read_table(spark, tiny_dir, 'benchmark').first().text}", "en", "web")
     folder = folder_with(awkward_documents(spark, [leak]), read_table(spark, tiny_dir, "labels").where("false"))
