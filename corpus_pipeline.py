@@ -18,8 +18,8 @@ from riskloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. Without labelled documents, all stay."""
-    return learn_quality(docs, sf_dir).keep_good(docs)
+    """Drop what a classifier trained on the folder's labelled documents rejects. If it has none, all stay."""
+    return learn_quality(spark, sf_dir).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
