@@ -1,24 +1,19 @@
 """Tree ensembles on median-filled features, without scaling or class weights.
 
-Spark ML draws bootstraps and bin edges partition by partition. So every fit first deals its rows by their content
+Spark ML draws bootstraps and bin edges partition by partition. So a forest first deals its rows by their content
 into sorted ``partitions``, by default ``fit_partitions``. The same rows, seed and number of partitions then give the
-same model, however the input is laid out.
+same model, however the input is laid out. Boosted trees follow from the rows and the seed alone.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.boosting import boost
 from riskloom.models.inputs import ModelInput, fit_fills, input_vector, require_both_labels
 from riskloom.operators.splitting import SEED
 from riskloom.schemas.credit import FEATURES, LABEL
@@ -66,7 +61,11 @@ def fit_random_forest(
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    return _fit(RANDOM_FOREST, forest, train, features, label, partitions)
+    require_both_labels(train, label)
+    inputs = fit_fills(train, features)
+    examples = _dealt_examples(train, inputs, label, partitions or fit_partitions(train.sparkSession))
+    # Spark ML pairs rows with their training state by position, so a lost partition must come back in the same order.
+    return _tree_model(RANDOM_FOREST, inputs, forest.fit(checkpoint(examples)))
 
 
 def fit_gradient_boosting(
@@ -80,20 +79,18 @@ def fit_gradient_boosting(
     partitions: int | None = None,
 ) -> TreeModel:
     """Trees boosted for log loss, on features cut into 255 bins and with at least 20 rows in a leaf."""
-    boosting = GBTClassifier(
-        maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=255, minInstancesPerNode=20, seed=seed
-    )
-    return _fit(GRADIENT_BOOSTING, boosting, train, features, label, partitions)
+    n_rows = sum(require_both_labels(train, label).values())
+    inputs = fit_fills(train, features)
+    values = (feature.column().alias(f"value_{place}") for place, feature in enumerate(inputs))
+    examples = train.select(*values, F.col(label).cast("int").alias("label"))
+    partitions = partitions or fit_partitions(train.sparkSession)
+    ensemble = boost(examples, n_rows, trees, max_depth, learning_rate, seed, partitions)
+    return _tree_model(GRADIENT_BOOSTING, inputs, ensemble)
 
 
-def _fit(
-    kind: str, estimator: Estimator, train: DataFrame, features: Sequence[str], label: str, partitions: int | None
+def _tree_model(
+    kind: str, inputs: Sequence[ModelInput], ensemble: RandomForestClassificationModel | GBTClassificationModel
 ) -> TreeModel:
-    require_both_labels(train, label)
-    inputs = fit_fills(train, features)
-    examples = _dealt_examples(train, inputs, label, partitions or fit_partitions(train.sparkSession))
-    # Spark ML pairs rows with their training state by position, so a lost partition must come back in the same order.
-    ensemble = estimator.fit(checkpoint(examples))
     # The rows to be scored may have columns of their own under Spark ML's default names.
     ensemble.setFeaturesCol("_features").setProbabilityCol("_probabilities")
     return TreeModel(kind, inputs, ensemble.setRawPredictionCol("_margins").setPredictionCol("_prediction"))

@@ -15,7 +15,7 @@ from riskloom.operators.ranking import ranking_metrics
 from riskloom.operators.splitting import assign_folds
 from riskloom.plans.datasets import applications, keyed_raw_records, raw_records, training_rows
 from riskloom.schemas.credit import APPLICATION_KEY, FEATURES, LABEL, ORIGIN
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.table import save
 
 C_VALUES = (0.000001, 0.0001, 0.01, 1.0)
@@ -59,6 +59,8 @@ def boosting_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     All depths share their folds, and every fit grows all its trees on all rows of the other folds.
     """
     folded = assign_folds(keep_trainable(keyed_raw_records(spark, data_dir)), LABEL, ORIGIN, BOOSTING_FOLDS)
+    # Every fit scans its rows several times, and would otherwise draw their folds again each time.
+    folded = materialize(folded.select(*FEATURES, LABEL, "fold_no"), partition_by=["fold_no"])
     partitions = fit_partitions(spark, fits_at_once=BOOSTING_FOLDS * len(BOOSTING_DEPTHS))
 
     def predict(depth: int) -> DataFrame:
