@@ -4,9 +4,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.models import boosting, histograms
+from riskloom.models import boosting, histograms, trees
 from riskloom.models.inputs import input_vector, training_examples
-from riskloom.models.trees import fit_gradient_boosting
+from riskloom.models.trees import fit_gradient_boosting, fit_random_forest
 from riskloom.plans import tuning
 
 INPUTS = ["smooth", "mostly_zero", "coarse", "constant"]
@@ -87,3 +87,26 @@ def test_depth_search_draws_its_folds_once_for_all_fits(spark, edge_dir, monkeyp
     monkeypatch.setattr(tuning, "fit_gradient_boosting", fit_and_note)
     assert tuning.boosting_depth_search(spark, edge_dir).count() == 3
     assert read and not any("credit_raw" in path for path in read)
+
+
+@pytest.fixture
+def forest_layouts(monkeypatch):
+    """The rows in each partition of every forest that is fitted."""
+    layouts, store = [], trees.checkpoint
+
+    def store_and_note(rows):
+        stored = store(rows)
+        layouts.append([size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()])
+        return stored
+
+    monkeypatch.setattr(trees, "checkpoint", store_and_note)
+    return layouts
+
+
+def test_more_rows_give_a_forest_more_partitions_instead_of_larger_ones(spark, forest_layouts, monkeypatch):
+    monkeypatch.setattr(trees, "_FOREST_PARTITION_BYTES", 200_000, raising=False)
+    for count in (2000, 8000):
+        fit_random_forest(examples(spark, count), INPUTS, "label", trees=7, max_depth=1, partitions=2)
+    assert [sum(sizes) for sizes in forest_layouts] == [2000, 8000]
+    assert [len(sizes) for sizes in forest_layouts] == [2, 8]
+    assert max(map(max, forest_layouts)) < 1200
