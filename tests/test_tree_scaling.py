@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.models import boosting, histograms, trees
 from riskloom.models.inputs import input_vector, training_examples
 from riskloom.models.trees import fit_gradient_boosting, fit_random_forest
-from riskloom.plans import tuning
+from riskloom.plans import studies, tuning
+from riskloom.session import session_settings
 
 INPUTS = ["smooth", "mostly_zero", "coarse", "constant"]
 
@@ -110,3 +113,14 @@ def test_more_rows_give_a_forest_more_partitions_instead_of_larger_ones(spark, f
     assert [sum(sizes) for sizes in forest_layouts] == [2000, 8000]
     assert [len(sizes) for sizes in forest_layouts] == [2, 8]
     assert max(map(max, forest_layouts)) < 1200
+
+
+def test_the_leaderboard_s_forest_gets_every_training_row_in_bounded_partitions(
+    spark, tiny_dir, forest_layouts, monkeypatch
+):
+    monkeypatch.setattr(trees, "_FOREST_PARTITION_BYTES", 250_000, raising=False)
+    monkeypatch.setattr(studies, "fit_gradient_boosting", partial(fit_gradient_boosting, trees=1))
+    with session_settings(spark, {trees.PARTITIONS_SETTING: "2"}):
+        n_train = studies.model_leaderboard(spark, tiny_dir).first().n_train
+    (sizes,) = forest_layouts
+    assert sum(sizes) == n_train and max(sizes) < 150 < n_train / 2
