@@ -60,10 +60,19 @@ class UniqueTable(Table):
     key: Sequence[str] = field(kw_only=True)
     _ceilings: dict = field(default_factory=dict, init=False, compare=False)
 
-    def insert_new(self, rows: DataFrame) -> set:
-        """Append those rows, each with a key of its own, that the table lacks. Returns the partitions of them all."""
+    def spans(self, rows: DataFrame) -> dict:
+        """The lowest and highest id that the rows have in each partition."""
         column, record_id = self.partition_by[0], self.key[0]
-        spans = {value: ids for value, *ids in rows.groupBy(column).agg(F.min(record_id), F.max(record_id)).collect()}
+        return {value: ids for value, *ids in rows.groupBy(column).agg(F.min(record_id), F.max(record_id)).collect()}
+
+    def insert_new(self, rows: DataFrame, spans: dict | None = None) -> set:
+        """Append those rows, each with a key of its own, that the table lacks. Returns the partitions of them all.
+
+        The rows' ``spans`` are measured here unless they are given.
+        """
+        column, record_id = self.partition_by[0], self.key[0]
+        if spans is None:
+            spans = self.spans(rows)
         if not spans:
             return set()
         if unmeasured := self.present(spans.keys() - self._ceilings.keys()):
