@@ -49,6 +49,17 @@ class LatestTable:
         return latest_per_key(rows, self._key, self._version)
 
 
+def split_spans(rows: DataFrame, partition: str, record_id: str, *conditions: Column) -> list[dict]:
+    """``UniqueTable.spans`` of the rows that meet each condition, from one pass for all the tables that they feed."""
+
+    def span(condition: Column) -> Column:
+        ids = F.when(condition, F.col(record_id))
+        return F.when(F.bool_or(condition), F.array(F.min(ids), F.max(ids)))
+
+    found = rows.groupBy(partition).agg(*map(span, conditions)).collect()
+    return [{value: spans[place] for value, *spans in found if spans[place]} for place in range(len(conditions))]
+
+
 @dataclass(frozen=True)
 class UniqueTable(Table):
     """A partitioned table that takes each ``key`` once, however late a copy comes.

@@ -15,7 +15,8 @@ from riskloom.models.churn import ChurnModel
 from riskloom.operators import batches
 from riskloom.operators.predictions import not_ok, only_ok
 from riskloom.operators.requests import once_per_request, score_requests
-from riskloom.sources.merge import LatestTable, UniqueTable
+from riskloom.schemas.service import OK
+from riskloom.sources.merge import LatestTable, UniqueTable, split_spans
 from riskloom.sources.scratch import cached
 from riskloom.streaming.job import StreamJob
 
@@ -57,11 +58,13 @@ class RequestScoring(StreamJob):
         return _with_day(score_requests(stream, self.model)).select(*UNANSWERED, *_ANSWER, "sent_on")
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
+        is_ok = F.col("status") == OK
         with cached(once_per_request(rows)) as answers:
+            ok_spans, other_spans = split_spans(answers, "sent_on", "request_id", is_ok, ~is_ok)
             run_concurrently(
                 self.spark,
-                lambda: self.predictions.insert_new(self.model.stamp(only_ok(answers))),
-                lambda: self.quarantine.insert_new(not_ok(answers)),
+                lambda: self.predictions.insert_new(self.model.stamp(only_ok(answers)), ok_spans),
+                lambda: self.quarantine.insert_new(not_ok(answers), other_spans),
             )
 
     def result(self) -> DataFrame:

@@ -14,7 +14,7 @@ from riskloom.plans.datasets import delivered_lines
 from riskloom.plans.ingest import MergedRawLayer
 from riskloom.session import session_settings
 from riskloom.sources.database import Database
-from riskloom.sources.merge import LatestTable, UniqueTable
+from riskloom.sources.merge import LatestTable, UniqueTable, split_spans
 from riskloom.sources.scratch import cached, materialize, scratch_folder, scratch_scope, shared_folder
 from riskloom.sources.table import Table
 from tests.support import assert_same_rows, final_plan, frame, records, run_sql
@@ -104,6 +104,15 @@ def test_stored_ids_are_never_shuffled_and_not_even_read_for_rising_ids(spark, o
     assert "parquet" not in all_new
 
 
+def test_split_spans_equal_the_spans_of_each_part_also_with_nulls_and_repeats(spark, open_unique):
+    lines = [(1, 1, 0), (1, 1, 0), (7, 1, 0), (4, 2, 0), (None, 1, 0), (None, 2, 1), (9, None, 2), (5, 1, None)]
+    rows, table = frame(spark, lines, **VERSIONS, bucket="int"), open_unique()
+    parts = [F.col("version") == version for version in (1, 2, 3)]
+    expected = [{0: [1, 7], None: [5, 5]}, {0: [4, 4], 1: [None, None]}, {}]
+    assert split_spans(rows, "bucket", "id", *parts) == [table.spans(rows.where(part)) for part in parts] == expected
+    assert split_spans(rows.limit(0), "bucket", "id", *parts) == [{}, {}, {}]
+
+
 def test_output_left_by_a_killed_append_is_never_published(spark, open_unique):
     table = open_unique()
     leftover = Path(table.path, "_temporary/0/task_202503010000_0001_m_000000/bucket=0")

@@ -3,6 +3,7 @@
 import random
 from functools import partial
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,15 @@ def model(spark, edge_dir):
     return model_in_service(spark, edge_dir)
 
 
+def passes_before_writing(job, name, folder):
+    """How many results the job gathers to store a whole log as its first micro-batch."""
+    write_rows(folder / "0.parquet", name, TABLES[name])
+    frame_type = type(job.result())
+    with patch.object(frame_type, "collect", autospec=True, side_effect=frame_type.collect) as collect:
+        job.catch_up(watch_parquet_folder(job.spark, str(folder), INPUT_SCHEMAS[name], 1))
+    return collect.call_count
+
+
 def assert_stamped(rows):
     assert set(column(rows, "model_version")) == {"1.0.0"} and all(column(rows, "scored_at"))
 
@@ -81,6 +91,12 @@ def test_request_scoring(run_on, model, edge_dir):
     assert_same_rows(job.quarantine.read().select("request_id", "status"), run_sql(edge_dir, unanswered))
 
 
+def test_request_scoring_measures_a_micro_batch_once_for_both_tables(spark, model, edge_dir, tmp_path):
+    job = RequestScoring(spark, str(tmp_path / "out"), model)
+    assert passes_before_writing(job, "predict_requests", tmp_path / "in") == 1
+    assert_same_rows(job.result().drop("scored_at"), run_sql(edge_dir, replay_sql.PREDICTIONS))
+
+
 def test_batch_responses(run_on, model, edge_dir):
     job = run_on("batch_requests", BatchResponses, model)
     assert_same_rows(job.result(), run_sql(edge_dir, replay_sql.BATCH_RESPONSES))
