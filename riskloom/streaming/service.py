stream_batch_responses: score and measure a micro-batch once

Symptom: The writers of responses, rejected batches and failed members all started to fill the same cache, so batches could be scored more than once. Each then scanned it for its own id ranges.
Evidence: Every micro-batch launched its scoring stage three times, and in two of three micro-batches two of those did the work. At 10 times sf0.1 the run had 86 stages and 698 tasks.
Fix: One aggregate finds the id ranges of all three tables. It runs before the writers start, so they find the cache filled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 586 -> 422 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 773 -> 591 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 14.90 -> 9.94 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 635 -> 468 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -85,12 +85,16 @@ class BatchResponses(StreamJob):
         return batches.pair_members(stream)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
+        is_ok, has_failures = F.col("verdict") == OK, F.array_size("failures") > 0
         with cached(_with_day(batches.answer_batches(rows, self.model))) as answered:
+            ok_spans, rejected_spans, failed_spans = split_spans(
+                answered, "sent_on", "batch_id", is_ok, ~is_ok, is_ok & has_failures
+            )
             run_concurrently(
                 self.spark,
-                lambda: self.responses.insert_new(self.model.stamp(batches.responses(answered))),
-                lambda: self.rejected_batches.insert_new(batches.rejected_batches(answered)),
-                lambda: self.failed_members.insert_new(batches.failed_members(answered)),
+                lambda: self.responses.insert_new(self.model.stamp(batches.responses(answered)), ok_spans),
+                lambda: self.rejected_batches.insert_new(batches.rejected_batches(answered), rejected_spans),
+                lambda: self.failed_members.insert_new(batches.failed_members(answered), failed_spans),
             )
 
     def result(self) -> DataFrame:

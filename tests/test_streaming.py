@@ -106,6 +106,13 @@ def test_batch_responses(run_on, model, edge_dir):
     assert_same_rows(job.rejected_batches.read().drop("sent_on"), run_sql(edge_dir, rejected))
 
 
+def test_batch_responses_measure_a_micro_batch_once_for_all_three_tables(spark, model, edge_dir, tmp_path):
+    job = BatchResponses(spark, str(tmp_path / "out"), model)
+    assert passes_before_writing(job, "batch_requests", tmp_path / "in") == 1
+    assert_same_rows(job.result(), run_sql(edge_dir, replay_sql.BATCH_RESPONSES))
+    assert_same_rows(job.failed_members.read().drop("sent_on"), run_sql(edge_dir, serving_sql.FAILED_MEMBERS))
+
+
 def test_latest_prediction(run_on, model, edge_dir):
     job = run_on("predict_requests", LatestPrediction, model)
     assert_same_rows(job.result(), run_sql(edge_dir, replay_sql.LATEST_PREDICTIONS))
