@@ -186,36 +186,19 @@ class AnswerLog(StreamJob):
         self._singles = self._daily_table("answers/source=single", _MEMBER_ANSWER, ["request_id"])
         self._members = self._daily_table("answers/source=batch", _MEMBER_ANSWER, ["request_id", "position"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # A batch has no body, so scoring passes it through but clears its threshold.
-        scored = score_requests(stream.withColumn("batch_threshold", F.col("threshold")), self.model)
-        batch = ("batch_id", "batch_threshold", "n_ids", "is_malformed", "members")
-        return scored.select("source", "sent_at", *_REQUEST, "status", *_ANSWER, *batch)
-
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        # Filters on a micro-batch do not reach its sources. Uncached, each kind would read the files of both.
-        with cached(rows) as arrived, cached(self._single_answers(arrived)) as singles:
-            # Measured first, which fills the cache. Two writers that found it empty would both compute it.
-            spans = self._singles.spans(singles)
-            with cached(self._member_answers(arrived)) as members:
-                run_concurrently(
-                    self.spark,
-                    lambda: self._log(self._singles, singles, spans),
-                    lambda: self._log(self._members, members),
-                )
+        is_single = F.col("source") == "single"
+        scored = _with_day(only_ok(score_requests(rows.where(is_single), self.model)))
+        singles = once_per_request(scored.select(*_REQUEST, *_ANSWER, "sent_on")).withColumn("position", F.lit(0))
+        accepted = _with_day(batches.accepted_batches(batches.answer_batches(rows.where(~is_single), self.model)))
+        members = accepted.select(F.col("batch_id").alias("request_id"), F.inline("answers"), "threshold", "sent_on")
+        run_concurrently(
+            self.spark, lambda: self._log(self._singles, singles), lambda: self._log(self._members, members)
+        )
 
     def result(self) -> DataFrame:
         return self.answers.read().select(*LOGGED_ANSWERS)
 
-    def _single_answers(self, arrived: DataFrame) -> DataFrame:
-        scored = only_ok(arrived.where(F.col("source") == "single"))
-        singles = once_per_request(_with_day(scored).select(*_REQUEST, *_ANSWER, "sent_on"))
-        return singles.withColumn("position", F.lit(0))
-
-    def _member_answers(self, arrived: DataFrame) -> DataFrame:
-        paired = arrived.where(F.col("source") == "batch").withColumn("threshold", F.col("batch_threshold"))
-        accepted = _with_day(batches.accepted_batches(batches.answer_batches(paired, self.model)))
-        return accepted.select(F.col("batch_id").alias("request_id"), F.inline("answers"), "threshold", "sent_on")
-
-    def _log(self, table: UniqueTable, answers: DataFrame, spans: dict | None = None) -> None:
-        table.insert_new(self.model.stamp(answers), spans)
+    def _log(self, table: UniqueTable, answers: DataFrame) -> None:
+        with cached(answers) as dated:
+            table.insert_new(self.model.stamp(dated))

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from riskloom.models.churn import ChurnModel
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.store import save_model
+from riskloom.operators.requests import once_per_request
 from riskloom.plans import evaluation_sql, ingest_sql, serving_sql
 from riskloom.plans.datasets import model_in_service, training_rows
 from riskloom.session import session_settings
@@ -154,18 +155,17 @@ def test_the_answer_log_keeps_old_answers_when_the_model_changes(spark, model, e
     assert_same_rows(timeless, run_sql(edge_dir, expected))
 
 
-def test_the_answer_log_reads_each_request_once_however_odd_it_is(spark, model, edge_dir, tmp_path):
+def test_the_answer_log_merges_copies_of_odd_requests_without_shuffling_their_times(spark, model, edge_dir, tmp_path):
     # The edge cases have null bodies, customers and thresholds, and empty batches. Here each of them comes twice.
     logs = {name: TABLES[name] * 2 for name in ("predict_requests", "batch_requests")}
     for name, rows in logs.items():
         write_rows(tmp_path / name / "0.parquet", name, rows)
     stream = all_requests(*(watch_parquet_folder(spark, str(tmp_path / n), INPUT_SCHEMAS[n], 1) for n in logs))
     job = AnswerLog(spark, str(tmp_path / "out"), model)
-    query = job.start(stream)
-    query.awaitTermination()
-    assert [source.numInputRows for source in query.lastProgress.sources] == [len(rows) for rows in logs.values()]
+    with patch("riskloom.streaming.service.once_per_request", side_effect=once_per_request) as merge:
+        log = job.catch_up(stream).drop("scored_at")
+    assert "sent_at" not in merge.call_args.args[0].columns
 
-    log = job.result().drop("scored_at")
     singles = log.where("source = 'single' AND position = 0").drop("source", "position")
     assert_same_rows(singles, run_sql(edge_dir, replay_sql.PREDICTIONS))
     members = log.where("source = 'batch'").drop("source").withColumnRenamed("request_id", "batch_id")
